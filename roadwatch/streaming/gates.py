@@ -1,0 +1,192 @@
+"""Gates decide which reports a detector may see now, and which came too late.
+
+Each keeps one small note per micro-batch. The note is written before anything that depends on it,
+so a micro-batch that is run again after a crash repeats the decisions of its first attempt.
+"""
+
+import json
+from abc import ABC, abstractmethod
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadwatch.functions.measures import seconds_between
+from roadwatch.schema import END_OF_TIME_S, REPORT_SCHEMA, START_OF_TIME_S
+from roadwatch.sources import files
+from roadwatch.sources.batches import AppendTable, no_rows
+from roadwatch.streaming.job import STATE
+
+LATE_REPORTS = "late_reports"
+_BEFORE_ALL_S = START_OF_TIME_S - 1
+_AFTER_ALL_S = 4 * END_OF_TIME_S
+
+
+class Release(NamedTuple):
+    """The reports that are due in one step.
+
+    No report at or before ``horizon_s`` will follow; ``last_horizon_s`` is the step before's.
+    """
+
+    batch_no: int
+    reports: DataFrame
+    last_horizon_s: int = _BEFORE_ALL_S
+    horizon_s: int = _BEFORE_ALL_S
+
+
+class Gate(ABC):
+    """Turns micro-batches into releases, until it is closed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._notes = files.child(folder, STATE, "notes")
+
+    def admit(self, reports: DataFrame, is_watched: Column, batch_no: int) -> Release | None:
+        """Take in a micro-batch of complete reports; return what is due of the watched ones."""
+        before, note = self._note(batch_no - 1), self._note(batch_no)
+        if note.get("is_closing"):
+            raise RuntimeError("More input arrived after this job was finished")
+        if not note:
+            note = self._keep_note(batch_no, self._observe(reports, is_watched, before, batch_no))
+        return self._release(reports.where(is_watched), before, note, batch_no)
+
+    def close(self) -> Release:
+        """Release all that is left, as one last step."""
+        batch_no = len(files.matching(self._spark, files.child(self._notes, "*.json")))
+        if self._note(batch_no - 1).get("is_closing"):
+            batch_no -= 1
+        else:
+            self._keep_note(batch_no, {"is_closing": True})
+        before = self._note(batch_no - 1)
+        return Release(batch_no, self._remainder(before), _horizon_s(before), _AFTER_ALL_S)
+
+    @abstractmethod
+    def _observe(self, reports: DataFrame, is_watched: Column, before: dict, batch_no: int) -> dict:
+        """The note for a new micro-batch."""
+
+    @abstractmethod
+    def _release(self, reports: DataFrame, before: dict, note: dict, batch_no: int) -> Release | None:
+        """Act on a note."""
+
+    def _remainder(self, before: dict) -> DataFrame:
+        return no_rows(self._spark, f"report_id BIGINT, delivery_no INT, {REPORT_SCHEMA}")
+
+    def _note(self, batch_no: int) -> dict:
+        path = files.child(self._notes, f"{batch_no}.json")
+        if not files.exists(self._spark, path):
+            return {}
+        return json.loads(files.read_text(self._spark, path))
+
+    def _keep_note(self, batch_no: int, note: dict) -> dict:
+        files.write_text(self._spark, files.child(self._notes, f"{batch_no}.json"), json.dumps(note))
+        return note
+
+
+def _horizon_s(note: dict) -> int:
+    return note.get("horizon_s", _BEFORE_ALL_S)
+
+
+class OpenGate(Gate):
+    """Passes every report on at once. Nothing is late, and nothing is ever known to be over."""
+
+    def _observe(self, reports, is_watched, before, batch_no):
+        return {"horizon_s": _BEFORE_ALL_S}
+
+    def _release(self, reports, before, note, batch_no):
+        return Release(batch_no, reports)
+
+
+class ReorderBuffer(Gate):
+    """Holds reports until the feed is ``delay_s`` past them, so that releases follow in time order.
+
+    The feed's time is the median of a micro-batch, not its maximum, so a few units whose clocks
+    are a month ahead cannot make everyone else late. A report that comes even later than the
+    delay goes to the table ``late_reports``. Held reports are written once and never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, delay_s: int, schema: str = REPORT_SCHEMA):
+        super().__init__(spark, folder)
+        self._delay_s = delay_s
+        self._held = AppendTable(spark, files.child(folder, STATE, "held"), schema)
+        self.late = AppendTable(spark, files.child(folder, LATE_REPORTS), schema)
+
+    def _observe(self, reports, is_watched, before, batch_no):
+        first_s, median_s, last_s = reports.agg(
+            F.min("time_s"), F.percentile_approx("time_s", 0.5, 100), F.max("time_s")
+        ).first()
+        horizon_s = _horizon_s(before)
+        held = [batch for batch in before.get("held", []) if batch["last_s"] > horizon_s]
+        if first_s is not None:
+            held.append({"batch_no": batch_no, "first_s": first_s, "last_s": last_s})
+            horizon_s = max(horizon_s, median_s - self._delay_s - 1)
+        has_late = first_s is not None and first_s <= _horizon_s(before)
+        return {"horizon_s": horizon_s, "held": held, "has_late": has_late}
+
+    def _release(self, reports, before, note, batch_no):
+        last_horizon_s, horizon_s = _horizon_s(before), _horizon_s(note)
+        for batch in before.get("held", []):
+            if batch["last_s"] <= last_horizon_s:
+                self._held.retire(batch["batch_no"])
+        self._held.write(reports, batch_no)
+        if note["has_late"]:
+            self.late.write(reports.where(F.col("time_s") <= last_horizon_s), batch_no)
+        due = self._held_between(note, last_horizon_s, horizon_s)
+        return None if due is None else Release(batch_no, due, last_horizon_s, horizon_s)
+
+    def _remainder(self, before):
+        rest = self._held_between(before, _horizon_s(before), _AFTER_ALL_S)
+        return self._held.read([]) if rest is None else rest
+
+    def _held_between(self, note: dict, after_s: int, until_s: int) -> DataFrame | None:
+        batches = [
+            batch["batch_no"]
+            for batch in note.get("held", [])
+            if max(batch["first_s"], after_s + 1) <= min(batch["last_s"], until_s)
+        ]
+        if not batches:
+            return None
+        return self._held.read(batches).where(F.col("time_s").between(after_s + 1, until_s))
+
+
+class DeliveryClock(Gate):
+    """Passes reports on at once, unless they are ``expiry_s`` or more behind their delivery's clock.
+
+    A delivery's clock is the greatest time among the watched reports of all earlier deliveries.
+    Deliveries must arrive in order, but may share a micro-batch or be split over several. Late
+    reports go to the table ``late_reports`` with how far they were behind.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, expiry_s: int):
+        super().__init__(spark, folder)
+        self._expiry_s = expiry_s
+        self.late = AppendTable(
+            spark,
+            files.child(folder, LATE_REPORTS),
+            "report_id BIGINT, delivery_no INT, time_s INT, vid BIGINT, xway BIGINT, dir INT, "
+            "seg INT, behind_s BIGINT",
+        )
+
+    def _observe(self, reports, is_watched, before, batch_no):
+        deliveries = reports.where(is_watched).groupBy("delivery_no").agg(F.max("time_s")).collect()
+        # The last delivery seen keeps its clock, in case more of it is still to come.
+        clocks = before.get("clocks", [])[-1:]
+        latest_s = before.get("latest_s")
+        for delivery_no, last_s in sorted(deliveries):
+            if not clocks or delivery_no > clocks[-1]["delivery_no"]:
+                clocks.append({"delivery_no": delivery_no, "clock_s": latest_s})
+            latest_s = last_s if latest_s is None else max(latest_s, last_s)
+        note = {"clocks": clocks, "latest_s": latest_s}
+        if clocks and clocks[-1]["clock_s"] is not None:
+            note["horizon_s"] = clocks[-1]["clock_s"] - self._expiry_s
+        return note
+
+    def _release(self, reports, before, note, batch_no):
+        clocks = [
+            F.when(F.col("delivery_no") == clock["delivery_no"], clock["clock_s"])
+            for clock in note["clocks"]
+        ]
+        clock_s = F.coalesce(*clocks, F.lit(None).cast("int"))
+        judged = reports.withColumn("behind_s", seconds_between("time_s", clock_s))
+        is_late = F.isnotnull("behind_s") & (F.col("behind_s") >= self._expiry_s)
+        self.late.write(judged.where(is_late), batch_no)
+        return Release(batch_no, judged.where(~is_late), _horizon_s(before), _horizon_s(note))
