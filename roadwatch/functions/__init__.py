@@ -1 +1 @@
-"""Column expressions: the feed's line grammar and the arithmetic of time, distance and speed."""
+"""Small building blocks: the feed's line grammar and the arithmetic of time, distance and speed."""

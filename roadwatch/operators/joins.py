@@ -1,8 +1,8 @@
 """Joins on order and on ranges that never compare all of a key's rows with each other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
@@ -63,7 +63,7 @@ def interval_join(
     )
     grids = placed.agg(F.collect_set("_grid")).first()[0] or [cell_bits]
 
-    def cell(value):
+    def cell(value: Column) -> Column:
         return F.call_function("shiftright", value, F.col("_grid"))
 
     interval_cells = placed.withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
@@ -74,3 +74,29 @@ def interval_join(
         .where(F.col(at).between(start, end))
         .drop("_grid", "_cell")
     )
+
+
+def proximity_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], within: Mapping[str, int]
+) -> DataFrame:
+    """Pair the rows of a key that are ``within`` some distance of each other in whole-number columns.
+
+    Returns the keys, and each side's other columns in the structs ``a`` and ``b``. It is an
+    equi-join on a grid just coarse enough for a row's reach to touch two cells per dimension.
+    """
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        others = [name for name in rows.columns if name not in keys]
+        return rows.select(*keys, F.struct(*others).alias(side))
+
+    left, right = packed(left, "a"), packed(right, "b")
+    cells, is_close = [], F.lit(True)
+    for name, reach in within.items():
+        bits, a, b = (2 * reach).bit_length(), wide(f"a.{name}"), wide(f"b.{name}")
+        ends = (F.coalesce(F.try_add(a, F.lit(offset)), a) for offset in (-reach, reach))
+        reached = F.sequence(*(F.shiftright(end, bits) for end in ends))
+        cells.append(f"_{name}_cell")
+        left = left.withColumn(cells[-1], F.explode(reached))
+        right = right.withColumn(cells[-1], F.shiftright(b, bits))
+        is_close &= F.try_subtract(a, b).between(-reach, reach)
+    return left.join(right, [*keys, *cells]).where(is_close).drop(*cells)

@@ -1,10 +1,11 @@
 """Vehicles that travel together, such as platoons and road races."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import is_moving, metres_apart, seconds_between, wide
+from roadwatch.functions.measures import is_moving
 from roadwatch.operators.graphs import connected_components
+from roadwatch.operators.joins import proximity_join
 from roadwatch.schema import PLACE
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
@@ -31,35 +32,15 @@ def convoy_links(
         .select(*PLACE, "vid", "time_s", "pos")
         .distinct()
     )
-    homes = points.select(
-        *PLACE,
-        _cell(wide("time_s"), within_s).alias("time_cell"),
-        _cell(F.col("pos"), within_m).alias("road_cell"),
-        F.struct("vid", "time_s", "pos").alias("other"),
-    )
     return (
-        points.withColumn("time_cell", _cells_within(wide("time_s"), within_s))
-        .withColumn("road_cell", _cells_within(F.col("pos"), within_m))
-        .join(homes, [*PLACE, "time_cell", "road_cell"])
-        .where(F.col("vid") < F.col("other.vid"))
-        .where(F.abs(seconds_between("time_s", "other.time_s")) <= within_s)
-        .where(metres_apart("pos", "other.pos") <= within_m)
-        .groupBy(F.col("vid").alias("a"), F.col("other.vid").alias("b"))
+        proximity_join(points, points, PLACE, {"time_s": within_s, "pos": within_m})
+        .where(F.col("a.vid") < F.col("b.vid"))
+        .groupBy(F.col("a.vid").alias("a"), F.col("b.vid").alias("b"))
         .agg(F.count_distinct("xway", "seg").alias("n_segments"))
         .where(F.col("n_segments") >= min_segments)
     )
 
 
-def _cell(value: Column, reach: int) -> Column:
-    """The cell of a value, on a grid just coarse enough for its reach to touch at most two."""
-    return F.shiftright(value, (2 * reach).bit_length())
-
-
-def _cells_within(value: Column, reach: int) -> Column:
-    ends = (F.coalesce(F.try_add(value, F.lit(offset)), value) for offset in (-reach, reach))
-    return F.explode(F.sequence(*(_cell(end, reach) for end in ends)))
-
-
 def convoy_groups(links: DataFrame) -> DataFrame:
     """Each linked vehicle with its number of links and its group, named after the least member."""
     links = checkpointed(links)

@@ -21,6 +21,8 @@ REPORT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FIELD_TYP
 # A report as the archive and the typed stream hold it, with the details of its arrival.
 ARCHIVE_SCHEMA = f"report_id BIGINT, {REPORT_SCHEMA}, received_s INT, delivery_no INT"
 
+SEGMENT_M = 1609
+
 # Lane 0 is the entry, 1 to 3 are for travel, and 4 is the exit or the shoulder.
 LANES = (0, 1, 2, 3, 4)
 SHOULDER = 4
@@ -33,6 +35,7 @@ START_OF_TIME_S = -(2**31)
 END_OF_TIME_S = 2**31 - 1
 
 # A unit reports about every 30 seconds. After a longer silence than this it counts as gone.
+USUAL_STEP_S = 30
 REGULAR_STEP_S = (20, 40)
 MAX_SILENCE_S = 180
 
