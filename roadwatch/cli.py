@@ -5,6 +5,8 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
+
 from roadwatch.catalog import jobs
 from roadwatch.plans.feed.traffic_reports import write_traffic_reports
 from roadwatch.session import get_session
@@ -19,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, StreamingQueryException) as error:
         print(f"roadwatch: {error}", file=sys.stderr)
         return 1
     return 0

@@ -58,25 +58,16 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     Every pass doubles the stretch of ancestors that a node has skipped.
     """
     iterations = Iterations(parents.sparkSession)
-    paths = iterations.store(
-        parents.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("long").alias("depth"),
-        )
-    )
-    stride = 1
+    one_step = parents.select("node", "parent", F.lit(1).cast("long")).toDF("node", "root", "depth")
+    paths, stride = iterations.store(one_step), 1
     # A node that has climbed less than the full stride has stopped at its root.
     while not paths.where(F.col("depth") == stride).isEmpty():
-        onward = paths.toDF("root", "higher", "more")
-        paths = iterations.store(
-            paths.join(onward, "root", "left").select(
-                "node",
-                F.coalesce("higher", "root").alias("root"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            )
+        doubled = paths.join(paths.toDF("root", "higher", "more"), "root", "left").select(
+            "node",
+            F.coalesce("higher", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
         )
-        stride *= 2
+        paths, stride = iterations.store(doubled), 2 * stride
     return paths
 
 
@@ -108,15 +99,13 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
     # An empty loop on every node keeps those that receive nothing in the table.
     shares = checkpointed(shares.union(nodes.select("node", "node", F.lit(0.0))))
 
+    iterations = Iterations(edges.sparkSession)
     received = nodes.select("node", F.lit(0.0).alias("received"))
     score = F.lit(1 / n_nodes)
     for _ in range(n_iterations):
-        received = checkpointed(
-            shares.join(received, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("share")).alias("received"))
-        )
+        arriving = shares.join(received, "node").groupBy(F.col("target").alias("node"))
+        received = iterations.store(arriving.agg(F.sum(score * F.col("share")).alias("received")))
         # Whatever did not travel along an edge is spread evenly.
-        passed_on = damping * (received.agg(F.sum("received")).first()[0] or 0.0)
-        score = damping * F.col("received") + (1 - passed_on) / n_nodes
+        spread = received.agg((1 - damping * F.sum("received")) / n_nodes).scalar()
+        score = damping * F.col("received") + spread
     return nodes.join(received, "node").select("node", "weight_in", score.alias("score"))

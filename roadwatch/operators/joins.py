@@ -34,7 +34,7 @@ def as_of_join(
         changes, allowMissingColumns=True
     )
     in_order = Series.of(timeline, keys, ["_at", "_is_event"])
-    carried = in_order.running(_version=greatest_of("_version")).rows
+    carried = in_order.running(_version=greatest_of("_version"))
     return carried.where("_is_event").select(*events.columns, "_version.*")
 
 
@@ -50,8 +50,8 @@ def interval_join(
 
     It is an equi-join on the cells of a grid over the times or segments. The finest grid has
     cells ``2 ** cell_bits`` wide, and each interval goes on the finest grid where it covers at
-    most 17, so neither an endless interval nor a busy key makes the join explode. The intervals
-    are read twice, first to learn which grids are in use.
+    most 17, so neither an endless interval nor a busy key makes the join explode. A point is
+    looked up only on the grids that its key uses, for which the intervals are read twice.
     """
     start, end = map(wide, between)
     fitting = [
@@ -61,18 +61,19 @@ def interval_join(
     placed = intervals.where(start <= end).withColumn(
         "_grid", F.coalesce(*fitting, F.lit(_COARSEST_GRID))
     )
-    grids = placed.agg(F.collect_set("_grid")).first()[0] or [cell_bits]
+    grids = placed.groupBy(*keys, "_grid").agg(F.min(start).alias("_from"), F.max(end).alias("_to"))
 
     def cell(value: Column) -> Column:
         return F.call_function("shiftright", value, F.col("_grid"))
 
     interval_cells = placed.withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
-    point_cells = points.withColumn("_grid", F.explode(F.lit(sorted(grids))))
     return (
-        point_cells.withColumn("_cell", cell(wide(at)))
+        points.join(grids, list(keys))
+        .where(F.col(at).between(F.col("_from"), F.col("_to")))
+        .withColumn("_cell", cell(wide(at)))
         .join(interval_cells, [*keys, "_grid", "_cell"])
         .where(F.col(at).between(start, end))
-        .drop("_grid", "_cell")
+        .drop("_grid", "_from", "_to", "_cell")
     )
 
 

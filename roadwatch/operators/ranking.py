@@ -31,8 +31,8 @@ def ranked_histogram(
     ``n_all`` those of the group. Further ``aggregates`` are taken over the rows with that value.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"), *aggregates)
-    ascending = Series.of(checkpointed(counts), keys, [value])
-    return ascending.running(n_up_to=sum_of("n_equal")).overall(n_all=sum_of("n_equal")).rows
+    ascending = Series.of(checkpointed(counts), keys, [value]).running(n_up_to=sum_of("n_equal"))
+    return ascending.withColumnRenamed("final_n_up_to", "n_all")
 
 
 def percentile(value: str, percent: int) -> Column:

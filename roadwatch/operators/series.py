@@ -1,30 +1,29 @@
 """Window functions over each key's rows in order, without giving a hot key to one task.
 
 Where no key is hot, a :class:`Series` is a plain window partitioned by the keys. Otherwise the hot
-keys are cut into slices (see :mod:`roadwatch.operators.slicing`), the window is partitioned by
-key and slice, and what a slice must know of the earlier ones is handed to it in a few rows. The
-results are the same either way.
+keys are cut into overlapping slices (see :mod:`roadwatch.operators.slicing`), the window is
+partitioned by key and slice, and totals are carried from slice to slice in a small side table.
+The results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadwatch.operators.slicing import IS_HOT, SLICE, find_cuts, with_slice
+from roadwatch.operators.slicing import IS_HOT, IS_MARGIN, SLICE, Cuts, find_cuts, with_slices
 from roadwatch.operators.totals import POSITION, Total, over_pieces, over_rows
 from roadwatch.sources.workspace import checkpointed
 
 _TIE_BREAK = "_tie_break"
-_IS_LEAD_IN = "_is_lead_in"
 
 
 @dataclass(frozen=True)
 class Series:
-    """The rows of each key, sorted. Keys and sort columns must not be null.
+    """The rows of each non-null key, sorted. A row can see ``reach`` rows to either side.
 
     Building one samples its input, so checkpoint an input that is costly to compute.
     """
@@ -32,113 +31,83 @@ class Series:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    reach: int
     is_sliced: bool
-    is_reversed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Sort all rows; those that tie come in any order."""
-        cuts = find_cuts(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1
+    ) -> Series:
+        """Sort all rows. Those that tie come in any order, so they should be interchangeable."""
+        cuts = find_cuts(rows, keys, order, reach)
         if cuts and cuts.has_large_ties:
             # A flood of copies can be cut only once each copy has a lasting identity.
             rows = checkpointed(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
             order = (*order, _TIE_BREAK)
-            cuts = find_cuts(rows, keys, order)
-        frame = with_slice(rows, keys, order, cuts) if cuts else rows
-        return cls(frame, tuple(keys), tuple(order), cuts is not None)
+            cuts = find_cuts(rows, keys, order, reach)
+        return cls(rows, tuple(keys), tuple(order), reach, False)._sliced(cuts)
 
     @classmethod
     def of_distinct(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Total
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        reach: int = 1,
+        **totals: Total,
     ) -> Series:
         """Sort one row per distinct key and sort value, with totals over the rows that share it."""
-        cuts = find_cuts(rows, keys, order)
-        frame = with_slice(rows, keys, order, cuts) if cuts else rows
-        series = cls(frame, tuple(keys), tuple(order), cuts is not None)
+        cuts = find_cuts(rows, keys, order, reach)
+        series = cls(rows, tuple(keys), tuple(order), reach, False)._sliced(cuts)
+        frame = series.frame
         if not (cuts and cuts.has_large_ties):
             # With few repeats to fold beforehand, one shuffle serves the grouping and the window.
             frame = frame.repartition(*series.partition)
-        columns = [*series.partition, *order]
+        columns = [*series.partition, *order, *([IS_MARGIN] if cuts else [])]
         if not totals:
             return replace(series, frame=frame.select(*columns).distinct())
         return replace(series, frame=frame.groupBy(*columns).agg(*over_rows(totals)))
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows, with the columns added so far."""
-        return self.frame.drop(IS_HOT, SLICE, _TIE_BREAK)
-
     @property
     def partition(self) -> tuple[str, ...]:
-        """The columns of ``frame`` whose groups are consecutive rows, few enough for one task."""
+        """The columns whose groups are consecutive rows of a key, few enough for one task."""
         return (*self.keys, IS_HOT, SLICE) if self.is_sliced else self.keys
 
-    def reversed(self) -> Series:
-        """The same rows from last to first."""
-        frame = self.frame.withColumn(SLICE, -F.col(SLICE)) if self.is_sliced else self.frame
-        return replace(self, frame=frame, is_reversed=not self.is_reversed)
+    @property
+    def partitioned_rows(self) -> DataFrame:
+        """The rows, with the columns added so far and those of :attr:`partition`."""
+        return self.frame.where(~F.col(IS_MARGIN)) if self.is_sliced else self.frame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns added so far."""
+        return self.partitioned_rows.drop(IS_HOT, IS_MARGIN, SLICE, _TIE_BREAK)
 
     def with_columns(self, **columns: Column) -> Series:
         """Add columns that each row computes on its own."""
         return replace(self, frame=self.frame.withColumns(columns))
 
-    def look_back(
-        self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> Series:
-        """Add window expressions that read at most ``depth`` rows before the current one."""
-        added = columns(self._window())
-        if not self.is_sliced:
-            return replace(self, frame=self.frame.withColumns(added))
-        from_end = F.row_number().over(replace(self, is_reversed=not self.is_reversed)._window())
-        tails = self.frame.where(IS_HOT).withColumn(POSITION, from_end)
-        # A slice may be as short as one row, so a tail can matter to `depth` slices after its own.
-        lead_in = (
-            tails.where(F.col(POSITION) <= depth)
-            .drop(POSITION)
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(SLICE) + depth)))
-        )
-        return replace(self, frame=_with_lead_in(self.frame, lead_in, added))
-
     def with_previous(self, *names: str) -> Series:
         """Add ``prev_<name>`` from the row before; null in a key's first row."""
-        return self.look_back(1, lambda rows: {f"prev_{n}": F.lag(n).over(rows) for n in names})
+        return self._with_shifted({f"prev_{name}": (name, 1) for name in names})
 
     def with_next(self, *names: str) -> Series:
         """Add ``next_<name>`` from the row after; null in a key's last row."""
-        backwards = self.reversed().look_back(
-            1, lambda rows: {f"next_{n}": F.lag(n).over(rows) for n in names}
-        )
-        return backwards.reversed()
-
-    def running(self, **totals: Total) -> Series:
-        """Add totals over a key's rows up to and including the current one."""
-        values = self.frame.withColumns({name: total.value for name, total in totals.items()})
-        added = _so_far(totals, self._window())
-        if not self.is_sliced:
-            return replace(self, frame=values.withColumns(added))
-        lead_in = (
-            values.where(IS_HOT)
-            .groupBy(*self.partition)
-            .agg(*over_pieces(totals))
-            .withColumns(_so_far(totals, self._slices()))
-            .withColumn(SLICE, F.col(SLICE) + 1)
-        )
-        return replace(self, frame=_with_lead_in(values, lead_in, added))
+        return self._with_shifted({f"next_{name}": (name, -1) for name in names})
+
+    def with_history(self, *names: str) -> Series:
+        """Add ``<name>_1`` to ``<name>_<reach>`` from that many rows before, or nulls."""
+        steps = range(1, self.reach + 1)
+        return self._with_shifted({f"{name}_{n}": (name, n) for name in names for n in steps})
 
-    def overall(self, **totals: Total) -> Series:
-        """Add totals over all of a key's rows."""
-        whole = Window.partitionBy(*self.partition)
-        added = {name: total.combine(total.value).over(whole) for name, total in totals.items()}
-        frame = self.frame.withColumns(added)
+    def running(self, **totals: Total) -> DataFrame:
+        """The rows, with each total up to and including them and as ``final_<name>`` over the key."""
+        rows = self.partitioned_rows
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frame = rows.withColumns(_windowed(totals, so_far, self._window()))
         if self.is_sliced:
-            of_hot_keys = self.frame.where(IS_HOT).groupBy(*self.keys)
-            of_hot_keys = of_hot_keys.agg(F.struct(*over_rows(totals)).alias("_overall"))
-            frame = (
-                frame.join(F.broadcast(of_hot_keys), list(self.keys), "left")
-                .withColumns({name: F.coalesce(f"_overall.{name}", name) for name in totals})
-                .drop("_overall")
-            )
-        return replace(self, frame=frame)
+            frame = self._carry_totals(frame, totals)
+        return frame.drop(IS_HOT, IS_MARGIN, SLICE, _TIE_BREAK)
 
     def runs(self, continues: Column, among: Column | None = None, **totals: Total) -> DataFrame:
         """One row per run of consecutive rows: the keys, ``run_no`` from 1, and the totals.
@@ -146,18 +115,44 @@ class Series:
         Only the rows that meet ``among`` belong to runs. Such a row extends the current run if
         ``continues`` is true, and opens a new one if it is false or null.
         """
-        members = self.frame if among is None else self.frame.where(among)
+        members = self.partitioned_rows if among is None else self.partitioned_rows.where(among)
         opens = F.when(continues, 0).otherwise(1)
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pieces = (
-            members.withColumns(
-                {"run_no": F.sum(opens).over(so_far), POSITION: F.row_number().over(so_far)}
-            )
-            .groupBy(*self.partition, "run_no")
-            .agg(*over_rows(totals))
-        )
+        numbers = {"run_no": F.sum(opens).over(so_far), POSITION: F.row_number().over(so_far)}
+        pieces = members.withColumns(numbers).groupBy(*self.partition, "run_no")
+        pieces = pieces.agg(*over_rows(totals))
         return self._join_pieces(pieces, totals) if self.is_sliced else pieces
 
+    def _sliced(self, cuts: Cuts | None) -> Series:
+        if cuts is None:
+            return self
+        frame = with_slices(self.frame, self.keys, self.order, cuts)
+        return replace(self, frame=frame, is_sliced=True)
+
+    def _with_shifted(self, sources: Mapping[str, tuple[str, int]]) -> Series:
+        window = self._window()
+        return self.with_columns(
+            **{added: F.lag(name, back).over(window) for added, (name, back) in sources.items()}
+        )
+
+    def _carry_totals(self, frame: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """Turn the totals within each slice into totals within its key."""
+        per_slice = self.partitioned_rows.where(IS_HOT).groupBy(*self.keys, SLICE)
+        earlier = self._slices().rowsBetween(Window.unboundedPreceding, -1)
+        partial = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
+        carried = _windowed(partial, earlier, self._slices())
+        carry = per_slice.agg(*over_rows(totals)).select(
+            *self.keys,
+            SLICE,
+            F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry"),
+        )
+        completed = {}
+        for name, total in totals.items():
+            completed[name] = total.add(F.col(f"_carry.{name}"), F.col(name))
+            completed[f"final_{name}"] = F.coalesce(f"_carry.final_{name}", f"final_{name}")
+        joined = frame.join(F.broadcast(carry), [*self.keys, SLICE], "left")
+        return joined.withColumns(completed).drop("_carry")
+
     def _join_pieces(self, pieces: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Number each slice's runs on from the slices before it, and merge the runs that span cuts.
 
@@ -180,22 +175,19 @@ class Series:
         return pieces.where(~F.col(IS_HOT)).drop(IS_HOT, SLICE).unionByName(merged)
 
     def _window(self) -> WindowSpec:
-        # Nulls come first in both directions: a row that carries totals has no sort values.
-        direction = F.desc_nulls_first if self.is_reversed else F.asc_nulls_first
-        return Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def _slices(self) -> WindowSpec:
         """A window over one row per slice, of which there are at most about ``MAX_SLICES``."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
 
-def _so_far(totals: Mapping[str, Total], window: WindowSpec) -> dict[str, Column]:
-    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {name: total.combine(F.col(name)).over(frame) for name, total in totals.items()}
-
-
-def _with_lead_in(rows: DataFrame, lead_in: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Compute window columns with extra rows at the head of the slices, then drop those rows."""
-    own = rows.withColumn(_IS_LEAD_IN, F.lit(False))
-    both = own.unionByName(lead_in.withColumn(_IS_LEAD_IN, F.lit(True)), allowMissingColumns=True)
-    return both.withColumns(added).where(~F.col(_IS_LEAD_IN)).drop(_IS_LEAD_IN)
+def _windowed(
+    totals: Mapping[str, Total], so_far: WindowSpec, ordered: WindowSpec
+) -> dict[str, Column]:
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        f"{prefix}{name}": total.combine(total.value).over(frame)
+        for name, total in totals.items()
+        for prefix, frame in (("", so_far), ("final_", whole))
+    }

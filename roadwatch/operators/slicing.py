@@ -5,77 +5,105 @@ archive. A random salt would spread it but lose the order that the detectors dep
 a thin sample shows which keys are hot and where their rows lie in the sort order, and each of
 their rows is salted with the number of the range it falls in. The sample decides only how evenly
 the work is spread; every row is kept and no result depends on it.
+
+Slices overlap by a *margin*, so that each row has its neighbours at hand. A margin extends to a
+sampled value some places beyond the cut, and so is sure to hold that many real values.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.sources.workspace import checkpointed
+from roadwatch.sources.workspace import cached, checkpointed
 
 SLICE = "_slice"
 IS_HOT = "_is_hot"
+IS_MARGIN = "_is_margin"
 
 SLICE_ROWS_SETTING = "spark.roadwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow rather than multiply beyond about this many. That bounds the list of cuts, and every
-# table with a row per slice, to a few megabytes whatever the size of the data.
-MAX_SLICES = 100_000
-_SAMPLES_PER_SLICE = 20
+# Slices grow rather than multiply beyond about this many. That bounds the cuts, and every table
+# with a row per slice, to some megabytes whatever the size of the data, so they may be broadcast.
+MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 40
 
 
 class Cuts(NamedTuple):
-    """Where the hot keys are cut.
+    """Where the hot keys are cut, with margins of ``reach`` values.
 
-    ``per_key`` has the keys and ``_cuts``, the ascending sort values at which a slice begins;
-    ``longest`` is the length of the longest such list. ``has_large_ties`` says that more than a
-    slice's worth of rows share one sort value, so that no cut can separate them.
+    ``per_key`` has the keys and their ascending ``_cuts``, of which there are at most ``longest``.
+    ``has_large_ties`` says that more than a slice's worth of rows share one sort value, so that
+    no cut can separate them.
     """
 
     per_key: DataFrame
+    reach: int
     longest: int
     has_large_ties: bool
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> Cuts | None:
     """Choose cuts for the keys with more than two slices' worth of rows; None if there are none."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(stride / slice_rows, seed=1)
-    hot_keys = sample.groupBy(*keys).count().where(F.col("count") > 2 * stride)
-    if hot_keys.isEmpty():
-        return None
-
-    hot_keys = checkpointed(hot_keys)
-    n_samples = hot_keys.agg(F.sum("count")).first()[0] or 1
-    thinning = min(1.0, MAX_SLICES * stride / n_samples)
-    per_key = checkpointed(
-        sample.sample(thinning, seed=2)
-        .join(hot_keys, list(keys), "left_semi")
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("rank") % stride == 0)
+    sort_values = rows.select(*keys, F.struct(*order).alias("_value"))
+    with cached(sort_values.sample(stride / slice_rows, seed=1)) as sample:
+        hot_keys = sample.groupBy(*keys).count().where(F.col("count") > 2 * stride)
+        if hot_keys.isEmpty():
+            return None
+        thinning = min(1.0, MAX_SLICES * stride / hot_keys.agg(F.sum("count")).first()[0])
+        hot_sample = sample.sample(thinning, seed=2).join(hot_keys, list(keys), "left_semi")
+        per_key = checkpointed(_cut_evenly(hot_sample, keys, stride, reach))
+    longest, largest_tie = per_key.agg(F.max(F.size("_cuts")), F.max("_largest_tie")).first()
+    return Cuts(per_key.drop("_largest_tie"), reach, longest, largest_tie > stride) if longest else None
+
+
+def _cut_evenly(sample: DataFrame, keys: Sequence[str], stride: int, reach: int) -> DataFrame:
+    """Begin a slice at every ``stride``-th sampled row. A null margin has no end."""
+    ascending = Window.partitionBy(*keys).orderBy("_value")
+    cut = F.struct(
+        F.col("_value").alias("first"),
+        F.lag("_value", reach).over(ascending).alias("margin_from"),
+        F.lead("_value", reach - 1).over(ascending).alias("margin_to"),
+    )
+    is_cut = F.sum("count").over(ascending) % stride < F.col("count")
+    return (
+        sample.groupBy(*keys, "_value")
+        .count()
+        .withColumns({"_cut": cut, "_is_cut": is_cut})
+        .where("_is_cut")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("n_chosen"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.max("count").alias("_largest_tie"))
     )
-    longest, has_large_ties = per_key.agg(
-        F.max(F.size("_cuts")), F.bool_or(F.size("_cuts") < F.col("n_chosen"))
-    ).first()
-    return Cuts(per_key.drop("n_chosen"), longest, has_large_ties) if longest else None
 
 
-def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
-    """Add :data:`IS_HOT`, and :data:`SLICE`: how many of its key's cuts a row has reached.
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
+    """Give each row :data:`IS_HOT` and its :data:`SLICE`, and copy it into the margins it lies in."""
+    value, own = F.struct(*order), F.col("_own_slice")
+
+    def cut(number: Column) -> Column:
+        return F.get("_cuts", number - 1)
 
-    A cut is the sort value of a real row, so no slice after the first is empty.
-    """
     sliced = rows.join(F.broadcast(cuts.per_key), list(keys), "left")
-    sliced = sliced.withColumns({IS_HOT: F.isnotnull("_cuts"), SLICE: F.lit(0)})
-    # A binary search, unrolled so that it stays in generated code.
+    sliced = sliced.withColumns({IS_HOT: F.isnotnull("_cuts"), "_own_slice": F.lit(0)})
+    # A binary search for the last cut reached, unrolled so that it stays in generated code.
     for bit in reversed(range(cuts.longest.bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        is_reached = F.try_element_at("_cuts", further) <= F.struct(*order)
-        sliced = sliced.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
-    return sliced.drop("_cuts")
+        further = own + (1 << bit)
+        is_reached = cut(further)["first"] <= value
+        sliced = sliced.withColumn("_own_slice", F.when(is_reached, further).otherwise(own))
+
+    def crosses(boundary: Column, is_within: Column) -> Column:
+        return F.coalesce(is_within, boundary.isNotNull()).cast("int")
+
+    behind = [cut(own - step) for step in range(cuts.reach)]
+    ahead = [cut(own + step + 1) for step in range(cuts.reach)]
+    first = own - sum(crosses(c, value <= c["margin_to"]) for c in behind)
+    last = own + sum(crosses(c, value >= c["margin_from"]) for c in ahead)
+    return (
+        sliced.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        .withColumn(IS_MARGIN, F.col(SLICE) != own)
+        .drop("_cuts", "_own_slice")
+    )

@@ -16,30 +16,35 @@ POSITION = "_position"
 
 
 class Total(NamedTuple):
-    """A value per row, and the aggregate that combines such values."""
+    """A value per row, the aggregate that combines such values, and the same for just two."""
 
     value: Column
     combine: Callable[[Column], Column]
+    add: Callable[[Column, Column], Column] | None = None
+
+
+def _sum_of_two(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
 
 
 def sum_of(value: Column | str) -> Total:
     """The sum of the non-null values; null if it overflows."""
-    return Total(as_column(value), F.try_sum)
+    return Total(as_column(value), F.try_sum, _sum_of_two)
 
 
-def count_of(condition: Column | None = None) -> Total:
-    """The number of rows, or of those that meet a condition."""
-    return Total(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0), F.sum)
+def row_count() -> Total:
+    """The number of rows."""
+    return Total(F.lit(1), F.sum, _sum_of_two)
 
 
 def least_of(value: Column | str) -> Total:
     """The least non-null value."""
-    return Total(as_column(value), F.min)
+    return Total(as_column(value), F.min, F.least)
 
 
 def greatest_of(value: Column | str) -> Total:
     """The greatest non-null value."""
-    return Total(as_column(value), F.max)
+    return Total(as_column(value), F.max, F.greatest)
 
 
 def bits_of(value: Column | str) -> Total:

@@ -6,9 +6,11 @@ data folder's tables by name, and the other statements that it lists in a ``-- u
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.joins import as_of_join
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import first_of, greatest_of, least_of
+from roadwatch.operators.totals import greatest_of, last_of, least_of
 from roadwatch.sources.tables import read_table, write_table
 from roadwatch.sources.workspace import output_folder
 
@@ -39,15 +39,14 @@ def vehicle_history(vehicle_records: DataFrame) -> DataFrame:
     versions = Series.of_distinct(
         vehicle_records, ["vid"], ["valid_from_s"], record=greatest_of(record)
     )
-    # From the newest back, the row before a period's first row is the record that ended it.
     periods = (
-        versions.reversed()
-        .with_previous("valid_from_s", "record")
+        versions.with_previous("record")
+        .with_next("valid_from_s")
         .runs(
             continues=F.col("record.details") == F.col("prev_record.details"),
             valid_from_s=least_of("valid_from_s"),
-            valid_to_s=first_of("prev_valid_from_s"),
-            details=first_of("record.details"),
+            valid_to_s=last_of("next_valid_from_s"),
+            details=last_of("record.details"),
         )
     )
     return periods.select("vid", "valid_from_s", "valid_to_s", "details.*")

@@ -4,31 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.lines import rejection_message
-from roadwatch.plans.feed.parsing import classify_lines, invalid_lines, valid_reports
+from roadwatch.plans.feed.parsing import classify_lines, screen_lines, valid_reports
 from roadwatch.schema import REPORT_SCHEMA
 from roadwatch.sources import files
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.tables import read_table, write_table
-from roadwatch.sources.workspace import cached, output_folder
+from roadwatch.sources.workspace import output_folder
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:
     """Every invalid line, with its reason and the message that a strict job would stop with."""
-    return _rejects(classify_lines(lines))
-
-
-def _rejects(classified: DataFrame) -> DataFrame:
     message = rejection_message(F.col("reason"), F.col("line"))
-    invalid = invalid_lines(classified, "line_id", "file_id")
-    return invalid.withColumn("message", message).drop("line")
+    return screen_lines(lines, "line_id", "file_id").withColumn("message", message).drop("line")
 
 
 def ingest_feed(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write each line to one of two tables, ``reports`` or ``quarantine``; return the first."""
-    with cached(classify_lines(lines)) as classified:
-        invalid = invalid_lines(classified, "line_id", "file_id", "delivery_no")
-        write_table(invalid, output_dir, "quarantine")
-        return write_table(valid_reports(classified).drop("file_id"), output_dir, "reports")
+    write_table(screen_lines(lines, "line_id", "file_id", "delivery_no"), output_dir, "quarantine")
+    return write_table(valid_reports(classify_lines(lines.drop("file_id"))), output_dir, "reports")
+
+
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Whether each file is ``accepted``, which takes flawless lines; if not, its first bad one."""
+    first_faults = (
+        feed_rejects(lines)
+        .groupBy("file_id")
+        .agg(F.min("line_id").alias("bad_line_id"), F.min_by("message", "line_id").alias("message"))
+    )
+    sizes = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    accepted = F.isnull("bad_line_id")
+    return sizes.join(first_faults, "file_id", "left").select(
+        "file_id",
+        "n_lines",
+        accepted.alias("accepted"),
+        F.when(accepted, F.col("n_lines")).otherwise(0).alias("n_loaded"),
+        "bad_line_id",
+        "message",
+    )
 
 
 def loaded_reports(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -40,28 +52,14 @@ def loaded_reports(spark: SparkSession, output_dir: str) -> AppendTable:
 def load_whole_files(lines: DataFrame, output_dir: str) -> DataFrame:
     """Add each flawless file to the loaded reports, once; one invalid line refuses a whole file.
 
-    Returns the verdict on each file offered, which quotes the first invalid line of a refused
-    one, and also stores it as ``verdicts``. A refused file may be mended and offered again.
+    Returns the :func:`file_verdicts` and also stores them as ``verdicts``. A refused file may be
+    mended and offered again.
     """
     table = loaded_reports(lines.sparkSession, output_dir)
-    with cached(classify_lines(lines)) as classified:
-        first_faults = _rejects(classified).groupBy("file_id").agg(
-            F.min("line_id").alias("bad_line_id"), F.min_by("message", "line_id").alias("message")
-        )
-        sizes = classified.groupBy("file_id").agg(F.count("*").alias("n_lines"))
-        accepted = F.isnull("bad_line_id")
-        verdicts = sizes.join(first_faults, "file_id", "left").select(
-            "file_id",
-            "n_lines",
-            accepted.alias("accepted"),
-            F.when(accepted, F.col("n_lines")).otherwise(0).alias("n_loaded"),
-            "bad_line_id",
-            "message",
-        )
-        verdicts = write_table(verdicts, output_dir, "verdicts")
-        refused = verdicts.where(~F.col("accepted")).select("file_id")
-        skipped = refused.union(table.read().select("file_id")).distinct()
-        table.write(valid_reports(classified).join(skipped, "file_id", "left_anti"))
+    verdicts = write_table(file_verdicts(lines), output_dir, "verdicts")
+    refused = verdicts.where(~F.col("accepted")).select("file_id")
+    skipped = refused.union(table.read().select("file_id")).distinct()
+    table.write(valid_reports(classify_lines(lines.join(skipped, "file_id", "left_anti"))))
     return verdicts
 
 

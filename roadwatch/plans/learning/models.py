@@ -42,7 +42,8 @@ def classify(
         return cases.where(F.lit(False)).withColumns(blanks)
     indexer = StringIndexer(inputCol=label, outputCol="label").fit(training)
     examples = indexer.transform(with_features(repeatable(training, keys), features))
-    model = RandomForestClassifier(**_FOREST).fit(examples)
+    # A copy has no training summary, which holds the session and cannot always be sent to tasks.
+    model = RandomForestClassifier(**_FOREST).fit(examples).copy()
     return model.transform(with_features(cases, features)).select(
         *cases.columns,
         F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted"),

@@ -11,7 +11,7 @@ from roadwatch.schema import SHOULDER, TRACK
 from roadwatch.sources.tables import read_reports, read_table
 from roadwatch.sources.workspace import checkpointed
 
-_APPROACH = (1, 2, 3, 4)
+_APPROACH_REPORTS = 4
 
 
 def halts(reports: DataFrame) -> DataFrame:
@@ -20,19 +20,14 @@ def halts(reports: DataFrame) -> DataFrame:
     A crash ends full speed at once, a breakdown loses it little by little, and one who
     chooses to stop brakes once and leaves the travel lanes.
     """
-    track = Series.of_distinct(reports, TRACK, ["time_s", "pos", "spd", "lane", "seg"])
-    approaches = track.look_back(
-        max(_APPROACH),
-        lambda rows: {
-            "approach_from_s": F.lag("time_s", max(_APPROACH)).over(rows),
-            **{f"spd_{back}": F.lag("spd", back).over(rows) for back in _APPROACH},
-        },
-    )
-    speeds = [f"spd_{back}" for back in _APPROACH]
+    order = ["time_s", "pos", "spd", "lane", "seg"]
+    track = Series.of_distinct(reports, TRACK, order, reach=_APPROACH_REPORTS)
+    approaches = track.with_history("time_s", "spd")
+    speeds = [f"spd_{back}" for back in range(1, _APPROACH_REPORTS + 1)]
     return approaches.rows.where(is_standing() & (F.col("spd_1") > 0)).select(
         *("vid", "xway", F.col("time_s").alias("halt_s"), F.col("seg").alias("halt_seg")),
         *("lane", "spd_1", F.col("lane").between(1, SHOULDER - 1).alias("blocks_traffic")),
-        seconds_between("approach_from_s", "time_s").alias("approach_s"),
+        seconds_between(f"time_s_{_APPROACH_REPORTS}", "time_s").alias("approach_s"),
         *(F.try_divide(name, F.greatest(*speeds)).alias(f"{name}_of_top") for name in speeds[:-1]),
         F.try_divide("spd_1", "spd_2").alias("last_braking"),
     )

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import is_standing
 from roadwatch.plans.archive.corrections import newest_corrections
-from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, section_speed_fines
+from roadwatch.plans.feed.traffic_reports import feeds_a_report
+from roadwatch.plans.sections.traversals import section_speed_fines
 from roadwatch.plans.sections.visits import section_exit_fines
-from roadwatch.plans.speeding.radar import is_speeding, speed_fines
+from roadwatch.plans.speeding.radar import speed_fines
 from roadwatch.plans.stops.alerts import accident_alerts
+from roadwatch.plans.tracks.repair import track_repair
+from roadwatch.plans.tracks.separation import shared_id_separation
 from roadwatch.schema import FIELDS, HEADING, TRACK
 from roadwatch.sources.tables import is_complete, read_reports, read_table
 from roadwatch.sources.workspace import checkpointed
@@ -57,29 +59,53 @@ def vehicle_offence_summary(reports: DataFrame) -> DataFrame:
     )
 
 
+def changed_findings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The speed fines, section fines and alerts that two sets of reports give unequally often."""
+    kinds = ("speed", "section", "accident")
+    old = findings(before, *kinds).withColumn("is_new", F.lit(False))
+    new = findings(after, *kinds).withColumn("is_new", F.lit(True))
+    return (
+        old.unionByName(new)
+        .groupBy(*_FINDING)
+        .agg(F.count_if(~F.col("is_new")).alias("n_before"), F.count_if("is_new").alias("n_after"))
+        .where(F.col("n_before") != F.col("n_after"))
+    )
+
+
 def findings_after_corrections(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The speed fines, section fines and alerts that corrections make more or less numerous.
 
     Each report counts once. No detector looks beyond one vehicle and direction, so the detectors
     run only on those that a correction takes a report from or gives one to.
     """
-    is_of_interest = is_speeding() | CONTROLLED_SECTION.holds_report() | is_standing()
     newest = checkpointed(newest_corrections(corrections))
-    added = newest.where(~F.col("is_delete") & is_complete() & is_of_interest)
+    added = newest.where(~F.col("is_delete") & is_complete() & feeds_a_report())
     added = added.select("report_id", *FIELDS)
-    archived = reports.where(is_of_interest).select("report_id", *FIELDS)
+    archived = reports.where(feeds_a_report()).select("report_id", *FIELDS)
     touched = archived.join(newest, "report_id", "left_semi").union(added).select(*HEADING)
     before = checkpointed(archived.join(touched.distinct(), list(HEADING), "left_semi").distinct())
     after = checkpointed(before.join(newest, "report_id", "left_anti").unionByName(added))
+    return changed_findings(before, after)
 
-    kinds = ("speed", "section", "accident")
-    old = findings(before, *kinds).withColumn("is_new", F.lit(False))
-    new = findings(after, *kinds).withColumn("is_new", F.lit(True))
+
+def findings_after_repair(reports: DataFrame) -> DataFrame:
+    """The speed fines, section fines and alerts that stand or fall with the faults of a unit.
+
+    Copies of a report count once on both sides, so only the repair makes a difference.
+    """
+    before = checkpointed(reports.where(feeds_a_report()).select(*FIELDS).distinct())
+    return changed_findings(before, checkpointed(track_repair(reports).where(feeds_a_report())))
+
+
+def shared_id_findings(reports: DataFrame) -> DataFrame:
+    """The section fines, exit fines and alerts of each separate unit behind a shared id."""
+    separated = checkpointed(shared_id_separation(reports).where("is_shared"))
+    units = separated.select("unit_id", "vid").distinct()
+    found = findings(separated.withColumn("vid", F.col("unit_id")), "section", "exit", "accident")
     return (
-        old.unionByName(new)
-        .groupBy(*_FINDING)
-        .agg(F.count_if(~F.col("is_new")).alias("n_before"), F.count_if("is_new").alias("n_after"))
-        .where(F.col("n_before") != F.col("n_after"))
+        found.withColumnRenamed("vid", "unit_id")
+        .join(units, "unit_id")
+        .select("kind", "vid", "unit_id", "xway", "dir", "time1", "time2")
     )
 
 
@@ -92,3 +118,13 @@ def run_findings_after_corrections(spark: SparkSession, data_dir: str) -> DataFr
     """Find the fines and alerts that must be withdrawn or issued once corrections are applied."""
     corrections = read_table(spark, data_dir, "report_corrections")
     return findings_after_corrections(read_reports(spark, data_dir), corrections)
+
+
+def run_findings_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fines and alerts that faulty units caused or concealed."""
+    return findings_after_repair(read_reports(spark, data_dir))
+
+
+def run_shared_id_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect the offences and stops of the separate units behind shared vehicle ids."""
+    return shared_id_findings(read_reports(spark, data_dir))

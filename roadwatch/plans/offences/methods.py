@@ -31,7 +31,7 @@ def section_method_comparison(reports: DataFrame) -> DataFrame:
     other_reach = F.when(by_distance, F.col("exit_reach")).otherwise(F.col("distance_reach"))
     is_alone = other_reach.isNull() | (other_reach < F.col("time1"))
     return (
-        swept.rows.where(F.col("is_end") == 1)
+        swept.where(F.col("is_end") == 1)
         .groupBy("xway")
         .agg(
             F.count_if(by_distance).alias("n_distance"),

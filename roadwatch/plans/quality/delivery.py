@@ -29,7 +29,7 @@ def delivery_delay_profile(reports: DataFrame) -> DataFrame:
     ).running(latest_s=greatest_of("time_s"))
     n_overtaken = F.count_if(F.col("latest_s") > F.col("time_s")).alias("n_overtaken")
     return (
-        ranked_histogram(arrivals.rows, ["xway"], "delay_s", n_overtaken)
+        ranked_histogram(arrivals, ["xway"], "delay_s", n_overtaken)
         .groupBy("xway")
         .agg(
             F.sum("n_equal").alias("n_reports"),

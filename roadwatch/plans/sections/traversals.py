@@ -16,7 +16,7 @@ from roadwatch.functions.measures import (
     seconds_between,
 )
 from roadwatch.operators.sessions import sessions
-from roadwatch.operators.totals import Total, bits_of, count_of, greatest_of, least_of
+from roadwatch.operators.totals import Total, bits_of, row_count, greatest_of, least_of
 from roadwatch.schema import MAX_SILENCE_S, TRACK
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.text import write_report
@@ -115,7 +115,7 @@ def section_sessions(reports: DataFrame, section: Section = CONTROLLED_SECTION)
         for bit, seg in enumerate(section.segments)
     ]
     return (
-        section.sessions(reports, n_reports=count_of())
+        section.sessions(reports, n_reports=row_count())
         .withColumns(
             {
                 "n_segments": F.bit_count("seen"),

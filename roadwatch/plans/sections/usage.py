@@ -61,7 +61,7 @@ def section_peak_occupancy(reports: DataFrame, section: Section = CONTROLLED_SEC
         .groupBy(*CARRIAGEWAY, "second")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_arrivals"))
     )
-    levels = Series.of(changes, CARRIAGEWAY, ["second"]).running(present=sum_of("change")).rows
+    levels = Series.of(changes, CARRIAGEWAY, ["second"]).running(present=sum_of("change"))
     present, second = F.col("present"), F.col("second")
     # Each occupied spell adds the second at which it ends and takes off the one at which it began.
     ends_spell = (present == 0).cast("int") - (present == F.col("change")).cast("int")

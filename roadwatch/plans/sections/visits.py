@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import truncated_mean
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import count_of, greatest_of, least_of, sum_of
+from roadwatch.operators.totals import row_count, greatest_of, least_of, sum_of
 from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, SECTION_LIMIT_MPH
 from roadwatch.plans.speeding.limits import zone_segments
 from roadwatch.schema import HEADING, TRACK
@@ -81,20 +81,21 @@ def work_zone_exit_fines(
     """
     order = ["time_s", "pos", "seg", "spd"]
     # Equal reports fold into one row, so that the order is the same when it is applied again.
-    points = Series.of_distinct(reports, TRACK, order, n_copies=count_of())
+    points = Series.of_distinct(reports, TRACK, order, n_copies=row_count())
+    steps = points.with_previous("time_s", "seg").with_next("time_s", "seg").rows
     inside = checkpointed(
-        points.with_next("time_s", "seg")
-        .rows.join(zone_segments(work_zones), ["xway", "seg"])
-        .where(F.coalesce("zone_dir", "dir") == F.col("dir"))
-        .where(F.col("time_s").between(F.col("from_s"), F.col("last_s")))
-        .withColumn("stays", _next_report_is_in_zone())
-        .select("zone_id", "limit_mph", *TRACK, *order, "n_copies", "next_time_s", "stays")
+        steps.join(zone_segments(work_zones), ["xway", "seg"])
+        .where((F.coalesce("zone_dir", "dir") == F.col("dir")) & _is_in_zone("time_s", "seg"))
+        .select(
+            *("zone_id", "limit_mph", *TRACK, *order, "n_copies"),
+            _is_in_zone("prev_time_s", "prev_seg").alias("was_inside"),
+            F.when(~_is_in_zone("next_time_s", "next_seg"), F.col("next_time_s")).alias("exit_s"),
+        )
     )
-    backwards = Series.of(inside, ["zone_id", "limit_mph", *TRACK], order).reversed()
-    visits = backwards.runs(
-        continues=F.col("stays"),
+    visits = Series.of(inside, ["zone_id", "limit_mph", *TRACK], order).runs(
+        continues=F.col("was_inside"),
         time1=least_of("time_s"),
-        time2=greatest_of(F.when(~F.col("stays"), F.col("next_time_s"))),
+        time2=greatest_of("exit_s"),
         n_reports=sum_of("n_copies"),
         spd_sum=sum_of(F.col("spd") * F.col("n_copies")),
     )
@@ -105,9 +106,9 @@ def work_zone_exit_fines(
     )
 
 
-def _next_report_is_in_zone() -> Column:
-    is_in_segments = F.array_contains("segs", F.col("next_seg"))
-    return F.coalesce(is_in_segments & (F.col("next_time_s") <= F.col("last_s")), F.lit(False))
+def _is_in_zone(time: str, seg: str) -> Column:
+    is_in_force = F.col(time).between(F.col("from_s"), F.col("last_s"))
+    return F.coalesce(is_in_force & F.array_contains("segs", F.col(seg)), F.lit(False))
 
 
 def _deserves_fine(limit_mph: Column, min_reports: int) -> Column:

@@ -61,12 +61,8 @@ def posted_limit_fines(
     """
     reports = reports.select("report_id", *FINE_COLUMNS)
     schedule = checkpointed(zone_schedule(work_zones))
-    near_works = reports.join(schedule, ["xway", "seg"], "left_semi").withColumn(
-        "zone_dir", F.explode(F.array(wide("dir"), F.lit(EVERY_DIRECTION)))
-    )
-    zoned = interval_join(
-        near_works, schedule, _STRIP, "time_s", ("start_s", "end_s"), cell_bits=12
-    )
+    directed = reports.withColumn("zone_dir", F.explode(F.array(wide("dir"), F.lit(EVERY_DIRECTION))))
+    zoned = interval_join(directed, schedule, _STRIP, "time_s", ("start_s", "end_s"), cell_bits=12)
     # Whoever breaks any limit breaks the least one, so the limits that were kept can go first.
     return (
         with_posted_limit(reports, road_segments)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.ranking import top_per_group
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import count_of
+from roadwatch.operators.totals import row_count
 from roadwatch.plans.speeding.radar import (
     FINE_COLUMNS,
     RADAR_LIMIT_MPH,
@@ -42,10 +42,11 @@ def fine_audit_sample(
         "lot", F.xxhash64("report_id", F.lit(seed))
     )
     order = ["lot", "report_id", *(name for name in FINE_COLUMNS if name != "xway")]
-    drawn = Series.of_distinct(lots, ["xway"], order).running(draw_no=count_of())
     return (
-        drawn.overall(n_fines=count_of())
-        .rows.where((F.col("draw_no") - 1) * one_in < F.col("n_fines"))
+        Series.of_distinct(lots, ["xway"], order)
+        .running(draw_no=row_count())
+        .withColumnRenamed("final_draw_no", "n_fines")
+        .where((F.col("draw_no") - 1) * one_in < F.col("n_fines"))
         .select("report_id", *FINE_COLUMNS, "n_fines")
     )
 

@@ -35,17 +35,9 @@ def framed(
     """
     if n_reports < 2:
         raise ValueError("A frame needs at least two reports to compare")
-    earlier = range(1, n_reports)
-    series = Series.of(reports, HEADING, order).look_back(
-        n_reports - 1,
-        lambda rows: {
-            f"{name}_{back}": F.lag(name, back).over(rows)
-            for name in ("time_s", "pos")
-            for back in earlier
-        },
-    )
-    times = ["time_s", *(f"time_s_{back}" for back in earlier)]
-    positions = ["pos", *(f"pos_{back}" for back in earlier)]
+    series = Series.of(reports, HEADING, order, reach=n_reports - 1).with_history("time_s", "pos")
+    times = ["time_s", *(f"time_s_{back}" for back in range(1, n_reports))]
+    positions = ["pos", *(f"pos_{back}" for back in range(1, n_reports))]
     lowest, highest = F.least(*positions), F.greatest(*positions)
     return series.with_columns(
         time1=F.coalesce(*reversed(times)),

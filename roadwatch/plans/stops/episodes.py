@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import is_standing
+from roadwatch.functions.measures import is_standing, metres_apart, step_seconds
 from roadwatch.operators.ranking import top_per_group
-from roadwatch.operators.totals import count_of, greatest_of, last_of, least_of
+from roadwatch.operators.totals import row_count, greatest_of, last_of, least_of
 from roadwatch.plans.stops.alerts import ALERT_COLUMNS, ALERT_REPORTS, STOP_ORDER, framed
-from roadwatch.schema import DIRECTIONS, HEADING, PLACE
+from roadwatch.schema import DIRECTIONS, HEADING, MAX_SILENCE_S, PLACE, TRACK
 from roadwatch.sources.tables import read_reports
 
 STOP_KEY = ("vid", "dir", "time1", "pos")
@@ -24,7 +24,7 @@ def standing_runs(standing: DataFrame, n_reports: int = ALERT_REPORTS) -> DataFr
         seg=last_of("seg"),
         pos=least_of("pos"),
         raised_s=least_of(F.when(F.col("is_alert"), F.col("time_s"))),
-        n_reports=count_of(),
+        n_reports=row_count(),
     )
 
 
@@ -42,6 +42,36 @@ def directed_stops(reports: DataFrame) -> DataFrame:
     return stop_episodes(reports.where(F.col("dir").isin(*DIRECTIONS))).select(*ALERT_COLUMNS)
 
 
+def drifting_stops(reports: DataFrame, drift_m: int = 20) -> DataFrame:
+    """The standstills that raised no alert because the position kept drifting.
+
+    Such a standstill is four or more zero-speed reports on one carriageway, each within
+    ``drift_m`` and three minutes of the one before, none of which raised an alert.
+    """
+    standing = reports.where(is_standing()).select(*HEADING, *STOP_ORDER)
+    continues = (
+        (F.col("xway") == F.col("prev_xway"))
+        & (step_seconds() <= MAX_SILENCE_S)
+        & (metres_apart("prev_pos", "pos") <= drift_m)
+    )
+    standstills = (
+        framed(standing)
+        .with_previous("time_s", "xway")
+        .runs(
+            continues=continues,
+            time1=least_of("time_s"),
+            time2=greatest_of("time_s"),
+            xway=least_of("xway"),
+            min_pos=least_of("pos"),
+            max_pos=greatest_of("pos"),
+            n_reports=row_count(),
+            has_alert=greatest_of("is_alert"),
+        )
+    )
+    missed = standstills.where((F.col("n_reports") >= ALERT_REPORTS) & ~F.col("has_alert"))
+    return missed.select("time1", "time2", *TRACK, "min_pos", "max_pos", "n_reports")
+
+
 def accident_hotspots(reports: DataFrame, n: int = 3, min_vehicles: int = 20) -> DataFrame:
     """Each highway's ``n`` places with the most stops per vehicle, among those with any traffic."""
     stops = stop_episodes(reports).groupBy(*PLACE).agg(F.count("*").alias("n_stops"))
@@ -63,6 +93,11 @@ def run_stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_episodes(read_reports(spark, data_dir))
 
 
+def run_drifting_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the standstills that the accident reporter missed through position drift."""
+    return drifting_stops(read_reports(spark, data_dir))
+
+
 def run_accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each highway's three segments with the most stops for the traffic they carry."""
     return accident_hotspots(read_reports(spark, data_dir))

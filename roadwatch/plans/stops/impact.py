@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import travel_sign, wide
 from roadwatch.operators.joins import interval_join
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import count_of, sum_of
+from roadwatch.operators.totals import row_count, sum_of
 from roadwatch.plans.stops.alerts import ALERT_COLUMNS
 from roadwatch.plans.stops.episodes import directed_stops
 from roadwatch.schema import CARRIAGEWAY, PLACE
@@ -62,7 +62,7 @@ def _sightings(reports: DataFrame, stops: DataFrame, segments_behind: int) -> Da
         approaches, [*CARRIAGEWAY, "report_seg"]
     )
     seconds = Series.of_distinct(
-        nearby, [*PLACE, "vid"], ["time_s"], n_reports=count_of(), spd_sum=sum_of("spd")
+        nearby, [*PLACE, "vid"], ["time_s"], n_reports=row_count(), spd_sum=sum_of("spd")
     )
     return seconds.with_previous("time_s").rows.withColumn("n_vehicles", F.lit(1))
 

@@ -21,12 +21,13 @@ def track_compression(reports: DataFrame, tolerance_m: float = 100) -> DataFrame
     A track always keeps its ends. One too long for a task is simplified slice by slice, at the
     price of two more points per slice.
     """
-    points = track_points(reports)
-    simplify = partial(polylines.simplify_tracks, keys=points.partition, tolerance=tolerance_m)
+    tracks = track_points(reports)
+    points = tracks.partitioned_rows
+    simplify = partial(polylines.simplify_tracks, keys=tracks.partition, tolerance=tolerance_m)
     return (
-        points.frame.repartition(*points.partition)
-        .sortWithinPartitions(*points.partition, "time_s")
-        .mapInPandas(simplify, points.frame.schema)
+        points.repartition(*tracks.partition)
+        .sortWithinPartitions(*tracks.partition, "time_s")
+        .mapInPandas(simplify, points.schema)
         .select(*TRACK, "time_s", "pos")
     )
 

@@ -167,9 +167,8 @@ def _mend_positions(reports: DataFrame, noise: UnitNoise) -> DataFrame:
         & (F.abs(_advance_m("prev_", "next_") - before_m - after_m) <= 2 * noise.tolerance_m)
     )
     stuck = Series.of(steps.where(is_stuck), [*TRACK, "pos"], ["time_s"])
-    moved = stuck.running(driven_m=sum_of(before_m)).rows.unionByName(
-        steps.where(~is_stuck).withColumn("driven_m", F.when(is_leap, before_m))
-    )
+    others = steps.where(~is_stuck).withColumn("driven_m", F.when(is_leap, before_m))
+    moved = others.union(stuck.running(driven_m=sum_of(before_m)).select(*others.columns))
     pos = F.try_add("prev_pos", F.round(F.col("driven_m") * travel_sign()).cast("long"))
     nearby_spd = [
         F.when(_is_plausible(name), F.col(name)) for name in ("spd", "prev_spd", "next_spd")

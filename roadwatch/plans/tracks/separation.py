@@ -68,12 +68,14 @@ def _best_links(
         )
 
     within = {"time_s": _BEAT_SLACK_S, "pos": within_m}
-    misses = [(F.col(f"a.{name}") - F.col(f"b.{name}")) / reach for name, reach in within.items()]
     meetings = proximity_join(halfway(earlier, 1), halfway(later, -1), [*TRACK, "n_steps"], within)
+    # Misses count against what is usual, and each missed report weighs like one ordinary miss.
+    off_beat = (F.col("a.time_s") - F.col("b.time_s")) / _BEAT_SLACK_S
+    off_course = (F.col("a.pos") - F.col("b.pos")) / (_CLOSE_M * F.col("n_steps"))
     links = meetings.select(
         F.col("b.node").alias("node"),
         F.col("a.node").alias("parent"),
-        (F.col("n_steps") + F.hypot(*misses)).alias("cost"),
+        (F.col("n_steps") + F.hypot(off_beat, off_course)).alias("cost"),
     )
     for end, other_end in (("node", "parent"), ("parent", "node")):
         links = top_per_group(links, [end], ["cost", other_end], 1)

@@ -1,11 +1,11 @@
 """Vehicles that keep moving against the direction of their carriageway."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import metres_apart, metres_between, seconds_between, travel_sign
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import count_of, greatest_of, least_of, sum_of
+from roadwatch.operators.totals import row_count, greatest_of, least_of, sum_of
 from roadwatch.schema import DIRECTIONS, MAX_STEP_M, REGULAR_STEP_S, TRACK
 from roadwatch.sources.tables import read_reports
 
@@ -16,26 +16,19 @@ def wrong_way_runs(reports: DataFrame, min_steps: int = 3, min_step_m: int = 50)
     A step shorter than ``min_step_m`` is drift, and one too long to drive is a leap; both end a run.
     """
     directed = reports.where(F.col("dir").isin(*DIRECTIONS))
-    points = Series.of_distinct(directed, TRACK, ["time_s", "pos"]).look_back(
-        2,
-        lambda rows: {
-            f"{name}_{back}": F.lag(name, back).over(rows)
-            for name in ("time_s", "pos")
-            for back in (1, 2)
-        },
-    )
+    track = Series.of_distinct(directed, TRACK, ["time_s", "pos"], reach=2)
 
-    def is_backward(start: str, end: str):
+    def is_backward(start: str, end: str) -> Column:
         seconds = seconds_between(f"time_s{start}", f"time_s{end}")
         lost_m = -metres_between(f"pos{start}", f"pos{end}") * travel_sign()
         return seconds.between(*REGULAR_STEP_S) & lost_m.between(min_step_m, MAX_STEP_M)
 
-    runs = points.runs(
+    runs = track.with_history("time_s", "pos").runs(
         among=is_backward("_1", ""),
         continues=is_backward("_2", "_1"),
         time1=least_of("time_s_1"),
         time2=greatest_of("time_s"),
-        n_steps=count_of(),
+        n_steps=row_count(),
         distance_m=sum_of(metres_apart("pos_1", "pos")),
     )
     return runs.where(F.col("n_steps") >= min_steps).drop("run_no")

@@ -105,4 +105,16 @@ class OwnFolders:
         if path in self._created:
             self._created.remove(path)
             system, location = _locate(self._spark, path)
+            system.cancelDeleteOnExit(location)
             system.delete(location, True)
+
+    def release_all(self) -> None:
+        """Remove every folder that this run created."""
+        for path in list(self._created):
+            self.release(path)
+
+    def release_at_exit(self, path: str) -> None:
+        """Have a folder that this run created removed when the application ends."""
+        if path in self._created:
+            system, location = _locate(self._spark, path)
+            system.deleteOnExit(location)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from roadwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[files.OwnFolders | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,40 +43,59 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, and cut their lineage."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute rows once, into a table in the shared folder, and read them back without lineage.
+
+    Unlike ``DataFrame.checkpoint``, a table tells the planner its true size and lets later reads
+    skip columns. It is removed when the application ends, or with :func:`short_lived_checkpoints`.
+    """
+    own = _short_lived.get() or files.OwnFolders(rows.sparkSession)
+    folder = new_folder(rows.sparkSession, "checkpoint")
+    own.claim(folder)
+    rows.write.parquet(folder)
+    own.release_at_exit(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for several writes. Their lineage stays, so a lost block is recomputed."""
-    rows.persist()
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints made within a ``with`` block, whose results must be written by then."""
+    own = files.OwnFolders(spark)
     try:
-        yield rows
+        with _collected_in(own):
+            yield
     finally:
-        rows.unpersist()
+        own.release_all()
 
 
-class Iterations:
-    """Stores the successive states of a loop, each in place of the one before.
+@contextmanager
+def _collected_in(own: files.OwnFolders) -> Iterator[None]:
+    token = _short_lived.set(own)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
 
-    A checkpoint inherits its plan's size estimate, which a self-join squares on every pass until
-    planning takes longer than the work. A written table starts afresh from its true size.
-    """
+
+class Iterations:
+    """Checkpoints the successive states of a loop, each in place of the one before."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._own = files.OwnFolders(spark)
-        self._last_folder = ""
+        self._last = files.OwnFolders(spark)
 
     def store(self, state: DataFrame) -> DataFrame:
-        """Write the next state and read it back; the state before it is no longer readable."""
-        folder = new_folder(self._spark, "iteration")
-        self._own.claim(folder)
-        state.write.parquet(folder)
-        self._own.release(self._last_folder)
-        self._last_folder = folder
-        return self._spark.read.schema(state.schema).parquet(folder)
+        """Checkpoint the next state; the state before it is then no longer readable."""
+        previous, self._last = self._last, files.OwnFolders(state.sparkSession)
+        with _collected_in(self._last):
+            stored = checkpointed(state)
+        previous.release_all()
+        return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for several actions. Their lineage stays, so a lost block is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -181,11 +181,11 @@ class DeliveryClock(Gate):
         return note
 
     def _release(self, reports, before, note, batch_no):
-        clocks = [
-            F.when(F.col("delivery_no") == clock["delivery_no"], clock["clock_s"])
-            for clock in note["clocks"]
-        ]
-        clock_s = F.coalesce(*clocks, F.lit(None).cast("int"))
+        # Clocks only rise, so a report's is the greatest of those that its delivery has reached.
+        clock_s = F.lit(note["clocks"][0]["clock_s"] if note["clocks"] else None)
+        for clock in note["clocks"][1:]:
+            is_reached = F.col("delivery_no") >= clock["delivery_no"]
+            clock_s = F.when(is_reached, clock["clock_s"]).otherwise(clock_s)
         judged = reports.withColumn("behind_s", seconds_between("time_s", clock_s))
         is_late = F.isnotnull("behind_s") & (F.col("behind_s") >= self._expiry_s)
         self.late.write(judged.where(is_late), batch_no)

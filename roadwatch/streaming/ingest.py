@@ -7,13 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadwatch.plans.feed.parsing import (
     QUARANTINE_SCHEMA,
     classify_lines,
-    invalid_lines,
+    screen_lines,
     valid_reports,
 )
 from roadwatch.schema import FIELDS, REPORT_SCHEMA
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.tables import is_complete, read_table
-from roadwatch.sources.workspace import cached
 from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.replay import Replay, replay_archive
 
@@ -30,12 +29,11 @@ class LiveFeedIngest(LiveJob):
         return self.reports.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return classify_lines(stream).writeStream.foreachBatch(self._store)
+        return stream.writeStream.foreachBatch(self._store)
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as classified:
-            self.reports.write(valid_reports(classified), batch_no)
-            self.quarantine.write(invalid_lines(classified), batch_no)
+    def _store(self, lines: DataFrame, batch_no: int) -> None:
+        self.reports.write(valid_reports(classify_lines(lines)), batch_no)
+        self.quarantine.write(screen_lines(lines), batch_no)
 
 
 class LiveReportDedup(LiveJob):

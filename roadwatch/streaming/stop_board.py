@@ -36,17 +36,18 @@ def with_clearance(stops: DataFrame, reports: DataFrame) -> DataFrame:
     moves = seconds.rows.select(
         "vid",
         "time_s",
-        F.lit(False).alias("is_stop"),
+        F.lit(True).alias("is_move"),
         F.struct("time_s", "low", "high").alias("move"),
         F.when(~stays, F.col("next_time_s")).alias("change_s"),
     )
-    ends = stops.withColumns({"time_s": F.col("time2"), "is_stop": F.lit(True)})
+    ends = stops.withColumns({"time_s": F.col("time2"), "is_move": F.lit(False)})
     timeline = checkpointed(ends.unionByName(moves, allowMissingColumns=True))
-    backwards = Series.of(timeline, ["vid"], ["time_s", "is_stop"]).reversed()
-    ahead = backwards.running(move=least_of("move"), change_s=least_of("change_s")).rows
+    countdown = timeline.withColumn("countdown", F.bitwise_not("time_s"))
+    backwards = Series.of(countdown, ["vid"], ["countdown", "is_move"])
+    ahead = backwards.running(move=least_of("move"), change_s=least_of("change_s"))
     is_in_place = (F.col("move.low") == F.col("pos")) & (F.col("move.high") == F.col("pos"))
     cleared_s = F.when(is_in_place, F.col("change_s")).otherwise(F.col("move.time_s"))
-    return ahead.where("is_stop").select(*stops.columns, cleared_s.alias("cleared_s"))
+    return ahead.where(~F.col("is_move")).select(*stops.columns, cleared_s.alias("cleared_s"))
 
 
 class StopDetector(Detector):

@@ -6,6 +6,7 @@ import pytest
 
 from roadwatch.operators.slicing import SLICE_ROWS_SETTING
 from roadwatch.session import get_session
+from tests.messy_data import write_messy_tables
 from tests.support import setting
 
 
@@ -15,8 +16,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Many small plans run faster without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,6 +41,11 @@ def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory):
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes any key with more than a few rows hot, so that its rows are cut into slices."""

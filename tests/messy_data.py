@@ -52,10 +52,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def write_messy_tables(folder: Path, seed: int) -> str:
-    """Write all tables, with content that depends only on the seed."""
+def write_messy_tables(folder: Path, seed: int, max_delay_s: int | None = None) -> str:
+    """Write all tables. With ``max_delay_s``, no report is later than that and no clock is wild."""
     dice = random.Random(seed)
-    reports = _archive(dice)
+    reports = _archive(dice, max_delay_s)
     return write_tables(
         folder,
         position_reports=reports,
@@ -84,7 +84,8 @@ def _drive(dice, vid, start_s):
         seg = pos // 1609 if dice.random() < 0.98 else dice.choice([-1, 53])
         spd = spd if dice.random() < 0.98 else dice.choice([-1, 5, 255])
         lane = dice.choice([0, 1, 2, 3, 4, 9])
-        yield dict(zip(FIELDS, (time_s, vid, spd, xway, lane, direction, seg, pos)))
+        drift_m = time_s % 7 if vid % 5 == 3 else 0
+        yield dict(zip(FIELDS, (time_s, vid, spd, xway, lane, direction, seg, pos + drift_m)))
 
 
 def _extremes():
@@ -98,8 +99,8 @@ def _extremes():
                 yield {**base, "vid": 903, "spd": 95, "seg": seg, "pos": (pos, -1 - pos)[seg % 2]}
 
 
-def _archive(dice):
-    sent = list(_extremes())
+def _archive(dice, max_delay_s):
+    sent = [] if max_delay_s else list(_extremes())
     for _ in range(64):
         vid = dice.choice([0, -5, *range(1, 30), *[0] * 8])
         drive = list(_drive(dice, vid, dice.randrange(-900, 1500, 30)))
@@ -116,7 +117,7 @@ def _archive(dice):
     arrivals = []
     for report in sent:
         delay_s = dice.choices([0, 2, 180, 700, 1500], [20, 8, 1, 1, 1])[0]
-        received_s = min(max(report["time_s"], -900), 3000) + delay_s
+        received_s = min(max(report["time_s"], -900), 5000) + min(delay_s, max_delay_s or delay_s)
         lost = {dice.choice(FIELDS): None} if dice.random() < 0.02 else {}
         arrivals.append({**report, **lost, "received_s": received_s})
     arrivals.sort(key=lambda report: report["received_s"])

@@ -1,12 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from roadwatch.schema import ARCHIVE_SCHEMA, FIELDS
+from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -33,14 +37,44 @@ def setting(spark, name, value):
             spark.conf.set(name, previous)
 
 
-def archive(spark, reports):
-    """An archive of reports, each given as the values in which it differs from a usual one."""
-    names = ["report_id", *FIELDS, "received_s", "delivery_no"]
-    filled = [
+def filled_in(reports):
+    """Whole archive rows from the values in which each report differs from a usual one."""
+    return [
         {"report_id": number, **USUAL, "received_s": 0, "delivery_no": 0, **report}
         for number, report in enumerate(reports, start=1)
     ]
-    return spark.createDataFrame([[row[name] for name in names] for row in filled], ARCHIVE_SCHEMA)
+
+
+def frame(spark, rows, schema):
+    """A frame of tuples, handed over through Arrow so that no Python worker is needed."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
+
+
+def archive(spark, reports):
+    """An archive of :func:`filled_in` reports."""
+    return frame(spark, [report.values() for report in filled_in(reports)], ARCHIVE_SCHEMA)
+
+
+def standing(times, **values):
+    """Zero-speed reports from one position at some times."""
+    return [{"time_s": time_s, "spd": 0, **values} for time_s in times]
+
+
+def crossing(times, segs=(52, 53, 54, 55, 56), **values):
+    """Reports from the start of one segment after another at some times."""
+    return [
+        {"time_s": time_s, "seg": seg, "pos": seg * 1609, **values}
+        for time_s, seg in zip(times, segs, strict=True)
+    ]
+
+
+def physical_plan(rows):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def query(data_dir, sql):
@@ -61,9 +95,9 @@ def _sort_key(row):
     return [value is None for value in row], exact, inexact
 
 
-def rows_of(frame):
+def rows_of(result):
     """A frame's rows as sorted tuples."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+    return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
 def _is_same(one, other):
@@ -73,20 +107,20 @@ def _is_same(one, other):
     return one == other
 
 
-def assert_rows(frame, expected):
+def assert_rows(result, expected):
     """The frame holds exactly these rows, as often as listed, in any order."""
-    actual, expected = rows_of(frame), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame, data_dir, sql):
+def assert_matches_sql(result, data_dir, sql):
     """The frame has the columns, types and rows of a DuckDB query. Returns the number of rows."""
     expected = query(data_dir, sql)
-    types = [(name, DUCKDB_TYPES[data_type]) for name, data_type in frame.dtypes]
+    types = [(name, DUCKDB_TYPES[data_type]) for name, data_type in result.dtypes]
     wanted_types = list(zip(expected.columns, map(str, expected.types)))
     assert types == wanted_types, f"{types} != {wanted_types}"
     rows = expected.fetchall()
-    assert_rows(frame, rows)
+    assert_rows(result, rows)
     return len(rows)
