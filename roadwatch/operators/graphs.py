@@ -106,6 +106,6 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
         arriving = shares.join(received, "node").groupBy(F.col("target").alias("node"))
         received = iterations.store(arriving.agg(F.sum(score * F.col("share")).alias("received")))
         # Whatever did not travel along an edge is spread evenly.
-        spread = received.agg((1 - damping * F.sum("received")) / n_nodes).scalar()
-        score = damping * F.col("received") + spread
+        passed_on = received.agg(F.sum("received")).first()[0] or 0.0
+        score = damping * F.col("received") + (1 - damping * passed_on) / n_nodes
     return nodes.join(received, "node").select("node", "weight_in", score.alias("score"))

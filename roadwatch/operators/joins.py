@@ -1,4 +1,4 @@
-"""Joins on order and on ranges that never compare all of a key's rows with each other."""
+"""Joins by key, order and range that neither gather a hot key nor try all pairs of its rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,13 +7,59 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
 from roadwatch.operators.series import Series
+from roadwatch.operators.slicing import hot_keys, slice_growth, thin_sample
 from roadwatch.operators.totals import greatest_of
+from roadwatch.sources.workspace import checkpointed
+
+BROADCAST_ROWS_SETTING = "spark.roadwatch.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # Each grid of an interval join has cells 16 times as wide as the one before.
 _GRID_BITS = 4
 _COARSEST_GRID = 32
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows that may have hot keys to a narrow table.
+
+    The road and vehicle tables grow with the archive, so the table is counted first and broadcast
+    only if it is short; checkpoint one that is costly to compute. Otherwise the rows of each hot
+    key are salted by the partition they are in, and the table has that key once for every salt.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    if table.count() <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    sample, stride = thin_sample(rows.select(*keys))
+    hot = checkpointed(hot_keys(sample, keys, stride))
+    if hot.isEmpty():
+        return rows.join(table, list(keys), how)
+    # As a struct, a key is matched even if it has nulls, which may well be the commonest values.
+    key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys))
+    n_salts = F.ceil(F.col("_n_slices") / slice_growth(hot)).cast("int")
+    salts = hot.where(n_salts > 1).select(key.alias("_hot_key"), n_salts.alias("_n_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(salts), key == F.col("_hot_key"), "left")
+        return marked.fillna({"_n_salts": 1}).select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.spark_partition_id() % F.col("_n_salts"))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs among some other rows, by :func:`lookup_join`."""
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key does not occur among some other rows, by :func:`lookup_join`."""
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str
 ) -> DataFrame:
@@ -51,7 +97,7 @@ def interval_join(
     It is an equi-join on the cells of a grid over the times or segments. The finest grid has
     cells ``2 ** cell_bits`` wide, and each interval goes on the finest grid where it covers at
     most 17, so neither an endless interval nor a busy key makes the join explode. A point is
-    looked up only on the grids that its key uses, for which the intervals are read twice.
+    looked up on each grid in use. Checkpoint intervals that are costly to compute.
     """
     start, end = map(wide, between)
     fitting = [
@@ -61,20 +107,16 @@ def interval_join(
     placed = intervals.where(start <= end).withColumn(
         "_grid", F.coalesce(*fitting, F.lit(_COARSEST_GRID))
     )
-    grids = placed.groupBy(*keys, "_grid").agg(F.min(start).alias("_from"), F.max(end).alias("_to"))
+    grids = sorted(placed.agg(F.collect_set("_grid")).first()[0]) or [cell_bits]
 
     def cell(value: Column) -> Column:
         return F.call_function("shiftright", value, F.col("_grid"))
 
     interval_cells = placed.withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
-    return (
-        points.join(grids, list(keys))
-        .where(F.col(at).between(F.col("_from"), F.col("_to")))
-        .withColumn("_cell", cell(wide(at)))
-        .join(interval_cells, [*keys, "_grid", "_cell"])
-        .where(F.col(at).between(start, end))
-        .drop("_grid", "_from", "_to", "_cell")
-    )
+    on_grids = points.withColumn("_grid", F.explode(F.lit(grids)))
+    point_cells = on_grids.withColumn("_cell", cell(wide(at)))
+    matches = lookup_join(point_cells, interval_cells, [*keys, "_grid", "_cell"])
+    return matches.where(F.col(at).between(start, end)).drop("_grid", "_cell")
 
 
 def proximity_join(

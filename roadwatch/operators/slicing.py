@@ -45,20 +45,37 @@ class Cuts(NamedTuple):
     has_large_ties: bool
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> Cuts | None:
-    """Choose cuts for the keys with more than two slices' worth of rows; None if there are none."""
+def thin_sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A sample for planning, and its *stride*: how many of its rows stand for one slice."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sort_values = rows.select(*keys, F.struct(*order).alias("_value"))
-    with cached(sort_values.sample(stride / slice_rows, seed=1)) as sample:
-        hot_keys = sample.groupBy(*keys).count().where(F.col("count") > 2 * stride)
-        if hot_keys.isEmpty():
+    return rows.sample(stride / slice_rows, seed=1), stride
+
+
+def hot_keys(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    """The keys with more than two slices' worth of rows, and that worth as ``_n_slices``."""
+    sizes = sample.groupBy(*keys).agg((F.count("*") / stride).alias("_n_slices"))
+    return sizes.where(F.col("_n_slices") > 2)
+
+
+def slice_growth(hot: DataFrame) -> float:
+    """By what factor slices must grow for some hot keys to need no more than :data:`MAX_SLICES`."""
+    return max(1.0, hot.agg(F.sum("_n_slices")).first()[0] / MAX_SLICES)
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
+) -> Cuts | None:
+    """Choose cuts for the hot keys; None if there are none."""
+    sample, stride = thin_sample(rows.select(*keys, F.struct(*order).alias("_value")))
+    with cached(sample):
+        hot = hot_keys(sample, keys, stride)
+        if hot.isEmpty():
             return None
-        thinning = min(1.0, MAX_SLICES * stride / hot_keys.agg(F.sum("count")).first()[0])
-        hot_sample = sample.sample(thinning, seed=2).join(hot_keys, list(keys), "left_semi")
+        hot_sample = sample.sample(1 / slice_growth(hot), seed=2).join(hot, list(keys), "left_semi")
         per_key = checkpointed(_cut_evenly(hot_sample, keys, stride, reach))
-    longest, largest_tie = per_key.agg(F.max(F.size("_cuts")), F.max("_largest_tie")).first()
-    return Cuts(per_key.drop("_largest_tie"), reach, longest, largest_tie > stride) if longest else None
+    longest, has_large_ties = per_key.agg(F.max(F.size("_cuts")), F.max("_n_tied") > stride).first()
+    return Cuts(per_key.drop("_n_tied"), reach, longest, has_large_ties) if longest else None
 
 
 def _cut_evenly(sample: DataFrame, keys: Sequence[str], stride: int, reach: int) -> DataFrame:
@@ -76,7 +93,7 @@ def _cut_evenly(sample: DataFrame, keys: Sequence[str], stride: int, reach: int)
         .withColumns({"_cut": cut, "_is_cut": is_cut})
         .where("_is_cut")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.max("count").alias("_largest_tie"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.max("count").alias("_n_tied"))
     )
 
 

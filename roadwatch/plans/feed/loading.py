@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.lines import rejection_message
+from roadwatch.operators.joins import without_key_in
 from roadwatch.plans.feed.parsing import classify_lines, screen_lines, valid_reports
 from roadwatch.schema import REPORT_SCHEMA
 from roadwatch.sources import files
@@ -58,8 +59,8 @@ def load_whole_files(lines: DataFrame, output_dir: str) -> DataFrame:
     table = loaded_reports(lines.sparkSession, output_dir)
     verdicts = write_table(file_verdicts(lines), output_dir, "verdicts")
     refused = verdicts.where(~F.col("accepted")).select("file_id")
-    skipped = refused.union(table.read().select("file_id")).distinct()
-    table.write(valid_reports(classify_lines(lines.join(skipped, "file_id", "left_anti"))))
+    skipped = refused.union(table.read().select("file_id"))
+    table.write(valid_reports(classify_lines(without_key_in(lines, skipped, "file_id"))))
     return verdicts
 
 

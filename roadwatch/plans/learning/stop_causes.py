@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_standing, seconds_between, wide
-from roadwatch.operators.joins import as_of_join
+from roadwatch.operators.joins import as_of_join, with_key_in
 from roadwatch.operators.series import Series
 from roadwatch.plans.learning.models import SPLIT_S, classify
 from roadwatch.schema import SHOULDER, TRACK
@@ -42,16 +42,16 @@ def stop_cause_classifier(
     highway up to the time of the call; neither its note nor its finding plays a part.
     """
     calls = calls.where(F.isnotnull("vid")).drop("note")
-    called = calls.select("vid", "xway").distinct()
-    described = checkpointed(halts(reports.join(called, called.columns, "left_semi")))
+    keys = ["vid", "xway"]
+    described = checkpointed(halts(with_key_in(reports, calls, *keys)))
     context = {
         "waited_s": seconds_between("halt_s", "time_s"),
         "segs_off": F.abs(wide("seg") - F.col("halt_seg")),
     }
     cases = checkpointed(
-        as_of_join(calls, described, called.columns, "time_s", "halt_s").withColumns(context)
+        as_of_join(calls, described, keys, "time_s", "halt_s").withColumns(context)
     )
-    features = [*described.drop(*called.columns, "halt_s", "halt_seg").columns, *context]
+    features = [*described.drop(*keys, "halt_s", "halt_seg").columns, *context]
     is_early = F.col("time_s") < split_s
     training = cases.where(is_early & F.isnotnull("finding"))
     judged = classify(training, cases.where(~is_early), ["call_id"], features, "finding")

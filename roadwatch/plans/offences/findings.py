@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.joins import lookup_join, with_key_in
 from roadwatch.plans.archive.corrections import newest_corrections
 from roadwatch.plans.feed.traffic_reports import feeds_a_report
 from roadwatch.plans.sections.traversals import section_speed_fines
@@ -82,8 +83,8 @@ def findings_after_corrections(reports: DataFrame, corrections: DataFrame) -> Da
     added = newest.where(~F.col("is_delete") & is_complete() & feeds_a_report())
     added = added.select("report_id", *FIELDS)
     archived = reports.where(feeds_a_report()).select("report_id", *FIELDS)
-    touched = archived.join(newest, "report_id", "left_semi").union(added).select(*HEADING)
-    before = checkpointed(archived.join(touched.distinct(), list(HEADING), "left_semi").distinct())
+    touched = checkpointed(with_key_in(archived, newest, "report_id").unionByName(added))
+    before = checkpointed(with_key_in(archived, touched, *HEADING).distinct())
     after = checkpointed(before.join(newest, "report_id", "left_anti").unionByName(added))
     return changed_findings(before, after)
 
@@ -102,11 +103,8 @@ def shared_id_findings(reports: DataFrame) -> DataFrame:
     separated = checkpointed(shared_id_separation(reports).where("is_shared"))
     units = separated.select("unit_id", "vid").distinct()
     found = findings(separated.withColumn("vid", F.col("unit_id")), "section", "exit", "accident")
-    return (
-        found.withColumnRenamed("vid", "unit_id")
-        .join(units, "unit_id")
-        .select("kind", "vid", "unit_id", "xway", "dir", "time1", "time2")
-    )
+    named = lookup_join(found.withColumnRenamed("vid", "unit_id"), units, ["unit_id"])
+    return named.select("kind", "vid", "unit_id", "xway", "dir", "time1", "time2")
 
 
 def run_vehicle_offence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_regular_step, metres_apart, wide
+from roadwatch.operators.joins import with_key_in
 from roadwatch.operators.series import Series
 from roadwatch.plans.archive.register import with_record
 from roadwatch.plans.speeding.radar import is_speeding
@@ -21,7 +22,7 @@ def fleet_scorecard(
     regular reports on a track, and a step belongs to the fleet of its later report.
     """
     fleet_records = vehicle_records.where(F.isnotnull("fleet_id"))
-    ever_in_fleet = reports.join(fleet_records.select("vid").distinct(), "vid", "left_semi")
+    ever_in_fleet = with_key_in(reports, fleet_records, "vid")
     track = Series.of_distinct(ever_in_fleet, TRACK, ["time_s", "pos", "spd", "report_id"])
     metres = metres_apart("prev_pos", "pos")
     is_step = is_regular_step() & (metres <= MAX_STEP_M)

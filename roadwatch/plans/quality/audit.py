@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.joins import lookup_join
 from roadwatch.schema import DIRECTIONS, LANES, PLAUSIBLE_MPH
 from roadwatch.sources.tables import is_complete, read_table
 
@@ -22,7 +23,7 @@ def report_quality_audit(archive: DataFrame, road_segments: DataFrame) -> DataFr
         "n_misplaced": (F.col("pos") < F.col("start_pos")) | (F.col("pos") >= F.col("end_pos")),
     }
     return (
-        archive.join(extents, ["xway", "seg"], "left")
+        lookup_join(archive, extents, ["xway", "seg"], "left")
         .groupBy("xway")
         .agg(
             F.count("*").alias("n_rows"),

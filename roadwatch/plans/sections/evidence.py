@@ -37,6 +37,7 @@ def fine_evidence(
     pieces = (
         reports.where(section.holds_report())
         .select(*TRACK, *_POINT, slot("time_s").alias("slot"))
+        .distinct()
         .join(fined_slots, [*TRACK, "slot"])
         .groupBy(*fines.columns, "slot")
         .agg(F.size(points).alias("n_points"), F.array_join(text, ";").alias("text"))

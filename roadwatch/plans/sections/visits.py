@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import truncated_mean
+from roadwatch.operators.joins import lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import row_count, greatest_of, least_of, sum_of
 from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, SECTION_LIMIT_MPH
@@ -84,7 +85,7 @@ def work_zone_exit_fines(
     points = Series.of_distinct(reports, TRACK, order, n_copies=row_count())
     steps = points.with_previous("time_s", "seg").with_next("time_s", "seg").rows
     inside = checkpointed(
-        steps.join(zone_segments(work_zones), ["xway", "seg"])
+        lookup_join(steps, zone_segments(work_zones), ["xway", "seg"])
         .where((F.coalesce("zone_dir", "dir") == F.col("dir")) & _is_in_zone("time_s", "seg"))
         .select(
             *("zone_id", "limit_mph", *TRACK, *order, "n_copies"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
-from roadwatch.operators.joins import interval_join
+from roadwatch.operators.joins import interval_join, lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.plans.speeding.radar import FINE_COLUMNS, RADAR_LIMIT_MPH
 from roadwatch.schema import END_OF_TIME_S, EVERY_DIRECTION
@@ -16,8 +16,8 @@ _STRIP = ["xway", "seg", "zone_dir"]
 
 def with_posted_limit(rows: DataFrame, road_segments: DataFrame) -> DataFrame:
     """Add the ``limit_mph`` of each row's segment, or the radar's where none is posted."""
-    posted = rows.join(road_segments.select("xway", "seg", "limit_mph"), ["xway", "seg"], "left")
-    return posted.fillna({"limit_mph": RADAR_LIMIT_MPH})
+    limits = road_segments.select("xway", "seg", "limit_mph")
+    return lookup_join(rows, limits, ["xway", "seg"], "left").fillna({"limit_mph": RADAR_LIMIT_MPH})
 
 
 def zone_segments(work_zones: DataFrame) -> DataFrame:

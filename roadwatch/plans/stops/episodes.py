@@ -76,10 +76,10 @@ def accident_hotspots(reports: DataFrame, n: int = 3, min_vehicles: int = 20) ->
     """Each highway's ``n`` places with the most stops per vehicle, among those with any traffic."""
     stops = stop_episodes(reports).groupBy(*PLACE).agg(F.count("*").alias("n_stops"))
     places = (
-        reports.join(stops, list(PLACE))
-        .groupBy(*PLACE, "n_stops")
+        reports.groupBy(*PLACE)
         .agg(F.count_distinct("vid").alias("n_vehicles"))
         .where(F.col("n_vehicles") >= min_vehicles)
+        .join(stops, list(PLACE))
         .withColumn("stops_per_1000", 1000 * F.col("n_stops") / F.col("n_vehicles"))
     )
     order = [F.desc("stops_per_1000"), F.desc("n_stops"), "dir", "seg"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import travel_sign, wide
-from roadwatch.operators.joins import interval_join
+from roadwatch.operators.joins import interval_join, lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import row_count, sum_of
 from roadwatch.plans.stops.alerts import ALERT_COLUMNS
@@ -58,8 +58,8 @@ def _sightings(reports: DataFrame, stops: DataFrame, segments_behind: int) -> Da
         .distinct()
         .withColumn("report_seg", F.explode(F.sequence(wide("seg"), rearmost)))
     )
-    nearby = reports.withColumnRenamed("seg", "report_seg").join(
-        approaches, [*CARRIAGEWAY, "report_seg"]
+    nearby = lookup_join(
+        reports.withColumnRenamed("seg", "report_seg"), approaches, [*CARRIAGEWAY, "report_seg"]
     )
     seconds = Series.of_distinct(
         nearby, [*PLACE, "vid"], ["time_s"], n_reports=row_count(), spd_sum=sum_of("spd")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import seconds_between, wide
-from roadwatch.operators.joins import interval_join
+from roadwatch.operators.joins import interval_join, lookup_join
 from roadwatch.plans.stops.episodes import stop_episodes
 from roadwatch.schema import EVERY_DIRECTION
 from roadwatch.sources.tables import read_reports, read_table
@@ -37,7 +37,8 @@ def patrol_alert_match(reports: DataFrame, calls: DataFrame, grace_s: int = 600)
         # Calls about one spot in one second share their answer, so it is looked up only once.
         moments = calls.select(*keys, "time_s").distinct()
         fitting = interval_join(moments, stops, keys, "time_s", ("time1", "until_s"))
-        return rows.join(fitting.groupBy(*moments.columns).agg(*aggregates), moments.columns, "left")
+        answers = checkpointed(fitting.groupBy(*moments.columns).agg(*aggregates))
+        return lookup_join(rows, answers, moments.columns, "left")
 
     matched = with_fitting(calls, _SPOT, F.count("*").alias("n_stops"), likeliest.alias("of_any"))
     matched = with_fitting(matched, [*_SPOT, "vid"], likeliest.alias("of_named"))

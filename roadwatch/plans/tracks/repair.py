@@ -20,6 +20,7 @@ from roadwatch.functions.measures import (
     travel_sign,
     wide,
 )
+from roadwatch.operators.joins import lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import least_of, sum_of
 from roadwatch.plans.quality.units import speedometer_bias
@@ -143,7 +144,7 @@ def _mend_speed_bias(reports: DataFrame) -> DataFrame:
     )
     scaled = F.when(_is_plausible("spd"), F.round(F.col("spd") / F.col("median_ratio")))
     return (
-        reports.join(biased.select("vid", "median_ratio"), "vid", "left")
+        lookup_join(reports, biased.select("vid", "median_ratio"), ["vid"], "left")
         .withColumn("spd", F.coalesce(scaled.cast("int"), "spd"))
         .drop("median_ratio")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import MPH_PER_METRE_PER_SECOND, travel_sign, wide
 from roadwatch.operators.graphs import tree_roots
-from roadwatch.operators.joins import proximity_join
+from roadwatch.operators.joins import lookup_join, proximity_join, with_key_in, without_key_in
 from roadwatch.operators.ranking import top_per_group
 from roadwatch.plans.quality.units import shared_vehicle_ids
 from roadwatch.schema import FIELDS, MAX_SILENCE_S, TRACK, USUAL_STEP_S
@@ -33,7 +33,7 @@ def shared_id_separation(reports: DataFrame) -> DataFrame:
     """
     reports = reports.select("report_id", *FIELDS)
     suspects = checkpointed(shared_vehicle_ids(reports).select("vid"))
-    mingled = reports.join(suspects, "vid", "left_semi")
+    mingled = with_key_in(reports, suspects, "vid")
     points = checkpointed(mingled.groupBy(*FIELDS).agg(F.min("report_id").alias("node")))
 
     links = checkpointed(_best_links(points, points, [1], _CLOSE_M))
@@ -47,8 +47,8 @@ def shared_id_separation(reports: DataFrame) -> DataFrame:
     units = points.join(tree_roots(links.union(bridges)), "node", "left").select(
         *FIELDS, F.bitwise_not(F.coalesce("root", "node")).alias("unit_id")
     )
-    separated = mingled.distinct().join(units, list(FIELDS)).withColumn("is_shared", F.lit(True))
-    others = reports.join(suspects, "vid", "left_anti").distinct()
+    separated = lookup_join(mingled, units, FIELDS).distinct().withColumn("is_shared", F.lit(True))
+    others = without_key_in(reports, suspects, "vid").distinct()
     others = others.withColumns({"unit_id": F.col("vid"), "is_shared": F.lit(False)})
     return others.unionByName(separated).select("report_id", *FIELDS, "is_shared", "unit_id")
 

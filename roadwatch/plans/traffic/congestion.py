@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_div
 from roadwatch.operators.graphs import connected_components
+from roadwatch.operators.joins import lookup_join
 from roadwatch.schema import CARRIAGEWAY, PLACE
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
@@ -35,7 +36,7 @@ def congestion_clusters(
         slow.withColumnRenamed("node", "b"), [*CARRIAGEWAY, "b"], "left_semi"
     )
     jams = slow.join(connected_components(touching, CARRIAGEWAY), [*CARRIAGEWAY, "node"], "left")
-    jams = jams.select(*cell, F.coalesce("component", "node").alias("first_cell"))
+    jams = checkpointed(jams.select(*cell, F.coalesce("component", "node").alias("first_cell")))
 
     jam = [*CARRIAGEWAY, "first_cell"]
     extents = jams.groupBy(*jam).agg(
@@ -46,8 +47,9 @@ def congestion_clusters(
         F.max("seg").alias("max_seg"),
         F.count("*").alias("n_cells"),
     )
-    caught = slotted.join(jams, cell).groupBy(*jam).agg(F.count_distinct("vid").alias("n_vehicles"))
-    return extents.join(caught, jam).drop("first_cell")
+    caught = lookup_join(slotted, jams, cell).groupBy(*jam)
+    vehicles = caught.agg(F.count_distinct("vid").alias("n_vehicles"))
+    return extents.join(vehicles, jam).drop("first_cell")
 
 
 def _node(slots_on: int, segments_on: int) -> Column:

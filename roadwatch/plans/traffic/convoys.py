@@ -3,44 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import is_moving
+from roadwatch.functions.measures import floor_div, is_moving
 from roadwatch.operators.graphs import connected_components
-from roadwatch.operators.joins import proximity_join
+from roadwatch.operators.joins import lookup_join, proximity_join, with_key_in, without_key_in
+from roadwatch.operators.ranking import top_per_group
 from roadwatch.schema import PLACE
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
 
+# More reports than this within meeting distance of each other are a crowd, not just traffic.
+CROWD_SIZE = 64
+_PASSAGE = ("vid", "xway", "seg")
+
 
 def convoy_links(
     reports: DataFrame, within_s: int = 5, within_m: int = 100, min_segments: int = 6
 ) -> DataFrame:
     """The pairs of vehicles, ``a`` below ``b``, that met on the move in enough different segments.
 
-    An id that reports from two highways in one second stands for several vehicles, and is left
-    out. Reports are compared only within small cells of road and time.
+    Reports are compared only within small cells of road and time. Even so, everyone in a crowd
+    meets everyone else. But whoever meets a vehicle in six segments does so outside the five where
+    it was most crowded; so partners are sought only there, and just those are then looked for in
+    the crowds. No link is lost by that.
     """
-    shared = (
-        reports.groupBy("vid", "time_s")
-        .agg((F.min("xway") != F.max("xway")).alias("is_shared"))
-        .where("is_shared")
-        .select("vid")
-        .distinct()
-    )
-    points = checkpointed(
-        reports.where(is_moving())
-        .join(shared, "vid", "left_anti")
-        .select(*PLACE, "vid", "time_s", "pos")
-        .distinct()
-    )
+    within = {"time_s": within_s, "pos": within_m}
+    points = checkpointed(_moving_points(reports))
+    crowded = checkpointed(_most_crowded_passages(points, within, min_segments - 1))
+    meeting = [F.col("a.vid").alias("vid"), F.col("b.vid").alias("partner"), "xway", "seg"]
+
+    in_the_open = proximity_join(without_key_in(points, crowded, *_PASSAGE), points, PLACE, within)
+    meetings = in_the_open.where(F.col("a.vid") < F.col("b.vid")).select(*meeting)
+    if not crowded.isEmpty():
+        meetings = checkpointed(meetings)
+        partners = with_key_in(meetings, crowded, "vid").select("vid", "partner").distinct()
+        seekers = lookup_join(with_key_in(points, crowded, *_PASSAGE), partners, ["vid"])
+        sought = points.withColumn("partner", F.col("vid"))
+        in_crowds = proximity_join(seekers, sought, [*PLACE, "partner"], within)
+        meetings = meetings.union(in_crowds.select(*meeting))
     return (
-        proximity_join(points, points, PLACE, {"time_s": within_s, "pos": within_m})
-        .where(F.col("a.vid") < F.col("b.vid"))
-        .groupBy(F.col("a.vid").alias("a"), F.col("b.vid").alias("b"))
+        meetings.groupBy(F.col("vid").alias("a"), F.col("partner").alias("b"))
         .agg(F.count_distinct("xway", "seg").alias("n_segments"))
         .where(F.col("n_segments") >= min_segments)
     )
 
 
+def _moving_points(reports: DataFrame) -> DataFrame:
+    """Where vehicles were on the move. An id on two highways in one second is not one vehicle."""
+    shared = checkpointed(
+        reports.groupBy("vid", "time_s")
+        .agg((F.min("xway") != F.max("xway")).alias("is_shared"))
+        .where("is_shared")
+    )
+    moving = reports.where(is_moving()).select(*PLACE, "vid", "time_s", "pos")
+    return without_key_in(moving, shared, "vid").distinct()
+
+
+def _most_crowded_passages(points: DataFrame, within: dict[str, int], n: int) -> DataFrame:
+    """For each vehicle, up to ``n`` of the segments in which it was in a crowd, largest first."""
+    patches = {f"{name}_patch": floor_div(name, reach + 1) for name, reach in within.items()}
+    placed, patch = points.withColumns(patches), [*PLACE, *patches]
+    crowds = checkpointed(placed.groupBy(*patch).count().where(F.col("count") > CROWD_SIZE))
+    sizes = lookup_join(placed, crowds, patch).groupBy(*_PASSAGE).agg(F.max("count").alias("size"))
+    return top_per_group(sizes, ["vid"], [F.desc("size"), "xway", "seg"], n)
+
+
 def convoy_groups(links: DataFrame) -> DataFrame:
     """Each linked vehicle with its number of links and its group, named after the least member."""
     links = checkpointed(links)
@@ -48,7 +74,7 @@ def convoy_groups(links: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_vid").agg(F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("a", "b")).alias("vid"))
     return (
-        members.join(sizes, "group_vid")
+        lookup_join(members, sizes, ["group_vid"])
         .join(ends.groupBy("vid").agg(F.count("*").alias("n_links")), "vid")
         .select("vid", "group_vid", "group_size", "n_links")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_moving, is_standing, travel_sign, wide
-from roadwatch.operators.joins import interval_join
+from roadwatch.operators.joins import interval_join, lookup_join, with_key_in
 from roadwatch.schema import DIRECTIONS, PLACE, REPORT_SCHEMA
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.workspace import checkpointed
@@ -46,7 +46,7 @@ def accident_warnings(
     )
     moment = [*PLACE, "time_s"]
     moving = reports.where(is_moving()).select("report_id", "vid", *moment)
-    nearby = moving.join(zones.select(*PLACE).distinct(), list(PLACE), "left_semi")
+    nearby = checkpointed(with_key_in(moving, zones, *PLACE).distinct())
     moments = nearby.select(*moment).distinct()
     warners = checkpointed(
         interval_join(moments, zones, PLACE, "time_s", ("from_s", "until_s"), cell_bits=6)
@@ -58,15 +58,13 @@ def accident_warnings(
     )
     others_at = [F.col("n_at")[d] - F.col("distance").eqNullSafe(d).cast("int") for d in distances]
     return (
-        moving.join(tallies, moment)
-        .join(warners, [*moment, "vid"], "left")
+        lookup_join(lookup_join(nearby, tallies, moment), warners, [*moment, "vid"], "left")
         .select(
             *("report_id", "time_s", "vid", *PLACE),
             F.coalesce(*(F.when(others_at[d] > 0, d) for d in distances)).alias("segs_ahead"),
             sum(others_at).alias("n_stopped_vehicles"),
         )
         .where(F.col("n_stopped_vehicles") > 0)
-        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_moving, is_standing
+from roadwatch.operators.joins import with_key_in
 from roadwatch.operators.ranking import top_per_group
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import greatest_of, least_of
@@ -28,7 +29,7 @@ def with_clearance(stops: DataFrame, reports: DataFrame) -> DataFrame:
     That is the vehicle's next moving second, unless this is still at the stop's position; then it
     is the first change of position after that. One backward pass over its seconds finds both.
     """
-    moving = reports.where(is_moving()).join(stops.select("vid").distinct(), "vid", "left_semi")
+    moving = with_key_in(reports.where(is_moving()), stops, "vid")
     seconds = Series.of_distinct(
         moving, ["vid"], ["time_s"], low=least_of("pos"), high=greatest_of("pos")
     ).with_next("time_s", "low", "high")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from roadwatch.operators.joins import BROADCAST_ROWS_SETTING
 from roadwatch.operators.slicing import SLICE_ROWS_SETTING
 from roadwatch.session import get_session
 from tests.messy_data import write_messy_tables
@@ -51,3 +52,13 @@ def tiny_slices(spark):
     """Makes any key with more than a few rows hot, so that its rows are cut into slices."""
     with setting(spark, SLICE_ROWS_SETTING, "3"):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes every table count as too large to broadcast."""
+    with (
+        setting(spark, BROADCAST_ROWS_SETTING, "0"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield

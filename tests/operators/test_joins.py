@@ -1,10 +1,30 @@
-"""The range and order joins agree with trying every pair."""
+"""The joins agree with trying every pair."""
 
 import random
 
-from roadwatch.operators.joins import as_of_join, interval_join, proximity_join
+import pytest
+from pyspark.sql import functions as F
+
+from roadwatch.operators.joins import as_of_join, interval_join, lookup_join, proximity_join
 from tests.messy_data import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan, rows_of, setting
+
+
+def test_a_lookup_broadcasts_a_table_only_if_it_is_short(spark, no_broadcasts):
+    rows = spark.range(10)
+    assert "Broadcast" not in physical_plan(lookup_join(rows, spark.range(1), ["id"]))
+    with setting(spark, "spark.roadwatch.broadcastRows", "1"):
+        assert "Broadcast" in physical_plan(lookup_join(rows, spark.range(1), ["id"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_is_an_ordinary_join(spark, tiny_slices, no_broadcasts, how):
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 != 0, F.col("id"))
+    rows = spark.range(120, numPartitions=8).withColumn("key", key)
+    table = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (4, "e")], "key INT, v STRING")
+    joined = lookup_join(rows, table, ["key"], how)
+    assert "_salt" in physical_plan(joined)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
 def test_as_of_join_takes_the_latest_version_then_the_greatest(spark):

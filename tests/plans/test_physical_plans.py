@@ -41,8 +41,9 @@ def test_a_line_is_split_only_once(spark, small_data):
     assert physical_plan(speed_fines(reports)).count("split(") == 1
 
 
-@pytest.mark.parametrize("job", [run_multi_section_fines, run_posted_limit_fines, run_collision_pairs])
-def test_range_joins_need_no_broadcast(spark, small_data, job):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        plan = physical_plan(job(spark, small_data))
+@pytest.mark.parametrize(
+    "job", [run_multi_section_fines, run_posted_limit_fines, run_collision_pairs]
+)
+def test_range_joins_need_no_broadcast(spark, small_data, no_broadcasts, job):
+    plan = physical_plan(job(spark, small_data))
     assert "Join" in plan and "Broadcast" not in plan and "Cartesian" not in plan

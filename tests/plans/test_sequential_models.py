@@ -8,6 +8,7 @@ from collections import defaultdict
 from roadwatch.plans.sections.configured import multi_section_fines
 from roadwatch.plans.speeding.cooldown import speed_fines_with_cooldown
 from roadwatch.plans.stops.chains import accident_chains
+from roadwatch.plans.traffic.convoys import convoy_links
 from roadwatch.plans.traffic.response import run_patrol_response_times
 from roadwatch.sources.tables import SCHEMAS, read_reports, read_table
 from tests.support import archive, assert_rows, crossing, frame, standing
@@ -73,6 +74,12 @@ def test_a_chain_passes_over_the_vehicles_own_earlier_stop(spark):
     )
 
 
+def test_a_convoy_is_found_in_a_crowd_of_a_billion_pairs(spark):
+    pair = [r for vid in (-1, -2) for r in crossing(range(0, 180, 30), range(10, 16), vid=vid)]
+    crowd = [{"vid": vid, "pos": 10 * 1609} for vid in range(45_000)]
+    assert_rows(convoy_links(archive(spark, pair + crowd)), [(-2, -1, 6)])
+
+
 def test_a_configured_section_may_be_longer_than_a_bit_mask(spark):
     segs = list(range(-10, 150))
     skipping = [70 if seg == 6 else seg for seg in segs]
