@@ -1,3 +1,35 @@
-"""Highway telemetry analytics on Spark: fines, accident alerts and traffic studies."""
+"""Highway telemetry analytics on Spark: fines, accident alerts and traffic studies.
+
+The detectors and the two whole jobs can be imported from here. Everything else is in
+:mod:`roadwatch.plans` and :mod:`roadwatch.streaming`, by subject.
+"""
+
+from roadwatch.plans.feed.parsing import InvalidLineError, classify_lines, valid_reports
+from roadwatch.plans.feed.traffic_reports import write_traffic_reports
+from roadwatch.plans.sections.traversals import Section, section_speed_fines, section_speeds
+from roadwatch.plans.sections.visits import section_exit_fines
+from roadwatch.plans.speeding.radar import speed_fines
+from roadwatch.plans.stops.alerts import accident_alerts
+from roadwatch.session import get_session
+from roadwatch.sources.tables import read_reports
+from roadwatch.sources.text import read_lines
+from roadwatch.streaming.traffic_reports import LiveTrafficReports
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "InvalidLineError",
+    "LiveTrafficReports",
+    "Section",
+    "accident_alerts",
+    "classify_lines",
+    "get_session",
+    "read_lines",
+    "read_reports",
+    "section_exit_fines",
+    "section_speed_fines",
+    "section_speeds",
+    "speed_fines",
+    "valid_reports",
+    "write_traffic_reports",
+]

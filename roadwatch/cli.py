@@ -77,7 +77,8 @@ def _watch(arguments: argparse.Namespace) -> None:
     job = LiveTrafficReports(
         get_session(), arguments.output, arguments.delay, strict=arguments.strict
     )
-    query = job.watch(arguments.input, **({} if arguments.then == "wait" else {"availableNow": True}))
+    trigger = {} if arguments.then == "wait" else {"availableNow": True}
+    query = job.watch(arguments.input, **trigger)
     query.awaitTermination()
     if arguments.then == "finish":
         job.finish(query)

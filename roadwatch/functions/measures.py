@@ -12,6 +12,9 @@ from roadwatch.schema import REGULAR_STEP_S
 MPH_PER_METRE_PER_SECOND = 2.23694
 HOUR_S = 3600
 
+# Outside the range of a 32-bit direction, so that no report can have it.
+_EVERY_DIRECTION = 2**32
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -72,6 +75,16 @@ def travel_sign(direction: Column | str = "dir") -> Column:
     return F.when(direction == 0, 1).when(direction == 1, -1)
 
 
+def direction_or_every(direction: str) -> Column:
+    """A join key for a direction that may be null, meaning every direction."""
+    return F.coalesce(wide(direction), F.lit(_EVERY_DIRECTION))
+
+
+def covering_directions() -> Column:
+    """The two keys of :func:`direction_or_every` that cover a report's direction."""
+    return F.array(wide("dir"), F.lit(_EVERY_DIRECTION))
+
+
 def is_standing() -> Column:
     """Whether a report gives its speed as zero."""
     return F.col("spd") == 0

@@ -48,8 +48,10 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _are_stars(links: DataFrame, keys: Sequence[str]) -> bool:
     """Whether every node with a lesser neighbour has no other edge."""
     ends = links.select(*keys, F.posexplode(F.array("component", "node")).alias("is_leaf", "end"))
-    degrees = ends.groupBy(*keys, "end").agg(F.count("*").alias("n"), F.max("is_leaf").alias("leaf"))
-    return degrees.where((F.col("leaf") == 1) & (F.col("n") > 1)).isEmpty()
+    degrees = ends.groupBy(*keys, "end").agg(
+        F.count("*").alias("n_edges"), F.max("is_leaf").alias("is_leaf")
+    )
+    return degrees.where((F.col("is_leaf") == 1) & (F.col("n_edges") > 1)).isEmpty()
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def interval_join(
 def proximity_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], within: Mapping[str, int]
 ) -> DataFrame:
-    """Pair the rows of a key that are ``within`` some distance of each other in whole-number columns.
+    """Pair the rows of a key whose whole-number columns are each ``within`` some distance.
 
     Returns the keys, and each side's other columns in the structs ``a`` and ``b``. It is an
     equi-join on a grid just coarse enough for a row's reach to touch two cells per dimension.

@@ -101,7 +101,7 @@ class Series:
         return self._with_shifted({f"{name}_{n}": (name, n) for name in names for n in steps})
 
     def running(self, **totals: Total) -> DataFrame:
-        """The rows, with each total up to and including them and as ``final_<name>`` over the key."""
+        """The rows with totals up to and including each, and as ``final_<name>`` over its key."""
         rows = self.partitioned_rows
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         frame = rows.withColumns(_windowed(totals, so_far, self._window()))

@@ -60,7 +60,7 @@ def hot_keys(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
 
 def slice_growth(hot: DataFrame) -> float:
     """By what factor slices must grow for some hot keys to need no more than :data:`MAX_SLICES`."""
-    return max(1.0, hot.agg(F.sum("_n_slices")).first()[0] / MAX_SLICES)
+    return max(1.0, (hot.agg(F.sum("_n_slices")).first()[0] or 0) / MAX_SLICES)
 
 
 def find_cuts(
@@ -97,8 +97,10 @@ def _cut_evenly(sample: DataFrame, keys: Sequence[str], stride: int, reach: int)
     )
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
-    """Give each row :data:`IS_HOT` and its :data:`SLICE`, and copy it into the margins it lies in."""
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts
+) -> DataFrame:
+    """Add :data:`IS_HOT` and :data:`SLICE`, and an :data:`IS_MARGIN` copy per margin of a row."""
     value, own = F.struct(*order), F.col("_own_slice")
 
     def cut(number: Column) -> Column:

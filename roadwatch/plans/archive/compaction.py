@@ -10,7 +10,7 @@ from roadwatch.sources.workspace import output_folder
 
 
 def compact_archive(archive: DataFrame, output_dir: str) -> DataFrame:
-    """Write the table ``compacted``, and the incomplete reports to ``quarantine``; return the first.
+    """Write and return the table ``compacted``, and put incomplete reports in ``quarantine``.
 
     Reports with the same eight values are copies. Each set is kept under its least ``report_id``,
     and ``n_copies`` counts its rows, so the two tables account for every row of the archive.

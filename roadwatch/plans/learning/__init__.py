@@ -1 +1 @@
-"""Models trained with MLlib. Those that predict learn from early traffic and judge the later."""
+"""Models trained with MLlib. Those that predict learn from early traffic and apply to later."""

@@ -34,10 +34,11 @@ def segment_speed_forecast(reports: DataFrame, split_s: int = SPLIT_S) -> DataFr
     cell = [*PLACE, "window_start"]
     is_recent = F.pmod("time_s", _WINDOW_S) >= _WINDOW_S - _MINUTE_S
     parts = {"all": F.lit(True), "moving": is_moving(), "recent": is_recent}
+    speeds = {part: F.when(is_in_part, F.col("spd")) for part, is_in_part in parts.items()}
     cells = checkpointed(
         reports.groupBy(*PLACE, round_down("time_s", _WINDOW_S).alias("window_start")).agg(
-            *(F.count_if(part).alias(f"n_{name}") for name, part in parts.items()),
-            *(F.sum(F.when(part, F.col("spd"))).alias(f"sum_{name}") for name, part in parts.items()),
+            *(F.count(spd).alias(f"n_{part}") for part, spd in speeds.items()),
+            *(F.sum(spd).alias(f"sum_{part}") for part, spd in speeds.items()),
             F.count_if(is_recent & is_standing()).alias("n_still_standing"),
         )
     )

@@ -74,12 +74,13 @@ def driving_style_clusters(reports: DataFrame, k: int = 4, min_reports: int = 10
 
     points = with_features(repeatable(vehicles, ["vid"]).withColumns(scaled), list(scaled))
     points = checkpointed(points)
-    models = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(_CLUSTERING_STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    cluster_no = F.get(numbers, "prediction").alias("cluster_no")
-    return best.transform(points).select("vid", *traits, cluster_no)
+    starts = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01) for seed in range(_CLUSTERING_STARTS)]
+    best = min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+    members = best.transform(points)
+    slowest_first = members.groupBy("prediction").agg(F.avg("mean_spd").alias("pace")).sort("pace")
+    order = F.lit([cluster.prediction for cluster in slowest_first.collect()])
+    cluster_no = F.array_position(order, F.col("prediction")).cast("int") - 1
+    return members.select("vid", *traits, cluster_no.alias("cluster_no"))
 
 
 def run_vehicle_class_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

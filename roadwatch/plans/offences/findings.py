@@ -35,13 +35,13 @@ DETECTORS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def findings(reports: DataFrame, *kinds: str) -> DataFrame:
-    """The rows of some :data:`DETECTORS`, each with its ``kind``, track, ``time1`` and ``time2``."""
+    """The rows of some :data:`DETECTORS`, each with a ``kind``, ``time1`` and ``time2``."""
     found = [DETECTORS[kind](reports).withColumn("kind", F.lit(kind)) for kind in kinds]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
 def vehicle_offence_summary(reports: DataFrame) -> DataFrame:
-    """Per vehicle with any finding: how many of each kind, over what time, and its top fined speed."""
+    """Per vehicle with findings: how many of each kind, over what time, and the top fined speed."""
     counts = {
         "speed": "n_speed_fines",
         "section": "n_section_fines",

@@ -16,7 +16,7 @@ from roadwatch.functions.measures import (
     seconds_between,
 )
 from roadwatch.operators.sessions import sessions
-from roadwatch.operators.totals import Total, bits_of, row_count, greatest_of, least_of
+from roadwatch.operators.totals import Total, bits_of, greatest_of, least_of, row_count
 from roadwatch.schema import MAX_SILENCE_S, TRACK
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.text import write_report

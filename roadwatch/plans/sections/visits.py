@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import truncated_mean
 from roadwatch.operators.joins import lookup_join
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import row_count, greatest_of, least_of, sum_of
+from roadwatch.operators.totals import greatest_of, last_of, least_of, row_count, sum_of
 from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, SECTION_LIMIT_MPH
 from roadwatch.plans.speeding.limits import zone_segments
 from roadwatch.schema import HEADING, TRACK
@@ -81,22 +81,22 @@ def work_zone_exit_fines(
     track is sorted once for all zones; only the reports inside a zone are copied for it.
     """
     order = ["time_s", "pos", "seg", "spd"]
-    # Equal reports fold into one row, so that the order is the same when it is applied again.
-    points = Series.of_distinct(reports, TRACK, order, n_copies=row_count())
-    steps = points.with_previous("time_s", "seg").with_next("time_s", "seg").rows
+    track = Series.of_distinct(reports, TRACK, order, n_copies=row_count())
+    steps = track.with_columns(point=F.struct(*order)).with_previous("point").with_next("time_s")
+    zone = ["zone_id", "limit_mph"]
     inside = checkpointed(
-        lookup_join(steps, zone_segments(work_zones), ["xway", "seg"])
-        .where((F.coalesce("zone_dir", "dir") == F.col("dir")) & _is_in_zone("time_s", "seg"))
-        .select(
-            *("zone_id", "limit_mph", *TRACK, *order, "n_copies"),
-            _is_in_zone("prev_time_s", "prev_seg").alias("was_inside"),
-            F.when(~_is_in_zone("next_time_s", "next_seg"), F.col("next_time_s")).alias("exit_s"),
-        )
+        lookup_join(steps.rows, zone_segments(work_zones), ["xway", "seg"])
+        .where(F.coalesce("zone_dir", "dir") == F.col("dir"))
+        .where(F.col("time_s").between(F.col("from_s"), F.col("last_s")))
+        .withColumnRenamed("prev_point", "came_from")
+        .select(*zone, *TRACK, "time_s", "spd", "n_copies", "point", "came_from", "next_time_s")
     )
-    visits = Series.of(inside, ["zone_id", "limit_mph", *TRACK], order).runs(
-        continues=F.col("was_inside"),
+    in_zone = Series.of(inside, [*zone, *TRACK], ["point"]).with_previous("point")
+    visits = in_zone.runs(
+        # A visit goes on if the track's previous point is also the previous one inside the zone.
+        continues=F.col("came_from") == F.col("prev_point"),
         time1=least_of("time_s"),
-        time2=greatest_of("exit_s"),
+        time2=last_of("next_time_s"),
         n_reports=sum_of("n_copies"),
         spd_sum=sum_of(F.col("spd") * F.col("n_copies")),
     )
@@ -107,11 +107,6 @@ def work_zone_exit_fines(
     )
 
 
-def _is_in_zone(time: str, seg: str) -> Column:
-    is_in_force = F.col(time).between(F.col("from_s"), F.col("last_s"))
-    return F.coalesce(is_in_force & F.array_contains("segs", F.col(seg)), F.lit(False))
-
-
 def _deserves_fine(limit_mph: Column, min_reports: int) -> Column:
     has_ended = F.isnotnull("time2")
     return has_ended & (F.col("n_reports") >= min_reports) & (F.col("avg_spd") > limit_mph)

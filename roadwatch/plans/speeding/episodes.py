@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.functions.measures import step_seconds
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import row_count, first_of, greatest_of, last_of, least_of
+from roadwatch.operators.totals import first_of, greatest_of, last_of, least_of, row_count
 from roadwatch.plans.speeding.radar import RADAR_LIMIT_MPH, is_speeding
 from roadwatch.schema import MAX_SILENCE_S, TRACK
 from roadwatch.sources.tables import read_reports

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import wide
+from roadwatch.functions.measures import covering_directions, direction_or_every, wide
 from roadwatch.operators.joins import interval_join, lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.plans.speeding.radar import FINE_COLUMNS, RADAR_LIMIT_MPH
-from roadwatch.schema import END_OF_TIME_S, EVERY_DIRECTION
+from roadwatch.schema import END_OF_TIME_S
 from roadwatch.sources.tables import read_reports, read_table
 from roadwatch.sources.workspace import checkpointed
 
@@ -27,7 +27,7 @@ def zone_segments(work_zones: DataFrame) -> DataFrame:
         .withColumn("last_s", F.coalesce(wide("to_s") - 1, F.lit(END_OF_TIME_S)))
         .withColumn("seg", F.explode(F.array_distinct(F.array_compact("segs"))))
         .where(F.col("from_s") <= F.col("last_s"))
-        .drop("to_s")
+        .drop("to_s", "segs")
     )
 
 
@@ -37,9 +37,7 @@ def zone_schedule(work_zones: DataFrame) -> DataFrame:
     There is one schedule per segment and direction, and one for the zones of every direction. A
     report therefore meets at most two periods, however many zones are piled on its segment.
     """
-    zones = zone_segments(work_zones).withColumn(
-        "zone_dir", F.coalesce(wide("zone_dir"), F.lit(EVERY_DIRECTION))
-    )
+    zones = zone_segments(work_zones).withColumn("zone_dir", direction_or_every("zone_dir"))
     changes = zones.select(
         *_STRIP, F.explode(F.array(wide("from_s"), F.col("last_s") + 1)).alias("start_s")
     )
@@ -61,7 +59,7 @@ def posted_limit_fines(
     """
     reports = reports.select("report_id", *FINE_COLUMNS)
     schedule = checkpointed(zone_schedule(work_zones))
-    directed = reports.withColumn("zone_dir", F.explode(F.array(wide("dir"), F.lit(EVERY_DIRECTION))))
+    directed = reports.withColumn("zone_dir", F.explode(covering_directions()))
     zoned = interval_join(directed, schedule, _STRIP, "time_s", ("start_s", "end_s"), cell_bits=12)
     # Whoever breaks any limit breaks the least one, so the limits that were kept can go first.
     return (

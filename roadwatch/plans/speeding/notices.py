@@ -31,7 +31,7 @@ def fine_notices(
 
 
 def issue_notices(notices: DataFrame, output_dir: str) -> DataFrame:
-    """Add the ready notices that are new to the table ``notices``; list the rest in ``unaddressed``.
+    """Add the new, ready notices to the table ``notices``, and list the rest in ``unaddressed``.
 
     Each run's notices form one batch, to be sent as a whole. A fine that was set aside is issued
     by a later run once the register knows its vehicle. Returns the rows of both tables.

@@ -76,7 +76,7 @@ def _block(second: Column) -> Column:
 
 
 def _tiling_blocks(first_s: Column, last_s: Column) -> Column:
-    """The blocks of this level that lie within a period while the block of twice the size does not."""
+    """This level's blocks that lie within a period although the block above them does not."""
     first, last = _block(first_s - 1) + 1, _block(last_s + 1) - 1
     ends = F.array(F.when(first % 2 != 0, first), F.when(last % 2 == 0, last))
     return F.when(first <= last, F.array_compact(ends))

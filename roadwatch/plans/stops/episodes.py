@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_standing, metres_apart, step_seconds
 from roadwatch.operators.ranking import top_per_group
-from roadwatch.operators.totals import row_count, greatest_of, last_of, least_of
+from roadwatch.operators.totals import greatest_of, last_of, least_of, row_count
 from roadwatch.plans.stops.alerts import ALERT_COLUMNS, ALERT_REPORTS, STOP_ORDER, framed
 from roadwatch.schema import DIRECTIONS, HEADING, MAX_SILENCE_S, PLACE, TRACK
 from roadwatch.sources.tables import read_reports

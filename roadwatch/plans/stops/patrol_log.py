@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import seconds_between, wide
+from roadwatch.functions.measures import (
+    covering_directions,
+    direction_or_every,
+    seconds_between,
+    wide,
+)
 from roadwatch.operators.joins import interval_join, lookup_join
 from roadwatch.plans.stops.episodes import stop_episodes
-from roadwatch.schema import EVERY_DIRECTION
 from roadwatch.sources.tables import read_reports, read_table
 from roadwatch.sources.workspace import checkpointed
 
@@ -23,12 +27,12 @@ def patrol_alert_match(reports: DataFrame, calls: DataFrame, grace_s: int = 600)
     stops = checkpointed(
         stop_episodes(reports)
         .withColumn("until_s", wide("time2") + grace_s)
-        .withColumn("call_dir", F.explode(F.array(wide("dir"), F.lit(EVERY_DIRECTION))))
+        .withColumn("call_dir", F.explode(covering_directions()))
         .withColumn("call_seg", F.explode(F.sequence(wide("seg") - 1, wide("seg") + 1)))
     )
     calls = calls.select(
         *("call_id", "finding", "time_s", "vid", "xway"),
-        F.coalesce(wide("dir"), F.lit(EVERY_DIRECTION)).alias("call_dir"),
+        direction_or_every("dir").alias("call_dir"),
         wide("seg").alias("call_seg"),
     )
     likeliest = F.min(F.struct(-wide("time1"), "vid", "dir", "pos", "time1", "raised_s"))

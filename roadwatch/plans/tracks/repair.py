@@ -52,7 +52,7 @@ class UnitNoise(NamedTuple):
 
 
 def track_repair(reports: DataFrame) -> DataFrame:
-    """Each distinct report with its eight fields mended, and in ``repaired`` the names of those changed.
+    """Each distinct report with its fields mended; ``repaired`` names those that changed.
 
     It mends clocks that are stuck or whole days ahead, speeds that are impossible or biased,
     positions that leap or stick, and segments at odds with the position.
@@ -161,22 +161,37 @@ def _mend_positions(reports: DataFrame, noise: UnitNoise) -> DataFrame:
     is_judged = _keeps_beat("prev_", "") & _is_plausible("spd") & _is_plausible("prev_spd")
     is_stuck = is_judged & (F.least("prev_spd", "spd") > 0) & (before_m > noise.tolerance_m)
     is_stuck = F.coalesce(is_stuck & (_advance_m("prev_", "") == 0), F.lit(False))
-    is_leap = (
-        is_judged
-        & _keeps_beat("", "next_")
-        & (F.least(_miss_m("prev_", ""), _miss_m("", "next_")) > 4 * noise.tolerance_m)
-        & (F.abs(_advance_m("prev_", "next_") - before_m - after_m) <= 2 * noise.tolerance_m)
-    )
+    miss_m = F.least(_miss_m("prev_", ""), _miss_m("", "next_"))
+    # The expected position needs a witness: the report after, or the report's own segment.
+    next_agrees = F.abs(_advance_m("prev_", "next_") - before_m - after_m) <= 2 * noise.tolerance_m
+    seg = F.col("seg")
+    seg_agrees = (seg == _segment(_driven_on(before_m))) & (seg != _segment("pos"))
+    is_witnessed = (_keeps_beat("", "next_") & next_agrees) | seg_agrees
+    is_leap = is_judged & (miss_m > 4 * noise.tolerance_m) & is_witnessed
+
     stuck = Series.of(steps.where(is_stuck), [*TRACK, "pos"], ["time_s"])
     others = steps.where(~is_stuck).withColumn("driven_m", F.when(is_leap, before_m))
     moved = others.union(stuck.running(driven_m=sum_of(before_m)).select(*others.columns))
-    pos = F.try_add("prev_pos", F.round(F.col("driven_m") * travel_sign()).cast("long"))
+    pos = _driven_on(F.col("driven_m"))
+    trusted_pos = F.coalesce(pos, F.when(miss_m <= noise.tolerance_m, F.col("pos")))
     nearby_spd = [
         F.when(_is_plausible(name), F.col(name)) for name in ("spd", "prev_spd", "next_spd")
     ]
     return moved.withColumns(
-        {"pos": F.coalesce(pos, "pos"), "spd": F.coalesce(*nearby_spd, "spd")}
-    ).withColumn("seg", F.coalesce(floor_div("pos", SEGMENT_M).try_cast("int"), "seg"))
+        {
+            "pos": F.coalesce(pos, "pos"),
+            "seg": F.coalesce(_segment(trusted_pos), "seg"),
+            "spd": F.coalesce(*nearby_spd, "spd"),
+        }
+    )
+
+
+def _driven_on(metres: Column) -> Column:
+    return F.try_add("prev_pos", F.round(metres * travel_sign()).try_cast("long"))
+
+
+def _segment(pos: Column | str) -> Column:
+    return floor_div(pos, SEGMENT_M).try_cast("int")
 
 
 def run_track_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import metres_apart, metres_between, seconds_between, travel_sign
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import row_count, greatest_of, least_of, sum_of
+from roadwatch.operators.totals import greatest_of, least_of, row_count, sum_of
 from roadwatch.schema import DIRECTIONS, MAX_STEP_M, REGULAR_STEP_S, TRACK
 from roadwatch.sources.tables import read_reports
 
@@ -13,7 +13,7 @@ from roadwatch.sources.tables import read_reports
 def wrong_way_runs(reports: DataFrame, min_steps: int = 3, min_step_m: int = 50) -> DataFrame:
     """Each unbroken run of at least ``min_steps`` regular steps backwards.
 
-    A step shorter than ``min_step_m`` is drift, and one too long to drive is a leap; both end a run.
+    A step under ``min_step_m`` is drift, and one too long to drive is a leap; both end a run.
     """
     directed = reports.where(F.col("dir").isin(*DIRECTIONS))
     track = Series.of_distinct(directed, TRACK, ["time_s", "pos"], reach=2)

@@ -61,7 +61,7 @@ def patrol_response_times(
 
 
 def _timed_segments(reports: DataFrame, road_segments: DataFrame) -> DataFrame:
-    """The segments with their stretch, the ``enter_s`` to drive each, and the sum of those so far."""
+    """The segments with their stretch, the ``enter_s`` to drive each, and its running sum."""
     speeds = (
         reports.where(is_moving())
         .groupBy(*_NODE)

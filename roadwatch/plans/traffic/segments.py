@@ -32,7 +32,7 @@ def segment_speed_profile(reports: DataFrame, road_segments: DataFrame) -> DataF
 def segment_importance(
     reports: DataFrame, n_iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The PageRank of each segment in the graph of the moves that vehicles made between segments."""
+    """The PageRank of each segment in the graph of the vehicles' moves between segments."""
     source = F.struct(F.col("prev_xway").alias("xway"), F.col("prev_seg").alias("seg"))
     target = F.struct("xway", "seg")
     moves = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import floor_div, metres_apart, seconds_between, step_seconds
 from roadwatch.operators.ranking import percentile, ranked_histogram
 from roadwatch.operators.series import Series
-from roadwatch.operators.totals import row_count, first_of, greatest_of, last_of, least_of, sum_of
+from roadwatch.operators.totals import first_of, greatest_of, last_of, least_of, row_count, sum_of
 from roadwatch.schema import MAX_SILENCE_S
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed

@@ -28,8 +28,6 @@ LANES = (0, 1, 2, 3, 4)
 SHOULDER = 4
 
 DIRECTIONS = (0, 1)
-# Stands for "any direction" in a join key, being outside the range of a 32-bit direction.
-EVERY_DIRECTION = 2**32
 
 START_OF_TIME_S = -(2**31)
 END_OF_TIME_S = 2**31 - 1

@@ -1,5 +1,9 @@
 """A Spark session with the settings that the jobs are written for."""
 
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,7 +20,28 @@ SETTINGS = {
 }
 
 
-def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the application's session; the master and sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName("roadwatch")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether a session runs in one process rather than on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from roadwatch.sources import files
 def check_paths(
     spark: SparkSession, input_path: str, output_dir: str, outputs: Iterable[str]
 ) -> None:
-    """Refuse blank paths, a missing input, and an input that one of the outputs would replace."""
+    """Refuse blank paths, a missing input, and outputs that would replace or add to the input."""
     if not input_path or not input_path.strip():
         raise ValueError("The input path is blank")
     if not output_dir or not output_dir.strip():
@@ -20,6 +20,8 @@ def check_paths(
     if not files.matching(spark, input_path):
         raise FileNotFoundError(f"The input does not exist: {input_path}")
     source = files.qualified(spark, input_path) + "/"
+    if (files.qualified(spark, output_dir) + "/").startswith(source):
+        raise ValueError(f"The output folder lies within the input: {output_dir}")
     for name in outputs:
         if source.startswith(files.qualified(spark, files.child(output_dir, name)) + "/"):
             raise ValueError(f"The input lies where the job writes {name}: {input_path}")

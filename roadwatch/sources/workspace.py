@@ -1,6 +1,5 @@
 """Working storage that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.session import is_local
 from roadwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
     return context.getCheckpointDir()
@@ -58,7 +58,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints made within a ``with`` block, whose results must be written by then."""
+    """Remove the checkpoints made in a ``with`` block, whose results must be written by its end."""
     own = files.OwnFolders(spark)
     try:
         with _collected_in(own):

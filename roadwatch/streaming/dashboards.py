@@ -64,12 +64,13 @@ class LiveSegmentTraffic(LiveTable):
     keys = (*PLACE, "window_start")
 
     def aggregate(self, reports: DataFrame) -> DataFrame:
-        return reports.groupBy(*PLACE, time_window(WINDOW_S, WINDOW_S)).agg(
+        windows = reports.groupBy(*PLACE, time_window(WINDOW_S, WINDOW_S)).agg(
             F.count("*").alias("n_reports"),
             F.count_if(is_speeding()).alias("n_speeding"),
             F.count_if(is_standing()).alias("n_stopped"),
             F.avg("spd").alias("avg_spd"),
-        ).select("*", window_start())
+        )
+        return windows.select("*", window_start())
 
 
 class LiveActiveVehicles(LiveTable):
@@ -95,7 +96,9 @@ class LiveLastSeen(LiveTable):
 
     def aggregate(self, reports: DataFrame) -> DataFrame:
         latest = F.max(F.struct("time_s", "report_id", "spd", *PLACE, "pos"))
-        vehicles = reports.groupBy("vid").agg(latest.alias("latest"), F.count("*").alias("n_reports"))
+        vehicles = reports.groupBy("vid").agg(
+            latest.alias("latest"), F.count("*").alias("n_reports")
+        )
         return vehicles.select("vid", "latest.*", "n_reports")
 
 

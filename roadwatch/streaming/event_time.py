@@ -12,13 +12,15 @@ EVENT_TIME = "event_time"
 _SHIFT_S = 1 - START_OF_TIME_S
 
 
-def with_event_time(reports: DataFrame, delay_s: int | None) -> DataFrame:
+def with_event_time(
+    reports: DataFrame, delay_s: int | None, time_s: Column | str = "time_s"
+) -> DataFrame:
     """Add :data:`EVENT_TIME`, and a watermark that tolerates reports up to ``delay_s`` behind.
 
     Spark drops later ones and counts them as ``numRowsDroppedByWatermark``. Without a delay there
     is no watermark: nothing is dropped, and no state is ever let go.
     """
-    timed = reports.withColumn(EVENT_TIME, F.timestamp_seconds(wide("time_s") + _SHIFT_S))
+    timed = reports.withColumn(EVENT_TIME, F.timestamp_seconds(wide(time_s) + _SHIFT_S))
     return timed if delay_s is None else timed.withWatermark(EVENT_TIME, f"{delay_s + 1} seconds")
 
 

@@ -6,13 +6,13 @@ so a micro-batch that is run again after a crash repeats the decisions of its fi
 
 import json
 from abc import ABC, abstractmethod
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import seconds_between
-from roadwatch.schema import END_OF_TIME_S, REPORT_SCHEMA, START_OF_TIME_S
+from roadwatch.schema import ARCHIVE_SCHEMA, END_OF_TIME_S, REPORT_SCHEMA, START_OF_TIME_S
 from roadwatch.sources import files
 from roadwatch.sources.batches import AppendTable, no_rows
 from roadwatch.streaming.job import STATE
@@ -21,6 +21,16 @@ LATE_REPORTS = "late_reports"
 _BEFORE_ALL_S = START_OF_TIME_S - 1
 _AFTER_ALL_S = 4 * END_OF_TIME_S
 
+Note = dict[str, Any]
+
+
+class Arrival(NamedTuple):
+    """A micro-batch of complete reports, and those of them that the detectors watch."""
+
+    batch_no: int
+    reports: DataFrame
+    watched: DataFrame
+
 
 class Release(NamedTuple):
     """The reports that are due in one step.
@@ -30,8 +40,8 @@ class Release(NamedTuple):
 
     batch_no: int
     reports: DataFrame
-    last_horizon_s: int = _BEFORE_ALL_S
-    horizon_s: int = _BEFORE_ALL_S
+    last_horizon_s: int
+    horizon_s: int
 
 
 class Gate(ABC):
@@ -43,57 +53,65 @@ class Gate(ABC):
 
     def admit(self, reports: DataFrame, is_watched: Column, batch_no: int) -> Release | None:
         """Take in a micro-batch of complete reports; return what is due of the watched ones."""
-        before, note = self._note(batch_no - 1), self._note(batch_no)
+        arrival = Arrival(batch_no, reports, reports.where(is_watched))
+        before = self._note(batch_no - 1)
+        note = self._note(batch_no) or self._keep_note(batch_no, self._decide(arrival, before))
         if note.get("is_closing"):
             raise RuntimeError("More input arrived after this job was finished")
-        if not note:
-            note = self._keep_note(batch_no, self._observe(reports, is_watched, before, batch_no))
-        return self._release(reports.where(is_watched), before, note, batch_no)
+        due = self._act(arrival, before, note)
+        return None if due is None else Release(batch_no, due, _horizon_s(before), _horizon_s(note))
 
-    def close(self) -> Release:
+    def close(self) -> Release | None:
         """Release all that is left, as one last step."""
-        batch_no = len(files.matching(self._spark, files.child(self._notes, "*.json")))
+        batch_no = len(files.matching(self._spark, self._note_path("*")))
         if self._note(batch_no - 1).get("is_closing"):
             batch_no -= 1
         else:
             self._keep_note(batch_no, {"is_closing": True})
         before = self._note(batch_no - 1)
-        return Release(batch_no, self._remainder(before), _horizon_s(before), _AFTER_ALL_S)
+        rest = self._remainder(before)
+        return None if rest is None else Release(batch_no, rest, _horizon_s(before), _AFTER_ALL_S)
 
     @abstractmethod
-    def _observe(self, reports: DataFrame, is_watched: Column, before: dict, batch_no: int) -> dict:
+    def _decide(self, arrival: Arrival, before: Note) -> Note:
         """The note for a new micro-batch."""
 
     @abstractmethod
-    def _release(self, reports: DataFrame, before: dict, note: dict, batch_no: int) -> Release | None:
-        """Act on a note."""
+    def _act(self, arrival: Arrival, before: Note, note: Note) -> DataFrame | None:
+        """Do what a note says, and return the reports that are due; None to skip the step."""
+
+    @abstractmethod
+    def _remainder(self, before: Note) -> DataFrame | None:
+        """The reports for the last step; None if there is no need for one."""
 
-    def _remainder(self, before: dict) -> DataFrame:
-        return no_rows(self._spark, f"report_id BIGINT, delivery_no INT, {REPORT_SCHEMA}")
+    def _note_path(self, batch_no: int | str) -> str:
+        return files.child(self._notes, f"{batch_no}.json")
 
-    def _note(self, batch_no: int) -> dict:
-        path = files.child(self._notes, f"{batch_no}.json")
-        if not files.exists(self._spark, path):
+    def _note(self, batch_no: int) -> Note:
+        if not files.exists(self._spark, self._note_path(batch_no)):
             return {}
-        return json.loads(files.read_text(self._spark, path))
+        return json.loads(files.read_text(self._spark, self._note_path(batch_no)))
 
-    def _keep_note(self, batch_no: int, note: dict) -> dict:
-        files.write_text(self._spark, files.child(self._notes, f"{batch_no}.json"), json.dumps(note))
+    def _keep_note(self, batch_no: int, note: Note) -> Note:
+        files.write_text(self._spark, self._note_path(batch_no), json.dumps(note))
         return note
 
 
-def _horizon_s(note: dict) -> int:
+def _horizon_s(note: Note) -> int:
     return note.get("horizon_s", _BEFORE_ALL_S)
 
 
 class OpenGate(Gate):
     """Passes every report on at once. Nothing is late, and nothing is ever known to be over."""
 
-    def _observe(self, reports, is_watched, before, batch_no):
+    def _decide(self, arrival: Arrival, before: Note) -> Note:
         return {"horizon_s": _BEFORE_ALL_S}
 
-    def _release(self, reports, before, note, batch_no):
-        return Release(batch_no, reports)
+    def _act(self, arrival: Arrival, before: Note, note: Note) -> DataFrame:
+        return arrival.watched
+
+    def _remainder(self, before: Note) -> None:
+        return None
 
 
 class ReorderBuffer(Gate):
@@ -101,7 +119,10 @@ class ReorderBuffer(Gate):
 
     The feed's time is the median of a micro-batch, not its maximum, so a few units whose clocks
     are a month ahead cannot make everyone else late. A report that comes even later than the
-    delay goes to the table ``late_reports``. Held reports are written once and never rewritten.
+    delay goes to the table ``late_reports``.
+
+    Each micro-batch is held as a batch of a table. Once the bulk of one has been released, what is
+    left of it moves in with the newest, so a report from far ahead does not keep it in use.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay_s: int, schema: str = REPORT_SCHEMA):
@@ -110,46 +131,60 @@ class ReorderBuffer(Gate):
         self._held = AppendTable(spark, files.child(folder, STATE, "held"), schema)
         self.late = AppendTable(spark, files.child(folder, LATE_REPORTS), schema)
 
-    def _observe(self, reports, is_watched, before, batch_no):
-        first_s, median_s, last_s = reports.agg(
-            F.min("time_s"), F.percentile_approx("time_s", 0.5, 100), F.max("time_s")
+    def _decide(self, arrival: Arrival, before: Note) -> Note:
+        first_s, quantiles, last_s = arrival.reports.agg(
+            F.min("time_s"), F.percentile_approx("time_s", [0.5, 0.9], 100), F.max("time_s")
         ).first()
-        horizon_s = _horizon_s(before)
-        held = [batch for batch in before.get("held", []) if batch["last_s"] > horizon_s]
-        if first_s is not None:
-            held.append({"batch_no": batch_no, "first_s": first_s, "last_s": last_s})
-            horizon_s = max(horizon_s, median_s - self._delay_s - 1)
-        has_late = first_s is not None and first_s <= _horizon_s(before)
-        return {"horizon_s": horizon_s, "held": held, "has_late": has_late}
-
-    def _release(self, reports, before, note, batch_no):
-        last_horizon_s, horizon_s = _horizon_s(before), _horizon_s(note)
-        for batch in before.get("held", []):
-            if batch["last_s"] <= last_horizon_s:
-                self._held.retire(batch["batch_no"])
-        self._held.write(reports, batch_no)
+        last_horizon_s, held = _horizon_s(before), before.get("held", [])
+        if first_s is None:
+            return {"horizon_s": last_horizon_s, "held": held, "spent": [], "has_late": False}
+        median_s, bulk_s = quantiles
+        spent = [batch for batch in held if batch["bulk_s"] <= last_horizon_s]
+        newest = {
+            "batch_no": arrival.batch_no,
+            "first_s": min([first_s, *(batch["first_s"] for batch in spent)]),
+            "bulk_s": bulk_s,
+            "last_s": max([last_s, *(batch["last_s"] for batch in spent)]),
+        }
+        return {
+            "horizon_s": max(last_horizon_s, median_s - self._delay_s - 1),
+            "held": [*(batch for batch in held if batch not in spent), newest],
+            "spent": spent,
+            "has_late": first_s <= last_horizon_s,
+        }
+
+    def _act(self, arrival: Arrival, before: Note, note: Note) -> DataFrame | None:
+        for batch in before.get("spent", []):
+            self._held.retire(batch["batch_no"])
+        last_horizon_s = _horizon_s(before)
+        is_late = F.col("time_s") <= last_horizon_s
+        left_over = self._read(_overlapping(note["spent"], last_horizon_s), last_horizon_s)
+        in_time = arrival.watched.where(~is_late).select(*left_over.columns)
+        self._held.write(in_time.union(left_over), arrival.batch_no)
         if note["has_late"]:
-            self.late.write(reports.where(F.col("time_s") <= last_horizon_s), batch_no)
-        due = self._held_between(note, last_horizon_s, horizon_s)
-        return None if due is None else Release(batch_no, due, last_horizon_s, horizon_s)
-
-    def _remainder(self, before):
-        rest = self._held_between(before, _horizon_s(before), _AFTER_ALL_S)
-        return self._held.read([]) if rest is None else rest
-
-    def _held_between(self, note: dict, after_s: int, until_s: int) -> DataFrame | None:
-        batches = [
-            batch["batch_no"]
-            for batch in note.get("held", [])
-            if max(batch["first_s"], after_s + 1) <= min(batch["last_s"], until_s)
-        ]
-        if not batches:
-            return None
+            self.late.write(arrival.watched.where(is_late), arrival.batch_no)
+        due = _overlapping(note["held"], last_horizon_s, _horizon_s(note))
+        return self._read(due, last_horizon_s, _horizon_s(note)) if due else None
+
+    def _remainder(self, before: Note) -> DataFrame:
+        last_horizon_s = _horizon_s(before)
+        return self._read(_overlapping(before.get("held", []), last_horizon_s), last_horizon_s)
+
+    def _read(self, batches: list[int], after_s: int, until_s: int = _AFTER_ALL_S) -> DataFrame:
         return self._held.read(batches).where(F.col("time_s").between(after_s + 1, until_s))
 
 
+def _overlapping(batches: list[Note], after_s: int, until_s: int = _AFTER_ALL_S) -> list[int]:
+    """The numbers of those held batches that may have reports in a period."""
+    return [
+        batch["batch_no"]
+        for batch in batches
+        if max(batch["first_s"], after_s + 1) <= min(batch["last_s"], until_s)
+    ]
+
+
 class DeliveryClock(Gate):
-    """Passes reports on at once, unless they are ``expiry_s`` or more behind their delivery's clock.
+    """Passes reports on at once, unless they are ``expiry_s`` or more behind the clock.
 
     A delivery's clock is the greatest time among the watched reports of all earlier deliveries.
     Deliveries must arrive in order, but may share a micro-batch or be split over several. Late
@@ -166,27 +201,27 @@ class DeliveryClock(Gate):
             "seg INT, behind_s BIGINT",
         )
 
-    def _observe(self, reports, is_watched, before, batch_no):
-        deliveries = reports.where(is_watched).groupBy("delivery_no").agg(F.max("time_s")).collect()
+    def _decide(self, arrival: Arrival, before: Note) -> Note:
+        deliveries = arrival.watched.groupBy("delivery_no").agg(F.max("time_s"))
         # The last delivery seen keeps its clock, in case more of it is still to come.
         clocks = before.get("clocks", [])[-1:]
-        latest_s = before.get("latest_s")
-        for delivery_no, last_s in sorted(deliveries):
+        latest_s = before.get("latest_s", _BEFORE_ALL_S)
+        for delivery_no, last_s in sorted(deliveries.collect()):
             if not clocks or delivery_no > clocks[-1]["delivery_no"]:
                 clocks.append({"delivery_no": delivery_no, "clock_s": latest_s})
-            latest_s = last_s if latest_s is None else max(latest_s, last_s)
-        note = {"clocks": clocks, "latest_s": latest_s}
-        if clocks and clocks[-1]["clock_s"] is not None:
-            note["horizon_s"] = clocks[-1]["clock_s"] - self._expiry_s
-        return note
+            latest_s = max(latest_s, last_s)
+        horizon_s = clocks[-1]["clock_s"] - self._expiry_s if clocks else _BEFORE_ALL_S
+        return {"clocks": clocks, "latest_s": latest_s, "horizon_s": horizon_s}
 
-    def _release(self, reports, before, note, batch_no):
-        # Clocks only rise, so a report's is the greatest of those that its delivery has reached.
-        clock_s = F.lit(note["clocks"][0]["clock_s"] if note["clocks"] else None)
+    def _act(self, arrival: Arrival, before: Note, note: Note) -> DataFrame:
+        clock_s = F.lit(note["clocks"][0]["clock_s"] if note["clocks"] else _BEFORE_ALL_S)
         for clock in note["clocks"][1:]:
             is_reached = F.col("delivery_no") >= clock["delivery_no"]
             clock_s = F.when(is_reached, clock["clock_s"]).otherwise(clock_s)
-        judged = reports.withColumn("behind_s", seconds_between("time_s", clock_s))
-        is_late = F.isnotnull("behind_s") & (F.col("behind_s") >= self._expiry_s)
-        self.late.write(judged.where(is_late), batch_no)
-        return Release(batch_no, judged.where(~is_late), _horizon_s(before), _horizon_s(note))
+        timed = arrival.watched.withColumn("behind_s", seconds_between("time_s", clock_s))
+        is_late = F.col("behind_s") >= self._expiry_s
+        self.late.write(timed.where(is_late), arrival.batch_no)
+        return timed.where(~is_late)
+
+    def _remainder(self, before: Note) -> DataFrame:
+        return no_rows(self._spark, ARCHIVE_SCHEMA)

@@ -61,8 +61,10 @@ class LiveReportDedup(LiveJob):
             reports.groupBy(*FIELDS)
             .agg(F.min(F.struct("delivery_no", "report_id")).alias("arrival"))
             .join(known, list(FIELDS), "left_anti")
+            .select(*FIELDS, "arrival.*")
         )
-        self._passed_on.write(new.select(*FIELDS, "arrival.*"), batch_no)
+        # In files sorted by time, later look-ups can skip the pages that are too old to matter.
+        self._passed_on.write(new.sortWithinPartitions("time_s"), batch_no)
 
 
 def run_stream_feed_ingest(

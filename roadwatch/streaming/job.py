@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadwatch.schema import ARCHIVE_SCHEMA
+from roadwatch.session import changed_settings, is_local
 from roadwatch.sources import files
 from roadwatch.sources.workspace import output_folder
 
@@ -23,6 +24,16 @@ def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings of which a query should take a copy as it starts."""
+    # With this, each task sends a busy key's sessions to the shuffle instead of its reports.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    # Each shuffle partition has a state store, and Spark's default of 200 would swamp one machine.
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 class LiveJob(ABC):
     """A streaming query that resumes from whatever its folder holds; by default a new folder."""
 
@@ -37,7 +48,8 @@ class LiveJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", self.path(CHECKPOINT))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with changed_settings(self.spark, _query_settings(self.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     @contextmanager
     def running(self, stream: DataFrame) -> Iterator[StreamingQuery]:

@@ -30,7 +30,8 @@ def longest_delay_s(reports: DataFrame) -> int:
 class Replay:
     """Stored rows, laid out as a folder per delivery and moved into a watched inbox in order.
 
-    A replay that was interrupted goes on with the deliveries that it had not yet moved.
+    A replay that was interrupted goes on with the deliveries that it had not yet moved. One that
+    runs through in one go removes its copy of the rows at the end.
     """
 
     def __init__(
@@ -44,7 +45,9 @@ class Replay:
         self._waiting = files.child(folder, "waiting")
         self._in_transit = files.child(folder, "in_transit")
         self._inbox = files.child(folder, "inbox")
-        if not files.exists(self._spark, self._inbox):
+        self._landed = files.OwnFolders(self._spark)
+        self._is_new = not files.exists(self._spark, self._inbox)
+        if self._is_new:
             rows.write.save(self._waiting, file_format, "overwrite", partitionBy="delivery")
             files.make_folder(self._spark, self._inbox)
         self.stream = open_stream(self._spark, self._inbox)
@@ -82,13 +85,17 @@ class Replay:
             for _ in self.arrivals(n_batches):
                 query.processAllAvailable()
             job.finish(query)
+        self._landed.release_all()
         return job.result()
 
     def _land(self) -> None:
         """Move the lot in transit into the inbox with one rename, so that it is seen whole."""
         if files.exists(self._spark, self._in_transit):
             n_landed = len(files.matching(self._spark, files.child(self._inbox, "*")))
-            files.move(self._spark, self._in_transit, files.child(self._inbox, f"lot-{n_landed}"))
+            lot = files.child(self._inbox, f"lot-{n_landed}")
+            if self._is_new:
+                self._landed.claim(lot)
+            files.move(self._spark, self._in_transit, lot)
 
 
 def archive_delay_s(spark: SparkSession, data_dir: str) -> int:

@@ -35,8 +35,6 @@ from roadwatch.streaming.gates import DeliveryClock, Release, ReorderBuffer
 from roadwatch.streaming.job import DEFAULT_DELAY_S, STATE, LiveJob
 from roadwatch.streaming.replay import archive_delay_s, replay_archive
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 class LiveSectionSpeeds(LiveJob):
     """Appends each traversal to avgspeedfines.csv once the watermark has closed its session.
@@ -57,16 +55,6 @@ class LiveSectionSpeeds(LiveJob):
         self._section = section
         self._signals = self.path(STATE, "signals")
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        # A query takes a copy of the settings as it starts. With this one, each task sends a
-        # busy key's sessions to the shuffle instead of its reports.
-        previous = self.spark.conf.get(_MERGE_BEFORE_SHUFFLE)
-        self.spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            self.spark.conf.set(_MERGE_BEFORE_SHUFFLE, previous)
-
     def finish(self, query: StreamingQuery) -> None:
         query.processAllAvailable()
         signal = files.child(self._signals, "end_of_input")
@@ -82,22 +70,18 @@ class LiveSectionSpeeds(LiveJob):
         inside = stream.where(is_complete() & section.holds_report())
         timeline = inside.unionByName(self._end_of_input(), allowMissingColumns=True)
         sessions = (
-            with_event_time(timeline, self._delay_s)
+            with_event_time(timeline, self._delay_s, F.coalesce("time_s", "beyond_s"))
             .groupBy(*TRACK, F.session_window(EVENT_TIME, f"{section.gap_s} seconds"))
             .agg(*over_rows(session_totals(**section.totals())))
         )
-        writer = section.traversals(sessions.withColumns(_narrowed("time1", "time2"))).writeStream
+        writer = section.traversals(sessions).writeStream
         return writer.format("csv").option("path", self.path(SECTION_REPORT))
 
     def _end_of_input(self) -> DataFrame:
-        """A stream whose only row, sent by :meth:`finish`, moves the watermark past all sessions."""
+        """A stream whose one row, sent by :meth:`finish`, moves the watermark past all sessions."""
         files.make_folder(self.spark, self._signals)
         beyond_s = END_OF_TIME_S + self._delay_s + 2 * self._section.gap_s + 2
-        return self.spark.readStream.text(self._signals).select(F.lit(beyond_s).alias("time_s"))
-
-
-def _narrowed(*names: str) -> dict[str, Column]:
-    return {name: F.col(name).try_cast("int") for name in names}
+        return self.spark.readStream.text(self._signals).select(F.lit(beyond_s).alias("beyond_s"))
 
 
 class TraversalDetector(Detector):
@@ -119,7 +103,7 @@ class TraversalDetector(Detector):
         return Step(self._section.traversals(sessions.where(is_closed)), sessions.where(~is_closed))
 
 
-class LiveLateReports(DetectorJob):
+class LiveLateReports(LiveJob):
     """Captures the section reports that arrive after their session would have expired."""
 
     def __init__(
@@ -127,14 +111,16 @@ class LiveLateReports(DetectorJob):
     ):
         super().__init__(spark, folder)
         self._section = section
-        self.gate = DeliveryClock(spark, self.folder, section.gap_s)
-        self.detectors = []
+        self._clock = DeliveryClock(spark, self.folder, section.gap_s)
 
     def result(self) -> DataFrame:
-        return self.gate.late.read()
+        return self._clock.late.read()
 
-    def _watches(self) -> Column:
-        return self._section.holds_report()
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.where(is_complete()).writeStream.foreachBatch(self._capture)
+
+    def _capture(self, reports: DataFrame, batch_no: int) -> None:
+        self._clock.admit(reports, self._section.holds_report(), batch_no)
 
 
 class LiveSectionSpeedsOnTime(DetectorJob):

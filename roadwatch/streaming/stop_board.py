@@ -84,7 +84,8 @@ class StopDetector(Detector):
 def _as_reports(runs: DataFrame) -> DataFrame:
     """At most five reports per run, which give the same times and place as all of its own."""
     n_early = F.least(F.col("n_reports"), F.lit(ALERT_REPORTS)).cast("int") - 1
-    times = F.concat(F.array_repeat("time1", n_early), F.array_compact(F.array("raised_s", "time2")))
+    last_times = F.array_compact(F.array("raised_s", "time2"))
+    times = F.concat(F.array_repeat("time1", n_early), last_times)
     return runs.withColumn("time_s", F.explode(times)).select(*HEADING, *STOP_ORDER)
 
 

@@ -27,14 +27,14 @@ BAD_LINES = [
     "1,2,3,4,5,6,7,8,9",
     " 1,2,3,4,5,6,7,8",
     "1,2,3,4,5,6,7,8 ",
-    "1,2,3,4,5,6,7,8 ",
+    "1,2,3,4,5,6,7,8\N{LINE SEPARATOR}",
     "1,2,,4,5,6,7,8",
     "1,2,3.0,4,5,6,7,8",
     '1,"2",3,4,5,6,7,8',
     "1,2147483648,3,4,5,6,7,8",
     "1,2,3,4,5,6,7,9223372036854775808",
-    "1, 2,3,4,5,6,7,8",
-    "1,２,3,4,5,6,7,8",
+    "1,\N{NO-BREAK SPACE}2,3,4,5,6,7,8",
+    "1,\N{FULLWIDTH DIGIT TWO},3,4,5,6,7,8",
     "1,2,3,4,5,6,7,8" * 4000,
 ]
 

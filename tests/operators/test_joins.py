@@ -29,10 +29,9 @@ def test_a_salted_lookup_is_an_ordinary_join(spark, tiny_slices, no_broadcasts,
 
 def test_as_of_join_takes_the_latest_version_then_the_greatest(spark):
     events = frame(spark, [(1, 9), (1, 10), (1, 25), (1, 25), (2, 50)], "key INT, t INT")
-    versions = [(1, 10, 1, "a"), (1, 10, 2, "b"), (1, 20, 3, None), (3, 0, 4, "c")]
-    joined = as_of_join(
-        events, frame(spark, versions, "key INT, since INT, id INT, name STRING"), ["key"], "t", "since"
-    )
+    changes = [(1, 10, 1, "a"), (1, 10, 2, "b"), (1, 20, 3, None), (3, 0, 4, "c")]
+    versions = frame(spark, changes, "key INT, since INT, id INT, name STRING")
+    joined = as_of_join(events, versions, ["key"], "t", "since")
     none = (None, None, None)
     assert_rows(
         joined, [(1, 9, *none), (1, 10, 10, 2, "b"), *[(1, 25, 20, 3, None)] * 2, (2, 50, *none)]

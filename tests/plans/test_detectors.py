@@ -62,7 +62,9 @@ def test_only_a_fast_traversal_that_took_time_is_fined(passes):
 
 def test_sessions_name_the_segments_that_they_lack(passes):
     incomplete = section_sessions(passes).where("NOT is_complete").select("vid", "missing_segs")
-    assert_rows(incomplete, [(3, "54"), (5, "54,55,56"), (5, "52,53"), (6, "55,56"), (6, "52,53,54")])
+    assert_rows(
+        incomplete, [(3, "54"), (5, "54,55,56"), (5, "52,53"), (6, "55,56"), (6, "52,53,54")]
+    )
 
 
 def test_another_section_with_positions_in_feet(passes):

@@ -71,8 +71,7 @@ def test_section_speed_quantiles(spark, data_dir):
 
 
 def test_the_audit_sample_is_exact_in_size_fair_and_repeatable(spark, data_dir):
-    sql = f"SELECT DISTINCT report_id, time_s, vid, xway, seg, dir, spd FROM {REPORTS} WHERE spd > 90"
-    fines = query(data_dir, sql).df()
+    fines = query(data_dir, f"SELECT DISTINCT * FROM {REPORTS} WHERE spd > 90").df()
     reports = read_reports(spark, data_dir)
     sample = fine_audit_sample(reports).toPandas()
 

@@ -126,6 +126,8 @@ def test_bad_paths_are_refused_before_any_work(spark, feed_file, tmp_path):
         write_traffic_reports(spark, str(feed_file), "")
     with pytest.raises(FileNotFoundError, match="nowhere"):
         write_traffic_reports(spark, str(tmp_path / "nowhere"), str(output))
+    with pytest.raises(ValueError, match="within the input"):
+        write_traffic_reports(spark, str(tmp_path), str(output))
     assert not output.exists()
 
     in_the_way = feed_file.rename(tmp_path / "accidents.csv")

@@ -35,14 +35,16 @@ def gain_over_guessing(result, label, guess):
 
 
 def test_stop_causes(spark, medium_data):
-    reports, calls = read_reports(spark, medium_data), read_table(spark, medium_data, "patrol_calls")
+    reports = read_reports(spark, medium_data)
+    calls = read_table(spark, medium_data, "patrol_calls")
     log = calls.where("vid IS NOT NULL").toPandas()
     result = stop_cause_classifier(reports, calls).toPandas()
     assert sorted(result.call_id) == sorted(log[log.time_s >= SPLIT_S].call_id)
     assert gain_over_guessing(result, "finding", log[log.time_s < SPLIT_S].finding.mode()[0]) >= 0.2
 
     hidden = {"finding": F.when(F.col("time_s") < SPLIT_S, F.col("finding")), "note": F.lit("")}
-    blind = stop_cause_classifier(with_another_future(reports), calls.withColumns(hidden)).toPandas()
+    bare_calls = calls.withColumns(hidden)
+    blind = stop_cause_classifier(with_another_future(reports), bare_calls).toPandas()
     past = log[log.time_s < NOW_S][["call_id"]]
     assert_same_predictions(result.merge(past), blind.merge(past), "call_id", "confidence")
 
@@ -66,8 +68,8 @@ def test_segment_speeds(spark, medium_data):
     reports = read_reports(spark, medium_data)
     result = segment_speed_forecast(reports).toPandas()
     keys = ["xway", "dir", "seg", "window_start"]
-    rows = reports.toPandas()
-    cells = rows.assign(window_start=rows.time_s // 300 * 300).groupby(keys).spd.mean().reset_index()
+    rows = reports.toPandas().assign(window_start=lambda rows: rows.time_s // 300 * 300)
+    cells = rows.groupby(keys).spd.mean().reset_index()
     pairs = cells.assign(window_start=cells.window_start + 300).merge(cells, on=keys)
     expected = pairs[pairs.window_start >= SPLIT_S].sort_values(keys)
     np.testing.assert_allclose(result.sort_values(keys).drop(columns="predicted_spd"), expected)

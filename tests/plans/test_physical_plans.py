@@ -14,7 +14,7 @@ from roadwatch.plans.stops.alerts import accident_alerts
 from roadwatch.plans.stops.collisions import run_collision_pairs
 from roadwatch.plans.tracks.resampling import track_resampling
 from roadwatch.sources.tables import read_reports, read_table
-from tests.support import physical_plan, setting
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize(

@@ -71,4 +71,5 @@ def test_a_notice_is_issued_once_and_as_soon_as_it_can_be_addressed(spark, tmp_p
     first, second = (1, 1, -9, "AA1", "car", None), (2, 2, -9, "BB2", "van", None)
     assert_rows(issue(first), [(1, "AA1", "ready"), (2, None, "unregistered")])
     assert_rows(issue(first, second), [(1, "AA1", "ready"), (2, "BB2", "ready")])
-    assert_rows(spark.read.parquet(str(tmp_path / "notices")).select("vid", "batch"), [(1, 0), (2, 1)])
+    issued = spark.read.parquet(str(tmp_path / "notices"))
+    assert_rows(issued.select("vid", "batch"), [(1, 0), (2, 1)])

@@ -70,7 +70,8 @@ def test_a_chain_passes_over_the_vehicles_own_earlier_stop(spark):
     )
     chains = accident_chains(reports).select("pos", "root_pos", "depth")
     assert_rows(
-        chains, [(1000, 1000, 0), (2000, 1000, 1), (2500, 1000, 1), (5500, 1000, 2), (5600, 5600, 0)]
+        chains,
+        [(1000, 1000, 0), (2000, 1000, 1), (2500, 1000, 1), (5500, 1000, 2), (5600, 5600, 0)],
     )
 
 

@@ -64,6 +64,7 @@ def test_repair_undoes_each_kind_of_fault_and_nothing_else(spark):
     faults = {
         (0, 5): {"pos": 2**32 + truth[0][5]["pos"]},
         (1, 5): {"pos": truth[1][5]["pos"] - 9000},
+        (8, 23): {"pos": -1},
         (2, 7): {"spd": 255},
         (3, 7): {"seg": -1},
         **{(4, n): {"pos": truth[4][9]["pos"]} for n in range(10, 15)},

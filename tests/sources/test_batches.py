@@ -54,6 +54,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.create(frame(spark, [(1, "a")], SCHEMA))
     value = F.when(F.col("id") < 7, "new").otherwise(F.raise_error("lost executor"))
+    changes = spark.range(8).select(F.col("id").cast("int").alias("key"), value.alias("value"))
     with pytest.raises(PySparkException, match="lost executor"):
-        table.write(spark.range(8).select(F.col("id").cast("int").alias("key"), value.alias("value")))
+        table.write(changes)
     assert_rows(table.read(), [(1, "a")])

@@ -84,6 +84,14 @@ def test_an_expiring_reporter_keeps_nothing_of_a_forgotten_vehicle(spark, tmp_pa
         assert "batch=0" not in os.listdir(tmp_path / "_state" / name)
 
 
+def test_reports_from_far_ahead_outlive_the_batch_that_brought_them(spark, tmp_path):
+    job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=0)
+    deliveries = [[*standing([MONTH_S + n]), *traffic(100 * n)] for n in range(5)]
+    alerts = replay_of(job, deliveries).through(job, n_batches=None)
+    assert_rows(alerts.select("time1"), [(MONTH_S,), (MONTH_S + 1,)])
+    assert "batch=0" not in os.listdir(tmp_path / "_state" / "held")
+
+
 def test_a_finished_job_refuses_more_input(spark, tmp_path):
     job = LiveAccidentAlerts(spark, str(tmp_path))
     deliveries = [standing((0, 30, 60, 90)), standing([120])]
@@ -113,7 +121,7 @@ def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_pat
 
 def test_a_live_table_with_a_delay_leaves_old_windows_alone(spark, tmp_path):
     job = LiveSegmentTraffic(spark, str(tmp_path), delay_s=60)
-    deliveries = [{"time_s": -1}, {"time_s": 359}], [{"time_s": 359}], [{"time_s": -2}, {"time_s": 299}]
+    deliveries = [standing((-1, 359)), standing([359]), standing((-2, 299))]
     table = replay_of(job, deliveries).through(job, n_batches=None)
     assert_rows(table.select("window_start", "n_reports"), [(-300, 1), (0, 1), (300, 2)])
 
@@ -148,7 +156,8 @@ def test_an_entry_on_the_board_opens_lasts_clears_and_reopens(spark, tmp_path):
 
 def test_only_a_later_move_to_another_position_clears_a_stop(spark):
     stops = frame(spark, [(vid, 100, 7) for vid in (1, 2, 3)], "vid BIGINT, time2 INT, pos BIGINT")
-    moves = [(1, 100, 9), (1, 130, 7), (1, 160, 7), (1, 190, 8), (2, 130, 7), (2, 130, 6), (3, 130, 7)]
+    moves = [(1, 100, 9), (1, 130, 7), (1, 160, 7), (1, 190, 8)]
+    moves += [(2, 130, 7), (2, 130, 6), (3, 130, 7)]
     reports = archive(spark, [dict(zip(("vid", "time_s", "pos"), move)) for move in moves])
     cleared = with_clearance(stops, reports).select("vid", "cleared_s")
     assert_rows(cleared, [(1, 190), (2, 130), (3, None)])

@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadwatch.schema import ARCHIVE_SCHEMA
+from roadwatch.session import changed_settings
 from roadwatch.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -23,18 +24,9 @@ DUCKDB_TYPES = {
 USUAL = {"time_s": 0, "vid": 1, "spd": 50, "xway": 0, "lane": 1, "dir": 0, "seg": 10, "pos": 16100}
 
 
-@contextmanager
 def setting(spark, name, value):
-    """Change a session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+    """Change one session setting for the length of a ``with`` block."""
+    return changed_settings(spark, {name: value})
 
 
 def filled_in(reports):
