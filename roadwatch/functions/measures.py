@@ -106,6 +106,11 @@ def truncated_mean(total: Column | str, count: Column | str) -> Column:
     return F.call_function("div", as_column(total), divisor).cast("int")
 
 
+def single_bit(index: Column) -> Column:
+    """A 64-bit mask with only one bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), index)
+
+
 def share_of(condition: Column) -> Column:
     """Aggregate: the fraction of a group's rows that meet a condition."""
     return F.avg(condition.cast("double"))

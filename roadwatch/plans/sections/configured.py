@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import wide
-from roadwatch.operators.joins import interval_join
-from roadwatch.operators.sessions import number_sessions, time_spans
-from roadwatch.operators.totals import bits_of, greatest_of, least_of
+from roadwatch.functions.measures import single_bit, wide
+from roadwatch.operators.joins import interval_join, lookup_join
+from roadwatch.operators.sessions import number_sessions, session_totals, time_spans
+from roadwatch.operators.totals import bits_of, greatest_of, least_of, over_pieces
 from roadwatch.plans.sections.traversals import average_speed
-from roadwatch.schema import MAX_SILENCE_S, TRACK
+from roadwatch.schema import HEADING, MAX_SILENCE_S, TRACK
 from roadwatch.sources.tables import read_reports, read_table
+from roadwatch.sources.workspace import checkpointed
+
+_STRETCH = ("xway", "first_seg", "last_seg")
 
 
 def multi_section_fines(
@@ -17,39 +20,42 @@ def multi_section_fines(
 ) -> DataFrame:
     """Fine each timed traversal of a configured section that averages over that section's limit.
 
-    Sections are judged independently even where they overlap. One without a limit, or with its
-    bounds the wrong way about, fines nobody.
+    Sections are judged independently even where they overlap, but equal ones are measured only
+    once. A section without a limit, or with its bounds the wrong way about, fines nobody.
     """
-    sections = control_sections.where(F.isnotnull("limit_mph")).withColumn(
-        "n_segments", wide("last_seg") - F.col("first_seg") + 1
-    )
-    inside = interval_join(
-        reports, sections, ["xway"], "seg", ("first_seg", "last_seg"), cell_bits=0
+    sections = control_sections.where(F.isnotnull("limit_mph"))
+    traversals = checkpointed(_traversals(reports, sections.select(*_STRETCH).distinct(), gap_s))
+    return (
+        lookup_join(traversals, sections, _STRETCH)
+        .where(F.col("avg_spd") > F.col("limit_mph"))
+        .select("section_id", "time1", "time2", *TRACK, "avg_spd", "limit_mph")
     )
-    keys = ["section_id", "n_segments", "limit_mph", *TRACK]
-    # A section may be of any length, so its segments are ticked off in masks of 64 each.
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("seg", 64))
+
+
+def _traversals(reports: DataFrame, stretches: DataFrame, gap_s: int) -> DataFrame:
+    """The sessions in each stretch that took some time and have a report from every segment."""
+    bounds = ("first_seg", "last_seg")
+    inside = interval_join(reports, stretches, ["xway"], "seg", bounds, cell_bits=0)
+    keys = [*_STRETCH, *HEADING]
+    positions = {"min_pos": least_of("pos"), "max_pos": greatest_of("pos")}
+    # A stretch may be of any length, so its segments are ticked off in masks of 64 each.
     spans = time_spans(
         inside.withColumn("mask_no", F.shiftright("seg", 6)),
         [*keys, "mask_no"],
         gap_s,
-        min_pos=least_of("pos"),
-        max_pos=greatest_of("pos"),
-        seen=bits_of(bit),
+        **positions,
+        seen=bits_of(single_bit(F.pmod("seg", 64))),
     )
-    extent = [
-        *(F.min(name).alias(name) for name in ("time1", "min_pos")),
-        *(F.max(name).alias(name) for name in ("time2", "max_pos")),
-    ]
+    extent = over_pieces(session_totals(**positions))
     return (
         number_sessions(spans, keys, gap_s)
         .groupBy(*keys, "session_no", "mask_no")
         .agg(*extent, F.bit_count(F.bit_or("seen")).alias("n_seen"))
         .groupBy(*keys, "session_no")
         .agg(*extent, F.sum("n_seen").alias("n_seen"))
-        .where((F.col("n_seen") == F.col("n_segments")) & (F.col("time2") > F.col("time1")))
-        .select("section_id", "time1", "time2", *TRACK, average_speed(), "limit_mph")
-        .where(F.col("avg_spd") > F.col("limit_mph"))
+        .where(F.col("n_seen") == wide("last_seg") - F.col("first_seg") + 1)
+        .where(F.col("time2") > F.col("time1"))
+        .select(*keys, "time1", "time2", average_speed())
     )
 
 

@@ -14,6 +14,7 @@ from roadwatch.functions.measures import (
     metres_between,
     mph,
     seconds_between,
+    single_bit,
 )
 from roadwatch.operators.sessions import sessions
 from roadwatch.operators.totals import Total, bits_of, greatest_of, least_of, row_count
@@ -60,7 +61,7 @@ class Section:
 
     def totals(self) -> dict[str, Total]:
         """What a session must know: its extreme positions, and a bit per segment ``seen``."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("seg") - self.first_seg)
+        bit = single_bit(F.col("seg") - self.first_seg)
         return {"min_pos": least_of("pos"), "max_pos": greatest_of("pos"), "seen": bits_of(bit)}
 
     def is_covered(self) -> Column:

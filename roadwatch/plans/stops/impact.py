@@ -54,13 +54,13 @@ def _sightings(reports: DataFrame, stops: DataFrame, segments_behind: int) -> Da
     """One row per place with a stop, and vehicle and second with a report in or behind it."""
     rearmost = wide("seg") - travel_sign() * segments_behind
     approaches = (
-        stops.select(*PLACE)
-        .distinct()
+        stops.groupBy(*PLACE)
+        .agg(F.min("from_s").alias("from_s"), F.max("time2").alias("until_s"))
         .withColumn("report_seg", F.explode(F.sequence(wide("seg"), rearmost)))
     )
     nearby = lookup_join(
         reports.withColumnRenamed("seg", "report_seg"), approaches, [*CARRIAGEWAY, "report_seg"]
-    )
+    ).where(F.col("time_s").between(F.col("from_s"), F.col("until_s")))
     seconds = Series.of_distinct(
         nearby, [*PLACE, "vid"], ["time_s"], n_reports=row_count(), spd_sum=sum_of("spd")
     )

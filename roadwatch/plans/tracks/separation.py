@@ -6,22 +6,37 @@ that meet are linked where each is the other's best match, and every chain of li
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import MPH_PER_METRE_PER_SECOND, travel_sign, wide
+from roadwatch.functions.measures import (
+    MPH_PER_METRE_PER_SECOND,
+    metres_between,
+    step_seconds,
+    travel_sign,
+    wide,
+)
 from roadwatch.operators.graphs import tree_roots
-from roadwatch.operators.joins import lookup_join, proximity_join, with_key_in, without_key_in
+from roadwatch.operators.joins import lookup_join, with_key_in, without_key_in
 from roadwatch.operators.ranking import top_per_group
+from roadwatch.operators.series import Series
 from roadwatch.plans.quality.units import shared_vehicle_ids
 from roadwatch.schema import FIELDS, MAX_SILENCE_S, TRACK, USUAL_STEP_S
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
 
-_BEAT_SLACK_S = 2
-_CLOSE_M = 120
-_LOOSE_M = 1000
+
+class Slack(NamedTuple):
+    """How far apart two halfway points may be and still meet."""
+
+    seconds: int
+    metres: int
+
+
+_CLOSE = Slack(seconds=1, metres=120)
+_LOOSE = Slack(seconds=2, metres=1000)
 
 
 def shared_id_separation(reports: DataFrame) -> DataFrame:
@@ -36,13 +51,13 @@ def shared_id_separation(reports: DataFrame) -> DataFrame:
     mingled = with_key_in(reports, suspects, "vid")
     points = checkpointed(mingled.groupBy(*FIELDS).agg(F.min("report_id").alias("node")))
 
-    links = checkpointed(_best_links(points, points, [1], _CLOSE_M))
+    links = checkpointed(_best_links(points, points, [1], _CLOSE))
     # Loose ends get a second chance, across missed reports and with more room for error.
     bridges = _best_links(
         points.join(links.select(F.col("parent").alias("node")), "node", "left_anti"),
         points.join(links, "node", "left_anti"),
         range(1, MAX_SILENCE_S // USUAL_STEP_S + 1),
-        _LOOSE_M,
+        _LOOSE,
     )
     units = points.join(tree_roots(links.union(bridges)), "node", "left").select(
         *FIELDS, F.bitwise_not(F.coalesce("root", "node")).alias("unit_id")
@@ -54,34 +69,47 @@ def shared_id_separation(reports: DataFrame) -> DataFrame:
 
 
 def _best_links(
-    earlier: DataFrame, later: DataFrame, n_steps: Sequence[int], within_m: int
+    earlier: DataFrame, later: DataFrame, n_steps: Sequence[int], slack: Slack
 ) -> DataFrame:
-    """Give a later ``node`` at most one earlier ``parent`` some steps back, each used only once."""
-
-    def halfway(points: DataFrame, onward: int) -> DataFrame:
-        seconds = F.col("n_steps") * (onward * USUAL_STEP_S // 2)
-        metres = F.col("spd") / MPH_PER_METRE_PER_SECOND * seconds * travel_sign()
-        return points.withColumn("n_steps", F.explode(F.lit(list(n_steps)))).select(
-            *(*TRACK, "n_steps", "node"),
-            (wide("time_s") + seconds).alias("time_s"),
-            F.try_add("pos", metres.cast("long")).alias("pos"),
-        )
+    """Give a later ``node`` at most one earlier ``parent`` some steps back, each used only once.
 
-    within = {"time_s": _BEAT_SLACK_S, "pos": within_m}
-    meetings = proximity_join(halfway(earlier, 1), halfway(later, -1), [*TRACK, "n_steps"], within)
+    The halfway points of each second are sorted along the road. Two that are nearest to each
+    other are neighbours there, so even the densest id yields only a few candidates per report.
+    """
+    seconds = F.sequence(F.col("time_s") - slack.seconds, F.col("time_s") + slack.seconds)
+    arriving = _halfway(later, n_steps, -1).withColumn("second", F.explode(seconds))
+    leaving = _halfway(earlier, n_steps, 1).withColumn("second", F.col("time_s"))
+    road = Series.of(leaving.union(arriving), [*TRACK, "n_steps", "second"], ["pos", "node"])
+    apart_m = metres_between("prev_pos", "pos")
     # Misses count against what is usual, and each missed report weighs like one ordinary miss.
-    off_beat = (F.col("a.time_s") - F.col("b.time_s")) / _BEAT_SLACK_S
-    off_course = (F.col("a.pos") - F.col("b.pos")) / (_CLOSE_M * F.col("n_steps"))
-    links = meetings.select(
-        F.col("b.node").alias("node"),
-        F.col("a.node").alias("parent"),
-        (F.col("n_steps") + F.hypot(off_beat, off_course)).alias("cost"),
+    miss = F.hypot(step_seconds() / _LOOSE.seconds, apart_m / (_CLOSE.metres * F.col("n_steps")))
+    is_later = F.col("onward") < 0
+    links = (
+        road.with_previous("node", "onward", "time_s", "pos")
+        .rows.where((F.col("onward") != F.col("prev_onward")) & (apart_m <= slack.metres))
+        .select(
+            F.when(is_later, F.col("node")).otherwise(F.col("prev_node")).alias("node"),
+            F.when(is_later, F.col("prev_node")).otherwise(F.col("node")).alias("parent"),
+            (F.col("n_steps") + miss).alias("cost"),
+        )
     )
     for end, other_end in (("node", "parent"), ("parent", "node")):
         links = top_per_group(links, [end], ["cost", other_end], 1)
     return links.select("node", "parent")
 
 
+def _halfway(points: DataFrame, n_steps: Sequence[int], onward: int) -> DataFrame:
+    """When and where a report's speed takes it in half of some steps, forward (1) or back (-1)."""
+    seconds = F.col("n_steps") * (onward * USUAL_STEP_S // 2)
+    metres = F.col("spd") / MPH_PER_METRE_PER_SECOND * seconds * travel_sign()
+    return points.withColumn("n_steps", F.explode(F.lit(list(n_steps)))).select(
+        *(*TRACK, "n_steps", "node"),
+        F.lit(onward).alias("onward"),
+        (wide("time_s") + seconds).alias("time_s"),
+        F.try_add("pos", metres.cast("long")).alias("pos"),
+    )
+
+
 def run_shared_id_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the reports of shared or copied vehicle ids to the separate units behind them."""
     return shared_id_separation(read_reports(spark, data_dir))
