@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.operators.joins import lookup_join
 from roadwatch.sources.workspace import Iterations, checkpointed
 
 
@@ -29,8 +30,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = links.groupBy(*keys, "node").agg(F.min("component").alias("least"))
-    return links.join(
-        onward.withColumnRenamed("node", "component"), [*keys, "component"], "left"
+    return lookup_join(
+        links, onward.withColumnRenamed("node", "component"), [*keys, "component"], "left"
     ).select(*keys, "node", F.coalesce("least", "component").alias("component"))
 
 
@@ -64,7 +65,7 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     paths, stride = iterations.store(one_step), 1
     # A node that has climbed less than the full stride has stopped at its root.
     while not paths.where(F.col("depth") == stride).isEmpty():
-        doubled = paths.join(paths.toDF("root", "higher", "more"), "root", "left").select(
+        doubled = lookup_join(paths, paths.toDF("root", "higher", "more"), ["root"], "left").select(
             "node",
             F.coalesce("higher", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
@@ -80,21 +81,10 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
     node without a way out shares its score among all nodes.
     """
     edges = checkpointed(edges)
-    ends = edges.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("source").alias("node"), F.lit(True).alias("is_out")),
-                F.struct(F.col("target").alias("node"), F.lit(False).alias("is_out")),
-            )
-        ),
-        "weight",
-    )
-    nodes = checkpointed(
-        ends.groupBy("node").agg(
-            F.sum(F.when(F.col("is_out"), F.col("weight")).otherwise(0)).alias("weight_out"),
-            F.sum(F.when(F.col("is_out"), 0).otherwise(F.col("weight"))).alias("weight_in"),
-        )
-    )
+    outgoing = edges.select("source", "weight", F.lit(0))
+    incoming = edges.select("target", F.lit(0), "weight")
+    ends = outgoing.union(incoming).toDF("node", "weight_out", "weight_in")
+    nodes = checkpointed(ends.groupBy("node").agg(*(F.sum(c).alias(c) for c in ends.columns[1:])))
     n_nodes = max(nodes.count(), 1)
     shares = edges.withColumnRenamed("source", "node").join(nodes, "node")
     shares = shares.select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))

@@ -18,20 +18,27 @@ STATE = "_state"
 # How long jobs wait for stragglers by default; reports are known to come some two hours late.
 DEFAULT_DELAY_S = 3 * 3600
 
+_PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed reports from Parquet files as they arrive below a folder."""
     return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings of which a query should take a copy as it starts."""
+def _query_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Defaults for what the session leaves unset, of which a query takes a copy as it starts."""
     # With this, each task sends a busy key's sessions to the shuffle instead of its reports.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    # Each shuffle partition has a state store, and Spark's default of 200 would swamp one machine.
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        # Each partition has a state store, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if is_local(spark) and files.qualified(spark, folder).startswith("file:"):
+        # On a local disk, the usual manager starts several shell commands for every rename.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 class LiveJob(ABC):
@@ -48,7 +55,7 @@ class LiveJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", self.path(CHECKPOINT))
-        with changed_settings(self.spark, _query_settings(self.spark)):
+        with changed_settings(self.spark, _query_settings(self.spark, self.folder)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @contextmanager

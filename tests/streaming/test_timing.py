@@ -103,7 +103,7 @@ def test_a_finished_job_refuses_more_input(spark, tmp_path):
     assert job.result().count() == 1
 
 
-def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_path):
+def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_path, capsys):
     job = LiveSectionSpeeds(spark, str(tmp_path), delay_s=0)
     with feeding(
         job,
@@ -115,6 +115,9 @@ def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_pat
         assert_rows(deliver().select("vid", "time1", "time2"), [(1, -90, 180)])
         deliver()
         assert n_dropped(query) == 1
+        # Sessions are merged before the shuffle as well as after it.
+        query.explain()
+        assert capsys.readouterr().out.count("MergingSessions") == 2
         job.finish(query)
     assert_rows(job.result().select("vid", "time1", "time2"), [(1, -90, 180), (3, 400, 520)])
 
