@@ -17,7 +17,7 @@ _APPROACH_REPORTS = 4
 def halts(reports: DataFrame) -> DataFrame:
     """Each first zero-speed report after a moving one, described by the reports that led up to it.
 
-    A crash ends full speed at once, a breakdown loses it little by little, and one who
+    A crash ends full speed at once, a breakdown loses it little by little, and a motorist who
     chooses to stop brakes once and leaves the travel lanes.
     """
     order = ["time_s", "pos", "spd", "lane", "seg"]

@@ -41,6 +41,8 @@ _DAY_S = 86_400
 _FAULT_FACTOR = 12
 _MIN_TOLERANCE_M = 30
 _MIN_BIAS = 0.03
+# Beyond this factor it is the positions that are wrong, not the speedometer.
+_MAX_BIAS_FACTOR = 1.5
 _REPAIRED = ("time_s", "spd", "pos", "seg")
 
 
@@ -51,6 +53,35 @@ class UnitNoise(NamedTuple):
     tolerance_m: float
 
 
+class _Step(NamedTuple):
+    """Two reports of a track, each named by the prefix of its columns."""
+
+    start: str
+    end: str
+
+    def seconds(self) -> Column:
+        return seconds_between(f"{self.start}time_s", f"{self.end}time_s")
+
+    def keeps_beat(self) -> Column:
+        return self.seconds().between(min(REGULAR_STEP_S), MAX_SILENCE_S)
+
+    def pace(self) -> Column:
+        """The metres per second that the two claim on average."""
+        return (wide(f"{self.start}spd") + F.col(f"{self.end}spd")) / 2 / MPH_PER_METRE_PER_SECOND
+
+    def advance_m(self) -> Column:
+        return metres_between(f"{self.start}pos", f"{self.end}pos") * travel_sign()
+
+    def expected_m(self) -> Column:
+        return self.pace() * self.seconds()
+
+    def miss_m(self) -> Column:
+        return F.abs(self.advance_m() - self.expected_m())
+
+
+_BEFORE, _AFTER, _ACROSS = _Step("prev_", ""), _Step("", "next_"), _Step("prev_", "next_")
+
+
 def track_repair(reports: DataFrame) -> DataFrame:
     """Each distinct report with its fields mended; ``repaired`` names those that changed.
 
@@ -79,7 +110,7 @@ def learn_noise(steps: DataFrame) -> UnitNoise:
     is_telling = is_regular_step() & (F.col("spd") > 0)
     delay_s, miss_m = steps.agg(
         F.percentile_approx(seconds_between("time_s", "received_s"), 0.5),
-        F.percentile_approx(F.when(is_telling, F.round(_miss_m("prev_", ""))), 0.5),
+        F.percentile_approx(F.when(is_telling, F.round(_BEFORE.miss_m())), 0.5),
     ).first()
     return UnitNoise(delay_s or 0, max(_MIN_TOLERANCE_M, _FAULT_FACTOR * (miss_m or 0)))
 
@@ -89,41 +120,16 @@ def _with_neighbours(track: Series, *more: str) -> DataFrame:
     return track.with_previous(*names).with_next(*names).rows
 
 
-def _pace(start: str, end: str) -> Column:
-    """The metres per second that two reports claim on average; each is named by its prefix."""
-    return (wide(f"{start}spd") + F.col(f"{end}spd")) / 2 / MPH_PER_METRE_PER_SECOND
-
-
-def _seconds(start: str, end: str) -> Column:
-    return seconds_between(f"{start}time_s", f"{end}time_s")
-
-
-def _advance_m(start: str, end: str) -> Column:
-    return metres_between(f"{start}pos", f"{end}pos") * travel_sign()
-
-
-def _expected_m(start: str, end: str) -> Column:
-    return _pace(start, end) * _seconds(start, end)
-
-
-def _miss_m(start: str, end: str) -> Column:
-    return F.abs(_advance_m(start, end) - _expected_m(start, end))
-
-
-def _keeps_beat(start: str, end: str) -> Column:
-    return _seconds(start, end).between(min(REGULAR_STEP_S), MAX_SILENCE_S)
-
-
 def _mend_clocks(steps: DataFrame, noise: UnitNoise) -> DataFrame:
     """Turn back clocks that are days ahead of arrival, and time stuck ones by their arrival."""
     delay_s = seconds_between("time_s", "received_s")
-    step_m = _pace("prev_", "") * USUAL_STEP_S
-    n_steps = F.round(F.try_divide(_advance_m("prev_", ""), step_m))
+    step_m = _BEFORE.pace() * USUAL_STEP_S
+    n_steps = F.round(F.try_divide(_BEFORE.advance_m(), step_m))
     is_stuck = (
-        (_seconds("prev_", "") == 0)
+        (_BEFORE.seconds() == 0)
         & (delay_s >= min(REGULAR_STEP_S))
         & n_steps.between(1, MAX_SILENCE_S // USUAL_STEP_S)
-        & (F.abs(_advance_m("prev_", "") - n_steps * step_m) <= noise.tolerance_m)
+        & (F.abs(_BEFORE.advance_m() - n_steps * step_m) <= noise.tolerance_m)
     )
     # A report that was held up on its way was still sent a step before the next one arrived.
     arrived_s = F.least(wide("received_s"), wide("next_received_s") - USUAL_STEP_S)
@@ -138,9 +144,8 @@ def _mend_speed_bias(reports: DataFrame) -> DataFrame:
     ratios = checkpointed(speedometer_bias(reports))
     bias = F.abs(F.col("median_ratio") - 1)
     usual = ratios.agg(F.percentile_approx(F.round(bias, 3), 0.5)).first()[0] or 0
-    # Beyond a factor of 1.5 it is the positions that are wrong, not the speedometer.
     biased = ratios.where(bias > max(_MIN_BIAS, _FAULT_FACTOR * usual)).where(
-        F.col("median_ratio").between(1 / 1.5, 1.5)
+        F.col("median_ratio").between(1 / _MAX_BIAS_FACTOR, _MAX_BIAS_FACTOR)
     )
     scaled = F.when(_is_plausible("spd"), F.round(F.col("spd") / F.col("median_ratio")))
     return (
@@ -157,16 +162,16 @@ def _is_plausible(speed: str) -> Column:
 def _mend_positions(reports: DataFrame, noise: UnitNoise) -> DataFrame:
     """Put a leaping report back between its neighbours, and drive a stuck one on by its speeds."""
     steps = checkpointed(_with_neighbours(Series.of(reports, TRACK, ["time_s", "report_id"])))
-    before_m, after_m = _expected_m("prev_", ""), _expected_m("", "next_")
-    is_judged = _keeps_beat("prev_", "") & _is_plausible("spd") & _is_plausible("prev_spd")
+    before_m, after_m = _BEFORE.expected_m(), _AFTER.expected_m()
+    is_judged = _BEFORE.keeps_beat() & _is_plausible("spd") & _is_plausible("prev_spd")
     is_stuck = is_judged & (F.least("prev_spd", "spd") > 0) & (before_m > noise.tolerance_m)
-    is_stuck = F.coalesce(is_stuck & (_advance_m("prev_", "") == 0), F.lit(False))
-    miss_m = F.least(_miss_m("prev_", ""), _miss_m("", "next_"))
+    is_stuck = F.coalesce(is_stuck & (_BEFORE.advance_m() == 0), F.lit(False))
+    miss_m = F.least(_BEFORE.miss_m(), _AFTER.miss_m())
     # The expected position needs a witness: the report after, or the report's own segment.
-    next_agrees = F.abs(_advance_m("prev_", "next_") - before_m - after_m) <= 2 * noise.tolerance_m
+    next_agrees = F.abs(_ACROSS.advance_m() - before_m - after_m) <= 2 * noise.tolerance_m
     seg = F.col("seg")
     seg_agrees = (seg == _segment(_driven_on(before_m))) & (seg != _segment("pos"))
-    is_witnessed = (_keeps_beat("", "next_") & next_agrees) | seg_agrees
+    is_witnessed = (_AFTER.keeps_beat() & next_agrees) | seg_agrees
     is_leap = is_judged & (miss_m > 4 * noise.tolerance_m) & is_witnessed
 
     stuck = Series.of(steps.where(is_stuck), [*TRACK, "pos"], ["time_s"])

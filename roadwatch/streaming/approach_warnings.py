@@ -78,7 +78,8 @@ class WarningDetector(Detector):
     def step(self, memory: DataFrame, release: Release) -> Step:
         remembered = memory.where(~F.col("is_alert")).drop("is_alert")
         raised, latest = continue_alerts(remembered, release.reports.where(is_standing()))
-        alerts = checkpointed(memory.where("is_alert").unionByName(raised.select(*memory.columns)))
+        new_alerts = raised.select(*memory.columns).distinct()
+        alerts = checkpointed(memory.where("is_alert").union(new_alerts))
         fresh = alerts.where(F.col("time_s") > release.horizon_s - FRESH_S)
         return Step(
             accident_warnings(release.reports, alerts),

@@ -70,15 +70,12 @@ class StopDetector(Detector):
             with_clearance(grown.unionByName(waiting.drop("awaits_clearing")), release.reports)
         )
         is_cleared = F.isnotnull("cleared_s")
-        kept = {
-            True: stops.where(~is_cleared),
-            False: top_per_group(runs, HEADING, [F.desc("run_no")], 1),
-        }
-        uncleared, latest = (
-            rows.withColumn("awaits_clearing", F.lit(awaits)).select(*memory.columns)
-            for awaits, rows in kept.items()
+        uncleared = stops.where(~is_cleared).withColumn("awaits_clearing", F.lit(True))
+        latest = top_per_group(runs, HEADING, [F.desc("run_no")], 1)
+        kept = uncleared.unionByName(
+            latest.withColumn("awaits_clearing", F.lit(False)), allowMissingColumns=True
         )
-        return Step(stops.where(has_grown | is_cleared), uncleared.union(latest))
+        return Step(stops.where(has_grown | is_cleared), kept)
 
 
 def _as_reports(runs: DataFrame) -> DataFrame:

@@ -83,6 +83,20 @@ def test_repair_undoes_each_kind_of_fault_and_nothing_else(spark):
         assert abs(report.spd - true["spd"]) <= (6 if vid == 2 else 1)
 
 
+def n_impossible_steps(reports):
+    """How many steps are over 500 metres off what their speeds and times say, outside id 0."""
+    points = reports.where("vid != 0 AND dir < 2").toPandas().sort_values(["time_s", "report_id"])
+    steps = points.groupby(TRACK)[["time_s", "pos", "spd"]].diff()
+    expected_m = (points.spd - steps.spd / 2) / 2.23694 * steps.time_s
+    is_off = (steps.pos * (1 - 2 * points.dir) - expected_m).abs() > 500
+    return (is_off & (steps.time_s.between(20, 40) | (steps.time_s == 0))).sum()
+
+
+def test_repair_removes_most_impossible_steps_from_realistic_traffic(spark, medium_data):
+    reports = read_reports(spark, medium_data)
+    assert n_impossible_steps(track_repair(reports)) < n_impossible_steps(reports) / 2
+
+
 def test_repair_withdraws_a_false_fine_and_reveals_concealed_ones(spark):
     honest = [report for vid in range(1, 9) for report in drive(vid, cruise=50, start_m=0)]
     honest[5]["spd"] = 255
