@@ -57,7 +57,7 @@ def simplify_tracks(
         return points[points_to_keep(times, positions, first_points(points), tolerance)]
 
     unfinished = None
-    for batch in batches:
+    for batch in filter(len, batches):
         points = pd.concat([unfinished, batch], ignore_index=True)
         last_track = np.flatnonzero(first_points(points))[-1]
         unfinished = points[last_track:]

@@ -10,7 +10,7 @@ from roadwatch.sources import files
 
 
 def check_paths(
-    spark: SparkSession, input_path: str, output_dir: str, outputs: Iterable[str]
+    spark: SparkSession, input_path: str, output_dir: str, outputs: Iterable[str] = ()
 ) -> None:
     """Refuse blank paths, a missing input, and outputs that would replace or add to the input."""
     if not input_path or not input_path.strip():

@@ -20,6 +20,8 @@ from roadwatch.streaming.replay import Replay, replay_archive
 class LiveFeedIngest(LiveJob):
     """Appends each raw ``line`` to one of two tables, ``reports`` or ``quarantine``."""
 
+    reads_text = True
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.reports = AppendTable(spark, self.path("reports"), REPORT_SCHEMA)
@@ -72,7 +74,7 @@ def run_stream_feed_ingest(
 ) -> DataFrame:
     """Ingest the raw feed as its files arrive, with a quarantine for the bad lines."""
     job = LiveFeedIngest(spark, output_dir)
-    return Replay.of_lines(read_table(spark, data_dir, "feed_lines"), job).through(job)
+    return Replay(read_table(spark, data_dir, "feed_lines"), job).run()
 
 
 def run_stream_report_dedup(

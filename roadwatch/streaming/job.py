@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.session import changed_settings, is_local
 from roadwatch.sources import files
+from roadwatch.sources.text import check_paths, stream_lines
 from roadwatch.sources.workspace import output_folder
 
 CHECKPOINT = "_checkpoint"
@@ -42,7 +43,12 @@ def _query_settings(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 class LiveJob(ABC):
-    """A streaming query that resumes from whatever its folder holds; by default a new folder."""
+    """A streaming query that resumes from whatever its folder holds; by default a new folder.
+
+    Its input is typed reports, or raw feed lines if it ``reads_text``.
+    """
+
+    reads_text = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -58,10 +64,16 @@ class LiveJob(ABC):
         with changed_settings(self.spark, _query_settings(self.spark, self.folder)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def watch(self, input_dir: str, **trigger) -> StreamingQuery:
+        """Start or resume the query on the files that arrive below a folder, which must exist."""
+        check_paths(self.spark, input_dir, self.folder)
+        read = stream_lines if self.reads_text else stream_reports
+        return self.start(read(self.spark, input_dir), **trigger)
+
     @contextmanager
-    def running(self, stream: DataFrame) -> Iterator[StreamingQuery]:
-        """Keep the query going for the length of a ``with`` block."""
-        query = self.start(stream)
+    def watching(self, input_dir: str) -> Iterator[StreamingQuery]:
+        """Watch a folder for the length of a ``with`` block."""
+        query = self.watch(input_dir)
         try:
             yield query
         finally:

@@ -1,15 +1,14 @@
 """Replaying stored deliveries through a live job, to backfill it or to try out its settings."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.sources import files
 from roadwatch.sources.tables import is_complete, read_table
-from roadwatch.sources.text import stream_lines
-from roadwatch.streaming.job import LiveJob, stream_reports
+from roadwatch.streaming.job import LiveJob
 
 # A backfill has no reason to take small steps, and each micro-batch has its fixed costs.
 CATCH_UP_BATCHES = 3
@@ -28,41 +27,25 @@ def longest_delay_s(reports: DataFrame) -> int:
 
 
 class Replay:
-    """Stored rows, laid out as a folder per delivery and moved into a watched inbox in order.
+    """Stored reports or feed lines, laid out by delivery and moved in turn into a job's inbox.
 
     A replay that was interrupted goes on with the deliveries that it had not yet moved. One that
     runs through in one go removes its copy of the rows at the end.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        folder: str,
-        file_format: str,
-        open_stream: Callable[[SparkSession, str], DataFrame],
-    ):
-        self._spark = rows.sparkSession
-        self._waiting = files.child(folder, "waiting")
-        self._in_transit = files.child(folder, "in_transit")
-        self._inbox = files.child(folder, "inbox")
+    def __init__(self, rows: DataFrame, job: LiveJob):
+        self._spark = job.spark
+        self._job = job
+        self._waiting = job.path("replay", "waiting")
+        self._in_transit = job.path("replay", "in_transit")
+        self.inbox = job.path("replay", "inbox")
         self._landed = files.OwnFolders(self._spark)
-        self._is_new = not files.exists(self._spark, self._inbox)
+        self._is_new = not files.exists(self._spark, self.inbox)
         if self._is_new:
-            rows.write.save(self._waiting, file_format, "overwrite", partitionBy="delivery")
-            files.make_folder(self._spark, self._inbox)
-        self.stream = open_stream(self._spark, self._inbox)
-
-    @classmethod
-    def of_reports(cls, archive: DataFrame, job: LiveJob) -> "Replay":
-        """Archived reports, to arrive as Parquet files."""
-        rows = archive.withColumn("delivery", F.col("delivery_no"))
-        return cls(rows, job.path("replay"), "parquet", stream_reports)
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame, job: LiveJob) -> "Replay":
-        """Stored feed lines, to arrive as text files."""
-        rows = lines.select("line", F.col("delivery_no").alias("delivery"))
-        return cls(rows, job.path("replay"), "text", stream_lines)
+            columns, file_format = (["line"], "text") if job.reads_text else (["*"], "parquet")
+            laid_out = rows.select(*columns, F.col("delivery_no").alias("delivery"))
+            laid_out.write.save(self._waiting, file_format, "overwrite", partitionBy="delivery")
+            files.make_folder(self._spark, self.inbox)
 
     def arrivals(self, n_batches: int | None = None) -> Iterator[list[int]]:
         """Let the deliveries arrive one by one, or in ``n_batches`` lots; yield their numbers."""
@@ -79,20 +62,20 @@ class Replay:
             self._land()
             yield lot
 
-    def through(self, job: LiveJob, n_batches: int | None = CATCH_UP_BATCHES) -> DataFrame:
-        """Run a job over all deliveries to the end of its input, and return its result."""
-        with job.running(self.stream) as query:
+    def run(self, n_batches: int | None = CATCH_UP_BATCHES) -> DataFrame:
+        """Run the job over all deliveries to the end of its input, and return its result."""
+        with self._job.watching(self.inbox) as query:
             for _ in self.arrivals(n_batches):
                 query.processAllAvailable()
-            job.finish(query)
+            self._job.finish(query)
         self._landed.release_all()
-        return job.result()
+        return self._job.result()
 
     def _land(self) -> None:
         """Move the lot in transit into the inbox with one rename, so that it is seen whole."""
         if files.exists(self._spark, self._in_transit):
-            n_landed = len(files.matching(self._spark, files.child(self._inbox, "*")))
-            lot = files.child(self._inbox, f"lot-{n_landed}")
+            n_landed = len(files.matching(self._spark, files.child(self.inbox, "*")))
+            lot = files.child(self.inbox, f"lot-{n_landed}")
             if self._is_new:
                 self._landed.claim(lot)
             files.move(self._spark, self._in_transit, lot)
@@ -108,4 +91,4 @@ def replay_archive(
 ) -> DataFrame:
     """Stream a data folder's archive through a job; ``None`` makes each delivery a micro-batch."""
     archive = read_table(job.spark, data_dir, "position_reports")
-    return Replay.of_reports(archive, job).through(job, n_batches)
+    return Replay(archive, job).run(n_batches)

@@ -23,7 +23,7 @@ def traffic(time_s):
 
 def replay_of(job, deliveries):
     reports = [{**r, "delivery_no": no} for no, delivery in enumerate(deliveries) for r in delivery]
-    return Replay.of_reports(archive(job.spark, reports), job)
+    return Replay(archive(job.spark, reports), job)
 
 
 @contextmanager
@@ -31,7 +31,7 @@ def feeding(job, *deliveries):
     """Run a job, and provide its query and a function that lets the next delivery arrive."""
     replay = replay_of(job, deliveries)
     arrivals = replay.arrivals()
-    with job.running(replay.stream) as query:
+    with job.watching(replay.inbox) as query:
 
         def deliver():
             next(arrivals)
@@ -87,7 +87,7 @@ def test_an_expiring_reporter_keeps_nothing_of_a_forgotten_vehicle(spark, tmp_pa
 def test_reports_from_far_ahead_outlive_the_batch_that_brought_them(spark, tmp_path):
     job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=0)
     deliveries = [[*standing([MONTH_S + n]), *traffic(100 * n)] for n in range(5)]
-    alerts = replay_of(job, deliveries).through(job, n_batches=None)
+    alerts = replay_of(job, deliveries).run(n_batches=None)
     assert_rows(alerts.select("time1"), [(MONTH_S,), (MONTH_S + 1,)])
     assert "batch=0" not in os.listdir(tmp_path / "_state" / "held")
 
@@ -99,7 +99,7 @@ def test_a_finished_job_refuses_more_input(spark, tmp_path):
         assert deliver().count() == 0
         job.finish(query)
     with pytest.raises(StreamingQueryException, match="after this job was finished"):
-        replay_of(job, deliveries).through(job)
+        replay_of(job, deliveries).run()
     assert job.result().count() == 1
 
 
@@ -125,7 +125,7 @@ def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_pat
 def test_a_live_table_with_a_delay_leaves_old_windows_alone(spark, tmp_path):
     job = LiveSegmentTraffic(spark, str(tmp_path), delay_s=60)
     deliveries = [standing((-1, 359)), standing([359]), standing((-2, 299))]
-    table = replay_of(job, deliveries).through(job, n_batches=None)
+    table = replay_of(job, deliveries).run(n_batches=None)
     assert_rows(table.select("window_start", "n_reports"), [(-300, 1), (0, 1), (300, 2)])
 
 
@@ -136,7 +136,7 @@ def test_lateness_goes_by_deliveries_not_by_micro_batches(spark, tmp_path, n_bat
         [*crossing((0, 1000), segs=(52, 52), vid=9), {"time_s": 5000}],
         [*crossing(range(820, 970, 30), vid=1), *crossing(range(821, 971, 30), vid=2)],
     ]
-    assert_rows(replay_of(job, deliveries).through(job, n_batches).select("vid"), [(2,)])
+    assert_rows(replay_of(job, deliveries).run(n_batches).select("vid"), [(2,)])
     assert_rows(job.gate.late.read().select("vid", "behind_s"), [(1, 180)])
     assert_rows(job.drops(), [(1, 1)])
 
