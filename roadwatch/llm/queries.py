@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.corpus import read_corpus_table, tokenizer_file
 from roadwatch.llm.decontamination import find_contamination
+from roadwatch.llm.jaccard import jaccard_components
 from roadwatch.llm.mixing import levelled_weights, mix_sources
+from roadwatch.llm.pii import find_pii, fit_pii_tagger, label_by_looks, training_sample
+from roadwatch.llm.pii_patterns import KINDS
 from roadwatch.llm.repetition import judge_quality
 from roadwatch.llm.secret_scan import ENTROPY_KIND, PATTERN_KINDS, find_secrets
 from roadwatch.llm.sharding import assign_shards, write_shards
 from roadwatch.llm.spans import listed
 from roadwatch.llm.token_counts import count_tokens, sentencepiece_log_probs
+from roadwatch.llm.token_shards import TokenShards
+from roadwatch.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from roadwatch.sources import files
 from roadwatch.sources.workspace import output_folder
 
 N_SHARDS = 24
+END_ID = 2
 
 
 def shard_dimensions() -> list[Column]:
@@ -37,6 +43,39 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind the patterns found."""
+    docs = read_corpus_table(spark, data_dir)
+    tagged = find_pii(docs, fit_pii_tagger(label_by_looks(training_sample(docs))))
+    by_pattern = F.filter("pii_spans", lambda span: ~span["learned"])
+    return tagged.select("doc_id", *_span_digest("pii_spans", by_pattern, KINDS))
+
+
+def token_shard_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as shards of token ids, and list what the files hold."""
+    docs = read_corpus_table(spark, data_dir)
+    folder = files.child(output_folder(spark, output_dir), "tokens")
+    shards = TokenShards.write(docs, folder, tokenizer_file("word_bpe_49k.json"), END_ID)
+    stored = shards.documents(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with a third of the labels held out to measure it against."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.get("evidence", 0)["cosine"].alias("nearest_cosine"),
+    )
+
+
 def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens in each document's likeliest split into 32,000 pieces."""
     log_probs = sentencepiece_log_probs(tokenizer_file("piece_bpe_32k.model"))
@@ -44,6 +83,11 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "log_prob")
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard_components(read_corpus_table(spark, data_dir))
+
+
 def shard_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as 24 shards of near equal bytes, and list what the files hold."""
     docs = read_corpus_table(spark, data_dir)
