@@ -30,7 +30,7 @@ CHARACTER_CLASSES = (
 # Strings that look random but are no secrets. A candidate in which one is found is passed over.
 ALLOW_LIST = (
     # Words, identifiers, paths and numbers: digits only end a part, and case follows the words.
-    r"^(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+(?:[+/_=-]|$))++$",
+    r"^(?:(?:(?:[A-Za-z][a-z]++)++|[A-Z]++|[a-z])?+[0-9]*+(?:[+/_=-]|$))++$",
     # UUIDs, and the digests that pin packages and scripts.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(?:1|256|384|512)-",

@@ -139,9 +139,10 @@ def _grow_tree(points: DataFrame, n_dimensions: int, total: int, n_shards: int)
         stats = np.zeros((len(measures), 1 << level), np.int64)
         stats[:, nodes] = measures
         (sizes,), lows, highs = np.split(stats, [1, 1 + n_dimensions])
-        widest, every = np.argmax(highs - lows, axis=0), np.arange(1 << level)
+        widest = np.argmax((highs >> _TIE_BITS) - (lows >> _TIE_BITS), axis=0)
 
         # Aiming at the boundary's place in the whole corpus keeps rounding from adding up.
+        every = np.arange(1 << level)
         first, boundary = every * n_shards >> level, (2 * every + 1) * n_shards >> (level + 1)
         wanted = boundary * (total / n_shards) - (np.cumsum(sizes) - sizes)
         along = placed.withColumn("key", F.col("keys")[_of_node(widest).cast("int")])
