@@ -9,6 +9,7 @@ from roadwatch.functions.measures import wide
 from roadwatch.operators.series import Series
 from roadwatch.operators.slicing import hot_keys, slice_growth, thin_sample
 from roadwatch.operators.totals import greatest_of
+from roadwatch.session import shuffle_partitions
 from roadwatch.sources.workspace import checkpointed
 
 BROADCAST_ROWS_SETTING = "spark.roadwatch.broadcastRows"
@@ -18,6 +19,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 _GRID_BITS = 4
 _COARSEST_GRID = 32
 
+DENSE_CELL_ROWS = 256
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -52,12 +55,12 @@ def lookup_join(
 
 def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs among some other rows, by :func:`lookup_join`."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return lookup_join(rows, checkpointed(others.select(*keys).distinct()), keys, "left_semi")
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key does not occur among some other rows, by :func:`lookup_join`."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, checkpointed(others.select(*keys).distinct()), keys, "left_anti")
 
 
 def as_of_join(
@@ -97,16 +100,15 @@ def interval_join(
     It is an equi-join on the cells of a grid over the times or segments. The finest grid has
     cells ``2 ** cell_bits`` wide, and each interval goes on the finest grid where it covers at
     most 17, so neither an endless interval nor a busy key makes the join explode. A point is
-    looked up on each grid in use. Checkpoint intervals that are costly to compute.
+    looked up on each grid in use.
     """
     start, end = map(wide, between)
     fitting = [
         F.when(F.shiftright(end - start, bits + _GRID_BITS) == 0, bits)
         for bits in range(cell_bits, _COARSEST_GRID, _GRID_BITS)
     ]
-    placed = intervals.where(start <= end).withColumn(
-        "_grid", F.coalesce(*fitting, F.lit(_COARSEST_GRID))
-    )
+    grid = F.coalesce(*fitting, F.lit(_COARSEST_GRID))
+    placed = checkpointed(intervals.where(start <= end).withColumn("_grid", grid))
     grids = sorted(placed.agg(F.collect_set("_grid")).first()[0]) or [cell_bits]
 
     def cell(value: Column) -> Column:
@@ -125,7 +127,8 @@ def proximity_join(
     """Pair the rows of a key whose whole-number columns are each ``within`` some distance.
 
     Returns the keys, and each side's other columns in the structs ``a`` and ``b``. It is an
-    equi-join on a grid just coarse enough for a row's reach to touch two cells per dimension.
+    equi-join on a grid just coarse enough for a row's reach to touch two cells per dimension. The
+    pairs of a dense cell grow with its square, so its right rows are dealt over many tasks.
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
@@ -142,4 +145,19 @@ def proximity_join(
         left = left.withColumn(cells[-1], F.explode(reached))
         right = right.withColumn(cells[-1], F.shiftright(b, bits))
         is_close &= F.try_subtract(a, b).between(-reach, reach)
-    return left.join(right, [*keys, *cells]).where(is_close).drop(*cells)
+
+    cell = [*keys, *cells]
+    shares = right.groupBy(*cell).agg(F.ceil(F.count("*") / DENSE_CELL_ROWS).alias("_n_salts"))
+    dense = checkpointed(shares.where(F.col("_n_salts") > 1))
+    if not dense.isEmpty():
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        salts = F.explode(F.sequence(F.lit(0), n_salts - 1)), F.pmod(F.xxhash64("b"), n_salts)
+        # With a fixed number of partitions, adaptive execution cannot merge the small shares again.
+        left, right = (
+            lookup_join(side, dense, cell, "left")
+            .select(*side.columns, salt.alias("_salt"))
+            .repartition(shuffle_partitions(side.sparkSession), *cell, "_salt")
+            for side, salt in zip((left, right), salts)
+        )
+        cell.append("_salt")
+    return left.join(right, cell).where(is_close).select(*keys, "a", "b")

@@ -9,7 +9,6 @@ from roadwatch.operators.series import Series
 from roadwatch.plans.speeding.radar import FINE_COLUMNS, RADAR_LIMIT_MPH
 from roadwatch.schema import END_OF_TIME_S
 from roadwatch.sources.tables import read_reports, read_table
-from roadwatch.sources.workspace import checkpointed
 
 _STRIP = ["xway", "seg", "zone_dir"]
 
@@ -58,7 +57,7 @@ def posted_limit_fines(
     ``zone_id`` is the least zone that sets that limit, and null if only the road sign does.
     """
     reports = reports.select("report_id", *FINE_COLUMNS)
-    schedule = checkpointed(zone_schedule(work_zones))
+    schedule = zone_schedule(work_zones)
     directed = reports.withColumn("zone_dir", F.explode(covering_directions()))
     zoned = interval_join(directed, schedule, _STRIP, "time_s", ("start_s", "end_s"), cell_bits=12)
     # Whoever breaks any limit breaks the least one, so the limits that were kept can go first.

@@ -63,7 +63,9 @@ def test_interval_join_with_intervals_of_every_length(spark):
     assert_rows(joined, expected)
 
 
-def test_proximity_join_across_cell_borders_and_at_the_ends_of_the_range(spark):
+@pytest.mark.parametrize("dense_rows", [256, 1])
+def test_proximity_join_across_cell_borders_and_at_range_ends(spark, monkeypatch, dense_rows):
+    monkeypatch.setattr("roadwatch.operators.joins.DENSE_CELL_ROWS", dense_rows)
     dice = random.Random(0)
     points = [(dice.randrange(2), dice.randint(-20, 20), dice.randint(-99, 99)) for _ in range(200)]
     points += [(0, 0, LONG_MAX), (0, 3, LONG_MAX - 10), (0, 0, LONG_MIN)]
