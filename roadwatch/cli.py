@@ -13,7 +13,7 @@ from roadwatch.session import get_session
 from roadwatch.sources.tables import write_table
 from roadwatch.sources.workspace import output_folder
 from roadwatch.streaming.job import DEFAULT_DELAY_S
-from roadwatch.streaming.traffic_reports import LiveTrafficReports
+from roadwatch.streaming.traffic_reports import LivePromptAlerts, LiveTrafficReports
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,6 +45,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument(
         "--delay", type=int, default=DEFAULT_DELAY_S, help="seconds to wait for late reports"
     )
+    watch.add_argument(
+        "--clock-origin", type=int, help="the Unix time at which the feed's clock read 0"
+    )
+    watch.add_argument(
+        "--prompt-alerts",
+        action="store_true",
+        help="write only accident alerts, at once and in order of arrival",
+    )
     watch.add_argument(
         "--then",
         choices=["wait", "pause", "finish"],
@@ -74,14 +82,18 @@ def _reports(arguments: argparse.Namespace) -> None:
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    job = LiveTrafficReports(
-        get_session(), arguments.output, arguments.delay, strict=arguments.strict
-    )
-    trigger = {} if arguments.then == "wait" else {"availableNow": True}
-    query = job.watch(arguments.input, **trigger)
-    query.awaitTermination()
+    spark, folder, strict = get_session(), arguments.output, arguments.strict
+    if arguments.prompt_alerts:
+        job = LivePromptAlerts(spark, folder, strict=strict)
+    else:
+        job = LiveTrafficReports(
+            spark, folder, arguments.delay, strict=strict, clock_origin_s=arguments.clock_origin
+        )
     if arguments.then == "finish":
-        job.finish(query)
+        job.run_to_end(arguments.input)
+    else:
+        trigger = {"availableNow": True} if arguments.then == "pause" else {}
+        job.watch(arguments.input, **trigger).awaitTermination()
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -3,32 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.measures import HOUR_S, hour_no, seconds_between, wide
 from roadwatch.operators.sessions import number_sessions, session_totals, time_spans
 from roadwatch.operators.totals import greatest_of, over_pieces
-from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, SESSION_SCHEMA, Section
+from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, Section
 from roadwatch.schema import TRACK
 from roadwatch.sources import files
-from roadwatch.sources.batches import DELETED, KeyedTable
+from roadwatch.sources.batches import DELETED, SNAPSHOT_EVERY, KeyedTable
 from roadwatch.sources.tables import delivery_numbers, read_reports
 from roadwatch.sources.workspace import output_folder
 
+# The period of the few sessions that last over an hour. Any other's is the hour of its start.
+_LONG_SESSIONS = -(2**31)
+
 
 class SectionSpeedTable:
     """The stored sessions of a section, into which deliveries are merged in any order.
 
     Incomplete sessions are stored too, because a late report may complete one, extend it or join
-    two. Their totals are all that this needs, so no earlier delivery is read again.
+    two. Their totals are all that this needs, so no earlier delivery is read again, and of the
+    table only the periods that the new reports can reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, section: Section = CONTROLLED_SECTION):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        section: Section = CONTROLLED_SECTION,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self._spark = spark
         self._section = section
         self._finished = files.child(folder, "finished_deliveries")
         self._sessions = KeyedTable(
             spark,
             files.child(folder, "sessions"),
-            f"{SESSION_SCHEMA}, last_delivery_no INT",
-            keys=[*TRACK, "time1"],
+            f"{section.session_schema}, last_delivery_no INT, period INT",
+            [*TRACK, "time1", "period"],
+            snapshot_every,
+            partition_by="period",
         )
 
     def has_taken_in(self, delivery_no: int) -> bool:
@@ -45,7 +58,7 @@ class SectionSpeedTable:
             return
         delivered = reports.where(F.col("delivery_no") == delivery_no)
         self._sessions.write(self._changes(delivered.where(self._section.holds_report())))
-        files.write_text(self._spark, files.child(self._finished, str(delivery_no)), "")
+        files.write_once(self._spark, files.child(self._finished, str(delivery_no)), "")
 
     def traversals(self) -> DataFrame:
         """The section speeds so far, each with the last delivery that had a report of it."""
@@ -56,21 +69,27 @@ class SectionSpeedTable:
         gap_s = self._section.gap_s
         totals = {**self._section.totals(), "last_delivery_no": greatest_of("delivery_no")}
         spans = time_spans(reports, TRACK, gap_s, **totals)
-        stored = self._sessions.read(matching=reports.select(*TRACK))
+        earliest_s, latest_s = wide("time_s") - gap_s - HOUR_S, wide("time_s") + gap_s
+        reached = reports.select(F.explode(F.sequence(hour_no(earliest_s), hour_no(latest_s))))
+        periods = [_LONG_SESSIONS, *(period for (period,) in reached.distinct().collect())]
+        stored = self._sessions.read(reports.select(*TRACK), periods)
         both = spans.unionByName(
-            stored.withColumn("stored_time1", F.col("time1")), allowMissingColumns=True
+            stored.withColumn("stored_key", F.struct("time1", "period")), allowMissingColumns=True
         )
+        period = F.when(seconds_between("time1", "time2") <= HOUR_S, hour_no("time1"))
+        key = F.struct("time1", period.otherwise(_LONG_SESSIONS).alias("period"))
         return (
             number_sessions(both, TRACK, gap_s)
             .groupBy(*TRACK, "session_no")
             .agg(
                 *over_pieces(session_totals(**totals)),
-                F.collect_set("stored_time1").alias("stored_keys"),
-                F.bool_or(F.isnull("stored_time1")).alias("has_news"),
+                F.collect_set("stored_key").alias("stored_keys"),
+                F.bool_or(F.isnull("stored_key")).alias("has_news"),
             )
             .where("has_news")
-            .withColumn("key", F.explode(F.array_union("stored_keys", F.array("time1"))))
-            .withColumns({DELETED: F.col("key") != F.col("time1"), "time1": F.col("key")})
+            .withColumn("key", F.explode(F.array_union("stored_keys", F.array(key))))
+            .withColumn(DELETED, F.col("key") != key)
+            .withColumns({"time1": F.col("key.time1"), "period": F.col("key.period")})
         )
 
 

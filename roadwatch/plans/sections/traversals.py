@@ -26,11 +26,7 @@ from roadwatch.sources.workspace import output_folder
 SECTION_LIMIT_MPH = 60
 SECTION_REPORT = "avgspeedfines.csv"
 TRAVERSAL_SCHEMA = "time1 INT, time2 INT, vid BIGINT, xway BIGINT, dir INT, avg_spd DOUBLE"
-SESSION_SCHEMA = (
-    "vid BIGINT, xway BIGINT, dir INT, time1 INT, time2 INT, min_pos BIGINT, max_pos BIGINT, "
-    "seen BIGINT"
-)
-_MASK_BITS = 63
+_MASK_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -47,29 +43,49 @@ class Section:
     mph_factor: float = MPH_PER_METRE_PER_SECOND
 
     def __post_init__(self):
-        if not 1 <= len(self.segments) <= _MASK_BITS:
-            raise ValueError(f"A section has 1 to {_MASK_BITS} segments")
+        if not self.segments:
+            raise ValueError("A section has at least one segment")
 
     @property
     def segments(self) -> range:
         """The segment numbers, ascending."""
         return range(self.first_seg, self.last_seg + 1)
 
+    @property
+    def masks(self) -> dict[str, range]:
+        """The columns in which a session has a bit for each segment seen, with their segments."""
+        firsts = range(0, len(self.segments), _MASK_BITS)
+        return {f"seen_{first}": self.segments[first : first + _MASK_BITS] for first in firsts}
+
+    @property
+    def session_schema(self) -> str:
+        """The columns of a session."""
+        extent = "time1 INT, time2 INT, min_pos BIGINT, max_pos BIGINT"
+        masks = ", ".join(f"{name} BIGINT" for name in self.masks)
+        return f"vid BIGINT, xway BIGINT, dir INT, {extent}, {masks}"
+
     def holds_report(self) -> Column:
         """Whether a report comes from inside the section."""
         return F.col("seg").between(self.first_seg, self.last_seg)
 
     def totals(self) -> dict[str, Total]:
-        """What a session must know: its extreme positions, and a bit per segment ``seen``."""
-        bit = single_bit(F.col("seg") - self.first_seg)
-        return {"min_pos": least_of("pos"), "max_pos": greatest_of("pos"), "seen": bits_of(bit)}
+        """What a session must know: its extreme positions, and the segments seen."""
+        totals, seg = {"min_pos": least_of("pos"), "max_pos": greatest_of("pos")}, F.col("seg")
+        for name, own in self.masks.items():
+            bit = F.when(seg.between(own[0], own[-1]), single_bit(seg - own[0])).otherwise(0)
+            totals[name] = bits_of(bit)
+        return totals
+
+    def n_seen(self) -> Column:
+        """The number of segments from which a session has a report."""
+        return sum(map(F.bit_count, self.masks))
 
     def is_covered(self) -> Column:
         """Whether a session has a report from every segment."""
-        return F.bit_count("seen") == len(self.segments)
+        return self.n_seen() == len(self.segments)
 
     def sessions(self, reports: DataFrame, **more_totals: Total) -> DataFrame:
-        """The sessions of some reports, in :data:`SESSION_SCHEMA` plus any further totals."""
+        """The sessions of some reports, in :attr:`session_schema` plus any further totals."""
         inside = reports.where(self.holds_report())
         return sessions(inside, TRACK, self.gap_s, **self.totals(), **more_totals)
 
@@ -112,19 +128,20 @@ def section_speed_fines(
 def section_sessions(reports: DataFrame, section: Section = CONTROLLED_SECTION) -> DataFrame:
     """Every session, complete or not, with its extent and the segments that it lacks."""
     missing = [
-        F.when(F.bit_get("seen", F.lit(bit)) == 0, str(seg))
-        for bit, seg in enumerate(section.segments)
+        F.when(F.bit_get(mask, F.lit(bit)) == 0, str(seg))
+        for mask, segments in section.masks.items()
+        for bit, seg in enumerate(segments)
     ]
     return (
         section.sessions(reports, n_reports=row_count())
         .withColumns(
             {
-                "n_segments": F.bit_count("seen"),
+                "n_segments": section.n_seen(),
                 "missing_segs": F.concat_ws(",", *missing),
                 "is_complete": section.is_covered(),
             }
         )
-        .drop("seen")
+        .drop(*section.masks)
     )
 
 

@@ -21,10 +21,14 @@ REPORT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FIELD_TYP
 # A report as the archive and the typed stream hold it, with the details of its arrival.
 ARCHIVE_SCHEMA = f"report_id BIGINT, {REPORT_SCHEMA}, received_s INT, delivery_no INT"
 
+# A delivery is the half hour in which a report arrived.
+DELIVERY_S = 1800
+
 SEGMENT_M = 1609
 
 # Lane 0 is the entry, 1 to 3 are for travel, and 4 is the exit or the shoulder.
 LANES = (0, 1, 2, 3, 4)
+TRAVEL_LANES = (1, 2, 3)
 SHOULDER = 4
 
 DIRECTIONS = (0, 1)

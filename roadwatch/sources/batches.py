@@ -5,8 +5,8 @@ success marker. A write that was interrupted is therefore invisible and is simpl
 while one that had finished is skipped.
 """
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from roadwatch.sources import files
 
 DELETED = "is_deleted"
+SNAPSHOT_EVERY = 32
 _VERSION = "version_no"
 
 
@@ -25,8 +26,8 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in as_struct(schema)]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 class AppendTable:
@@ -52,14 +53,19 @@ class AppendTable:
         """Whether a batch has been written in full."""
         return files.exists(self._spark, files.child(self._folder(batch_no), "_SUCCESS"))
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        markers = files.matching(self._spark, files.child(self._folder("*"), "_SUCCESS"))
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def batches(self, after: int | None = None) -> list[int]:
+        """The numbers of the finished batches, or of those after one, ascending."""
+        begun = files.numbered(self._spark, self._path, "batch")
+        return [no for no in begun if (after is None or no > after) and self.has(no)]
+
+    def last_batch(self) -> list[int]:
+        """The number of the last finished batch, as a list of one or none."""
+        begun = files.numbered(self._spark, self._path, "batch")
+        return next(([no] for no in reversed(begun) if self.has(no)), [])
 
     def next_batch_no(self) -> int:
         """The number that follows the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        return max(self.last_batch(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Append a batch, by default as the next, unless it has been written before."""
@@ -79,16 +85,48 @@ class AppendTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.load(folders, self._format, self._schema)
 
-    def retire(self, batch_no: int) -> None:
-        """Free the space of a batch that nothing will read again, if this run wrote it."""
-        self._own.release(self._folder(batch_no))
+    def retire(self, before: int) -> None:
+        """Free the space of the batches before one, as far as this run wrote them."""
+        for batch_no in files.numbered(self._spark, self._path, "batch"):
+            if batch_no < before:
+                self._own.release(self._folder(batch_no))
+
+
+class PartitionedLog:
+    """A Parquet table with folders ``<column>=<n>/batch=<n>``, to be read a few partitions at a time.
+
+    Writing a batch again replaces it, which completes a write that was interrupted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        self._spark = spark
+        self._path = path
+        self._column = column
+        self._schema = as_struct(f"{schema}, {column} INT, batch BIGINT")
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch to the partitions of its rows."""
+        writer = rows.withColumn("batch", F.lit(batch_no)).select(*self._schema.names).write
+        writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, "overwrite", partitionBy=[self._column, "batch"])
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions, by default of all. No other folder is even listed."""
+        named = (files.child(self._path, f"{self._column}={no}") for no in partitions or ())
+        folders = [self._path] if partitions is None else named
+        if not (folders := [folder for folder in folders if files.exists(self._spark, folder)]):
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.load(folders, "parquet", self._schema, basePath=self._path)
 
 
 class KeyedTable:
     """A Parquet table with one row per non-null key, changed by upserts and deletes.
 
     An upsert writes only the rows that changed; a read lays the newest change of each key over
-    the last snapshot. Every ``snapshot_every`` upserts a new snapshot keeps that work bounded.
+    the last snapshot. Every ``snapshot_every`` upserts they are folded into a new snapshot, and
+    what the fold before had superseded is freed. With a whole-number key column to
+    ``partition_by``, each of its values has snapshots of its own, so that a read can keep to some
+    and a fold rewrites only those that changed.
     """
 
     def __init__(
@@ -97,23 +135,34 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        partition_by: str | None = None,
     ):
+        self._spark = spark
+        self._schema = as_struct(schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, files.child(path, "snapshots"), schema)
+        self._partition = F.col(partition_by) if partition_by else F.lit(0)
+        self._snapshot_folder = files.child(path, "snapshots")
+        self._fold_folder = files.child(path, "folds")
+        self._snapshots: dict[int, AppendTable] = {}
         self._changes = AppendTable(
             spark, files.child(path, "changes"), f"{schema}, {DELETED} BOOLEAN, {_VERSION} BIGINT"
         )
 
     def create(self, rows: DataFrame) -> None:
         """Store the table's first content, unless it has been created before."""
-        self._snapshots.write(rows, -1)
+        if not self._folds():
+            self._fold(-1, rows, lambda partition: rows.where(self._partition == partition))
 
     def has(self, batch_no: int) -> bool:
-        """Whether a batch of changes has been applied."""
+        """Whether a batch of changes has been applied. Ask only about the latest ones."""
         return self._changes.has(batch_no)
 
+    def has_any_before(self, batch_no: int) -> bool:
+        """Whether a batch with a lower number has been applied."""
+        return min(self._folds() or self._changes.batches(), default=batch_no) < batch_no
+
     def write(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Upsert one row per key, all or nothing; a true ``is_deleted`` column removes its key.
 
@@ -121,29 +170,55 @@ class KeyedTable:
         """
         if batch_no is None:
             batch_no = self._changes.next_batch_no()
+        if self.has(batch_no):
+            return
+        if len(unfolded := self._unfolded()) >= self._snapshot_every:
+            self._fold(unfolded[-1], self._changes.read(unfolded), lambda no: self.read(None, [no]))
+            self._changes.retire(before=unfolded[0])
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._changes.write(changes.withColumn(_VERSION, F.lit(batch_no).cast("long")), batch_no)
-        if batch_no - max(self._snapshots.batches(), default=-1) >= self._snapshot_every:
-            self._snapshots.write(self.read(), batch_no)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of its last finished upsert.
+    def read(
+        self, matching: DataFrame | None = None, partitions: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The table as of its last finished upsert, or some ``partitions`` of it.
 
         ``matching`` holds values of some key columns, and narrows the read to the rows with those.
         """
-        last_snapshot = self._snapshots.batches()[-1:]
-        newer = [no for no in self._changes.batches() if no > max(last_snapshot, default=-1)]
-        snapshot, changes = self._snapshots.read(last_snapshot), self._changes.read(newer)
-        columns = snapshot.columns
+        changes = self._changes.read(self._unfolded())
+        if partitions is None:
+            partitions = files.numbered(self._spark, self._snapshot_folder, "partition")
+        else:
+            changes = changes.where(self._partition.isin(list(partitions)))
+        latest = (table.read(table.last_batch()) for table in map(self._snapshots_of, partitions))
+        snapshot = reduce(DataFrame.union, latest, no_rows(self._spark, self._schema))
         if matching is not None:
             wanted = matching.distinct()
             snapshot = snapshot.join(wanted, wanted.columns, "left_semi")
             changes = changes.join(wanted, wanted.columns, "left_semi")
-        values = [name for name in [*columns, DELETED] if name not in self._keys]
+        values = [name for name in [*self._schema.names, DELETED] if name not in self._keys]
         newest = changes.groupBy(*self._keys).agg(
             *(F.max_by(name, _VERSION).alias(name) for name in values)
         )
         untouched = snapshot.join(changes, self._keys, "left_anti")
         upserted = newest.where(~F.col(DELETED)).drop(DELETED)
-        return untouched.unionByName(upserted).select(*columns)
+        return untouched.unionByName(upserted).select(*self._schema.names)
+
+    def _folds(self) -> list[int]:
+        return files.numbered(self._spark, self._fold_folder, "batch")
+
+    def _unfolded(self) -> list[int]:
+        return self._changes.batches(after=max(self._folds(), default=None))
+
+    def _snapshots_of(self, partition: int) -> AppendTable:
+        path = files.child(self._snapshot_folder, f"partition={partition}")
+        return self._snapshots.setdefault(partition, AppendTable(self._spark, path, self._schema))
+
+    def _fold(self, batch_no: int, changed: DataFrame, content: Callable[[int], DataFrame]) -> None:
+        """Snapshot the partitions of some rows. Until all are done, reads apply changes twice."""
+        for (partition,) in changed.select(self._partition).distinct().collect():
+            snapshots = self._snapshots_of(partition)
+            snapshots.retire(before=max(snapshots.last_batch(), default=batch_no))
+            snapshots.write(content(partition), batch_no)
+        files.write_once(self._spark, files.child(self._fold_folder, f"batch={batch_no}"), "")

@@ -41,6 +41,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def numbered(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers of a folder's entries that are named ``<label>=<number>``, ascending."""
+    paths = matching(spark, child(folder, f"{label}=*"))
+    return sorted(int(path.rsplit("=", 1)[1]) for path in paths)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -75,8 +81,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which appears whole or not at all."""
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all, unless it exists."""
+    if exists(spark, path):
+        return
     folder, name = path.rsplit("/", 1)
     draft = child(folder, f".{name}.draft")
     system, location = _locate(spark, draft)

@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadwatch.sources import files
@@ -33,8 +34,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line`` rows of text files as they arrive below a folder."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).toDF("line")
+    """The ``line`` rows of text files as they arrive below a folder.
+
+    Each has its ``file``, the time that was ``modified``, the offset of its ``split`` in the file,
+    and the number from a folder ``received_s=<n>`` in the path, or null.
+    """
+    stamp = F.substring_index(F.substring_index("_metadata.file_path", "/received_s=", -1), "/", 1)
+    return spark.readStream.text(folder, recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("split"),
+        stamp.try_cast("int").alias("received_s"),
+    )
 
 
 def write_lines(lines: DataFrame, output_dir: str, name: str) -> str:
@@ -56,25 +68,26 @@ def write_report(
 
     By default the report is a folder of parts, which all executors write at once. With
     ``single_file`` the rows are still computed in parallel but one task writes them, so ask for
-    that only if the report is small enough to be of use as one file.
+    that only if the report is small enough to be of use as one file. If the last edition was a
+    folder, which is not this run's to remove, the one file becomes that folder's only part.
     """
-    path = files.child(output_dir, name)
-    if single_file:
-        _write_single_file(rows, output_dir, path)
+    spark, path = rows.sparkSession, files.child(output_dir, name)
+    writer = rows.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else rows.write
+    if single_file and not files.is_folder(spark, path):
+        _write_plain_file(spark, writer, output_dir, path)
     else:
-        rows.write.mode("overwrite").csv(path)
-    return read_report(rows.sparkSession, path, rows.schema)
+        writer.mode("overwrite").csv(path)
+    return read_report(spark, path, rows.schema)
 
 
-def _write_single_file(rows: DataFrame, output_dir: str, path: str) -> None:
-    spark = rows.sparkSession
-    if files.is_folder(spark, path):
-        raise IsADirectoryError(f"Cannot write one file where there is a folder: {path}")
+def _write_plain_file(
+    spark: SparkSession, writer: DataFrameWriter, output_dir: str, path: str
+) -> None:
     draft = files.child(output_dir, f"_draft-{uuid.uuid4().hex}")
     own = files.OwnFolders(spark)
     own.claim(draft)
     try:
-        rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(draft)
+        writer.csv(draft)
         (part,) = files.matching(spark, files.child(draft, "part-*"))
         files.publish_file(spark, part, path)
     finally:

@@ -48,12 +48,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a table tells the planner its true size and lets later reads
     skip columns. It is removed when the application ends, or with :func:`short_lived_checkpoints`.
     """
-    own = _short_lived.get() or files.OwnFolders(rows.sparkSession)
-    folder = new_folder(rows.sparkSession, "checkpoint")
+    with temporary_folder(rows.sparkSession, "checkpoint") as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder to be written in a ``with`` block, which then lasts as long as a checkpoint."""
+    own, folder = _short_lived.get() or files.OwnFolders(spark), new_folder(spark, label)
     own.claim(folder)
-    rows.write.parquet(folder)
+    yield folder
     own.release_at_exit(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

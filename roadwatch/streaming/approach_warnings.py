@@ -1,18 +1,17 @@
 """Warnings to moving vehicles that they are approaching a fresh accident alert."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_moving, is_standing, travel_sign, wide
 from roadwatch.operators.joins import interval_join, lookup_join, with_key_in
-from roadwatch.schema import DIRECTIONS, PLACE, REPORT_SCHEMA
+from roadwatch.schema import DIRECTIONS, HEADING, PLACE, REPORT_SCHEMA
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.workspace import checkpointed
 from roadwatch.streaming.alerts import STANDING_SCHEMA, continue_alerts
-from roadwatch.streaming.detectors import Detector, DetectorJob, Step
-from roadwatch.streaming.gates import Release, ReorderBuffer
+from roadwatch.streaming.detectors import Detector, OrderedJob, Release, Step
 from roadwatch.streaming.job import DEFAULT_DELAY_S, LiveJob
-from roadwatch.streaming.replay import archive_delay_s, replay_archive
+from roadwatch.streaming.replay import replay_archive
 
 FRESH_S = 60
 SEGMENTS_AHEAD = 4
@@ -71,10 +70,15 @@ def accident_warnings(
 class WarningDetector(Detector):
     """Remembers what the accident reporter does, and the alerts that are still fresh."""
 
+    keys = HEADING
+
     def __init__(self, job: LiveJob):
         output = AppendTable(job.spark, job.path("warnings"), _WARNING_SCHEMA)
         super().__init__(job, "recent_stops", output, f"{STANDING_SCHEMA}, is_alert BOOLEAN")
 
+    def wakes(self, rows: Column, horizon_s: int) -> Column:
+        return F.array_contains(rows["is_alert"], True)
+
     def step(self, memory: DataFrame, release: Release) -> Step:
         remembered = memory.where(~F.col("is_alert")).drop("is_alert")
         raised, latest = continue_alerts(remembered, release.reports.where(is_standing()))
@@ -87,17 +91,18 @@ class WarningDetector(Detector):
         )
 
 
-class LiveAccidentWarnings(DetectorJob):
+class LiveAccidentWarnings(OrderedJob):
     """Appends :func:`accident_warnings` to the table ``warnings``.
 
     Warnings are worth most when they are prompt, so choose a short ``delay_s`` on a live feed.
     """
 
+    report_schema = f"report_id BIGINT, {REPORT_SCHEMA}"
+
     def __init__(
         self, spark: SparkSession, folder: str | None = None, delay_s: int = DEFAULT_DELAY_S
     ):
-        super().__init__(spark, folder)
-        self.gate = ReorderBuffer(spark, self.folder, delay_s, f"report_id BIGINT, {REPORT_SCHEMA}")
+        super().__init__(spark, folder, delay_s)
         self.detectors = [WarningDetector(self)]
 
 
@@ -105,5 +110,4 @@ def run_stream_accident_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Warn the moving vehicles of the streamed archive that approach a fresh accident alert."""
-    job = LiveAccidentWarnings(spark, output_dir, archive_delay_s(spark, data_dir))
-    return replay_archive(job, data_dir)
+    return replay_archive(LiveAccidentWarnings(spark, output_dir), data_dir)

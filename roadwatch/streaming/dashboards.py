@@ -2,18 +2,18 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadwatch.functions.measures import is_standing
+from roadwatch.functions.measures import hour_no, is_standing, round_down
 from roadwatch.plans.speeding.radar import is_speeding
 from roadwatch.plans.traffic.volumes import vehicle_sketch
 from roadwatch.schema import PLACE
 from roadwatch.sources.batches import KeyedTable
 from roadwatch.sources.tables import is_complete
-from roadwatch.streaming.event_time import time_window, window_start, with_event_time
-from roadwatch.streaming.job import LiveJob
+from roadwatch.streaming.event_time import EVENT_TIME, unless_overdue, with_event_time
+from roadwatch.streaming.job import DEFAULT_DELAY_S, LiveJob
 from roadwatch.streaming.replay import replay_archive
 
 WINDOW_S = 300
@@ -21,29 +21,27 @@ ACTIVE_S = 900
 
 
 class LiveTable(LiveJob):
-    """A streaming aggregate kept in a keyed table.
-
-    With ``delay_s``, a window that old is final and leaves the state. Without, any window can
-    still change, which suits a backfill but not an endless feed.
-    """
+    """A streaming aggregate kept in a keyed table."""
 
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, delay_s: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._delay_s = delay_s
-        self._table = KeyedTable(spark, self.path("table"), self.schema, self.keys)
+        self._table = self._open_table()
 
     @abstractmethod
     def aggregate(self, reports: DataFrame) -> DataFrame:
-        """The table's rows, from complete reports with their event time."""
+        """The table's rows, from complete reports."""
 
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def _open_table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("table"), self.schema, self.keys)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = self.aggregate(with_event_time(stream.where(is_complete()), self._delay_s))
+        rows = self.aggregate(stream.where(is_complete()))
         return rows.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_no: int) -> None:
@@ -54,35 +52,81 @@ class LiveTable(LiveJob):
             self._table.write(changed, batch_no)
 
 
-class LiveSegmentTraffic(LiveTable):
+class LiveWindows(LiveTable):
+    """Totals of the windows of ``length_s`` that start every five minutes, with bounded state.
+
+    A window leaves the state ``delay_s`` after its end. A report that comes later still is not
+    lost: it goes into a supplementary row of its window, and reading adds a window's rows up.
+    """
+
+    length_s: int
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, delay_s: int = DEFAULT_DELAY_S
+    ):
+        super().__init__(spark, folder)
+        self._delay_s = delay_s
+
+    @abstractmethod
+    def totals(self) -> list[Column]:
+        """The aggregates that make a stored row of reports."""
+
+    @abstractmethod
+    def measures(self) -> list[Column]:
+        """The aggregates that make a window's result of its stored rows."""
+
+    def aggregate(self, reports: DataFrame) -> DataFrame:
+        starts = (round_down("time_s", WINDOW_S) - age for age in range(0, self.length_s, WINDOW_S))
+        windowed = reports.withColumn("window_start", F.explode(F.array(*starts)))
+        last_s = F.col("window_start") + self.length_s - 1
+        due_s = unless_overdue(last_s, self._delay_s, round_down("received_s", WINDOW_S) + WINDOW_S)
+        rows = with_event_time(windowed, self._delay_s, due_s).groupBy(*self.keys, EVENT_TIME)
+        return rows.agg(*self.totals()).withColumn("hour_no", hour_no("window_start"))
+
+    def result(self) -> DataFrame:
+        return self._table.read().groupBy(*self.keys).agg(*self.measures())
+
+    def _open_table(self) -> KeyedTable:
+        schema = f"{self.schema}, {EVENT_TIME} TIMESTAMP, hour_no INT"
+        keys = (*self.keys, EVENT_TIME, "hour_no")
+        return KeyedTable(self.spark, self.path("table"), schema, keys, partition_by="hour_no")
+
+
+class LiveSegmentTraffic(LiveWindows):
     """Volume, speeding, standstill and mean speed per segment and five minutes."""
 
     schema = (
         "xway BIGINT, dir INT, seg INT, window_start BIGINT, n_reports BIGINT, n_speeding BIGINT, "
-        "n_stopped BIGINT, avg_spd DOUBLE"
+        "n_stopped BIGINT, spd_sum BIGINT"
     )
     keys = (*PLACE, "window_start")
+    length_s = WINDOW_S
 
-    def aggregate(self, reports: DataFrame) -> DataFrame:
-        windows = reports.groupBy(*PLACE, time_window(WINDOW_S, WINDOW_S)).agg(
+    def totals(self) -> list[Column]:
+        return [
             F.count("*").alias("n_reports"),
             F.count_if(is_speeding()).alias("n_speeding"),
             F.count_if(is_standing()).alias("n_stopped"),
-            F.avg("spd").alias("avg_spd"),
-        )
-        return windows.select("*", window_start())
+            F.sum("spd").alias("spd_sum"),
+        ]
 
+    def measures(self) -> list[Column]:
+        counts = [F.sum(name).alias(name) for name in ("n_reports", "n_speeding", "n_stopped")]
+        return [*counts, (F.sum("spd_sum") / F.sum("n_reports")).alias("avg_spd")]
 
-class LiveActiveVehicles(LiveTable):
+
+class LiveActiveVehicles(LiveWindows):
     """Every five minutes, an estimate of the vehicles on each highway within a quarter hour."""
 
-    schema = "xway BIGINT, window_start BIGINT, approx_vehicles BIGINT"
+    schema = "xway BIGINT, window_start BIGINT, sketch BINARY"
     keys = ("xway", "window_start")
+    length_s = ACTIVE_S
 
-    def aggregate(self, reports: DataFrame) -> DataFrame:
-        windows = reports.groupBy("xway", time_window(ACTIVE_S, WINDOW_S))
-        estimates = windows.agg(F.hll_sketch_estimate(vehicle_sketch()).alias("approx_vehicles"))
-        return estimates.select("*", window_start())
+    def totals(self) -> list[Column]:
+        return [vehicle_sketch().alias("sketch")]
+
+    def measures(self) -> list[Column]:
+        return [F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_vehicles")]
 
 
 class LiveLastSeen(LiveTable):

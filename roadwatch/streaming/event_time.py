@@ -1,4 +1,8 @@
-"""The feed's clock as the timestamps that Spark's windows and watermarks work on."""
+"""The feed's clock as the timestamps that Spark's windows and watermarks work on.
+
+One unit's clock may be a month ahead, so reports cannot be trusted to say how far the feed has
+come. The watermark trails their arrival instead, and is applied to the time that each is due.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,29 +11,37 @@ from roadwatch.functions.measures import wide
 from roadwatch.schema import START_OF_TIME_S
 
 EVENT_TIME = "event_time"
+_ARRIVAL = "arrival_time"
 
 # A watermark starts at the epoch and drops what is not after it, so all times are moved past that.
 _SHIFT_S = 1 - START_OF_TIME_S
 
 
 def with_event_time(
-    reports: DataFrame, delay_s: int | None, time_s: Column | str = "time_s"
+    reports: DataFrame, delay_s: int, due_s: Column | str, only: Column | None = None
 ) -> DataFrame:
-    """Add :data:`EVENT_TIME`, and a watermark that tolerates reports up to ``delay_s`` behind.
+    """Add ``due_s`` as :data:`EVENT_TIME`, under a watermark ``delay_s`` behind ``received_s``.
 
-    Spark drops later ones and counts them as ``numRowsDroppedByWatermark``. Without a delay there
-    is no watermark: nothing is dropped, and no state is ever let go.
+    The rows that do not meet ``only`` are left out, after they have moved the watermark.
     """
-    timed = reports.withColumn(EVENT_TIME, F.timestamp_seconds(wide(time_s) + _SHIFT_S))
-    return timed if delay_s is None else timed.withWatermark(EVENT_TIME, f"{delay_s + 1} seconds")
+    arrived = reports.withColumn(_ARRIVAL, _timestamp("received_s"))
+    clocked = arrived.withWatermark(_ARRIVAL, f"{delay_s + 1} seconds")
+    if only is not None:
+        # Nothing arrives before the epoch, but asking keeps the filter above the watermark.
+        clocked = clocked.where(only | (F.unix_seconds(_ARRIVAL) < 0))
+    event_time = _timestamp(due_s).alias(EVENT_TIME, metadata=clocked.schema[_ARRIVAL].metadata)
+    return clocked.select(*reports.columns, event_time)
+
+
+def unless_overdue(due_s: Column, delay_s: int, otherwise: Column) -> Column:
+    """``due_s``, or another time where the watermark may have passed that before a report came."""
+    return F.when(due_s >= wide("received_s") - delay_s, due_s).otherwise(otherwise)
 
 
-def time_window(length_s: int, every_s: int) -> Column:
-    """Grouping by windows that start at each multiple of ``every_s`` on the feed's clock."""
-    length, slide, offset = (f"{s} seconds" for s in (length_s, every_s, _SHIFT_S % every_s))
-    return F.window(EVENT_TIME, length, slide, offset)
+def event_seconds() -> Column:
+    """:data:`EVENT_TIME` on the feed's clock."""
+    return F.unix_seconds(EVENT_TIME) - _SHIFT_S
 
 
-def window_start() -> Column:
-    """The start of a :func:`time_window` on the feed's clock."""
-    return (F.unix_seconds("window.start") - _SHIFT_S).alias("window_start")
+def _timestamp(seconds: Column | str) -> Column:
+    return F.timestamp_seconds(wide(seconds) + _SHIFT_S)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadwatch.functions.measures import hour_no
 from roadwatch.plans.feed.parsing import (
     QUARANTINE_SCHEMA,
     classify_lines,
@@ -11,7 +12,7 @@ from roadwatch.plans.feed.parsing import (
     valid_reports,
 )
 from roadwatch.schema import FIELDS, REPORT_SCHEMA
-from roadwatch.sources.batches import AppendTable
+from roadwatch.sources.batches import AppendTable, PartitionedLog
 from roadwatch.sources.tables import is_complete, read_table
 from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.replay import Replay, replay_archive
@@ -42,31 +43,30 @@ class LiveReportDedup(LiveJob):
     """Appends to the table ``reports`` the first arrival of each set of eight values.
 
     A copy may come any time later, so a state store would have to hold every report for ever.
-    The output table is that memory already, and each micro-batch looks up only its own times.
+    The output table is that memory already, and each micro-batch looks up only its own hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"report_id BIGINT, delivery_no INT, {REPORT_SCHEMA}"
-        self._passed_on = AppendTable(spark, self.path("reports"), schema)
+        self._passed_on = PartitionedLog(spark, self.path("reports"), schema, "hour_no")
 
     def result(self) -> DataFrame:
-        return self._passed_on.read()
+        return self._passed_on.read().drop("hour_no", "batch")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.where(is_complete()).writeStream.foreachBatch(self._pass_on_new)
 
     def _pass_on_new(self, reports: DataFrame, batch_no: int) -> None:
-        first_s, last_s = reports.agg(F.min("time_s"), F.max("time_s")).first()
-        known = self._passed_on.read().where(F.col("time_s").between(first_s, last_s))
+        hours = reports.agg(F.collect_set(hour_no("time_s"))).first()[0]
+        known = self._passed_on.read(hours).where(F.col("batch") < batch_no)
         new = (
             reports.groupBy(*FIELDS)
             .agg(F.min(F.struct("delivery_no", "report_id")).alias("arrival"))
             .join(known, list(FIELDS), "left_anti")
-            .select(*FIELDS, "arrival.*")
+            .select(*FIELDS, "arrival.*", hour_no("time_s").alias("hour_no"))
         )
-        # In files sorted by time, later look-ups can skip the pages that are too old to matter.
-        self._passed_on.write(new.sortWithinPartitions("time_s"), batch_no)
+        self._passed_on.write(new.hint("rebalance", "hour_no"), batch_no)
 
 
 def run_stream_feed_ingest(
@@ -81,4 +81,4 @@ def run_stream_report_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pass each report of the archive on only once, delivery by delivery."""
-    return replay_archive(LiveReportDedup(spark, output_dir), data_dir, n_batches=None)
+    return replay_archive(LiveReportDedup(spark, output_dir), data_dir, by_delivery=True)

@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadwatch.schema import ARCHIVE_SCHEMA
+from roadwatch.schema import ARCHIVE_SCHEMA, END_OF_TIME_S
 from roadwatch.session import changed_settings, is_local
 from roadwatch.sources import files
 from roadwatch.sources.text import check_paths, stream_lines
@@ -19,9 +20,11 @@ STATE = "_state"
 # How long jobs wait for stragglers by default; reports are known to come some two hours late.
 DEFAULT_DELAY_S = 3 * 3600
 
-_PLAIN_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# When the end of the input arrives: after any report's time, plus any delay or gap.
+END_OF_INPUT_S = 8 * END_OF_TIME_S
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_FILE_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,7 @@ def _query_settings(spark: SparkSession, folder: str) -> dict[str, str]:
 class LiveJob(ABC):
     """A streaming query that resumes from whatever its folder holds; by default a new folder.
 
-    Its input is typed reports, or raw feed lines if it ``reads_text``.
+    Its input is typed reports, or raw feed lines if it ``reads_text``, in order of arrival.
     """
 
     reads_text = False
@@ -53,6 +56,7 @@ class LiveJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
+        self._signals, self._finished = self.path(STATE, "signals"), self.path(STATE, "finished")
 
     def path(self, *names: str) -> str:
         """A path in the job's folder."""
@@ -60,6 +64,8 @@ class LiveJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        if files.exists(self.spark, self._finished):
+            stream = stream.where(F.raise_error("Input after this job was finished").isNull())
         writer = self._writer(stream).option("checkpointLocation", self.path(CHECKPOINT))
         with changed_settings(self.spark, _query_settings(self.spark, self.folder)):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -82,7 +88,17 @@ class LiveJob(ABC):
     def finish(self, query: StreamingQuery) -> None:
         """Tell a running query that its input has ended for good, and emit what was pending."""
         query.processAllAvailable()
-        query.stop()
+        if not query.isActive:
+            raise ValueError("The query has stopped; use run_to_end to finish the job")
+        with self._ending_input():
+            query.processAllAvailable()
+            query.stop()
+
+    def run_to_end(self, input_dir: str) -> None:
+        """Take the files that are below a folder as the last, and emit all that is pending."""
+        check_paths(self.spark, input_dir, self.folder)
+        with self._ending_input():
+            self.watch(input_dir, availableNow=True).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -91,3 +107,19 @@ class LiveJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
+
+    def _until_end(self, reports: DataFrame) -> DataFrame:
+        """A stream of reports to which finishing adds two rows that have only a ``received_s``.
+
+        The second takes the watermark past the first, and so past everything else.
+        """
+        files.make_folder(self.spark, self._signals)
+        times = F.explode(F.lit([END_OF_INPUT_S, 2 * END_OF_INPUT_S])).alias("received_s")
+        ends = self.spark.readStream.text(self._signals).select(times)
+        return reports.unionByName(ends, allowMissingColumns=True)
+
+    @contextmanager
+    def _ending_input(self) -> Iterator[None]:
+        files.write_once(self.spark, files.child(self._signals, "end_of_input"), "end\n")
+        yield
+        files.write_once(self.spark, self._finished, "")

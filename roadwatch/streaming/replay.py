@@ -1,94 +1,110 @@
 """Replaying stored deliveries through a live job, to backfill it or to try out its settings."""
 
-import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.measures import wide
+from roadwatch.schema import DELIVERY_S
 from roadwatch.sources import files
-from roadwatch.sources.tables import is_complete, read_table
+from roadwatch.sources.tables import read_table
 from roadwatch.streaming.job import LiveJob
 
-# A backfill has no reason to take small steps, and each micro-batch has its fixed costs.
-CATCH_UP_BATCHES = 3
-
-
-def longest_delay_s(reports: DataFrame) -> int:
-    """How long a job must wait for stragglers to miss none of these reports.
-
-    That is the furthest any report lies behind one that came in an earlier delivery.
-    """
-    deliveries = reports.where(is_complete()).groupBy("delivery_no")
-    delay_s, clock_s = 0, -math.inf
-    for _, first_s, last_s in sorted(deliveries.agg(F.min("time_s"), F.max("time_s")).collect()):
-        delay_s, clock_s = max(delay_s, clock_s - first_s), max(clock_s, last_s)
-    return delay_s
+LOT_ROWS_SETTING = "spark.roadwatch.replayRows"
+DEFAULT_LOT_ROWS = 20_000_000
 
 
 class Replay:
-    """Stored reports or feed lines, laid out by delivery and moved in turn into a job's inbox.
+    """Stored reports or feed lines, laid out in *lots* that are moved in turn into a job's inbox.
 
-    A replay that was interrupted goes on with the deliveries that it had not yet moved. One that
-    runs through in one go removes its copy of the rows at the end.
+    A lot is one micro-batch of about ``spark.roadwatch.replayRows`` rows in order of arrival, from
+    several deliveries unless ``by_delivery``. With ``whole_files``, feed lines are restored to
+    their own files, in order, which costs a shuffle.
+
+    A replay that was interrupted goes on with the lots that it had not yet moved. One that runs
+    through in one go removes its copy of the rows at the end.
     """
 
-    def __init__(self, rows: DataFrame, job: LiveJob):
+    def __init__(
+        self, rows: DataFrame, job: LiveJob, *, by_delivery: bool = False, whole_files: bool = False
+    ):
         self._spark = job.spark
         self._job = job
         self._waiting = job.path("replay", "waiting")
-        self._in_transit = job.path("replay", "in_transit")
         self.inbox = job.path("replay", "inbox")
         self._landed = files.OwnFolders(self._spark)
         self._is_new = not files.exists(self._spark, self.inbox)
         if self._is_new:
-            columns, file_format = (["line"], "text") if job.reads_text else (["*"], "parquet")
-            laid_out = rows.select(*columns, F.col("delivery_no").alias("delivery"))
-            laid_out.write.save(self._waiting, file_format, "overwrite", partitionBy="delivery")
+            if job.reads_text:
+                self._lay_out_lines(_with_lots(rows, "file_id", by_delivery), whole_files)
+            else:
+                lots = _with_lots(rows, "received_s", by_delivery)
+                lots.write.parquet(self._waiting, "overwrite", partitionBy="lot")
             files.make_folder(self._spark, self.inbox)
 
-    def arrivals(self, n_batches: int | None = None) -> Iterator[list[int]]:
-        """Let the deliveries arrive one by one, or in ``n_batches`` lots; yield their numbers."""
-        paths = files.matching(self._spark, files.child(self._waiting, "delivery=*"))
-        waiting = sorted(int(path.rsplit("=", 1)[1]) for path in paths)
-        size = max(1, math.ceil(len(waiting) / n_batches)) if n_batches else 1
-        self._land()
-        for start in range(0, len(waiting), size):
-            lot = waiting[start : start + size]
-            files.make_folder(self._spark, self._in_transit)
-            for delivery_no in lot:
-                source = files.child(self._waiting, f"delivery={delivery_no}")
-                files.move(self._spark, source, files.child(self._in_transit, str(delivery_no)))
-            self._land()
+    def arrivals(self) -> Iterator[int]:
+        """Let the lots arrive one by one, and yield their numbers."""
+        for lot in self._lots():
+            self._land(lot)
             yield lot
 
-    def run(self, n_batches: int | None = CATCH_UP_BATCHES) -> DataFrame:
-        """Run the job over all deliveries to the end of its input, and return its result."""
-        with self._job.watching(self.inbox) as query:
-            for _ in self.arrivals(n_batches):
-                query.processAllAvailable()
-            self._job.finish(query)
+    def run(self) -> DataFrame:
+        """Run the job over all lots to the end of its input, and return its result."""
+        lots = self._lots()
+        if lots[:-1]:
+            with self._job.watching(self.inbox) as query:
+                for lot in lots[:-1]:
+                    self._land(lot)
+                    query.processAllAvailable()
+        if lots:
+            self._land(lots[-1])
+        self._job.run_to_end(self.inbox)
         self._landed.release_all()
         return self._job.result()
 
-    def _land(self) -> None:
-        """Move the lot in transit into the inbox with one rename, so that it is seen whole."""
-        if files.exists(self._spark, self._in_transit):
-            n_landed = len(files.matching(self._spark, files.child(self.inbox, "*")))
-            lot = files.child(self.inbox, f"lot-{n_landed}")
-            if self._is_new:
-                self._landed.claim(lot)
-            files.move(self._spark, self._in_transit, lot)
-
+    def _lay_out_lines(self, lines: DataFrame, whole_files: bool) -> None:
+        """Of a line's arrival only the delivery is known, so it is dated to that one's start."""
+        folders = {"lot": F.col("lot"), "received_s": wide("delivery_no") * DELIVERY_S}
+        if whole_files:
+            # Spelt so that the names sort as the signed numbers do.
+            folders["file"] = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
+        placed = lines.withColumns(folders)
+        if whole_files:
+            placed = placed.repartition(*folders).sortWithinPartitions(*folders, "line_id")
+        writer = placed.select("line", *folders).write
+        writer.save(self._waiting, "text", "overwrite", partitionBy=list(folders))
+
+    def _lots(self) -> list[int]:
+        return files.numbered(self._spark, self._waiting, "lot")
+
+    def _land(self, lot: int) -> None:
+        """Move a lot into the inbox with one rename, so that it is seen whole."""
+        landed = files.child(self.inbox, f"lot-{lot}")
+        if self._is_new:
+            self._landed.claim(landed)
+        files.move(self._spark, files.child(self._waiting, f"lot={lot}"), landed)
 
-def archive_delay_s(spark: SparkSession, data_dir: str) -> int:
-    """:func:`longest_delay_s` of a data folder's archive."""
-    return longest_delay_s(read_table(spark, data_dir, "position_reports"))
 
+def _with_lots(rows: DataFrame, order: str, by_delivery: bool) -> DataFrame:
+    """Add a rising ``lot``, cutting each delivery as if its rows were even along ``order``.
 
-def replay_archive(
-    job: LiveJob, data_dir: str, n_batches: int | None = CATCH_UP_BATCHES
-) -> DataFrame:
-    """Stream a data folder's archive through a job; ``None`` makes each delivery a micro-batch."""
+    The table that is broadcast has one row per half hour.
+    """
+    lot_rows = int(rows.sparkSession.conf.get(LOT_ROWS_SETTING, str(DEFAULT_LOT_ROWS)))
+    place, n_rows = F.col(order).cast("double"), F.col("n_rows")
+    room = F.ceil(n_rows / lot_rows) * lot_rows if by_delivery else n_rows
+    deliveries = (
+        rows.groupBy("delivery_no")
+        .agg(F.count("*").alias("n_rows"), F.min(place).alias("low"), F.max(place).alias("high"))
+        .withColumn("before", F.sum(room).over(Window.orderBy("delivery_no")) - room)
+    )
+    share = F.zeroifnull(F.try_divide(place - F.col("low"), F.col("high") - F.col("low")))
+    lot = F.floor((F.col("before") + share * (n_rows - 1)) / lot_rows).alias("lot")
+    return rows.join(F.broadcast(deliveries), "delivery_no").select(*rows.columns, lot)
+
+
+def replay_archive(job: LiveJob, data_dir: str, *, by_delivery: bool = False) -> DataFrame:
+    """Stream a data folder's archive through a job."""
     archive = read_table(job.spark, data_dir, "position_reports")
-    return Replay(archive, job).run(n_batches)
+    return Replay(archive, job, by_delivery=by_delivery).run()

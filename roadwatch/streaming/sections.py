@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from roadwatch.operators.sessions import merge_spans, session_totals, time_spans
 from roadwatch.operators.totals import over_rows
@@ -12,7 +12,6 @@ from roadwatch.plans.sections.traversals import (
     CONTROLLED_SECTION,
     SECTION_LIMIT_MPH,
     SECTION_REPORT,
-    SESSION_SCHEMA,
     TRAVERSAL_SCHEMA,
     Section,
 )
@@ -23,24 +22,22 @@ from roadwatch.plans.sections.visits import (
     fine_visits,
     total_visits,
 )
-from roadwatch.schema import END_OF_TIME_S, HEADING, TRACK
-from roadwatch.sources import files
+from roadwatch.schema import HEADING, TRACK
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.tables import is_complete
 from roadwatch.sources.text import read_report
 from roadwatch.sources.workspace import checkpointed
-from roadwatch.streaming.detectors import Detector, DetectorJob, Step
+from roadwatch.streaming.detectors import Detector, OrderedJob, Release, Step
 from roadwatch.streaming.event_time import EVENT_TIME, with_event_time
-from roadwatch.streaming.gates import DeliveryClock, Release, ReorderBuffer
-from roadwatch.streaming.job import DEFAULT_DELAY_S, STATE, LiveJob
-from roadwatch.streaming.replay import archive_delay_s, replay_archive
+from roadwatch.streaming.job import DEFAULT_DELAY_S, LiveJob
+from roadwatch.streaming.replay import replay_archive
 
 
 class LiveSectionSpeeds(LiveJob):
     """Appends each traversal to avgspeedfines.csv once the watermark has closed its session.
 
-    The state is one row of totals per open session. The watermark follows the greatest time seen,
-    so where clocks may run far ahead, ``delay_s`` must cover that too.
+    The state is one row of totals per open session. Every report counts that arrives within
+    ``delay_s`` of its time; Spark counts those that miss their session in its progress reports.
     """
 
     def __init__(
@@ -53,48 +50,39 @@ class LiveSectionSpeeds(LiveJob):
         super().__init__(spark, folder)
         self._delay_s = delay_s
         self._section = section
-        self._signals = self.path(STATE, "signals")
-
-    def finish(self, query: StreamingQuery) -> None:
-        query.processAllAvailable()
-        signal = files.child(self._signals, "end_of_input")
-        if not files.exists(self.spark, signal):
-            files.write_text(self.spark, signal, "end of input\n")
-        super().finish(query)
 
     def result(self) -> DataFrame:
         return read_report(self.spark, self.path(SECTION_REPORT), TRAVERSAL_SCHEMA)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         section = self._section
-        inside = stream.where(is_complete() & section.holds_report())
-        timeline = inside.unionByName(self._end_of_input(), allowMissingColumns=True)
+        reports = self._until_end(stream.where(is_complete()))
+        time_s = F.coalesce("time_s", "received_s")
         sessions = (
-            with_event_time(timeline, self._delay_s, F.coalesce("time_s", "beyond_s"))
+            with_event_time(reports, self._delay_s, time_s, only=section.holds_report())
             .groupBy(*TRACK, F.session_window(EVENT_TIME, f"{section.gap_s} seconds"))
             .agg(*over_rows(session_totals(**section.totals())))
         )
         writer = section.traversals(sessions).writeStream
         return writer.format("csv").option("path", self.path(SECTION_REPORT))
 
-    def _end_of_input(self) -> DataFrame:
-        """A stream whose one row, sent by :meth:`finish`, moves the watermark past all sessions."""
-        files.make_folder(self.spark, self._signals)
-        beyond_s = END_OF_TIME_S + self._delay_s + 2 * self._section.gap_s + 2
-        return self.spark.readStream.text(self._signals).select(F.lit(beyond_s).alias("beyond_s"))
-
 
 class TraversalDetector(Detector):
     """Remembers the open sessions, and emits a traversal once no report can join it any more."""
 
+    keys = TRACK
+
     def __init__(self, job: LiveJob, section: Section = CONTROLLED_SECTION):
         output = AppendTable(job.spark, job.path(SECTION_REPORT), TRAVERSAL_SCHEMA, "csv")
-        super().__init__(job, "open_sessions", output, SESSION_SCHEMA)
+        super().__init__(job, "open_sessions", output, section.session_schema)
         self._section = section
 
     def watches(self) -> Column:
         return self._section.holds_report()
 
+    def wakes(self, rows: Column, horizon_s: int) -> Column:
+        return F.array_min(rows["time2"]) <= horizon_s - self._section.gap_s
+
     def step(self, memory: DataFrame, release: Release) -> Step:
         gap_s, totals = self._section.gap_s, self._section.totals()
         spans = time_spans(release.reports, TRACK, gap_s, **totals)
@@ -103,50 +91,11 @@ class TraversalDetector(Detector):
         return Step(self._section.traversals(sessions.where(is_closed)), sessions.where(~is_closed))
 
 
-class LiveLateReports(LiveJob):
-    """Captures the section reports that arrive after their session would have expired."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, section: Section = CONTROLLED_SECTION
-    ):
-        super().__init__(spark, folder)
-        self._section = section
-        self._clock = DeliveryClock(spark, self.folder, section.gap_s)
-
-    def result(self) -> DataFrame:
-        return self._clock.late.read()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where(is_complete()).writeStream.foreachBatch(self._capture)
-
-    def _capture(self, reports: DataFrame, batch_no: int) -> None:
-        self._clock.admit(reports, self._section.holds_report(), batch_no)
-
-
-class LiveSectionSpeedsOnTime(DetectorJob):
-    """Section speeds with no wait and little memory, at the price of dropping late reports."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, section: Section = CONTROLLED_SECTION
-    ):
-        super().__init__(spark, folder)
-        self.gate = DeliveryClock(spark, self.folder, section.gap_s)
-        self.detectors = [TraversalDetector(self, section)]
-        self._drops = AppendTable(spark, self.path("drops"), "delivery_no INT, n_dropped BIGINT")
-
-    def drops(self) -> DataFrame:
-        """How many reports of each delivery were dropped as late."""
-        return self._drops.read().groupBy("delivery_no").agg(F.sum("n_dropped").alias("n_dropped"))
-
-    def _detect(self, reports: DataFrame, batch_no: int) -> None:
-        super()._detect(reports, batch_no)
-        late = self.gate.late.read([batch_no]).groupBy("delivery_no")
-        self._drops.write(late.agg(F.count("*").alias("n_dropped")), batch_no)
-
-
 class ExitFineDetector(Detector):
     """Remembers each open visit as one row that stands for all its reports so far."""
 
+    keys = HEADING
+
     def __init__(self, job: LiveJob, segments: Iterable[int], limit_mph: int, min_reports: int):
         output = AppendTable(job.spark, job.path("exit_fines"), EXIT_FINE_SCHEMA)
         open_visit = "vid BIGINT, dir INT, time1 INT, n_reports BIGINT, spd_sum BIGINT"
@@ -171,7 +120,7 @@ class ExitFineDetector(Detector):
         return Step(fines, visits.where(F.isnull("time2")))
 
 
-class LiveExitFines(DetectorJob):
+class LiveExitFines(OrderedJob):
     """Appends a fine to the table ``exit_fines`` for each visit that ends too fast on average."""
 
     def __init__(
@@ -183,8 +132,7 @@ class LiveExitFines(DetectorJob):
         limit_mph: int = SECTION_LIMIT_MPH,
         min_reports: int = MIN_VISIT_REPORTS,
     ):
-        super().__init__(spark, folder)
-        self.gate = ReorderBuffer(spark, self.folder, delay_s)
+        super().__init__(spark, folder, delay_s)
         self.detectors = [ExitFineDetector(self, segments, limit_mph, min_reports)]
 
 
@@ -192,27 +140,11 @@ def run_stream_section_speeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report each traversal's average speed as its session closes in the streamed archive."""
-    job = LiveSectionSpeeds(spark, output_dir, archive_delay_s(spark, data_dir))
-    return replay_archive(job, data_dir)
-
-
-def run_stream_section_speeds_on_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Report section speeds delivery by delivery, dropping and counting the late reports."""
-    return replay_archive(LiveSectionSpeedsOnTime(spark, output_dir), data_dir, n_batches=None)
-
-
-def run_stream_late_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Capture, delivery by delivery, the section reports that came after their session expired."""
-    return replay_archive(LiveLateReports(spark, output_dir), data_dir, n_batches=None)
+    return replay_archive(LiveSectionSpeeds(spark, output_dir), data_dir)
 
 
 def run_stream_section_exit_fines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Follow visits to the controlled section in the streamed archive, and fine them on exit."""
-    job = LiveExitFines(spark, output_dir, archive_delay_s(spark, data_dir))
-    return replay_archive(job, data_dir)
+    return replay_archive(LiveExitFines(spark, output_dir), data_dir)

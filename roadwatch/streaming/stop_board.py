@@ -13,10 +13,9 @@ from roadwatch.plans.stops.episodes import STOP_KEY, standing_runs
 from roadwatch.schema import HEADING
 from roadwatch.sources.batches import KeyedTable
 from roadwatch.sources.workspace import checkpointed
-from roadwatch.streaming.detectors import Detector, DetectorJob, Step
-from roadwatch.streaming.gates import Release, ReorderBuffer
+from roadwatch.streaming.detectors import Detector, OrderedJob, Release, Step
 from roadwatch.streaming.job import DEFAULT_DELAY_S, LiveJob
-from roadwatch.streaming.replay import archive_delay_s, replay_archive
+from roadwatch.streaming.replay import replay_archive
 
 _STOP_SCHEMA = (
     "vid BIGINT, dir INT, time1 INT, pos BIGINT, time2 INT, xway BIGINT, seg INT, raised_s INT"
@@ -54,6 +53,8 @@ def with_clearance(stops: DataFrame, reports: DataFrame) -> DataFrame:
 class StopDetector(Detector):
     """Remembers the stops that await clearing, and each vehicle's last run, which may yet grow."""
 
+    keys = ("vid",)
+
     def __init__(self, job: LiveJob):
         board = KeyedTable(job.spark, job.path("board"), f"{_STOP_SCHEMA}, cleared_s INT", STOP_KEY)
         memory_schema = f"{_STOP_SCHEMA}, n_reports BIGINT, awaits_clearing BOOLEAN"
@@ -63,7 +64,7 @@ class StopDetector(Detector):
         standing = release.reports.where(is_standing()).select(*HEADING, *STOP_ORDER)
         last_runs = memory.where(~F.col("awaits_clearing"))
         runs = checkpointed(standing_runs(_as_reports(last_runs).unionByName(standing)))
-        has_grown = F.col("time2") > release.last_horizon_s
+        has_grown = F.col("time2") >= release.first_s
         grown = runs.where(has_grown & F.isnotnull("raised_s")).drop("run_no")
         waiting = memory.where("awaits_clearing").join(grown, list(STOP_KEY), "left_anti")
         stops = checkpointed(
@@ -86,7 +87,7 @@ def _as_reports(runs: DataFrame) -> DataFrame:
     return runs.withColumn("time_s", F.explode(times)).select(*HEADING, *STOP_ORDER)
 
 
-class LiveStopBoard(DetectorJob):
+class LiveStopBoard(OrderedJob):
     """Upserts each stop into the table ``board`` whenever it opens, lasts longer or clears.
 
     A vehicle that stands again at the very same position reopens its entry.
@@ -95,8 +96,7 @@ class LiveStopBoard(DetectorJob):
     def __init__(
         self, spark: SparkSession, folder: str | None = None, delay_s: int = DEFAULT_DELAY_S
     ):
-        super().__init__(spark, folder)
-        self.gate = ReorderBuffer(spark, self.folder, delay_s)
+        super().__init__(spark, folder, delay_s)
         self.detectors = [StopDetector(self)]
 
 
@@ -104,5 +104,4 @@ def run_stream_stop_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the board of stopped vehicles while the archive streams in."""
-    job = LiveStopBoard(spark, output_dir, archive_delay_s(spark, data_dir))
-    return replay_archive(job, data_dir)
+    return replay_archive(LiveStopBoard(spark, output_dir), data_dir)

@@ -107,6 +107,16 @@ def test_the_job_writes_three_files_and_replaces_only_those(spark, feed_file, tm
     assert visible == {"feed.txt", "speedfines.csv", "avgspeedfines.csv", "accidents.csv"}
 
 
+def test_a_rerun_may_change_between_folders_and_files(spark, feed_file, tmp_path):
+    report = tmp_path / "accidents.csv"
+    for one_file in (True, False, True, False):
+        result = write_traffic_reports(spark, str(feed_file), str(tmp_path), single_file=one_file)
+        assert result.count() == 3
+        parts = [report] if report.is_file() else list(report.glob("part-*"))
+        assert "".join(part.read_text() for part in parts) == "0,90,3,1,7,1,12000\n"
+        assert len(parts) == 1 if one_file else report.is_dir()
+
+
 def test_an_invalid_line_fails_a_strict_job_and_is_otherwise_set_aside(spark, feed_file, tmp_path):
     feed_file.write_text("\n".join([*FEED, "1,2,3"]))
     output = tmp_path / "out"

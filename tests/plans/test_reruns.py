@@ -9,6 +9,7 @@ from roadwatch.plans.archive.compaction import compact_archive
 from roadwatch.plans.archive.corrections import CorrectedArchive
 from roadwatch.plans.sections.incremental import SectionSpeedTable
 from roadwatch.plans.speeding.notices import fine_notices, issue_notices
+from roadwatch.sources.batches import KeyedTable
 from roadwatch.sources.tables import SCHEMAS, read_table
 from tests.support import archive, assert_matches_sql, assert_rows, crossing, frame
 
@@ -59,6 +60,24 @@ def test_late_deliveries_complete_extend_and_join_traversals(spark, tmp_path):
     assert_rows(take_in(0), [(70, 590, 2)])
 
 
+def test_a_delivery_reads_only_the_periods_that_it_can_reach(spark, tmp_path, monkeypatch):
+    read, n_files = KeyedTable.read, []
+
+    def counting_read(table, *arguments):
+        n_files.append(len(read(table, *arguments).inputFiles()))
+        return read(table, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "read", counting_read)
+    table = SectionSpeedTable(spark, str(tmp_path), snapshot_every=1)
+    for hour in range(7):
+        # Vehicle 0 never leaves the section, so its one session outgrows every period.
+        times = range(3600 * hour, 3600 * (hour + 1), 120)
+        reports = [*crossing(times[:5]), *crossing(times, [52, 53, 54, 55, 56] * 6, vid=0)]
+        table.take_in(archive(spark, [{**report, "delivery_no": hour} for report in reports]), hour)
+    assert n_files[4] == n_files[5] == n_files[6]
+    assert_rows(table.traversals().groupBy("vid").count(), [(0, 1), (1, 7)])
+
+
 def test_a_notice_is_issued_once_and_as_soon_as_it_can_be_addressed(spark, tmp_path):
     reports = archive(spark, [{"vid": 1, "spd": 95}, {"vid": 2, "spd": 95}])
 

@@ -34,8 +34,7 @@ def test_only_batches_of_this_run_are_retired(spark, tmp_path):
     AppendTable(spark, str(tmp_path), SCHEMA).write(rows, 0)
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.write(rows, 1)
-    table.retire(0)
-    table.retire(1)
+    table.retire(before=2)
     assert table.batches() == [0]
 
 
@@ -58,3 +57,14 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException, match="lost executor"):
         table.write(changes)
     assert_rows(table.read(), [(1, "a")])
+
+
+def test_a_fold_rewrites_only_changed_partitions_and_frees_old_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2, partition_by="key")
+    table.create(frame(spark, [(1, "idle"), (2, "busy")], SCHEMA))
+    for version in range(9):
+        table.write(frame(spark, [(2, str(version))], SCHEMA))
+    assert_rows(table.read(), [(1, "idle"), (2, "8")])
+    assert_rows(table.read(partitions=[1, 3]), [(1, "idle")])
+    folders = ("snapshots/partition=1", "snapshots/partition=2", "changes")
+    assert [len(list((tmp_path / folder).glob("batch=*"))) for folder in folders] == [1, 2, 3]

@@ -5,25 +5,31 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from roadwatch.sources.batches import PartitionedLog
 from roadwatch.streaming.alerts import LiveAccidentAlerts
-from roadwatch.streaming.dashboards import LiveSegmentTraffic
-from roadwatch.streaming.replay import Replay, longest_delay_s
-from roadwatch.streaming.sections import LiveSectionSpeeds, LiveSectionSpeedsOnTime
+from roadwatch.streaming.dashboards import LiveActiveVehicles, LiveSegmentTraffic
+from roadwatch.streaming.deliveries import LiveSectionSpeedsOnTime
+from roadwatch.streaming.ingest import LiveReportDedup
+from roadwatch.streaming.replay import LOT_ROWS_SETTING, Replay
+from roadwatch.streaming.sections import LiveSectionSpeeds
+from roadwatch.streaming.silence import LiveSilentVehicles
 from roadwatch.streaming.stop_board import LiveStopBoard, with_clearance
-from tests.support import archive, assert_rows, crossing, frame, standing
+from tests.support import archive, assert_rows, crossing, frame, setting, standing
 
 MONTH_S = 30 * 86_400
 
 
-def traffic(time_s):
-    """Enough reports from other vehicles to set the feed's time."""
-    return [{"time_s": time_s, "vid": 100 + n} for n in range(20)]
+def at(received_s, *reports):
+    """A delivery that arrives at some time, with a report of that moment from another vehicle."""
+    other = {"time_s": received_s, "vid": 100}
+    return [{**report, "received_s": received_s} for report in (*reports, other)]
 
 
-def replay_of(job, deliveries):
+def replay_of(job, deliveries, by_delivery=True):
     reports = [{**r, "delivery_no": no} for no, delivery in enumerate(deliveries) for r in delivery]
-    return Replay(archive(job.spark, reports), job)
+    return Replay(archive(job.spark, reports), job, by_delivery=by_delivery)
 
 
 @contextmanager
@@ -45,51 +51,64 @@ def n_dropped(query):
     return sum(p.stateOperators[0].numRowsDroppedByWatermark for p in query.recentProgress)
 
 
-def test_the_delay_of_an_archive_is_its_worst_step_back_between_deliveries(spark):
-    times = [(0, 900), (0, 0), (1, 800), (1, 2000), (2, 1750)]
-    reports = [{"delivery_no": no, "time_s": time_s} for no, time_s in times]
-    assert longest_delay_s(archive(spark, reports)) == 250
+def test_a_replay_comes_in_lots_of_bounded_size_and_in_order(spark, tmp_path):
+    reports = [{"received_s": second, "delivery_no": min(second // 10, 5)} for second in range(300)]
+    with setting(spark, LOT_ROWS_SETTING, "25"):
+        replay = Replay(archive(spark, reports), LiveAccidentAlerts(spark, str(tmp_path)))
+    assert list(replay.arrivals()) == list(range(12))
+    landed = spark.read.parquet(replay.inbox, recursiveFileLookup=True)
+    lot = F.regexp_extract("_metadata.file_path", r"lot-(\d+)", 1).cast("int")
+    assert_rows(landed.select("received_s", lot), [(second, second // 25) for second in range(300)])
 
 
 def test_alerts_wait_for_stragglers_but_not_for_a_clock_far_ahead(spark, tmp_path):
     job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=100)
     with feeding(
         job,
-        [*standing((0, 30, 90, 120)), *traffic(130), {"time_s": MONTH_S, "vid": 9}],
-        [*standing([60]), *traffic(200)],
-        [*standing([99]), *traffic(400)],
-    ) as (_, deliver):
+        at(100, *standing((0, 30, 90, 100)), {"time_s": MONTH_S, "vid": 9}),
+        [*at(160, *standing([60])), *at(200)],
+        at(400, *standing([80])),
+    ) as (query, deliver):
         assert_rows(deliver(), [])
         assert_rows(deliver().select("time1", "time2"), [(0, 90)])
-        assert_rows(deliver().select("time1", "time2"), [(0, 90), (30, 120)])
-    assert_rows(job.gate.late.read().select("time_s"), [(99,)])
+        assert_rows(deliver().select("time1", "time2"), [(0, 90), (30, 100)])
+        job.finish(query)
+    assert_rows(job.late.read().select("time_s"), [(80,)])
+    assert job.result().count() == 2
 
 
 def test_an_expiring_reporter_keeps_nothing_of_a_forgotten_vehicle(spark, tmp_path):
     job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=0, expiry_s=180)
     deliveries = [
-        [*standing((0, 30, 60), vid=1), *standing((0, 30, 59), vid=2), *traffic(240)],
-        [*standing([240], vid=1), *standing([240], vid=2), *traffic(300)],
-        traffic(421),
-        traffic(500),
+        [*at(0, *standing((0, 30, 60), vid=1), *standing((0, 30, 59), vid=2)), *at(239), *at(240)],
+        [*at(240, *standing([240], vid=1), *standing([240], vid=2)), *at(300)],
+        [*at(420), *at(421)],
     ]
-    with feeding(job, *deliveries) as (_, deliver):
+    with feeding(job, *deliveries) as (query, deliver):
         deliver()
         assert_rows(job.detectors[0].memory().select("vid").distinct(), [(1,)])
         assert_rows(deliver().select("vid"), [(1,)])
         deliver()
         assert_rows(job.detectors[0].memory(), [])
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_step_writes_nothing_for_idle_vehicles(spark, tmp_path):
+    job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=0)
+    parked = [report for vid in range(200, 700) for report in standing((0, 1, 2), vid=vid)]
+    deliveries = [[*at(0, *parked), *at(10)], [*at(20, *standing([20], vid=207)), *at(30)]]
+    with feeding(job, *deliveries) as (_, deliver):
         deliver()
-    for name in ("held", "last_standing"):
-        assert "batch=0" not in os.listdir(tmp_path / "_state" / name)
+        assert_rows(deliver().select("vid"), [(207,)])
+    written = spark.read.parquet(job.path("_state", "last_standing", "changes")).groupBy("batch")
+    assert [row["count"] for row in sorted(written.count().collect())] == [500, 1]
 
 
-def test_reports_from_far_ahead_outlive_the_batch_that_brought_them(spark, tmp_path):
+def test_reports_from_far_ahead_are_judged_in_the_end_with_all_their_copies(spark, tmp_path):
     job = LiveAccidentAlerts(spark, str(tmp_path), delay_s=0)
-    deliveries = [[*standing([MONTH_S + n]), *traffic(100 * n)] for n in range(5)]
-    alerts = replay_of(job, deliveries).run(n_batches=None)
-    assert_rows(alerts.select("time1"), [(MONTH_S,), (MONTH_S + 1,)])
-    assert "batch=0" not in os.listdir(tmp_path / "_state" / "held")
+    deliveries = [at(0, *standing([MONTH_S + 1] * 2500)), at(100, *standing([MONTH_S]))]
+    alerts = replay_of(job, deliveries).run()
+    assert_rows(alerts.groupBy("time1").count(), [(MONTH_S, 1), (MONTH_S + 1, 2497)])
 
 
 def test_a_finished_job_refuses_more_input(spark, tmp_path):
@@ -107,9 +126,9 @@ def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_pat
     job = LiveSectionSpeeds(spark, str(tmp_path), delay_s=0)
     with feeding(
         job,
-        [*crossing((-90, -60, -30, 0), segs=(52, 53, 54, 55)), *crossing([180], [52], vid=2)],
-        [*crossing([180], [56]), *crossing(range(400, 550, 30), vid=3)],
-        crossing([-100], [52]),
+        at(180, *crossing((-90, -60, -30, 0), segs=(52, 53, 54, 55))),
+        [*at(180, *crossing([180], [56]), *crossing(range(400, 550, 30), vid=3)), *at(400)],
+        at(400, *crossing([-100], [52])),
     ) as (query, deliver):
         assert_rows(deliver(), [])
         assert_rows(deliver().select("vid", "time1", "time2"), [(1, -90, 180)])
@@ -122,34 +141,66 @@ def test_the_watermark_closes_sessions_and_drops_what_comes_after(spark, tmp_pat
     assert_rows(job.result().select("vid", "time1", "time2"), [(1, -90, 180), (3, 400, 520)])
 
 
-def test_a_live_table_with_a_delay_leaves_old_windows_alone(spark, tmp_path):
-    job = LiveSegmentTraffic(spark, str(tmp_path), delay_s=60)
-    deliveries = [standing((-1, 359)), standing([359]), standing((-2, 299))]
-    table = replay_of(job, deliveries).run(n_batches=None)
-    assert_rows(table.select("window_start", "n_reports"), [(-300, 1), (0, 1), (300, 2)])
+@pytest.mark.parametrize(
+    "new_job, measure", [(LiveSegmentTraffic, "n_reports"), (LiveActiveVehicles, "approx_vehicles")]
+)
+def test_old_windows_leave_the_state_and_still_take_in_reports(spark, tmp_path, new_job, measure):
+    job = new_job(spark, str(tmp_path), delay_s=60)
+    deliveries = [at(3600 * hour, *standing([10], vid=hour)) for hour in range(1, 6)]
+    state_rows = []
+    with feeding(job, *deliveries) as (query, deliver):
+        for _ in deliveries:
+            deliver()
+            state_rows.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert len(set(state_rows)) == 1
+    assert_rows(job.result().where("window_start = 0").select(measure), [(5,)])
+
+
+def test_deduplication_reads_only_the_hours_that_a_delivery_has(spark, tmp_path, monkeypatch):
+    read, n_files = PartitionedLog.read, []
+
+    def counting_read(table, hours=None):
+        n_files.append(len(read(table, hours).inputFiles()))
+        return read(table, hours)
 
+    monkeypatch.setattr(PartitionedLog, "read", counting_read)
+    starts = range(0, 6 * 3600, 3600)
+    deliveries = [standing((start - 3600, start, start + MONTH_S)) for start in starts]
+    assert replay_of(LiveReportDedup(spark, str(tmp_path)), deliveries).run().count() == 13
+    assert n_files[1:6] == [1] * 5
 
-@pytest.mark.parametrize("n_batches", [1, None])
-def test_lateness_goes_by_deliveries_not_by_micro_batches(spark, tmp_path, n_batches):
+
+@pytest.mark.parametrize("by_delivery", [False, True])
+def test_lateness_goes_by_deliveries_not_by_micro_batches(spark, tmp_path, by_delivery):
     job = LiveSectionSpeedsOnTime(spark, str(tmp_path))
     deliveries = [
         [*crossing((0, 1000), segs=(52, 52), vid=9), {"time_s": 5000}],
         [*crossing(range(820, 970, 30), vid=1), *crossing(range(821, 971, 30), vid=2)],
     ]
-    assert_rows(replay_of(job, deliveries).run(n_batches).select("vid"), [(2,)])
-    assert_rows(job.gate.late.read().select("vid", "behind_s"), [(1, 180)])
+    assert_rows(replay_of(job, deliveries, by_delivery).run().select("vid"), [(2,)])
+    assert_rows(job.late.read().select("vid", "behind_s"), [(1, 180)])
     assert_rows(job.drops(), [(1, 1)])
 
 
+def test_a_silence_is_stored_when_due_and_updated_when_it_ends(spark, tmp_path):
+    job = LiveSilentVehicles(spark, str(tmp_path))
+    entry = ["vid", "received_s", "resumed_s"]
+    first = [*at(0, {"vid": 1}, {"vid": 2, "lane": 4}), *at(180)]
+    with feeding(job, first, at(181), at(300, {"vid": 1, "lane": 0})) as (_, deliver):
+        assert_rows(deliver(), [])
+        assert_rows(deliver().select(entry), [(1, 0, None)])
+        assert_rows(deliver().select(entry), [(1, 0, 300)])
+
+
 def test_an_entry_on_the_board_opens_lasts_clears_and_reopens(spark, tmp_path):
     job = LiveStopBoard(spark, str(tmp_path), delay_s=0)
     entry = ["time1", "raised_s", "time2", "cleared_s"]
     with feeding(
         job,
-        [*standing((0, 30)), *traffic(40)],
-        [*standing((60, 90, 120)), *traffic(130)],
-        [{"time_s": 150, "pos": 16500, "dir": 1}, *traffic(160)],
-        [*standing([900]), *traffic(910)],
+        [*at(0, *standing((0, 30))), *at(40)],
+        [*at(60, *standing((60, 90, 120))), *at(130)],
+        [*at(150, {"time_s": 150, "pos": 16500, "dir": 1}), *at(160)],
+        [*at(900, *standing([900])), *at(910)],
     ) as (_, deliver):
         assert_rows(deliver(), [])
         assert_rows(deliver().select(entry), [(0, 90, 120, None)])

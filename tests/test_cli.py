@@ -33,6 +33,19 @@ def test_watch_pauses_resumes_and_finishes(tmp_path):
     assert lines_below(output / "accidents.csv") == ["0,90,3,1,7,1,12000", "30,120,3,1,7,1,12000"]
 
 
+def test_watch_can_alert_as_soon_as_the_fourth_report_arrives(tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    command = ["watch", str(inbox), str(output), "--prompt-alerts", "--then", "pause"]
+    (inbox / "first.txt").write_text("".join([*STANDSTILL[2:], "not a report\n"]))
+    assert main(command) == 0
+    assert lines_below(output / "accidents.csv") == []
+
+    (inbox / "second.txt").write_text(STANDSTILL[0])
+    assert main(command) == 0
+    assert lines_below(output / "accidents.csv") == ["60,0,3,1,7,1,12000"]
+
+
 @pytest.mark.parametrize("command", [["reports"], ["watch", "--then", "pause"]])
 def test_errors_end_with_a_message_and_a_status(tmp_path, capsys, command):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
