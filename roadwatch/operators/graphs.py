@@ -40,7 +40,7 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     least = links.groupBy(*keys, "node").agg(F.min("component").alias("least"))
     tied = F.coalesce(F.nullif("component", "least"), "node")
     return (
-        links.join(least, [*keys, "node"])
+        lookup_join(links, least, [*keys, "node"])
         .select(*keys, tied.alias("node"), F.col("least").alias("component"))
         .distinct()
     )
@@ -74,6 +74,22 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     return paths
 
 
+def reachable(starts: DataFrame, successors: DataFrame) -> DataFrame:
+    """Every ``node`` on the paths from some starts, given each node's ``successor``.
+
+    The paths must end, and not meet. Every pass doubles the stretch of them that is known.
+    """
+    known, skipping = Iterations(starts.sparkSession), Iterations(starts.sparkSession)
+    reached, jumps = known.store(starts), skipping.store(successors)
+    while True:
+        further = jumps.join(reached, "node", "left_semi").select("successor")
+        if further.isEmpty():
+            return reached
+        reached = known.store(reached.union(further))
+        doubled = lookup_join(jumps, jumps.toDF("successor", "beyond"), ["successor"])
+        jumps = skipping.store(doubled.select("node", F.col("beyond").alias("successor")))
+
+
 def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
     """The ``score`` and incoming ``weight_in`` of each ``node`` of weighted, directed edges.
 
@@ -86,7 +102,7 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
     ends = outgoing.union(incoming).toDF("node", "weight_out", "weight_in")
     nodes = checkpointed(ends.groupBy("node").agg(*(F.sum(c).alias(c) for c in ends.columns[1:])))
     n_nodes = max(nodes.count(), 1)
-    shares = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    shares = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
     shares = shares.select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
     # An empty loop on every node keeps those that receive nothing in the table.
     shares = checkpointed(shares.union(nodes.select("node", "node", F.lit(0.0))))
@@ -95,7 +111,7 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
     received = nodes.select("node", F.lit(0.0).alias("received"))
     score = F.lit(1 / n_nodes)
     for _ in range(n_iterations):
-        arriving = shares.join(received, "node").groupBy(F.col("target").alias("node"))
+        arriving = lookup_join(shares, received, ["node"]).groupBy(F.col("target").alias("node"))
         received = iterations.store(arriving.agg(F.sum(score * F.col("share")).alias("received")))
         # Whatever did not travel along an edge is spread evenly.
         passed_on = received.agg(F.sum("received")).first()[0] or 0.0

@@ -16,7 +16,7 @@ from roadwatch.functions.measures import (
 from roadwatch.operators.totals import least_of
 from roadwatch.plans.learning.models import SPLIT_S, regress
 from roadwatch.plans.sections.traversals import CONTROLLED_SECTION, Section
-from roadwatch.schema import CARRIAGEWAY, PLACE, PLAUSIBLE_MPH, SEGMENT_M, TRACK
+from roadwatch.schema import CARRIAGEWAY, FIELDS, PLACE, PLAUSIBLE_MPH, SEGMENT_M, TRACK
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
 
@@ -104,7 +104,7 @@ def section_travel_time_model(
         "passed_m": F.when(F.col("dir") == 1, SEGMENT_M - into_segment_m).otherwise(into_segment_m),
     }
     pace = _plausible(F.col("entry_spd"), _CRAWLING_MPH) / MPH_PER_METRE_PER_SECOND
-    flow = _recent_flow(reports.where(section.holds_report()))
+    flow = _recent_flow(reports.where(section.holds_report()).select(*FIELDS).distinct())
     cases = checkpointed(
         traversals.where(F.col("time2") > F.col("time1"))
         .withColumns({**on_entry, "minute": floor_div("time1", _MINUTE_S)})

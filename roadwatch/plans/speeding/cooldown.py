@@ -5,15 +5,17 @@ no window function can decide it. To keep a busy vehicle id out of a single task
 cut into blocks that are solved side by side:
 
 1. A wait that reaches into a block ends within one cooldown of the block's start, so only a few
-   seconds can be its first fine. For each of them the block works out its last fine.
-2. Those (first, last) pairs alone are chained per vehicle, which picks one for each block.
-3. Each block is replayed from the first fine that was picked.
+   seconds can be its first fine. For each of them the block works out its fines.
+2. A last fine leads to one first fine of a later block. Following those links from a vehicle's very
+   first fine, in strides that double, picks one for each block.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_div, wide
+from roadwatch.operators.graphs import reachable
+from roadwatch.operators.joins import as_of_join
 from roadwatch.plans.speeding.radar import FINE_COLUMNS, RADAR_LIMIT_MPH, identified_fines
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
@@ -68,36 +70,27 @@ def _fined_seconds(seconds: DataFrame, cooldown_s: int) -> DataFrame:
         F.sort_array(F.collect_list(wide("time_s"))).alias("times")
     )
 
-    def last_fine(first: Column) -> Column:
-        return F.aggregate(
-            "times", first, lambda last, t: F.when(t - last >= cooldown_s, t).otherwise(last)
-        )
-
-    n_early = F.size(F.filter("times", lambda t: t < F.col("times")[0] + cooldown_s))
-    options = F.transform(F.slice("times", 1, n_early + 1), lambda t: _stretch(t, last_fine(t)))
-    picked = (
-        blocks.groupBy("vid")
-        .agg(F.sort_array(F.flatten(F.collect_list(options))).alias("options"))
-        .select("vid", F.explode(_chain(F.col("options"), cooldown_s)).alias("time_s"))
-        .select("vid", block, F.col("time_s").alias("first_s"))
-    )
-    remaining = F.filter("times", lambda t: t >= F.col("first_s"))
-    fined = _chain(F.transform(remaining, lambda t: _stretch(t, t)), cooldown_s)
-    return blocks.join(picked, ["vid", "block"]).select("vid", F.explode(fined).alias("fined_s"))
-
+    def fines_from(first: Column) -> Column:
+        def fine_if_due(fines: Column, time_s: Column) -> Column:
+            is_due = time_s - F.element_at(fines, -1) >= cooldown_s
+            return F.when(is_due, F.concat(fines, F.array(time_s))).otherwise(fines)
 
-def _stretch(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))
+        return F.aggregate("times", F.array(first), fine_if_due)
 
-
-def _chain(stretches: Column, cooldown_s: int) -> Column:
-    """The first fines of those sorted stretches that begin a cooldown after the last one taken."""
-
-    def take_if_due(taken: Column, stretch: Column) -> Column:
-        is_due = stretch["first"] - F.element_at(taken, -1)["last"] >= cooldown_s
-        return F.when(is_due, F.concat(taken, F.array(stretch))).otherwise(taken)
-
-    return F.aggregate(stretches, F.slice(stretches, 1, 1), take_if_due)["first"]
+    n_early = F.size(F.filter("times", lambda t: t < F.col("times")[0] + cooldown_s))
+    solved = F.transform(F.slice("times", 1, n_early + 1), fines_from)
+    options = checkpointed(blocks.select("vid", F.explode(solved).alias("fines")))
+
+    # The clock runs backwards here, so that the version in force is the next first fine.
+    first = F.col("fines")[0]
+    node = F.struct("vid", first.alias("first_s"))
+    free = options.select("vid", node.alias("node"), -F.element_at("fines", -1) - cooldown_s)
+    offered = options.select("vid", (-first).alias("since"), node.alias("successor"))
+    links = as_of_join(free.toDF("vid", "node", "at"), offered, ["vid"], "at", "since")
+    starts = options.groupBy("vid").agg(F.min(node).alias("node")).select("node")
+    picked = reachable(starts, links.select("node", "successor").dropna())
+    chosen = options.join(picked, node == F.col("node"), "left_semi")
+    return chosen.select("vid", F.explode("fines").alias("fined_s"))
 
 
 def run_speed_fines_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,33 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.functions import polylines
-from roadwatch.plans.tracks.resampling import track_points
+from roadwatch.functions.measures import HOUR_S, floor_div
 from roadwatch.schema import TRACK
 from roadwatch.sources.tables import read_reports, write_table
 from roadwatch.sources.workspace import output_folder
 
-# This is the only Python that executors run. Sending it with the task spares them the package.
+# Sending this module with the task spares executors the package.
 cloudpickle.register_pickle_by_value(polylines)
 
+_BLOCK_S = 24 * HOUR_S
+
 
 def track_compression(reports: DataFrame, tolerance_m: float = 100) -> DataFrame:
     """The points of each track between which linear interpolation stays within the tolerance.
 
-    A track always keeps its ends. One too long for a task is simplified slice by slice, at the
-    price of two more points per slice.
+    Every track is simplified day by day, and keeps the ends of each day. With one point per
+    second at most, that bounds what a task holds.
     """
-    tracks = track_points(reports)
-    points = tracks.partitioned_rows
-    simplify = partial(polylines.simplify_tracks, keys=tracks.partition, tolerance=tolerance_m)
+    block = [*TRACK, "block"]
+    seconds = reports.groupBy(*TRACK, "time_s").agg(F.min("pos").alias("pos"))
+    points = seconds.withColumn("block", floor_div("time_s", _BLOCK_S))
+    simplify = partial(polylines.simplify_tracks, keys=block, tolerance=tolerance_m)
     return (
-        points.repartition(*tracks.partition)
-        .sortWithinPartitions(*tracks.partition, "time_s")
+        points.repartition(*block)
+        .sortWithinPartitions(*block, "time_s")
         .mapInPandas(simplify, points.schema)
         .select(*TRACK, "time_s", "pos")
     )

@@ -13,13 +13,15 @@ from roadwatch.sources.workspace import checkpointed
 
 # More reports than this within meeting distance of each other are a crowd, not just traffic.
 CROWD_SIZE = 64
+MIN_SEGMENTS = 6
+_POINT = (*PLACE, "time_s", "pos")
 _PASSAGE = ("vid", "xway", "seg")
 
 
 def convoy_links(
-    reports: DataFrame, within_s: int = 5, within_m: int = 100, min_segments: int = 6
+    points: DataFrame, within_s: int = 5, within_m: int = 100, min_segments: int = MIN_SEGMENTS
 ) -> DataFrame:
-    """The pairs of vehicles, ``a`` below ``b``, that met on the move in enough different segments.
+    """The pairs of vehicles, ``a`` below ``b``, whose points meet in enough different segments.
 
     Reports are compared only within small cells of road and time. Even so, everyone in a crowd
     meets everyone else. But whoever meets a vehicle in six segments does so outside the five where
@@ -27,7 +29,7 @@ def convoy_links(
     the crowds. No link is lost by that.
     """
     within = {"time_s": within_s, "pos": within_m}
-    points = checkpointed(_moving_points(reports))
+    points = points.select(*_POINT, "vid")
     crowded = checkpointed(_most_crowded_passages(points, within, min_segments - 1))
     meeting = [F.col("a.vid").alias("vid"), F.col("b.vid").alias("partner"), "xway", "seg"]
 
@@ -49,12 +51,12 @@ def convoy_links(
 
 def _moving_points(reports: DataFrame) -> DataFrame:
     """Where vehicles were on the move. An id on two highways in one second is not one vehicle."""
-    shared = checkpointed(
+    shared = (
         reports.groupBy("vid", "time_s")
         .agg((F.min("xway") != F.max("xway")).alias("is_shared"))
         .where("is_shared")
     )
-    moving = reports.where(is_moving()).select(*PLACE, "vid", "time_s", "pos")
+    moving = reports.where(is_moving()).select(*_POINT, "vid")
     return without_key_in(moving, shared, "vid").distinct()
 
 
@@ -67,19 +69,48 @@ def _most_crowded_passages(points: DataFrame, within: dict[str, int], n: int) ->
     return top_per_group(sizes, ["vid"], [F.desc("size"), "xway", "seg"], n)
 
 
-def convoy_groups(links: DataFrame) -> DataFrame:
-    """Each linked vehicle with its number of links and its group, named after the least member."""
-    links = checkpointed(links)
-    members = connected_components(links).toDF("vid", "group_vid")
+def convoy_groups(reports: DataFrame, min_segments: int = MIN_SEGMENTS, **reach: int) -> DataFrame:
+    """Each vehicle with :func:`convoy_links`, their number, and its group, named after the least.
+
+    Vehicles with the very same points are *twins*. They have the same links, so only the first of
+    them is paired with others, and the rest are counted.
+    """
+    points = checkpointed(_moving_points(reports))
+    twins = checkpointed(_twins(points, min_segments))
+    is_first = F.col("vid") == F.col("first")
+    firsts = without_key_in(points, twins.where(~is_first), "vid")
+    links = checkpointed(convoy_links(firsts, min_segments=min_segments, **reach).select("a", "b"))
+
+    both_ways = links.union(links.select("b", "a")).toDF("first", "vid")
+    partners = lookup_join(both_ways, twins.where(is_first).select("vid", "n_twins"), ["vid"])
+    to_twins = twins.where(is_first & (F.col("n_twins") > 1)).select("first", F.col("n_twins") - 1)
+    degrees = partners.select("first", "n_twins").union(to_twins).groupBy("first")
+    linked = checkpointed(
+        degrees.agg(F.sum("n_twins").alias("n_links"))
+        .join(connected_components(links).toDF("first", "group_vid"), "first", "left")
+        .withColumn("group_vid", F.coalesce("group_vid", "first"))
+    )
+    members = lookup_join(twins, linked, ["first"])
     sizes = members.groupBy("group_vid").agg(F.count("*").alias("group_size"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("vid"))
-    return (
-        lookup_join(members, sizes, ["group_vid"])
-        .join(ends.groupBy("vid").agg(F.count("*").alias("n_links")), "vid")
-        .select("vid", "group_vid", "group_size", "n_links")
+    return lookup_join(members, sizes, ["group_vid"]).select(
+        "vid", "group_vid", "group_size", "n_links"
+    )
+
+
+def _twins(points: DataFrame, min_segments: int) -> DataFrame:
+    """Each vehicle with enough segments, the ``first`` with its points, and their ``n_twins``."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *_POINT)) for half in range(2))
+    per_segment = points.groupBy(*_PASSAGE).agg(*halves).toDF(*_PASSAGE, "low", "high")
+    vehicles = checkpointed(
+        per_segment.groupBy("vid")
+        .agg(*(F.bit_xor(half).alias(half) for half in ("low", "high")), F.count("*").alias("n"))
+        .where(F.col("n") >= min_segments)
     )
+    alike = vehicles.groupBy("low", "high")
+    classes = alike.agg(F.min("vid").alias("first"), F.count("*").alias("n_twins"))
+    return lookup_join(vehicles, classes, ["low", "high"]).select("vid", "first", "n_twins")
 
 
 def run_convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of vehicles that travel together."""
-    return convoy_groups(convoy_links(read_reports(spark, data_dir)))
+    return convoy_groups(read_reports(spark, data_dir))

@@ -6,9 +6,10 @@ import random
 from collections import defaultdict
 
 from roadwatch.plans.sections.configured import multi_section_fines
+from roadwatch.plans.sections.traversals import Section, section_sessions, section_speeds
 from roadwatch.plans.speeding.cooldown import speed_fines_with_cooldown
 from roadwatch.plans.stops.chains import accident_chains
-from roadwatch.plans.traffic.convoys import convoy_links
+from roadwatch.plans.traffic.convoys import convoy_groups
 from roadwatch.plans.traffic.response import run_patrol_response_times
 from roadwatch.sources.tables import SCHEMAS, read_reports, read_table
 from tests.support import archive, assert_rows, crossing, frame, standing
@@ -28,6 +29,13 @@ def test_a_cooldown_carries_over_many_blocks(spark):
     assert_rows(result.select("time_s", "n_absorbed"), fines)
 
 
+def test_a_cooldown_carries_through_a_year_of_one_shared_id(spark):
+    times = range(0, 365 * 86_400, 200)
+    reports = archive(spark, [{"time_s": time_s, "vid": 0, "spd": 99} for time_s in times])
+    result = speed_fines_with_cooldown(reports).select("time_s", "n_absorbed")
+    assert_rows(result, [(time_s, 1) for time_s in times[::2]])
+
+
 def test_response_times_are_those_of_dijkstra(spark, messy_data):
     speeds = defaultdict(list)
     for report in read_reports(spark, messy_data).where("spd > 0").collect():
@@ -78,13 +86,28 @@ def test_a_chain_passes_over_the_vehicles_own_earlier_stop(spark):
 def test_a_convoy_is_found_in_a_crowd_of_a_billion_pairs(spark):
     pair = [r for vid in (-1, -2) for r in crossing(range(0, 180, 30), range(10, 16), vid=vid)]
     crowd = [{"vid": vid, "pos": 10 * 1609} for vid in range(45_000)]
-    assert_rows(convoy_links(archive(spark, pair + crowd)), [(-2, -1, 6)])
+    assert_rows(convoy_groups(archive(spark, pair + crowd)), [(-2, -2, 2, 1), (-1, -2, 2, 1)])
+
+
+def test_crowds_that_stay_together_for_six_segments_are_counted_not_paired(spark):
+    # Three crowds, five seconds apart: the middle one meets both others.
+    starts = {vid: 5 * (vid % 3) for vid in range(9000)}
+    reports = [
+        report
+        for vid, start_s in starts.items()
+        for report in crossing(range(start_s, 180, 30), range(10, 16), vid=vid)
+    ]
+    expected = [(vid, 0, 9000, 8999 if start_s == 5 else 5999) for vid, start_s in starts.items()]
+    assert_rows(convoy_groups(archive(spark, reports)), expected)
 
 
-def test_a_configured_section_may_be_longer_than_a_bit_mask(spark):
+def test_a_section_may_be_longer_than_a_bit_mask(spark):
     segs = list(range(-10, 150))
     skipping = [70 if seg == 6 else seg for seg in segs]
     times = range(0, 30 * len(segs), 30)
     reports = archive(spark, [*crossing(times, segs, vid=1), *crossing(times, skipping, vid=2)])
     sections = frame(spark, [(1, 0, -10, 149, 60)], SCHEMAS["control_sections"])
     assert_rows(multi_section_fines(reports, sections).select("vid"), [(1,)])
+    sessions = section_sessions(reports, Section(0, 99))
+    assert_rows(sessions.select("vid", "n_segments", "missing_segs"), [(1, 100, ""), (2, 99, "6")])
+    assert_rows(section_speeds(reports, Section(0, 99)).select("vid"), [(1,)])

@@ -45,6 +45,7 @@ def test_compression_keeps_few_points_and_every_position(spark, request, data, s
         setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "17"),
     ):
         kept = track_compression(reports).toPandas().sort_values("time_s")
+    assert_rows(track_compression(reports.repartition(3)), kept.itertuples(index=False))
     points = reports.toPandas().groupby([*TRACK, "time_s"]).pos.min().reset_index()
     assert len(kept.drop_duplicates().merge(points)) == len(kept)
 
