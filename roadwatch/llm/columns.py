@@ -81,8 +81,3 @@ def with_shuffled_rank(
     ranked = lookup_join(parted.withColumn(name, within), checkpointed(offsets), [key, part])
     place = F.struct(F.col(part).alias("part"), (F.col(before) + F.col(name)).alias("rank"))
     return ranked.withColumn(name, place).drop(key, part, order, before)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

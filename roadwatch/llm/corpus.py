@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.sources import files
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables in :data:`SCHEMAS`, with any further columns that it was stored with."""
+    """The file or folder ``<name>.parquet``, with any further columns that it was stored with.
+
+    ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``benchmark`` has
+    ``item_id`` and ``text``; and ``labels`` has ``doc_id`` and ``toxic``.
+    """
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 

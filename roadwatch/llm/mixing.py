@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.columns import shuffle_partitions, unused_names, with_shuffled_rank
+from roadwatch.llm.columns import unused_names, with_shuffled_rank
 from roadwatch.llm.spans import using
+from roadwatch.session import shuffle_partitions
 from roadwatch.sources.workspace import checkpointed
 
 # The schedule repeats after as many slots as the weights add up to. This bounds the one cycle
@@ -59,12 +60,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: in
     if any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("Weights must be whole numbers, none of them negative")
     names = [*sorted(name for name in weights if name is not None), None]
-    lane_of = _lane(names)
+    spark, lane_of = docs.sparkSession, _lane(names)
     sizes = dict(docs.groupBy(lane_of.alias("lane")).count().collect())
     quotas = [int(weights.get(name, 0)) * (lane in sizes) for lane, name in enumerate(names)]
     quotas = [quota // (math.gcd(*quotas) or 1) for quota in quotas]
     period = sum(quotas)
-    cycle = checkpointed(pfair_cycle(docs.sparkSession, quotas))
+    cycle = checkpointed(pfair_cycle(spark, quotas))
 
     lane, place, turn, offset = unused_names(docs, "lane", "place", "turn", "offset")
     quota = F.nullif(F.lit(quotas)[F.col(lane)], F.lit(0))
@@ -75,10 +76,10 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: in
         return timed.withColumn("slot", _quotient(F.col("block"), quota) * period + F.col(offset))
 
     n_blocks = [math.ceil(sizes.get(number, 0) / block_rows) for number in range(len(names))]
-    supply = docs.sparkSession.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
+    supply = spark.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
     horizon = with_slots(supply, F.col("n").cast("long")).agg(F.min("slot")).first()[0] or 0
 
-    n_parts = max(shuffle_partitions(docs), max(sizes.values(), default=0) // _PART_ROWS)
+    n_parts = max(shuffle_partitions(spark), max(sizes.values(), default=0) // _PART_ROWS)
     draws = F.xxhash64(F.lit(seed), "doc_id"), F.xxhash64("text")
     ranked = with_shuffled_rank(docs.withColumn(lane, lane_of), place, F.col(lane), draws, n_parts)
     rank, block, slot = F.col(place)["rank"], F.col("block"), F.col("slot")

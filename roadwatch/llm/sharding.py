@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from roadwatch.llm.columns import shuffle_partitions, unused_names, with_shuffled_rank
+from roadwatch.llm.columns import unused_names, with_shuffled_rank
 from roadwatch.llm.spans import using
+from roadwatch.session import shuffle_partitions
 from roadwatch.sources.workspace import checkpointed, short_lived_checkpoints
 
 # What a document weighs besides its text: its id.
@@ -64,7 +65,7 @@ def assign_shards(
     shard = F.shiftright(leaf.cast("long") * n_shards, len(tree)).cast("int")
     sharded = docs.withColumns({"size": size, "shard": shard})
     [place] = unused_names(docs, "place")
-    n_parts = math.ceil(max(total / part_bytes, shuffle_partitions(docs)) / n_shards)
+    n_parts = math.ceil(max(total / part_bytes, shuffle_partitions(docs.sparkSession)) / n_shards)
     draws = draw, F.xxhash64("text")
     ranked = with_shuffled_rank(sharded, place, F.col("shard"), draws, n_parts)
     part, slot = F.col(place)["part"].cast("int"), F.col(place)["rank"]

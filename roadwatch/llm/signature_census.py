@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import mix, opens_run, places_in
-from roadwatch.llm.columns import shuffle_partitions, text_chunks
+from roadwatch.llm.columns import text_chunks
 from roadwatch.llm.part_enum import PartEnum, Signatures, shingle_sets
 from roadwatch.operators.slicing import thin_sample
+from roadwatch.session import shuffle_partitions
 
 _ENTRY = np.dtype([("code", "<i4"), ("doc_id", "<i8"), ("scheme", "i1"), ("spare", "<i4")])
 _CENSUS = "doc_id BIGINT, scheme TINYINT, spare INT, n_holders BIGINT, pivot BIGINT, n BIGINT"
@@ -56,10 +57,11 @@ def shared_signatures(texts: DataFrame, signer: PartEnum, width: int, n_shingles
         .limit(_MAX_HOT_SIGNATURES)
     )
     hot = _Hot(*(column.to_numpy() for column in frequent.toArrow().sort_by("value").columns))
-    n_buckets = max(shuffle_partitions(texts), n_shingles // _SHINGLES_PER_BUCKET)
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    n_buckets = max(n_tasks, n_shingles // _SHINGLES_PER_BUCKET)
     pack = partial(_as_packets, sign=sign, hot=hot.values, n_buckets=n_buckets)
     packets = texts.mapInArrow(pack, "bucket INT, packet BINARY")
-    buckets = packets.repartitionById(shuffle_partitions(texts), "bucket").groupBy("bucket")
+    buckets = packets.repartitionById(n_tasks, "bucket").groupBy("bucket")
     return buckets.applyInArrow(lambda bucket: _census(bucket, hot), _CENSUS)
 
 

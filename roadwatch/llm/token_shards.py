@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import offsets_of
-from roadwatch.llm.columns import shuffle_partitions, text_chunks
+from roadwatch.llm.columns import text_chunks
 from roadwatch.llm.encoding import Encoder
 from roadwatch.llm.wavelet import WaveletMatrix, write_matrix
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import sum_of
+from roadwatch.session import shuffle_partitions
 from roadwatch.sources import files
 from roadwatch.sources.workspace import checkpointed, short_lived_checkpoints
 
@@ -155,7 +156,7 @@ class TokenShards:
                         yield from map(pa.record_batch, query(WaveletMatrix(file), shard["start"]))
 
         shards = self.manifest()
-        return shards.repartition(shuffle_partitions(shards)).mapInArrow(answer, schema)
+        return shards.repartition(shuffle_partitions(self._spark)).mapInArrow(answer, schema)
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:

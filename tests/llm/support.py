@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -16,6 +18,10 @@ ODD_TEXTS = [
     "x" * 20_000,
 ]
 
+# Names that an operator might use for its own work, and names of findings.
+WORKING_NAMES = ["_fields", "_FOUND", "_group", "_lane", "_place", "count", "row", "rest", "a.b"]
+CLASHING_NAMES = ["n_words", "score", "slot", "block", "size", "pii_spans", "secret_spans"]
+
 
 def documents(spark, texts, ids=None, sources=None):
     """A documents table with these texts, by default numbered from 0 and all from one source."""
@@ -36,3 +42,11 @@ def prose(seed, n_words, n_distinct=100_000):
 def by_id(result):
     """A frame's rows in order of ``doc_id``."""
     return sorted(result.collect(), key=lambda row: row.doc_id)
+
+
+def odd_documents(spark):
+    """Odd texts, nulls in every column, repeated rows and ids, and columns that are in the way."""
+    texts = [*ODD_TEXTS, "twice over", "twice over", "same id", prose(0, 30_000), "no id", None]
+    ids = [*range(len(ODD_TEXTS)), 10, 10, 10, -(2**63), None, None]
+    docs = documents(spark, texts, ids, ["web", None, "books"] * 4)
+    return docs.withColumns(dict.fromkeys(WORKING_NAMES + CLASHING_NAMES, F.lit("mine")))
