@@ -3,18 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadwatch.operators.series import Series
+from roadwatch.operators.slicing import SLICE_ROWS_SETTING
 from roadwatch.plans.feed.parsing import classify_lines, valid_reports
 from roadwatch.plans.sections.configured import run_multi_section_fines
 from roadwatch.plans.sections.traversals import section_speeds
-from roadwatch.plans.sections.visits import section_exit_fines
+from roadwatch.plans.sections.visits import VISIT_ORDER, section_exit_fines
 from roadwatch.plans.speeding.limits import run_posted_limit_fines
 from roadwatch.plans.speeding.radar import speed_fines
-from roadwatch.plans.stops.alerts import accident_alerts
+from roadwatch.plans.stops.alerts import accident_alerts, stop_frames
 from roadwatch.plans.stops.collisions import run_collision_pairs
 from roadwatch.plans.tracks.resampling import track_resampling
+from roadwatch.schema import HEADING
 from roadwatch.sources.tables import read_reports, read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, setting
 
 
 @pytest.mark.parametrize(
@@ -36,6 +40,26 @@ def test_filters_reach_the_scan_and_shuffles_are_few(
     assert "report_id" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("detect", [accident_alerts, stop_frames, track_resampling])
+def test_a_hot_key_is_sorted_in_slices_with_no_further_shuffle(spark, medium_data, detect):
+    with setting(spark, SLICE_ROWS_SETTING, "50"):
+        plan = physical_plan(detect(read_reports(spark, medium_data)))
+    [shuffle] = re.findall(r"hashpartitioning\(.*", plan)
+    assert "_slice" in shuffle
+    assert all("_slice" in window for window in re.findall(r"windowspecdefinition\(.*", plan))
+    assert "SortMergeJoin" not in plan and "Python" not in plan
+
+
+def test_slices_of_a_key_with_a_third_of_the_rows_stay_small(spark, medium_data):
+    vid = F.when(F.col("report_id") % 3 == 0, 0).otherwise(F.col("vid"))
+    reports = read_reports(spark, medium_data).withColumn("vid", vid)
+    with setting(spark, SLICE_ROWS_SETTING, "500"):
+        series = Series.of(reports, HEADING, VISIT_ORDER)
+    sizes = series.frame.groupBy(*series.partition).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest < 1500 and total < 1.05 * reports.count()
+
+
 def test_a_line_is_split_only_once(spark, small_data):
     reports = valid_reports(classify_lines(read_table(spark, small_data, "feed_lines")))
     assert physical_plan(speed_fines(reports)).count("split(") == 1

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from roadwatch.plain_sql import load_sql
 from roadwatch.plans.archive.compaction import compact_archive
 from roadwatch.plans.archive.corrections import CorrectedArchive
+from roadwatch.plans.archive.retention import RetainedArchive
 from roadwatch.plans.sections.incremental import SectionSpeedTable
 from roadwatch.plans.speeding.notices import fine_notices, issue_notices
 from roadwatch.sources.batches import KeyedTable
 from roadwatch.sources.tables import SCHEMAS, read_table
-from tests.support import archive, assert_matches_sql, assert_rows, crossing, frame
+from tests.support import archive, assert_matches_sql, assert_rows, crossing, frame, standing
 
 
 def test_compaction_accounts_for_every_row_and_drops_stale_hours(spark, tmp_path):
@@ -34,6 +35,23 @@ def test_corrections_may_come_newest_first_and_twice(spark, messy_data, tmp_path
     assert_matches_sql(table.reports(), messy_data, load_sql("archive_merge_corrections"))
 
 
+def test_a_purge_leaves_no_purged_report_and_can_be_repeated(spark, tmp_path):
+    stop = standing((0, 30, 60, 90))
+    others = [{}, {"spd": 91}, {"spd": 91, "lane": None}, {"received_s": 1}, {"received_s": 3601}]
+    table = RetainedArchive(spark, str(tmp_path))
+    table.create(archive(spark, stop + others))
+    # As if a purge had been stopped before its edition was whole.
+    (tmp_path / "archive" / "batch=1").mkdir()
+    assert table.rows().count() == 9
+
+    kept = [*((n, "accident") for n in range(1, 5)), (6, "speed"), (8, "recent"), (9, "recent")]
+    assert table.purge() == []
+    assert_rows(spark.read.parquet(str(tmp_path / "archive")).select("report_id", "reason"), kept)
+    later_run = RetainedArchive(spark, str(tmp_path))
+    assert later_run.purge() == [1]
+    assert_rows(later_run.rows().select("report_id", "reason"), kept)
+
+
 def test_late_deliveries_complete_extend_and_join_traversals(spark, tmp_path):
     reports = archive(
         spark,

@@ -2,8 +2,8 @@
 
 import io
 import math
-import os
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.session import changed_settings
-from roadwatch.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
     "int": "INTEGER",
@@ -72,11 +71,9 @@ def physical_plan(rows):
 def query(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            pattern = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     return database.sql(sql)
 
 
