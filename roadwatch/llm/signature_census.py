@@ -4,9 +4,12 @@ Nearly every signature occurs once, and there is about one per word of the corpu
 would outweigh the text, so they cross the shuffle as compressed packets, one per *bucket* of
 signatures, and only the shared ones come back as rows. Within a bucket a signature is known by a
 31-bit code; two that collide merely count as one, which adds candidates and loses none.
+
+With very many buckets, packets would hold single entries. They are then first addressed to ranges
+of buckets, and sorted further in another shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -22,10 +25,13 @@ from roadwatch.llm.part_enum import PartEnum, Signatures, shingle_sets
 from roadwatch.operators.slicing import thin_sample
 from roadwatch.session import shuffle_partitions
 
-_ENTRY = np.dtype([("code", "<i4"), ("doc_id", "<i8"), ("scheme", "i1"), ("spare", "<i4")])
+_ENTRY = np.dtype(
+    [("bucket", "<u4"), ("code", "<i4"), ("doc_id", "<i8"), ("scheme", "i1"), ("spare", "<i4")]
+)
+_PACKETS = "address INT, packet BINARY"
 _CENSUS = "doc_id BIGINT, scheme TINYINT, spare INT, n_holders BIGINT, pivot BIGINT, n BIGINT"
 _SHINGLES_PER_BUCKET = 2_000_000
-_ENTRIES_PER_MAILING = 1_000_000
+_ENTRIES_PER_MAILING, _PACKETS_PER_MAILING = 1_000_000, 4096
 # Bounds the table that every task is sent. A further hot signature is counted like any other.
 _MAX_HOT_SIGNATURES = 1_000_000
 _MORE_THAN_ANY = 1 << 48
@@ -59,9 +65,18 @@ def shared_signatures(texts: DataFrame, signer: PartEnum, width: int, n_shingles
     hot = _Hot(*(column.to_numpy() for column in frequent.toArrow().sort_by("value").columns))
     n_tasks = shuffle_partitions(texts.sparkSession)
     n_buckets = max(n_tasks, n_shingles // _SHINGLES_PER_BUCKET)
-    pack = partial(_as_packets, sign=sign, hot=hot.values, n_buckets=n_buckets)
-    packets = texts.mapInArrow(pack, "bucket INT, packet BINARY")
-    buckets = packets.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    stride = 1
+    while n_buckets > stride * _PACKETS_PER_MAILING:
+        stride *= _PACKETS_PER_MAILING
+
+    def mailed(rows: DataFrame, entries_of: Callable, stride: int) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _mailings(entries_of(batches), stride), _PACKETS)
+
+    packets = mailed(texts, partial(_entries, sign=sign, hot=hot, n_buckets=n_buckets), stride)
+    while stride := stride // _PACKETS_PER_MAILING:
+        by_range = packets.hint("rebalance", "address").sortWithinPartitions("address")
+        packets = mailed(by_range, _opened, stride)
+    buckets = packets.repartitionById(n_tasks, "address").groupBy("address")
     return buckets.applyInArrow(lambda bucket: _census(bucket, hot), _CENSUS)
 
 
@@ -80,48 +95,55 @@ def _as_rows(batches: Iterator[pa.RecordBatch], sign) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"value": signatures.values.view(np.int64), "doc_id": ids})
 
 
-def _as_packets(
-    batches: Iterator[pa.RecordBatch], sign, hot: np.ndarray, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Address the signatures. A hot one's code is the complement of its place among those."""
-    waiting = []
+def _entries(
+    batches: Iterator[pa.RecordBatch], sign, hot: _Hot, n_buckets: int
+) -> Iterator[np.ndarray]:
+    """Deal signatures to buckets. A hot one's code is the complement of its place among those."""
     for signatures, ids in sign(batches):
         values = signatures.values
         entries = np.empty(len(values), _ENTRY)
         entries["code"], entries["doc_id"] = values >> np.uint64(33), ids
         entries["scheme"], entries["spare"] = signatures.schemes, signatures.spares
-        place = places_in(hot, values.view(np.int64))
+        place = places_in(hot.values, values.view(np.int64))
         salted = np.flatnonzero(place >= 0)
         entries["code"][salted] = ~place[salted]
         values[salted] += mix(ids[salted])
-        buckets = values.astype(np.uint32) % np.uint32(n_buckets)
-        waiting.append((entries.view(f"V{_ENTRY.itemsize}"), buckets))
-        if sum(len(buckets) for _, buckets in waiting) >= _ENTRIES_PER_MAILING:
-            yield _mailing(waiting, n_buckets)
-            waiting = []
+        entries["bucket"] = values.astype(np.uint32) % np.uint32(n_buckets)
+        yield entries
+
+
+def _mailings(lots: Iterator[np.ndarray], stride: int) -> Iterator[pa.RecordBatch]:
+    """Pack entries by their address, which stands for ``stride`` consecutive buckets."""
+    waiting = bytearray()
+    for entries in lots:
+        waiting += entries.data
+        if len(waiting) >= _ENTRIES_PER_MAILING * _ENTRY.itemsize:
+            yield _packed(np.frombuffer(waiting, _ENTRY), stride)
+            waiting = bytearray()
     if waiting:
-        yield _mailing(waiting, n_buckets)
+        yield _packed(np.frombuffer(waiting, _ENTRY), stride)
 
 
-def _mailing(waiting: list[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> pa.RecordBatch:
-    """One packet per bucket. Like bytes of all entries stand together, so that ids compress."""
-    entries, buckets = map(np.concatenate, zip(*waiting))
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    firsts = np.flatnonzero(opens_run(buckets[order]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    packets = [
-        compressor.compress(entries.take(own).view(np.uint8).reshape(len(own), -1).T.tobytes())
-        for own in np.split(order, firsts)[1:]
-    ]
-    addresses = buckets[order[firsts]].astype(np.int32)
-    return pa.record_batch({"bucket": addresses, "packet": pa.array(packets, pa.binary())})
+def _packed(entries: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One packet per address. Like bytes of all entries stand together, so that ids compress."""
+    addresses = entries["bucket"] // stride
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+    firsts = np.flatnonzero(opens_run(addresses[order]))
+    rows, compressor = entries.view(np.uint8).reshape(len(entries), -1), zstandard.ZstdCompressor(1)
+    planes = (rows.take(own, axis=0).T.tobytes() for own in np.split(order, firsts[1:]))
+    packets = list(map(compressor.compress, planes))
+    return pa.record_batch({"address": addresses[order[firsts]].view(np.int32), "packet": packets})
 
 
-def _census(bucket: pa.Table, hot: _Hot) -> pa.Table:
-    unpacked = (zstandard.decompress(packet.as_buffer()) for packet in bucket["packet"])
-    planes = (np.frombuffer(data, np.uint8).reshape(_ENTRY.itemsize, -1) for data in unpacked)
-    entries = np.frombuffer(b"".join(packet.T.tobytes() for packet in planes), _ENTRY)
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packet in batch["packet"]:
+            planes = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8)
+            yield np.frombuffer(planes.reshape(_ENTRY.itemsize, -1).T.tobytes(), _ENTRY)
 
+
+def _census(bucket: pa.Table, hot: _Hot) -> pa.Table:
+    entries = np.frombuffer(b"".join(_opened(bucket.to_batches())), _ENTRY)
     by_code = entries["code"].astype(np.int64) << 32
     by_code += np.arange(len(entries))
     by_code.sort()

@@ -5,7 +5,6 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,7 +39,8 @@ def edited(text, n_edits, draw):
 
 def hard_texts():
     draw = random.Random(6)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\tWORDS", "two words more", "so " * 9, "so " * 5]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\tWORDS", "two words more"]
+    texts += ["so " * 9, "so " * 5]
     for n_words in (6, 8, 9, 12, 20, 45, 80, 150, 400, 3000):
         base = prose(n_words, n_words)
         texts += [edited(base, draw.randint(0, 1 + n_words // 30), draw) for _ in range(8)]
@@ -59,10 +59,13 @@ def hard_texts():
 
 def test_equals_brute_force(spark):
     texts = hard_texts()
-    assert list(map(tuple, by_id(jaccard_components(documents(spark, texts))))) == brute_force(texts)
+    found = jaccard_components(documents(spark, texts))
+    assert list(map(tuple, by_id(found))) == brute_force(texts)
 
 
-def test_equals_brute_force_with_hot_signatures_and_tiny_blocks(spark, tiny_slices):
+def test_equals_brute_force_with_hot_signatures_and_tiny_blocks(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("roadwatch.llm.signature_census._PACKETS_PER_MAILING", 2)
+    monkeypatch.setattr("roadwatch.llm.signature_census._ENTRIES_PER_MAILING", 1000)
     texts = hard_texts()
     found = jaccard_components(documents(spark, texts), block_shingles=800)
     assert list(map(tuple, by_id(found))) == brute_force(texts)
@@ -93,7 +96,7 @@ def test_repeated_and_missing_ids(spark):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
     ids = [1, 5, 5, 9, 7, 7, None, 8, 8]
     docs = documents(spark, [one, one, other, other + " end", third, third, one, None, None], ids)
-    components = Counter((row.doc_id, row.component_id) for row in jaccard_components(docs).collect())
+    components = Counter(jaccard_components(docs).drop("n_shingles").collect())
     assert components == {(1, 1): 1, (5, 1): 2, (9, 1): 1, (7, 7): 2, (None, None): 1, (8, 8): 2}
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
