@@ -70,6 +70,7 @@ def jaccard_components(
         labelled = lookup_join(prints, components, ["doc_id"], "left").select(
             "doc_id", "set.n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
+        # Stored on its own, the result outlives the working tables.
         return Iterations(docs.sparkSession).store(labelled)
 
 
@@ -153,10 +154,9 @@ class _Search:
             .agg(blocks_where(~in_core).alias("n_stray"), blocks_where(in_core).alias("n_core"))
         )
         draw, block = F.xxhash64("doc_id"), F.col("block")
-        dealt = lookup_join(marked, checkpointed(layouts.dropna()), ["pivot"]).withColumn(
-            "block", F.when(in_core, n_stray + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_stray))
-        )
-        blocks = self._blocks(dealt, "n_stray", "n_core")
+        drawn = F.when(in_core, n_stray + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_stray))
+        with_strays = lookup_join(marked, checkpointed(layouts.dropna()), ["pivot"])
+        blocks = self._blocks(with_strays.withColumn("block", drawn), "n_stray", "n_core")
         onward = F.explode(F.sequence(block, n_stray + n_core - 1))
         backward = F.explode(F.sequence(F.lit(0), F.least(block, n_stray - 1)))
         left = blocks.where(block < n_stray).select("pivot", block, onward, "sets")
@@ -167,8 +167,8 @@ class _Search:
 
     def _blocks(self, dealt: DataFrame, *carried: str) -> DataFrame:
         with_sets = dealt.join(self._sets, "doc_id").repartition("pivot", "block")
-        member = F.struct("doc_id", "set.shingles")
-        return with_sets.groupBy("pivot", "block", *carried).agg(F.collect_list(member).alias("sets"))
+        sets = F.collect_list(F.struct("doc_id", "set.shingles")).alias("sets")
+        return with_sets.groupBy("pivot", "block", *carried).agg(sets)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         return tiles.mapInArrow(partial(_link_tiles, threshold=self._threshold), "a LONG, b LONG")

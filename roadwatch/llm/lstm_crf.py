@@ -99,11 +99,9 @@ class LstmCrf:
 
         d_embedded = d_inputs[:-1, 0, width:-1] + d_inputs[-2::-1, 1, width:-1]
         n_symbols = self.weights["embedding"].shape[1]
-        per_symbol = (
-            np.bincount(symbols.ravel(), row.ravel(), n_symbols) for row in d_embedded.swapaxes(0, 1)
-        )
+        rows = d_embedded.swapaxes(0, 1).reshape(-1, symbols.size)
         return loss, {
-            "embedding": np.stack(list(per_symbol)),
+            "embedding": np.stack([np.bincount(symbols.ravel(), row, n_symbols) for row in rows]),
             "gates": (d_gates @ inputs[:-1].swapaxes(2, 3)).sum(0),
             "output": (by_direction @ inputs[1:, :, :width].swapaxes(2, 3)).sum(0),
             "bias": d_emissions.sum((0, 2))[:, None],

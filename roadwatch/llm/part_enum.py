@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from roadwatch.llm.arrays import GOLDEN, mix, offsets_of, opens_run, owners_of, ranges
+from roadwatch.llm.arrays import GOLDEN, mix, offsets_of, opens_run, ranges
 from roadwatch.llm.words import Words
 
 _PARTS = 3

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import as_structs, list_sums, offsets_of, owners_of, places_in, ranges
 from roadwatch.llm.columns import text_function, with_fields
@@ -61,7 +60,7 @@ def count_tokens(docs: DataFrame, log_probs: Mapping[str, float]) -> DataFrame:
 
 
 class _Unigram:
-    """The pieces as an automaton over bytes, whose states are their prefixes; 0 is the empty one."""
+    """The pieces as an automaton over bytes, whose states are their prefixes; 0 is empty."""
 
     def __init__(self, log_probs: Mapping[str, float]):
         fallback = min(log_probs.values(), default=0.0) - _BYTE_PENALTY
@@ -114,7 +113,8 @@ class _Unigram:
             offsets = np.searchsorted(child[alive], np.arange(len(edges) + 1))
             forward = np.minimum.reduceat(bases + self._costs[states], offsets[:-1])
 
-            states, bases = np.insert(states, offsets[1:], 0), np.insert(bases, offsets[1:], forward)
+            states = np.insert(states, offsets[1:], 0)
+            bases = np.insert(bases, offsets[1:], forward)
             open_offsets = offsets + np.arange(len(offsets))
             ends_here = lengths[unfinished] == depth
             terminal[unfinished[ends_here]] = forward[node[ends_here]]

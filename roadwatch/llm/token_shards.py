@@ -50,7 +50,7 @@ class TokenShards:
         shard_tokens: int = 8 << 20,
         task_bytes: int = 64 << 20,
     ) -> TokenShards:
-        """Encode every whole text, followed by ``end_id``, into a new folder in order of ``doc_id``.
+        """Encode every whole text, and then ``end_id``, into a new folder in order of ``doc_id``.
 
         One shuffle gives each task a range of ids with about ``task_bytes`` of text. A shard holds
         whole documents, and is closed once it has ``shard_tokens``. Every attempt of a task names
@@ -82,10 +82,9 @@ class TokenShards:
             write, "file STRING, n_docs BIGINT, n_tokens BIGINT"
         )
         with short_lived_checkpoints(spark):
-            placed = written.withColumns({"all": F.lit(0), "place": F.monotonically_increasing_id()})
-            summed = Series.of(checkpointed(placed), ["all"], ["place"]).running(
-                end=sum_of("n_tokens")
-            )
+            order = {"all": F.lit(0), "place": F.monotonically_increasing_id()}
+            in_order = Series.of(checkpointed(written.withColumns(order)), ["all"], ["place"])
+            summed = in_order.running(end=sum_of("n_tokens"))
             start = (F.col("end") - F.col("n_tokens")).alias("start")
             summed.select(*written.columns, start).write.parquet(files.child(folder, _MANIFEST))
         return shards

@@ -61,8 +61,8 @@ class Vocabulary:
 class ToxicityModel:
     """Indexed examples, and the curve that turns their votes into probabilities.
 
-    ``examples`` has a row for each distinct vector of ``terms`` and ``counts``, with the ``n_texts``
-    that have it, the ``n_toxic`` among them and their least ``doc_id``.
+    ``examples`` has a row for each distinct vector of ``terms`` and ``counts``, with the
+    ``n_texts`` that have it, the ``n_toxic`` among them and their least ``doc_id``.
     """
 
     def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: pa.Table, k: int):
@@ -87,7 +87,8 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Each text's score and its nearest examples."""
         searched, found = {}, []
-        for terms, weights in self.vectors(pa.Table.from_struct_array(self.vocabulary.count(texts))):
+        counted = pa.Table.from_struct_array(self.vocabulary.count(texts))
+        for terms, weights in self.vectors(counted):
             if (key := terms.tobytes() + weights.tobytes()) not in searched:
                 near, cosines = self._index.nearest(terms, weights, self._k)
                 votes = self._votes(cosines, self._n_texts[near], self._n_toxic[near])
@@ -200,7 +201,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The hashes of the terms that go most clearly with toxic examples."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     tallies = examples.mapInArrow(_term_tallies, "term BIGINT, n_texts BIGINT, n_toxic BIGINT")
-    terms = tallies.groupBy("term").agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic"))
+    terms = tallies.groupBy("term").sum("n_texts", "n_toxic").toDF("term", "n", "toxic")
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         parts = hits, trials - hits

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f",
     "\x00 \x1f\x7f",
-    "﻿École naïve é 東京 🙂🙂 ΟΔΟΣ İ ß\u0085x",
+    "\ufeffÉcole\u00a0naïve e\u0301 東京 🙂🙂 ΟΔΟΣ İ\u2028ß\u0085x",
     "x" * 20_000,
 ]
 

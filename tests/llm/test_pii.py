@@ -90,7 +90,8 @@ def invented(seed, n_words):
     draw, text, spans = random.Random(seed), "", []
 
     def filled(form):
-        return re.sub("[9a]", lambda m: draw.choice("0123456789" if m[0] == "9" else "ehnorst"), form)
+        choices = {"9": "0123456789", "a": "ehnorst"}
+        return re.sub("[9a]", lambda match: draw.choice(choices[match[0]]), form)
 
     forms = {
         "email": "aaaa.aaa@aaaaa.test",

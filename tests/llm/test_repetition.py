@@ -47,7 +47,7 @@ def brute_force(text):
 def test_equals_brute_force(spark):
     draw = random.Random(2)
     texts = [prose(n, draw.randint(0, 200), draw.choice([2, 3, 5, 50])) for n in range(80)]
-    texts += [*ODD_TEXTS, texts[7], "so " * 900, "a|b\n \n \na|b\na|b\r\n \n \n<é> 5%"]
+    texts += [*ODD_TEXTS, texts[7], "so " * 900, "a|b\n \n \na|b\na|b\r\n\u00a0\n\u00a0\n<é> 5%"]
     for text, row in zip(texts, by_id(judge_quality(documents(spark, texts))), strict=True):
         expected = brute_force(text or "")
         assert {name: row[name] for name in expected} == expected

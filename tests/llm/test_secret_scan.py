@@ -79,12 +79,13 @@ def test_random_keys_are_found_and_lookalikes_are_not(spark):
 def test_the_allow_list_is_the_callers_and_never_hides_a_pattern(spark):
     docs = documents(spark, [f"pub_{key(1, 30)}", f"sec_{key(1, 30)}", f"token=pub_{key(1, 30)}"])
     rows = by_id(find_secrets(docs, allow_list=["^pub_"]))
-    assert [[span.kind for span in row.secret_spans] for row in rows] == [[], ["entropy"], ["assign"]]
+    kinds = [[span.kind for span in row.secret_spans] for row in rows]
+    assert kinds == [[], ["entropy"], ["assign"]]
 
 
 def test_redaction_merges_overlapping_spans(spark):
-    texts = [f"﻿🙂 token = {'ab12' * 10}, é AKIA{'Z' * 16}", "plain", None]
+    texts = [f"\ufeff🙂 token = {'ab12' * 10}, é AKIA{'Z' * 16}", "plain", None]
     scanned = find_secrets(documents(spark, texts))
     blanked = scanned.withColumn("text", redacted(F.col("text"), F.col("secret_spans")))
-    assert [row.text for row in by_id(blanked)] == ["﻿🙂 <ASSIGN>, é <ACCESS>", "plain", None]
+    assert [row.text for row in by_id(blanked)] == ["\ufeff🙂 <ASSIGN>, é <ACCESS>", "plain", None]
     assert not re.search("Python|Exchange", physical_plan(blanked))

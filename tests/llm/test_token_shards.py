@@ -16,8 +16,9 @@ from roadwatch.llm.wavelet import WaveletMatrix, write_matrix
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 WORD_BPE = "word_bpe_49k.json"
-PIECES = ["it", "'s", "'", "A", "Σ", "e", "́", "7", ".", ",", "%", "*", "<|endoftext|>", "東"]
-SPACES = [" ", "\n", "\v", " ", "\x1c", "\x00"]
+PIECES = ["it", "'s", "'", "A", "Σ", "e", "\u0301", "7", ".", ",", "%", "*", "<|endoftext|>", "東"]
+PIECES += ["É", "ß", "İ", "ǅ", "µ", "ñ"]
+SPACES = [" ", "\n", "\v", "\u00a0", "\x1c", "\x00"]
 
 
 def stored(tokens, **options):
@@ -83,7 +84,8 @@ def test_round_trip_and_queries_over_many_shards(spark, tmp_path):
     assert b"".join(row.ids for row in packed) == np.array(stream, "<u4").tobytes()
 
     token = stream[-500]
-    assert dict(shards.counts([2, token, 7]).collect()) == {t: stream.count(t) for t in (2, token, 7)}
+    counts = {other: stream.count(other) for other in (2, token, 7)}
+    assert dict(shards.counts(list(counts)).collect()) == counts
     places = [(place, *holders[place]) for place, other in enumerate(stream) if other == token]
     assert sorted(map(tuple, shards.occurrences(token).collect())) == places
     asked = range(0, len(stream) + 100, 37)
