@@ -9,6 +9,7 @@ from roadwatch.operators.series import Series
 from roadwatch.schema import MAX_METRES_PER_SECOND, TRACK
 from roadwatch.sources.tables import read_reports
 
+MIN_BIAS_STEPS = 10
 _POSITION_SLACK_M = 200
 _MIN_HIGHWAY_CHANGE_S = 20
 _MIN_MEASURABLE_MPH = 20
@@ -38,17 +39,22 @@ def shared_vehicle_ids(reports: DataFrame, min_jumps: int = 5) -> DataFrame:
     )
 
 
-def speedometer_bias(reports: DataFrame, min_steps: int = 10) -> DataFrame:
+def speedometer_bias(reports: DataFrame, min_steps: int = MIN_BIAS_STEPS) -> DataFrame:
     """Each vehicle's median ratio of reported speed to the speed that its positions imply.
 
     An honest unit is near 1. Only regular steps at some pace count, as rounding swamps slow ones.
     """
     order = ["time_s", "pos", "spd"]
     steps = Series.of(reports.select(*TRACK, *order), TRACK, order).with_previous(*order)
+    return bias_of_steps(steps.rows, min_steps)
+
+
+def bias_of_steps(steps: DataFrame, min_steps: int = MIN_BIAS_STEPS) -> DataFrame:
+    """:func:`speedometer_bias` of reports that have the previous time, position and speed."""
     reported = (wide("prev_spd") + F.col("spd")) / 2
     implied = mph(F.abs(metres_between("prev_pos", "pos")), step_seconds())
     ratios = (
-        steps.rows.where(is_regular_step() & (F.col("pos") != F.col("prev_pos")))
+        steps.where(is_regular_step() & (F.col("pos") != F.col("prev_pos")))
         .where(F.least("prev_spd", "spd") >= _MIN_MEASURABLE_MPH)
         .select("vid", (reported / implied).alias("ratio"))
     )

@@ -23,7 +23,7 @@ from roadwatch.functions.measures import (
 from roadwatch.operators.joins import lookup_join
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import least_of, sum_of
-from roadwatch.plans.quality.units import speedometer_bias
+from roadwatch.plans.quality.units import bias_of_steps
 from roadwatch.schema import (
     FIELDS,
     MAX_SILENCE_S,
@@ -99,8 +99,8 @@ def track_repair(reports: DataFrame) -> DataFrame:
     ).with_columns(reported=F.struct(*_REPAIRED))
     steps = checkpointed(_with_neighbours(distinct, "received_s"))
     noise = learn_noise(steps)
-    timed = checkpointed(_mend_clocks(steps, noise).select("report_id", *FIELDS, "reported"))
-    mended = _mend_positions(_mend_speed_bias(timed), noise)
+    timed = _mend_clocks(steps, noise).select("report_id", *FIELDS, "reported")
+    mended = _mend_positions(_mend_speed_bias(timed, steps), noise)
     changed = [F.when(F.col(name) != F.col(f"reported.{name}"), name) for name in _REPAIRED]
     return mended.select("report_id", *FIELDS, F.concat_ws(",", *changed).alias("repaired"))
 
@@ -139,9 +139,9 @@ def _mend_clocks(steps: DataFrame, noise: UnitNoise) -> DataFrame:
     return steps.withColumn("time_s", F.coalesce(time_s.try_cast("int"), "time_s"))
 
 
-def _mend_speed_bias(reports: DataFrame) -> DataFrame:
+def _mend_speed_bias(reports: DataFrame, steps: DataFrame) -> DataFrame:
     """Scale the speeds of the vehicles whose speedometers stand out from all the others."""
-    ratios = checkpointed(speedometer_bias(reports))
+    ratios = checkpointed(bias_of_steps(steps))
     bias = F.abs(F.col("median_ratio") - 1)
     usual = ratios.agg(F.percentile_approx(F.round(bias, 3), 0.5)).first()[0] or 0
     biased = ratios.where(bias > max(_MIN_BIAS, _FAULT_FACTOR * usual)).where(
