@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``size``, ``shard``, ``part`` and ``slot``, and group the rows by them."""
+    """Add each document's ``size``, ``shard``, ``part`` and ``slot``, and group rows by them."""
     return assign_shards(docs, shard_dimensions(), n_shards=N_SHARDS)
 
 

@@ -29,7 +29,7 @@ def with_retention_reason(archive: DataFrame, keep_s: int = HOUR_S) -> DataFrame
         members = interval_join(points, findings.select(*keys, *period), keys, "time_s", period)
         return members.select("report_id", F.lit(name).alias("proves"))
 
-    inside, standing = reports.where(CONTROLLED_SECTION.holds_report()), reports.where(is_standing())
+    inside, standing = map(reports.where, (CONTROLLED_SECTION.holds_report(), is_standing()))
     evidence = proving(inside, section_speed_fines(reports), [*TRACK], "section").union(
         proving(standing, stop_episodes(reports), [*HEADING, "pos"], "accident")
     )

@@ -6,7 +6,6 @@ while one that had finished is skipped.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def _read_folders(
+    spark: SparkSession, folders: list[str], schema: StructType, file_format="parquet", **options
+) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.load(folders, file_format, schema, **options)
+
+
 class AppendTable:
     """A Parquet table or CSV report with one ``batch=<n>`` folder per batch."""
 
@@ -46,12 +53,13 @@ class AppendTable:
         self._format = file_format
         self._own = files.OwnFolders(spark)
 
-    def _folder(self, batch_no: int | str) -> str:
+    def folder(self, batch_no: int) -> str:
+        """Where a batch lies."""
         return files.child(self._path, f"batch={batch_no}")
 
     def has(self, batch_no: int) -> bool:
         """Whether a batch has been written in full."""
-        return files.exists(self._spark, files.child(self._folder(batch_no), "_SUCCESS"))
+        return files.exists(self._spark, files.child(self.folder(batch_no), "_SUCCESS"))
 
     def batches(self, after: int | None = None) -> list[int]:
         """The numbers of the finished batches, or of those after one, ascending."""
@@ -73,27 +81,25 @@ class AppendTable:
             batch_no = self.next_batch_no()
         if self.has(batch_no):
             return
-        self._own.claim(self._folder(batch_no))
+        self._own.claim(self.folder(batch_no))
         writer = rows.select(*self._schema.names).write.format(self._format).mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(batch_no))
+        writer.save(self.folder(batch_no))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some finished batches, by default of all."""
-        folders = [self._folder(no) for no in (self.batches() if batches is None else batches)]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.load(folders, self._format, self._schema)
+        folders = [self.folder(no) for no in (self.batches() if batches is None else batches)]
+        return _read_folders(self._spark, folders, self._schema, self._format)
 
     def retire(self, before: int) -> None:
         """Free the space of the batches before one, as far as this run wrote them."""
         for batch_no in files.numbered(self._spark, self._path, "batch"):
             if batch_no < before:
-                self._own.release(self._folder(batch_no))
+                self._own.release(self.folder(batch_no))
 
 
 class PartitionedLog:
-    """A Parquet table with folders ``<column>=<n>/batch=<n>``, to be read a few partitions at a time.
+    """A Parquet table with folders ``<column>=<n>/batch=<n>``, read a few partitions at a time.
 
     Writing a batch again replaces it, which completes a write that was interrupted.
     """
@@ -114,9 +120,8 @@ class PartitionedLog:
         """The rows of some partitions, by default of all. No other folder is even listed."""
         named = (files.child(self._path, f"{self._column}={no}") for no in partitions or ())
         folders = [self._path] if partitions is None else named
-        if not (folders := [folder for folder in folders if files.exists(self._spark, folder)]):
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.load(folders, "parquet", self._schema, basePath=self._path)
+        existing = [folder for folder in folders if files.exists(self._spark, folder)]
+        return _read_folders(self._spark, existing, self._schema, basePath=self._path)
 
 
 class KeyedTable:
@@ -191,8 +196,9 @@ class KeyedTable:
             partitions = files.numbered(self._spark, self._snapshot_folder, "partition")
         else:
             changes = changes.where(self._partition.isin(list(partitions)))
-        latest = (table.read(table.last_batch()) for table in map(self._snapshots_of, partitions))
-        snapshot = reduce(DataFrame.union, latest, no_rows(self._spark, self._schema))
+        tables = map(self._snapshots_of, partitions)
+        latest = [table.folder(batch_no) for table in tables for batch_no in table.last_batch()]
+        snapshot = _read_folders(self._spark, latest, self._schema)
         if matching is not None:
             wanted = matching.distinct()
             snapshot = snapshot.join(wanted, wanted.columns, "left_semi")

@@ -57,6 +57,7 @@ class LiveJob(ABC):
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self._signals, self._finished = self.path(STATE, "signals"), self.path(STATE, "finished")
+        self._stream: DataFrame | None = None
 
     def path(self, *names: str) -> str:
         """A path in the job's folder."""
@@ -64,6 +65,7 @@ class LiveJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        self._stream = stream
         if files.exists(self.spark, self._finished):
             stream = stream.where(F.raise_error("Input after this job was finished").isNull())
         writer = self._writer(stream).option("checkpointLocation", self.path(CHECKPOINT))
@@ -86,11 +88,10 @@ class LiveJob(ABC):
             query.stop()
 
     def finish(self, query: StreamingQuery) -> None:
-        """Tell a running query that its input has ended for good, and emit what was pending."""
+        """Declare the input of the job's query ended for good, and emit what was pending."""
         query.processAllAvailable()
-        if not query.isActive:
-            raise ValueError("The query has stopped; use run_to_end to finish the job")
         with self._ending_input():
+            query = query if query.isActive else self.start(self._stream)
             query.processAllAvailable()
             query.stop()
 

@@ -98,7 +98,8 @@ def test_accident_traffic_impact(run):
     traffic = table(
         "vid time_s seg spd",
         *[(2, 399, 10, 99), (2, 400, 10, 60), (2, 999, 8, 70), (2, 1000, 9, 10), (3, 1090, 10, 20)],
-        *[(3, 1090, 10, 30), (4, 1091, 10, 99), (5, 1050, 7, 99), (5, 1050, 11, 99), (1, 900, 9, 9)],
+        *[(3, 1090, 10, 30), (4, 1091, 10, 99), (5, 1050, 7, 99), (5, 1050, 11, 99)],
+        (1, 900, 9, 9),
     )
     impact = run("accident_traffic_impact", [*stop(1000), *stop(0, vid=6, dir=1), *traffic])
     measures = impact.select("vid", "spd_before", "spd_during", "n_vehicles")
@@ -153,7 +154,8 @@ def test_vehicle_history(run):
     records = table(
         RECORD,
         *[(1, 1, 0, "XX", "car", None), (2, 1, 0, "ab-1 ä", "car", None)],
-        *[(3, 1, 10, "AB1ä", "car", None), (4, 1, 20, "AB1ä", "Car", None), (5, 1, 30, "- ", None, 7)],
+        *[(3, 1, 10, "AB1ä", "car", None), (4, 1, 20, "AB1ä", "Car", None)],
+        (5, 1, 30, "- ", None, 7),
     )
     assert_rows(
         run("vehicle_history", vehicle_records=records).drop("vid"),
@@ -171,8 +173,9 @@ def test_findings_after_corrections(run):
         {**USUAL, **fields, "correction_id": number, "report_id": report_id, "is_delete": is_delete}
         for number, (report_id, is_delete, fields) in enumerate(changes)
     ]
+    findings = run("findings_after_corrections", reports, report_corrections=corrections)
     assert_rows(
-        run("findings_after_corrections", reports, report_corrections=corrections).drop("xway", "dir"),
+        findings.drop("xway", "dir"),
         [("accident", 1, 0, 90, 1, 0), ("speed", 3, 0, 0, 1, 0), ("section", 4, 0, 120, 0, 1)],
     )
 

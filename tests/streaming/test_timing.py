@@ -1,6 +1,5 @@
 """When live jobs emit, what they forget, and what becomes of reports that come too late."""
 
-import os
 from contextlib import contextmanager
 
 import pytest
