@@ -5,6 +5,7 @@ the few words that make it toxic. So the vectors span only the terms that the la
 with toxicity, and one further dimension counts all words, which makes the angle reflect density.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,9 +24,7 @@ TOXIC_SCORE = 0.7
 
 # Besides itself, a word counts as its first bytes, which stand in for its stem in any language.
 _STEM_BYTES = (5, 6, 7)
-# A term is kept if it is this many times as frequent among toxic examples as among clean ones, and
-# chance gives so great a G statistic to one term in 100,000.
-_MIN_LIFT, _MIN_G_STATISTIC = 8, 19.5
+_MIN_LIFT = 8
 _DISTANCE_FLOOR = 0.05
 _N_EVIDENCE = 3
 _COUNTS = "terms ARRAY<INT>, counts ARRAY<INT>"
@@ -198,7 +197,11 @@ def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that go most clearly with toxic examples."""
+    """The hashes of the terms that go most clearly with toxic examples.
+
+    A term must be several times as frequent among them as among the clean ones, and pass a G-test
+    whose bar rises with the examples, since more of those bring more terms that pass by chance.
+    """
     n_texts, n_toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     tallies = examples.mapInArrow(_term_tallies, "term BIGINT, n_texts BIGINT, n_toxic BIGINT")
     terms = tallies.groupBy("term").sum("n_texts", "n_toxic").toDF("term", "n", "toxic")
@@ -211,7 +214,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     apart = log_likelihood(toxic, n) + log_likelihood(n_toxic - toxic, n_texts - n)
     g_statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
     is_lifted = toxic * (n_texts - n_toxic) > _MIN_LIFT * (n - toxic) * n_toxic
-    telling = terms.where(is_lifted & (g_statistic >= _MIN_G_STATISTIC))
+    telling = terms.where(is_lifted & (g_statistic >= 2 * math.log1p(n_texts)))
     return telling.orderBy(g_statistic.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
