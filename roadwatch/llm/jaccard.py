@@ -10,7 +10,7 @@
    compared with each other, so a flood of near copies costs time in proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -29,11 +29,17 @@ from roadwatch.sources.workspace import Iterations, checkpointed, short_lived_ch
 
 # A small set weighs as if a block held this many, which bounds a block's table of overlaps.
 _MAX_BLOCK_SETS = 512
+BLOCK_SHINGLES = 250_000
 _COLUMNS_AT_ONCE = 4096
+_FINGERPRINT = "n_shingles BIGINT, low BIGINT, high BIGINT"
+_LINK = "a BIGINT, b BIGINT"
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = 250_000
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -45,33 +51,27 @@ def jaccard_components(
     A null or blank text has an empty set and links to nothing. Rows that share an id are one node,
     linked by all of their texts. A row with a null id takes no part and has a null component.
     """
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    signer = PartEnum(similarity)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     with short_lived_checkpoints(docs.sparkSession):
-        summary = text_function(
-            partial(_fingerprints, width=shingle_words), "n_shingles LONG, low LONG, high LONG"
-        )
-        prints = checkpointed(texts.select("doc_id", summary.alias("set")))
-        named = prints.where("doc_id IS NOT NULL AND set.n_shingles > 0")
-        firsts = checkpointed(named.groupBy("set").agg(F.min("doc_id").alias("b"), F.count("*")))
-        copies = lookup_join(named, firsts.where(firsts[-1] > 1), ["set"]).where("doc_id != b")
+        join = _Join(docs, threshold, shingle_words, block_shingles)
+        labelled = lookup_join(join.fingerprints, join.components(), ["doc_id"], "left")
+        component_id = F.coalesce("component", "doc_id").alias("component_id")
+        return _lasting(labelled.select("doc_id", "set.n_shingles", component_id))
 
-        texts = texts.dropna()
-        n_shingles = named.agg(F.sum("set.n_shingles")).first()[0] or 0
-        members = _neighbourhoods(shared_signatures(texts, signer, shingle_words, n_shingles))
-        weight = F.greatest("set.n_shingles", F.lit(block_shingles // _MAX_BLOCK_SETS))
-        weights = firsts.select(F.col("b").alias("doc_id"), weight.alias("weight"))
-        search = _Search(
-            members.join(weights, "doc_id"), texts, shingle_words, similarity, block_shingles
-        )
-        components = search.components(copies.select(F.col("doc_id").alias("a"), "b"))
 
-        labelled = lookup_join(prints, components, ["doc_id"], "left").select(
-            "doc_id", "set.n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-        )
-        # Stored on its own, the result outlives the working tables.
-        return Iterations(docs.sparkSession).store(labelled)
+def jaccard_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The links behind :func:`jaccard_components`: ids ``a`` below ``b``, and their ``similarity``.
+
+    The first of some documents with equal sets stands for all: each of the others appears once, as
+    its ``b`` with similarity 1. Every similar pair of different sets is there, so for a large group
+    of near copies this grows with the square of its size, which finding components does not.
+    """
+    with short_lived_checkpoints(docs.sparkSession):
+        return _lasting(_Join(docs, threshold, shingle_words, block_shingles).pairs())
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -90,6 +90,11 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return untouched.union(once).select("row.*")
 
 
+def _lasting(result: DataFrame) -> DataFrame:
+    """Store a result on its own, so that it outlives the working tables."""
+    return Iterations(result.sparkSession).store(result)
+
+
 def _neighbourhoods(census: DataFrame) -> DataFrame:
     """The pivots of the signatures that each document has left after dropping its spare ones."""
     commonest_first = Window.partitionBy("doc_id", "scheme").orderBy(F.desc("n_holders"), "pivot")
@@ -97,31 +102,54 @@ def _neighbourhoods(census: DataFrame) -> DataFrame:
     return counted.where("so_far > spare").select("pivot", "doc_id").distinct()
 
 
-class _Search:
-    """Compares the members (``pivot``, ``doc_id``, ``weight``) of each neighbourhood."""
+class _Join:
+    """Finds the copies and the neighbourhoods of some documents, and compares their members."""
+
+    def __init__(self, docs: DataFrame, threshold: float, width: int, block_shingles: int):
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self._n_blocks = F.ceil(F.sum("weight") / block_shingles).cast("int").alias("n_blocks")
+        signer = PartEnum(self._threshold)
 
-    def __init__(
-        self, members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block: int
-    ):
-        self._threshold = threshold
-        self._n_blocks = F.ceil(F.sum("weight") / block).cast("int").alias("n_blocks")
-        members = checkpointed(members)
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        fingerprint = text_function(partial(_fingerprints, width=width), _FINGERPRINT)
+        self.fingerprints = checkpointed(texts.select("doc_id", fingerprint.alias("set")))
+        named = self.fingerprints.where("doc_id IS NOT NULL AND set.n_shingles > 0")
+        equal = named.groupBy("set").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
+        firsts = checkpointed(equal)
+        copies = lookup_join(named, firsts.where("n > 1"), ["set"]).where("doc_id != a")
+        self._copies = copies.select("a", F.col("doc_id").alias("b"))
+
+        n_shingles = named.agg(F.sum("set.n_shingles")).first()[0] or 0
+        census = shared_signatures(texts.dropna(), signer, width, n_shingles)
+        weight = F.greatest("set.n_shingles", F.lit(block_shingles // _MAX_BLOCK_SETS))
+        weights = firsts.select(F.col("a").alias("doc_id"), weight.alias("weight"))
+        members = checkpointed(_neighbourhoods(census).join(weights, "doc_id"))
         sized = members.groupBy("pivot").agg(self._n_blocks, F.count("*").alias("n_members"))
-        shared = checkpointed(sized.where("n_members > 1"))
-        self._members = lookup_join(members, shared, ["pivot"])
-        self._has_large = not shared.where("n_blocks > 1").isEmpty()
-        shingles = text_function(partial(_shingle_lists, width=width), "shingles ARRAY<LONG>")
-        needed = with_key_in(texts, self._members, "doc_id")
-        self._sets = checkpointed(needed.distinct().select("doc_id", shingles.alias("set")))
-
-    def components(self, known_links: DataFrame) -> DataFrame:
+        self._sizes = checkpointed(sized.where("n_members > 1"))
+        self._members = lookup_join(members, self._sizes, ["pivot"])
+
+        shingles = text_function(partial(_shingle_lists, width=width), "shingles ARRAY<BIGINT>")
+        needed = with_key_in(texts, self._members, "doc_id").distinct()
+        self._sets = checkpointed(needed.select("doc_id", shingles.alias("set")))
+
+    def components(self) -> DataFrame:
         """The ``component`` of each ``doc_id`` that has a link."""
-        components = self._components(known_links.union(self._links_within_blocks()))
-        if not self._has_large:
+        components = self._components(self._copies.union(self._links_within_blocks()))
+        if self._sizes.where("n_blocks > 1").isEmpty():
             return components
         so_far = components.where("doc_id != component").toDF("a", "b")
         return self._components(so_far.union(self._links_across_blocks(components)))
 
+    def pairs(self) -> DataFrame:
+        """All links. A pair that meets in several neighbourhoods is found in each."""
+        block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
+        layout = {"block": block, "n_stray": F.col("n_blocks"), "n_core": F.lit(0)}
+        found = self._tiles(self._members.withColumns(layout)).mapInArrow(
+            partial(_compare, report=_all_links, threshold=self._threshold),
+            f"{_LINK}, similarity DOUBLE",
+        )
+        return found.union(self._copies.withColumn("similarity", F.lit(1.0))).distinct()
+
     @staticmethod
     def _components(links: DataFrame) -> DataFrame:
         return checkpointed(connected_components(links).toDF("doc_id", "component"))
@@ -153,17 +181,22 @@ class _Search:
             .groupBy("pivot")
             .agg(blocks_where(~in_core).alias("n_stray"), blocks_where(in_core).alias("n_core"))
         )
-        draw, block = F.xxhash64("doc_id"), F.col("block")
+        draw = F.xxhash64("doc_id")
         drawn = F.when(in_core, n_stray + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_stray))
         with_strays = lookup_join(marked, checkpointed(layouts.dropna()), ["pivot"])
-        blocks = self._blocks(with_strays.withColumn("block", drawn), "n_stray", "n_core")
+        return self._links(self._tiles(with_strays.withColumn("block", drawn)))
+
+    def _tiles(self, dealt: DataFrame) -> DataFrame:
+        """Pair each of the first ``n_stray`` blocks with itself and with every later one."""
+        block, n_stray, n_core = map(F.col, ("block", "n_stray", "n_core"))
+        blocks = self._blocks(dealt, "n_stray", "n_core")
         onward = F.explode(F.sequence(block, n_stray + n_core - 1))
         backward = F.explode(F.sequence(F.lit(0), F.least(block, n_stray - 1)))
         left = blocks.where(block < n_stray).select("pivot", block, onward, "sets")
         right = blocks.select("pivot", backward, block, "sets")
         tile = ["pivot", "row", "column"]
         tiles = left.toDF(*tile, "sets").join(right.toDF(*tile, "others").hint("merge"), tile)
-        return self._links(tiles.select("sets", "others"))
+        return tiles.select("sets", "others")
 
     def _blocks(self, dealt: DataFrame, *carried: str) -> DataFrame:
         with_sets = dealt.join(self._sets, "doc_id").repartition("pivot", "block")
@@ -171,7 +204,8 @@ class _Search:
         return with_sets.groupBy("pivot", "block", *carried).agg(sets)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        return tiles.mapInArrow(partial(_link_tiles, threshold=self._threshold), "a LONG, b LONG")
+        compare = partial(_compare, report=_spanning_links, threshold=self._threshold)
+        return tiles.mapInArrow(compare, _LINK)
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.StructArray:
@@ -185,16 +219,19 @@ def _shingle_lists(texts: pa.Array, width: int) -> pa.StructArray:
     return as_structs(shingles=pa.LargeListArray.from_arrays(offsets, hashes.view(np.int64)))
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Spanning links for each row, which holds two blocks or one to compare with itself."""
-    for batch in filter(len, batches):
-        tiles = ([block.values for block in row] for row in zip(*batch.columns))
-        a, b = np.hstack([_spanning_links(tile, threshold) for tile in tiles])
-        yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
+def _compare(
+    tiles: Iterator[pa.RecordBatch], report: Callable[..., dict], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """Report the similar pairs of each row, which has two blocks or one to compare with itself."""
+    for batch in filter(len, tiles):
+        rows = ([block.values for block in row] for row in zip(*batch.columns))
+        found = [report(*_similar_pairs(blocks, threshold)) for blocks in rows]
+        links = {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
+        yield pa.record_batch(links).filter(links["a"] != links["b"])
 
 
-def _spanning_links(blocks: list[pa.StructArray], threshold: Fraction) -> np.ndarray:
-    """The ids of some blocks, each with the first id to which similar pairs lead."""
+def _similar_pairs(blocks: list[pa.StructArray], threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """The ids in some blocks, the places among them of both ends of each pair, and its measure."""
     members = pa.concat_arrays(blocks)
     ids, lists = members.field("doc_id").to_numpy(), members.field("shingles")
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
@@ -202,13 +239,23 @@ def _spanning_links(blocks: list[pa.StructArray], threshold: Fraction) -> np.nda
     common = _overlaps(lists.flatten().to_numpy(), sizes, left, right)
     union = sizes[left, None] + sizes[None, right] - common
     a, b = np.nonzero(threshold.denominator * common >= threshold.numerator * union)
-    b, label = b + right.start, np.arange(len(ids))
+    return ids, a, b + right.start, common[a, b] / union[a, b]
+
+
+def _all_links(ids: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> dict:
+    low, high = np.sort([ids[a], ids[b]], axis=0)
+    return {"a": low, "b": high, "similarity": similarity}
+
+
+def _spanning_links(ids: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> dict:
+    """Each id with the first to which pairs lead."""
+    label = np.arange(len(ids))
     while (differs := label[a] != label[b]).any():
         a, b = a[differs], b[differs]
         np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
         while (label[label] != label).any():
             label = label[label]
-    return np.stack([ids, ids[label]])
+    return {"a": ids, "b": ids[label]}
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:

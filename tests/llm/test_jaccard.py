@@ -9,17 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadwatch.llm.arrays import mix, offsets_of
-from roadwatch.llm.jaccard import drop_near_duplicates, jaccard_components
+from roadwatch.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
 from roadwatch.llm.part_enum import PartEnum, ShingleSets
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.support import assert_rows
+
+
+def shingles(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
 
 
 def brute_force(texts):
     """Each text's number, set size and component."""
-    sets = []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words})
+    sets = list(map(shingles, texts))
     labels = list(range(len(sets)))
     for a, one in enumerate(sets):
         for b, other in enumerate(sets[:a]):
@@ -71,6 +74,18 @@ def test_equals_brute_force_with_hot_signatures_and_tiny_blocks(spark, tiny_slic
     assert list(map(tuple, by_id(found))) == brute_force(texts)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts, expected = hard_texts(), []
+    sets = list(map(shingles, texts))
+    firsts = [number for number, own in enumerate(sets) if own and sets.index(own) == number]
+    for b, other in enumerate(sets):
+        for a in (a for a in firsts if a < b):
+            similarity = len(sets[a] & other) / len(sets[a] | other)
+            if similarity >= (0.8 if b in firsts else 1):
+                expected.append((a, b, similarity))
+    assert_rows(jaccard_pairs(documents(spark, texts), block_shingles=3000), expected)
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.integers(1, 150), st.floats(0, 1), st.integers(51, 100), st.integers(0, 2**40))
 def test_sets_at_the_threshold_share_more_signatures_than_they_spare(shared, tilt, percent, seed):
