@@ -1,5 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked once per distinct word if it can be."""
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +12,7 @@ from roadwatch.llm.words import Words
 
 _MARKS = ".,;:!?#$%&*"
 _MAX_KNOWN_WORDS = 1_000_000
-_TEXTS_PER_CALL = 256
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 class Encoder:
@@ -30,6 +32,7 @@ class Encoder:
         self.is_by_word = self._tokenizer.pre_tokenizer is not None and self._pre_tokens(probe) == [
             pre_token for word in apart for pre_token in self._pre_tokens(word)
         ]
+        self._spelling = self._letter_spelling()
         self._known = pa.array([], pa.large_binary())
         self._known_ids = self._ids(self._known)
 
@@ -48,12 +51,30 @@ class Encoder:
         return ids.flatten().to_numpy(), list_sums(ids.value_lengths().to_numpy(), words.offsets)
 
     def _ids(self, texts: pa.Array) -> pa.ListArray:
-        def encoded():
-            for first in range(0, len(texts), _TEXTS_PER_CALL):
-                some = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_string()).to_pylist()
-                yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        """A word of plain letters is one pre-token, and goes straight to the library's model."""
+        letters, spelling = set(self._spelling), str.maketrans(self._spelling)
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids(text: str) -> list[int]:
+            if text and letters.issuperset(text):
+                return [token.id for token in tokenize(text.translate(spelling))]
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        flat, offsets = array("I"), array("i", [0])
+        for text in texts.cast(pa.large_string()).to_pylist():
+            flat.extend(ids(text))
+            offsets.append(len(flat))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(flat))
 
-        return pa.array([encoding.ids for encoding in encoded()], pa.list_(pa.uint32()))
+    def _letter_spelling(self) -> dict[str, str]:
+        """How the model sees each Latin letter that the tokenizer treats alike in any word."""
+        spelling = {}
+        for letter in _LATIN_LETTERS:
+            alone = "".join(self._pre_tokens(letter))
+            if self._pre_tokens(f"a{letter}{letter}a") == [f"a{alone}{alone}a"]:
+                spelling[letter] = alone
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return {} if any(token.content.isalpha() for token in added) else spelling
 
     def _pre_tokens(self, text: str) -> list[str]:
         if self._tokenizer.normalizer is not None:
