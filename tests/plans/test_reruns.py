@@ -81,9 +81,10 @@ def test_late_deliveries_complete_extend_and_join_traversals(spark, tmp_path):
 def test_a_delivery_reads_only_the_periods_that_it_can_reach(spark, tmp_path, monkeypatch):
     read, n_files = KeyedTable.read, []
 
-    def counting_read(table, *arguments):
-        n_files.append(len(read(table, *arguments).inputFiles()))
-        return read(table, *arguments)
+    def counting_read(table, matching=None, partitions=None):
+        if matching is not None:
+            n_files.append(len(read(table, matching, partitions).inputFiles()))
+        return read(table, matching, partitions)
 
     monkeypatch.setattr(KeyedTable, "read", counting_read)
     table = SectionSpeedTable(spark, str(tmp_path), snapshot_every=1)
