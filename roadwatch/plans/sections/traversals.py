@@ -44,7 +44,7 @@ class Section:
 
     def __post_init__(self):
         if not self.segments:
-            raise ValueError("A section has at least one segment")
+            raise ValueError("A section cannot be without segments")
 
     @property
     def segments(self) -> range:
