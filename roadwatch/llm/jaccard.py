@@ -96,10 +96,14 @@ def _lasting(result: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(census: DataFrame) -> DataFrame:
-    """The pivots of the signatures that each document has left after dropping its spare ones."""
+    """The pivots of the signatures that each document has left after dropping its spare ones.
+
+    The least of a document's pivots is its ``home``.
+    """
     commonest_first = Window.partitionBy("doc_id", "scheme").orderBy(F.desc("n_holders"), "pivot")
     counted = census.repartition("doc_id").withColumn("so_far", F.sum("n").over(commonest_first))
-    return counted.where("so_far > spare").select("pivot", "doc_id").distinct()
+    pivots = counted.where("so_far > spare").select("pivot", "doc_id").distinct()
+    return pivots.withColumn("home", F.min("pivot").over(Window.partitionBy("doc_id")))
 
 
 class _Join:
@@ -124,8 +128,11 @@ class _Join:
         weight = F.greatest("set.n_shingles", F.lit(block_shingles // _MAX_BLOCK_SETS))
         weights = firsts.select(F.col("a").alias("doc_id"), weight.alias("weight"))
         members = checkpointed(_neighbourhoods(census).join(weights, "doc_id"))
-        sized = members.groupBy("pivot").agg(self._n_blocks, F.count("*").alias("n_members"))
-        self._sizes = checkpointed(sized.where("n_members > 1"))
+        # Members that all have one other home are compared there.
+        is_covered = (F.min("home") == F.max("home")) & (F.min("home") != F.col("pivot"))
+        is_needed = ((F.count("*") > 1) & ~is_covered).alias("is_needed")
+        sized = members.groupBy("pivot").agg(self._n_blocks, is_needed)
+        self._sizes = checkpointed(sized.where("is_needed"))
         self._members = lookup_join(members, self._sizes, ["pivot"])
 
         shingles = text_function(partial(_shingle_lists, width=width), "shingles ARRAY<BIGINT>")
