@@ -177,7 +177,7 @@ def _symbols(text: str) -> np.ndarray:
 def _by_patterns(texts: pa.Array, loose: bool = False) -> list[list[Span]]:
     has_clue = pc.match_substring_regex(texts, CLUE).to_pylist()
     return [
-        sorted(pattern_spans(texts[number].as_py(), loose)) if may_match else []
+        pattern_spans(texts[number].as_py(), loose) if may_match else []
         for number, may_match in enumerate(has_clue)
     ]
 

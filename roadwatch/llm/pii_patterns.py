@@ -1,7 +1,6 @@
 """The personal data that a pattern and a check establish."""
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -57,13 +56,14 @@ _LOOSE_RULES = (
 CLUE = "[@0-9]"
 
 
-def pattern_spans(text: str, loose: bool = False) -> Iterator[Span]:
-    """For each kind, the leftmost non-overlapping matches that pass its check."""
-    end = -1
+def pattern_spans(text: str, loose: bool = False) -> list[Span]:
+    """For each kind, the leftmost non-overlapping matches that pass its check, all in order."""
+    spans, end = [], -1
     for line in text.split("\n"):
         start, end = end + 1, end + 1 + len(line)
         if re.search(CLUE, line):
             for kind, (pattern, check) in enumerate(_LOOSE_RULES if loose else _RULES):
                 for match in pattern.finditer(text, start, end):
                     if match[1] and check(match[0]):
-                        yield Span(match.start(), kind, match.end())
+                        spans.append(Span(match.start(), kind, match.end()))
+    return sorted(spans)

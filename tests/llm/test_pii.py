@@ -82,7 +82,7 @@ PIECES = ["a", "_", "@b.c", "@", ".", "1.2.", "255", "256", "0", "4242 4242", "+
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=40).map("".join))
 def test_linear_patterns_equal_the_plain_ones(text):
-    assert list(pattern_spans(text)) == plain_pattern_spans(text)
+    assert pattern_spans(text) == sorted(plain_pattern_spans(text))
 
 
 def invented(seed, n_words):
@@ -96,7 +96,8 @@ def invented(seed, n_words):
     forms = {
         "email": "aaaa.aaa@aaaaa.test",
         "card": "9999-9999-9999-9999",
-        "phone": "+44 99 9999 9999",
+        # With twelve digits, every tenth number would be a card by the pattern as well.
+        "phone": "+44 99 999 9999",
         "badge": "ID/99999/aa",
     }
     for _ in range(n_words):
@@ -131,7 +132,7 @@ def test_pattern_spans_stay_in_any_text(spark, tagger):
     texts = [*ODD_TEXTS, "🙂 at 10.0.0.1", "1.2.3." + "0" * 5000, "a" * 50_000 + "@"]
     for text, row in zip(texts, by_id(find_pii(documents(spark, texts), tagger))):
         by_pattern = [(span.start, span.end) for span in row.pii_spans if not span.learned]
-        assert by_pattern == [(span.start, span.end) for span in sorted(pattern_spans(text or ""))]
+        assert by_pattern == [(span.start, span.end) for span in pattern_spans(text or "")]
         assert all(0 <= span.start < span.end <= len(text) for span in row.pii_spans)
 
 
