@@ -41,12 +41,19 @@ class Encoder:
         if not self.is_by_word:
             ids = self._ids(texts)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        words, n_known = _words(texts), len(self._known)
-        numbered = pa.concat_arrays([self._known, words.values()]).dictionary_encode()
-        known_ids = pa.concat_arrays([self._known_ids, self._ids(numbered.dictionary[n_known:])])
-        ids = known_ids.take(numbered.indices[n_known:])
+        words = _words(texts)
+        distinct = words.values().dictionary_encode()
+        # The known words are looked up among these, which keeps the hash table small.
+        places = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+        known_ids = pa.concat_arrays([self._known_ids, self._ids(new)])
+        ids = known_ids.take(numbers[distinct.indices.to_numpy()])
+
         # Frequent words come early, so those that no longer fit are the least missed.
-        self._known = numbered.dictionary[:_MAX_KNOWN_WORDS]
+        self._known = pa.concat_arrays([self._known, new])[:_MAX_KNOWN_WORDS]
         self._known_ids = known_ids[:_MAX_KNOWN_WORDS]
         return ids.flatten().to_numpy(), list_sums(ids.value_lengths().to_numpy(), words.offsets)
 

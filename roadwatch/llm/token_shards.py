@@ -28,7 +28,7 @@ from roadwatch.sources.workspace import checkpointed, short_lived_checkpoints
 
 _MANIFEST = "manifest"
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 class TokenShards:
@@ -193,6 +193,8 @@ def _write_shards(
             tokens.append(ended.astype(np.min_scalar_type(ended.max())))
             sizes = pa.array(counts + 1, pa.int64())
             documents.append(pa.record_batch([batch["doc_id"][run], sizes], schema=_DOCUMENTS))
+            # The encoder's tables grow with each run, and Arrow would hoard the ones they outgrew.
+            pa.default_memory_pool().release_unused()
             if sum(map(len, tokens)) >= shard_tokens:
                 yield close_shard()
     if tokens:
