@@ -166,7 +166,7 @@ class _Join:
         deals = F.sequence(F.lit(0), (F.col("n_blocks") > 1).cast("int"))
         block = 2 * F.pmod(F.xxhash64("doc_id", "pivot", "deal"), "n_blocks") + F.col("deal")
         dealt = self._members.withColumn("deal", F.explode(deals)).withColumn("block", block)
-        return self._links(self._blocks(dealt).select("sets"))
+        return self._links(_blocks(dealt, self._sets).select("sets"))
 
     def _links_across_blocks(self, components: DataFrame) -> DataFrame:
         """Compare the strays of each large neighbourhood with each other and with its core."""
@@ -196,7 +196,7 @@ class _Join:
     def _tiles(self, dealt: DataFrame) -> DataFrame:
         """Pair each of the first ``n_stray`` blocks with itself and with every later one."""
         block, n_stray, n_core = map(F.col, ("block", "n_stray", "n_core"))
-        blocks = self._blocks(dealt, "n_stray", "n_core")
+        blocks = _blocks(dealt, with_key_in(self._sets, dealt, "doc_id"), "n_stray", "n_core")
         onward = F.explode(F.sequence(block, n_stray + n_core - 1))
         backward = F.explode(F.sequence(F.lit(0), F.least(block, n_stray - 1)))
         left = blocks.where(block < n_stray).select("pivot", block, onward, "sets")
@@ -205,16 +205,18 @@ class _Join:
         tiles = left.toDF(*tile, "sets").join(right.toDF(*tile, "others").hint("merge"), tile)
         return tiles.select("sets", "others")
 
-    def _blocks(self, dealt: DataFrame, *carried: str) -> DataFrame:
-        with_sets = dealt.join(self._sets, "doc_id").repartition("pivot", "block")
-        sets = F.collect_list(F.struct("doc_id", "set.shingles")).alias("sets")
-        return with_sets.groupBy("pivot", "block", *carried).agg(sets)
-
     def _links(self, tiles: DataFrame) -> DataFrame:
         compare = partial(_compare, report=_spanning_links, threshold=self._threshold)
         return tiles.mapInArrow(compare, _LINK)
 
 
+def _blocks(dealt: DataFrame, sets: DataFrame, *carried: str) -> DataFrame:
+    """Gather the ``sets`` of the members of each block of each neighbourhood."""
+    with_sets = dealt.join(sets, "doc_id").repartition("pivot", "block")
+    gathered = F.collect_list(F.struct("doc_id", "set.shingles")).alias("sets")
+    return with_sets.groupBy("pivot", "block", *carried).agg(gathered)
+
+
 def _fingerprints(texts: pa.Array, width: int) -> pa.StructArray:
     hashes, offsets = shingle_sets(texts, width)
     low, high = (list_sums(values, offsets).view(np.int64) for values in (hashes, mix(hashes)))
