@@ -28,13 +28,23 @@ def lookup_join(
     """An inner, left, semi or anti join of rows that may have hot keys to a narrow table.
 
     The road and vehicle tables grow with the archive, so the table is counted first and broadcast
-    only if it is short; checkpoint one that is costly to compute. Otherwise the rows of each hot
-    key are salted by the partition they are in, and the table has that key once for every salt.
+    only if it is short; checkpoint one that is costly to compute. A long one gets a
+    :func:`salted_join`.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if table.count() <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows that may have hot keys to a table of any size.
+
+    The rows of each hot key are salted by the partition they are in, and the table has that key
+    once for every salt.
+    """
     sample, stride = thin_sample(rows.select(*keys))
     hot = checkpointed(hot_keys(sample, keys, stride))
     if hot.isEmpty():
@@ -46,7 +56,8 @@ def lookup_join(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(salts), key == F.col("_hot_key"), "left")
-        return marked.fillna({"_n_salts": 1}).select(*side.columns, salt.alias("_salt"))
+        counted = marked.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1)))
+        return counted.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
     spread = salted(rows, F.spark_partition_id() % F.col("_n_salts"))
     copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
