@@ -1,6 +1,7 @@
 """Benchmark decontamination: find the passages of test items that documents contain."""
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -8,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import as_lists, as_structs, owners_of, ranges
+from roadwatch.llm.arrays import as_lists, as_structs, opens_run, ranges
 from roadwatch.llm.columns import text_function, unused_names, with_fields
 from roadwatch.llm.words import NON_ALPHANUMERIC, Words
-from roadwatch.llm.wu_manber import WuManber
+from roadwatch.llm.wu_manber import WuManber, distinct_runs
+from roadwatch.operators.joins import salted_join
 from roadwatch.sources.workspace import checkpointed
 
 _MATCHES = (
@@ -24,7 +26,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     min_hit_percent: int = 5,
-    part_bytes: int = 2 << 20,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Search every whole text for the windows of a benchmark's items (``item_id``, ``text``).
 
@@ -34,8 +36,8 @@ def find_contamination(
     ``hit_spans`` (the hit passages, in code points), ``item_ids`` (distinct, as sorted strings)
     and ``contaminated``: some words, and at least ``min_hit_percent`` of them, are hit.
 
-    The search tables go to every task, so a benchmark is searched in parts of about ``part_bytes``
-    of text. Each costs one scan, and with a single part nothing is shuffled.
+    The search tables, some 35 bytes per word, go to every task, so a benchmark is searched in parts
+    of about ``part_bytes`` of text. Each costs one scan, and with one part nothing is shuffled.
 
     A null text has no words, so it neither hits nor is hit. An item without an id hits words but
     is not listed. Repeated items count once, and repeated documents each get their row.
@@ -49,9 +51,10 @@ def find_contamination(
         return text_function(_BenchmarkIndex(part.toArrow(), window_words).match, _MATCHES)
 
     [found] = unused_names(docs, "found")
-    searched = docs.withColumn(found, search(0))
-    if n_parts > 1:
-        searched = _with_further_parts(searched, found, docs, map(search, range(1, n_parts)))
+    if n_parts == 1:
+        searched = docs.withColumn(found, search(0))
+    else:
+        searched = _with_all_parts(docs, found, map(search, range(n_parts)))
     n_words, hits = F.col(found)["n_words"], F.col(found)["hits"]
     n_hit = F.size(hits).cast("long")
     findings = F.struct(
@@ -64,27 +67,26 @@ def find_contamination(
     return with_fields(searched, findings).drop(found)
 
 
-def _with_further_parts(searched: DataFrame, found: str, docs: DataFrame, searches) -> DataFrame:
-    """Merge in what further searches hit. Their results are kept once per distinct text."""
-    key, more = unused_names(searched, "text_key", "more")
+def _with_all_parts(docs: DataFrame, found: str, searches: Iterator[Column]) -> DataFrame:
+    """Add what several searches hit. All but one store their hits, once per distinct text."""
+    key, more = unused_names(docs, "text_key", "more")
+    keyed, last_search = docs.withColumn(key, F.sha2("text", 256)), next(searches)
     per_part = (
         checkpointed(
-            docs.select(F.sha2("text", 256).alias(key), search.alias(more))
-            .where(F.size(F.col(more)["hits"]) > 0)
-            .distinct()
+            keyed.select(key, search.alias(more)).where(F.size(F.col(more)["hits"]) > 0).distinct()
         )
         for search in searches
     )
     lists = ("hits", "item_ids")
     gathered = (F.flatten(F.collect_list(F.col(more)[name])).alias(name) for name in lists)
-    further = reduce(DataFrame.union, per_part).groupBy(key).agg(F.struct(*gathered).alias(more))
+    stored = reduce(DataFrame.union, per_part).groupBy(key).agg(F.struct(*gathered).alias(more))
     merged = F.col(found)
     for name in lists:
         own = F.col(found)[name]
         merged = merged.withField(name, F.coalesce(F.array_union(own, F.col(more)[name]), own))
     merged = merged.withField("hits", F.sort_array(merged["hits"]))
-    joined = searched.join(further, F.sha2("text", 256) == F.col(key), "left")
-    return joined.withColumn(found, merged).drop(key, more)
+    joined = salted_join(keyed, checkpointed(stored), [key], "left")
+    return joined.withColumn(found, last_search).withColumn(found, merged).drop(key, more)
 
 
 def _passages(hits: Column) -> Column:
@@ -107,55 +109,48 @@ class _BenchmarkIndex:
 
     def __init__(self, items: pa.Table, window_words: int):
         words = Words(items["text"].combine_chunks(), NON_ALPHANUMERIC, lower=True)
-        encoded = words.values().dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        word_hashes = np.zeros(len(encoded.dictionary), np.uint64)
-        word_hashes[numbers] = words.hashes()
-
-        n_windows = np.maximum(words.counts - window_words + 1, np.minimum(words.counts, 1))
-        row, firsts = owners_of(n_windows), ranges(words.offsets[:-1], n_windows)
-        windows = np.full((len(row), window_words), -1, np.int32)
-        for step in range(window_words):
-            reaches = words.counts[row] > step
-            windows[reaches, step] = numbers[firsts[reaches] + step]
-        patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
-
+        source, hashes = words.values().dictionary_encode(), words.hashes()
         ids = items["item_id"].combine_chunks().dictionary_encode()
-        self._item_ids = ids.dictionary
-        item = ids.indices.fill_null(-1).to_numpy()[row]
-        self._pattern, self._item = np.unique([pattern.ravel(), item], axis=1)
-
-        # One short item would shorten every shift, so each range of lengths has its own tables.
-        lengths = (patterns >= 0).sum(axis=1)
-        tier = np.where(lengths == window_words, -1, np.log2(lengths).astype(int))
-        tiers = (np.flatnonzero(tier == value) for value in np.unique(tier))
-        self._searches = [
-            (members, WuManber(patterns[members], encoded.dictionary, word_hashes))
-            for members in tiers
-        ]
+        self._item_ids, item_numbers = ids.dictionary, ids.indices.fill_null(-1).to_numpy()
+
+        # One short item would shorten every shift, so each width of window has its own tables.
+        widths = np.minimum(words.counts, window_words)
+        self._searches = []
+        for width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == width)
+            n_windows = words.counts[rows] - width + 1
+            windows = ranges(words.offsets[rows], n_windows)
+            firsts, pattern = distinct_runs(source.indices.to_numpy(), hashes, windows, width)
+            item = np.repeat(item_numbers[rows], n_windows)
+            holders = _distinct_pairs(pattern[item >= 0], item[item >= 0])
+            self._searches.append((WuManber(source, hashes, firsts, width), holders))
 
     def match(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of words, its hit words and the items that hit them."""
         words = Words(texts, NON_ALPHANUMERIC, lower=True)
         hashes = words.hashes()
         is_hit = np.zeros(len(words), bool)
-        occurring = [np.zeros((2, 0), np.int64)]
-        for members, tables in self._searches:
-            for firsts, patterns in tables.search(words, hashes):
-                is_hit[ranges(firsts, tables.lengths[patterns])] = True
-                occurring.append(np.stack([words.text_of(firsts), members[patterns]]))
+        quoted = [np.zeros((2, 0), np.int32)]
+        for tables, (held, holder) in self._searches:
+            firsts, patterns = tables.search(words, hashes)
+            is_hit[firsts[:, None] + np.arange(tables.width)] = True
+            text, pattern = _distinct_pairs(words.text_of(firsts), patterns)
+            first, end = (np.searchsorted(held, pattern, side) for side in ("left", "right"))
+            quoted.append([np.repeat(text, end - first), holder[ranges(first, end - first)]])
 
         hit = np.flatnonzero(is_hit)
         text, (start, end) = words.text_of(hit), words.spans(hit)
         hits = as_structs(word=hit - words.offsets[text], start=start, end=end)
+        quoting, item = _distinct_pairs(*np.hstack(quoted))
         return as_structs(
             n_words=words.counts,
             hits=as_lists(hits, text, len(texts)),
-            item_ids=self._items_of(*np.unique(np.hstack(occurring), axis=1), len(texts)),
+            item_ids=as_lists(self._item_ids.take(item), quoting, len(texts)),
         )
 
-    def _items_of(self, text: np.ndarray, pattern: np.ndarray, n_texts: int) -> pa.ListArray:
-        first, end = (np.searchsorted(self._pattern, pattern, side) for side in ("left", "right"))
-        pairs = np.stack([np.repeat(text, end - first), self._item[ranges(first, end - first)]])
-        text, item = np.unique(pairs[:, pairs[1] >= 0], axis=1)
-        return as_lists(self._item_ids.take(item), text, n_texts)
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of non-negative 32-bit numbers, ascending and each once."""
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    pairs = pairs[opens_run(pairs)]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)

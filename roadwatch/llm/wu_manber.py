@@ -1,74 +1,76 @@
 """The multi-pattern search of Wu and Manber (1994), with whole words as its symbols."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from roadwatch.llm.arrays import GOLDEN, mix
+from roadwatch.llm.arrays import GOLDEN, mix, opens_run, ranges
 from roadwatch.llm.words import Words
 
-# The text is searched by many cursors at once, each through a stretch of this many words.
-_STRETCH = 96
+# The text is searched by many cursors at once, each through a stretch of this many full shifts.
+_STRETCH_SHIFTS = 8
 _LONGEST_BLOCK = 3
+_SLOTS_PER_BLOCK, _MIN_SLOT_BITS = 4, 18
 
 
-def _block_hash(words: Sequence[np.ndarray]) -> np.ndarray:
-    combined = words[0]
-    for word in words[1:]:
-        combined = combined * GOLDEN + word
-    return mix(combined)
-
+def distinct_runs(
+    symbols: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the different ones of some runs of words begin, and each run's number among those.
 
-class WuManber:
-    """Finds every occurrence of some sequences of words.
-
-    ``patterns`` has a row of vocabulary numbers for each, padded with -1. The search window is as
-    wide as the shortest pattern, which also limits the shifts, so give patterns of like length.
+    Runs that differ never get one number. Equal ones may get two if a third has the same hash.
     """
+    order = np.argsort(_run_hashes(hashes, firsts, width))
+    ordered, is_new = firsts[order], np.zeros(len(firsts), bool)
+    for step in range(width):
+        is_new |= opens_run(symbols[ordered + step])
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], numbers
 
-    def __init__(self, patterns: np.ndarray, vocabulary: pa.Array, word_hashes: np.ndarray):
-        self._patterns, self._vocabulary = patterns, vocabulary
-        self.lengths = (patterns >= 0).sum(axis=1)
-        self._width = int(self.lengths.min())
-        self._block = min(_LONGEST_BLOCK, (self._width + 1) // 2)
 
-        def block_before(end: int) -> np.ndarray:
-            return _block_hash(word_hashes[patterns[:, end - self._block : end].T])
+class WuManber:
+    """Finds every occurrence of some patterns of ``width`` words.
 
-        n_slots = 1 << max(16, (16 * len(patterns)).bit_length())
-        self._shifts = np.full(n_slots, self._width - self._block + 1, np.int16)
-        for end in range(self._block, self._width + 1):
-            self._shifts[self._slot(block_before(end))] = self._width - end
+    Pattern ``n`` begins at word ``firsts[n]`` of ``source``, whose words have these ``hashes``.
+    Patterns that overlap there share their words, so the tables take about 25 bytes for each.
+    """
 
-        keys = self._bucket_key(block_before(self._width), block_before(self._block))
-        self._bucketed = np.argsort(keys)
+    def __init__(
+        self, source: pa.DictionaryArray, hashes: np.ndarray, firsts: np.ndarray, width: int
+    ):
+        self._source, self._firsts, self.width = source, firsts.astype(np.int32), width
+        self._block = min(_LONGEST_BLOCK, (width + 1) // 2)
+
+        longest = width - self._block + 1
+        self._stretch = _STRETCH_SHIFTS * longest
+        n_blocks = min(len(source), longest * len(firsts))
+        n_slots = 1 << max(_MIN_SLOT_BITS, (_SLOTS_PER_BLOCK * n_blocks).bit_length())
+        self._shifts = np.full(n_slots, longest, np.min_scalar_type(longest))
+        for shift in reversed(range(longest)):
+            self._shifts[self._slot(self._suffixes(hashes, firsts - shift))] = shift
+
+        keys = self._bucket_keys(hashes, firsts)
+        self._bucketed = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._bucketed]
 
-    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first words and pattern numbers of all occurrences, in several lots.
-
-        A lot tries one pattern of each candidate's bucket, so a deep bucket needs no more memory.
-        """
+    def search(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the pattern's number of every occurrence."""
         firsts = self._candidates(hashes)
-        suffixes = self._block_at(hashes, firsts + self._width - self._block)
-        keys = self._bucket_key(suffixes, self._block_at(hashes, firsts))
+        keys = self._bucket_keys(hashes, firsts)
         place, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        while (is_open := place < end).any():
-            firsts, place, end = firsts[is_open], place[is_open], end[is_open]
-            yield self._confirmed(words, firsts, self._bucketed[place])
-            place = place + 1
+        patterns = self._bucketed[ranges(place, end - place)]
+        firsts = np.repeat(firsts, end - place)
+        return self._confirmed(words, firsts, patterns) if firsts.size else (firsts, patterns)
 
     def _candidates(self, hashes: np.ndarray) -> np.ndarray:
         """The first words of the windows that the shift table cannot skip."""
-        n_windows = len(hashes) - self._width + 1
-        cursors = np.arange(0, n_windows, _STRETCH)
-        stops = np.minimum(cursors + _STRETCH, n_windows)
+        n_windows = len(hashes) - self.width + 1
+        cursors = np.arange(0, n_windows, self._stretch)
+        stops = np.minimum(cursors + self._stretch, n_windows)
         found = [cursors[:0]]
         while cursors.size:
-            suffixes = self._block_at(hashes, cursors + self._width - self._block)
-            shifts = self._shifts[self._slot(suffixes)]
+            shifts = self._shifts[self._slot(self._suffixes(hashes, cursors))]
             found.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             is_running = cursors < stops
@@ -79,21 +81,31 @@ class WuManber:
         self, words: Words, firsts: np.ndarray, patterns: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that lie within one text and equal their pattern byte for byte."""
-        holds = firsts + self.lengths[patterns] <= words.offsets[words.text_of(firsts) + 1]
-        for step in range(self._patterns.shape[1]):
-            asked = np.flatnonzero(holds & (self.lengths[patterns] > step))
-            expected = self._vocabulary.take(self._patterns[patterns[asked], step])
-            is_equal = pc.equal(words.values(firsts[asked] + step), expected)
-            holds[asked] = is_equal.to_numpy(zero_copy_only=False)
+        holds = firsts + self.width <= words.offsets[words.text_of(firsts) + 1]
+        for step in range(self.width):
+            expected = self._source.take(self._firsts[patterns] + step).dictionary_decode()
+            holds &= pc.equal(words.values(firsts + step), expected).to_numpy(zero_copy_only=False)
         return firsts[holds], patterns[holds]
 
-    def _block_at(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        return _block_hash([hashes[firsts + step] for step in range(self._block)])
+    def _suffixes(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The hash of the last block of each of some windows."""
+        return _run_hashes(hashes, firsts + self.width - self._block, self._block)
 
     def _slot(self, blocks: np.ndarray) -> np.ndarray:
         return blocks.view(np.int64) & (len(self._shifts) - 1)
 
-    @staticmethod
-    def _bucket_key(suffixes: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-        """The suffix's hash picks the bucket, and the prefix's hash orders the patterns in it."""
-        return suffixes << np.uint64(32) | prefixes >> np.uint64(32)
+    def _bucket_keys(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The suffix's hash picks the bucket, and the whole window's orders the patterns in it.
+
+        Items made from one template share their suffixes, and that order spares trying them all.
+        """
+        within = _run_hashes(hashes, firsts, self.width) >> np.uint64(32)
+        return self._suffixes(hashes, firsts) << np.uint64(32) | within
+
+
+def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    combined = hashes[firsts]
+    for step in range(1, width):
+        combined *= GOLDEN
+        combined += hashes[firsts + step]
+    return mix(combined)

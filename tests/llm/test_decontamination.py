@@ -6,7 +6,7 @@ import re
 import pytest
 
 from roadwatch.llm.decontamination import find_contamination
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tests.support import frame
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -50,6 +50,31 @@ def test_equals_brute_force(spark, part_bytes):
     assert {row[-1] for row in measured} == {True, False}
 
 
+def test_items_of_one_template_are_told_apart(spark):
+    template = "which of these is the capital of land{} answer with one single word"
+    items = [(n, template.format(n)) for n in range(5000)]
+    items += [(5000 + n, f"name the capital of land{n}") for n in range(5000)]
+    texts = [template.format(17), template.format("x"), f"{items[5003][1]} {items[4999][1]}"]
+    rows = by_id(find_contamination(documents(spark, texts), frame(spark, items, ITEMS)))
+    assert [(row.n_hit, row.item_ids) for row in rows] == [
+        (13, ["17"]),
+        (0, []),
+        (18, ["4999", "5003"]),
+    ]
+
+
+def test_parts_are_merged_for_a_flood_of_copies_and_odd_rows(spark, tiny_slices, no_broadcasts):
+    items = [(n, prose(n, 20)) for n in range(8)]
+    flood = documents(spark, [" ".join(text for _, text in items)] * 30 + [None] * 30)
+    docs = odd_documents(spark).unionByName(flood, allowMissingColumns=True)
+    found = find_contamination(docs, frame(spark, items, ITEMS), part_bytes=400)
+    rows = found.collect()
+    expected = {text: brute_force(text, items) for text in {row.text for row in rows}}
+    assert len(rows) == 72 and found.columns[: len(docs.columns)] == docs.columns
+    for row in rows:
+        assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == expected[row.text]
+
+
 def test_spans_threshold_and_document_borders(spark):
     texts = ["🙂 Red-Fox! and red fox red fox", "red", "fox"]
     texts += [f"red fox {prose(1, 38)}", f"red fox {prose(1, 39)}"]
