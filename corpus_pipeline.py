@@ -7,11 +7,12 @@ the tables ``labels`` and ``benchmark``. All but the last return the columns tha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.columns import with_stored_position
 from roadwatch.llm.corpus import read_corpus_table
 from roadwatch.llm.decontamination import find_contamination
 from roadwatch.llm.jaccard import drop_near_duplicates
 from roadwatch.llm.mixing import levelled_weights, mix_sources
-from roadwatch.llm.queries import N_SHARDS, shard_dimensions
+from roadwatch.llm.queries import N_SHARDS
 from roadwatch.llm.sharding import assign_shards
 from roadwatch.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from roadwatch.sources.workspace import Iterations, short_lived_checkpoints
@@ -42,8 +43,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``size``, ``shard``, ``part`` and ``slot``, and group rows by them."""
-    return assign_shards(docs, shard_dimensions(), n_shards=N_SHARDS)
+    """Add each document's ``position`` in the mix, and its ``size``, ``shard``, ``part``, ``slot``.
+
+    Slots follow the mix, so merging the shards by position gives the interleaved stream. They are
+    cut by language and length; a cut by source would pull the mix apart again.
+    """
+    streamed = with_stored_position(docs, "position")
+    dimensions = ["lang", F.log1p("n_chars")]
+    return assign_shards(streamed, dimensions, n_shards=N_SHARDS, order="position")
 
 
 STAGES = [

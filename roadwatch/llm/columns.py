@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -61,6 +62,25 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0 in the order in which they were written.
+
+    A scan takes files in any order, so this is what recovers the order of a sorted table. Rows that
+    do not come straight from Parquet files have no such order, and get null.
+    """
+    file, row, before = unused_names(rows, "file", "row", "before")
+    try:
+        stored = rows.metadataColumn("_metadata")
+        located = rows.withColumns({file: stored["file_path"], row: stored["row_index"]})
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    task = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    n_before = F.sum("count").over(Window.orderBy(task, file)) - F.col("count")
+    offsets = checkpointed(located.groupBy(file).count().select(file, n_before.alias(before)))
+    numbered = lookup_join(located, offsets, [file]).withColumn(name, F.col(before) + F.col(row))
+    return numbered.drop(file, row, before)
+
+
 def with_shuffled_rank(
     rows: DataFrame, name: str, group: Column, draws: Sequence[Column], n_parts: int
 ) -> DataFrame:

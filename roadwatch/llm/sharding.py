@@ -35,6 +35,7 @@ def assign_shards(
     target_bytes: int = 1 << 30,
     n_shards: int | None = None,
     part_bytes: int = 128 << 20,
+    order: str | None = None,
 ) -> DataFrame:
     """Add each document's ``size`` in bytes, its ``shard``, and its ``slot`` there, from 0.
 
@@ -46,9 +47,13 @@ def assign_shards(
 
     Numbers keep their order, with null and NaN lowest; other values are placed by hash. Ties are
     broken by a hash of ``doc_id`` and size, so a value of any frequency is split, while rows that
-    agree in all these stay together. Slots follow that hash, and each shard is sorted as
-    consecutive ``part``s of at most about ``part_bytes``. A null text counts as empty. With few
-    documents, some shards stay empty.
+    agree in all these stay together. A null text counts as empty. With few documents, some shards
+    stay empty.
+
+    Slots follow that hash, and each shard is sorted as consecutive ``part``s of at most about
+    ``part_bytes``. If ``order`` names a column of whole numbers, slots follow it instead, with its
+    nulls scattered by the hash. Parts then cover equal ranges of it, so it should be spread evenly
+    over every shard, as the positions of a mix are.
     """
     if not dimensions:
         raise ValueError("At least one dimension is needed")
@@ -67,6 +72,8 @@ def assign_shards(
     [place] = unused_names(docs, "place")
     n_parts = math.ceil(max(total / part_bytes, shuffle_partitions(docs.sparkSession)) / n_shards)
     draws = draw, F.xxhash64("text")
+    if order is not None:
+        draws = F.coalesce(_stretched(docs, order), draw), F.col(order).cast("long"), *draws
     ranked = with_shuffled_rank(sharded, place, F.col("shard"), draws, n_parts)
     part, slot = F.col(place)["part"].cast("int"), F.col(place)["rank"]
     return ranked.withColumns({"part": part, "slot": slot}).drop(place)
@@ -79,6 +86,13 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
+def _stretched(docs: DataFrame, name: str) -> Column:
+    """A column's values, in order, spread over the unsigned 64-bit numbers like hashes."""
+    value = F.col(name).cast("double")
+    low, high = docs.agg(F.zeroifnull(F.min(value)), F.zeroifnull(F.max(value))).first()
+    return F.shiftleft(((value - low) / (high - low or 1) * ((1 << 32) - 1)).cast("long"), 32)
+
+
 def _as_numbers(docs: DataFrame, dimensions: Sequence[str | Column]) -> Column:
     numbers = []
     for dimension, field in zip(dimensions, docs.select(*dimensions).schema):

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from roadwatch.llm.mixing import levelled_weights, mix_sources
 from tests.llm.support import documents, odd_documents, prose
-from tests.support import frame
+from tests.support import frame, setting
 
 ITEM = prose(-1, 30)
 
@@ -37,6 +38,29 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     assert {row.shard for row in rows} == set(range(24))
 
 
+def test_the_shards_keep_the_order_of_the_mix(spark, tmp_path):
+    sources = ["books"] * 200 + ["code"] * 200 + ["web"] * 800
+    docs = documents(spark, [prose(n, 1 + n % 9) for n in range(1200)], sources=sources)
+    schedule = mix_sources(docs, levelled_weights(docs)).where("in_mix").orderBy("position")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    assert len(mixed.inputFiles()) > 1
+
+    rows = corpus_pipeline.shard(spark, mixed, "").orderBy("position").collect()
+    assert [row.doc_id for row in rows] == [row.doc_id for row in schedule.collect()]
+    assert [row.position for row in rows] == list(range(len(rows)))
+    for shard in range(24):
+        members = [row for row in rows if row.shard == shard]
+        assert [row.slot for row in members] == list(range(len(members)))
+        assert len({row.source for row in members}) > 1
+
+
+def test_rows_that_were_never_stored_are_sharded_without_a_position(spark):
+    rows = corpus_pipeline.shard(spark, odd_documents(spark), "").collect()
+    assert len(rows) == 12 and {row.position for row in rows} == {None}
+
+
 @pytest.mark.parametrize("n_rows", [0, 100])
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, n_rows):
     folder = write_corpus(spark, tmp_path, odd_documents(spark).limit(n_rows))

@@ -43,6 +43,19 @@ def test_a_square_is_cut_into_quadrants_until_the_target_is_reached(spark):
     assert quadrants == {(2 * x + y, x, y): 25 for x in (False, True) for y in (False, True)}
 
 
+def test_slots_follow_a_given_order_across_parts(spark):
+    turns = [None if n % 10 == 0 else (n * 37 % 100 - 50) // 2 for n in range(200)]
+    docs = frame(spark, list(enumerate(turns)), "doc_id BIGINT, turn INT")
+    docs = docs.withColumn("text", F.lit("ab"))
+    rows = assign_shards(docs, ["doc_id"], n_shards=2, part_bytes=100, order="turn").collect()
+    for members in by_shard(rows).values():
+        members.sort(key=lambda row: row.slot)
+        known = [row.turn for row in members if row.turn is not None]
+        assert [row.slot for row in members] == list(range(100))
+        assert known == sorted(known)
+        assert max(Counter(row.part for row in members).values()) <= 12
+
+
 def test_values_without_an_order_go_to_the_ends(spark):
     values = [None, math.nan, -math.inf, 1.0, 5.0, 6.0, 7.0, math.inf]
     docs = frame(spark, list(enumerate(values)), "doc_id BIGINT, x DOUBLE")
