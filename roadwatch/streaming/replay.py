@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
@@ -104,7 +104,14 @@ def _with_lots(rows: DataFrame, order: str, by_delivery: bool) -> DataFrame:
     return rows.join(F.broadcast(deliveries), "delivery_no").select(*rows.columns, lot)
 
 
-def replay_archive(job: LiveJob, data_dir: str, *, by_delivery: bool = False) -> DataFrame:
-    """Stream a data folder's archive through a job."""
+def replay_archive(
+    job: LiveJob, data_dir: str, *, by_delivery: bool = False, watched: Column | None = None
+) -> DataFrame:
+    """Stream a data folder's archive through a job.
+
+    If the job's result depends only on some ``watched`` reports, that filter is pushed down to the
+    archive's scan, so that the others are not copied into lots merely to be passed over.
+    """
     archive = read_table(job.spark, data_dir, "position_reports")
-    return Replay(archive, job, by_delivery=by_delivery).run()
+    needed = archive if watched is None else archive.where(watched)
+    return Replay(needed, job, by_delivery=by_delivery).run()

@@ -140,7 +140,8 @@ def run_stream_section_speeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report each traversal's average speed as its session closes in the streamed archive."""
-    return replay_archive(LiveSectionSpeeds(spark, output_dir), data_dir)
+    job = LiveSectionSpeeds(spark, output_dir)
+    return replay_archive(job, data_dir, watched=CONTROLLED_SECTION.holds_report())
 
 
 def run_stream_section_exit_fines(
