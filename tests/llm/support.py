@@ -30,7 +30,8 @@ def documents(spark, texts, ids=None, sources=None):
         (doc_id, text, None if text is None else "en", source, None if text is None else len(text))
         for doc_id, text, source in zip(ids, texts, sources or ["web"] * len(texts), strict=True)
     ]
-    return frame(spark, rows, DOCUMENTS)
+    # Spark would evaluate a projection of bare local rows while planning, before optimising it.
+    return frame(spark, rows, DOCUMENTS).coalesce(4)
 
 
 def prose(seed, n_words, n_distinct=100_000):
