@@ -97,32 +97,50 @@ def peak_entropy(value: Column, window: int) -> Column:
     """The most bits per character of any ``window`` consecutive key characters of a string.
 
     A window's entropy is ``log2(n) - sum(c * log2(c)) / n`` over its character counts. One step
-    changes only the counts of the entering and the leaving character, so the sum is updated.
+    changes only the counts of the entering and the leaving character, so the sum is updated. Spark
+    copies the counts at every step, so they are packed as bit fields into a few 64-bit words.
     """
     weights = [count * math.log2(max(count, 1)) for count in range(window + 1)]
     gains = F.lit([after - before for before, after in zip(weights, weights[1:])])
+    field_bits = window.bit_length()
+    per_word = 63 // field_bits
+
+    def field_of(character: Column) -> Column:
+        code = F.ascii(character) - _FIRST_CODE
+        word, shift = (code / per_word).cast("int"), code % per_word * field_bits
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+        return F.struct(word.alias("word"), shift.alias("shift"), one.alias("one"))
+
+    def count_in(counts: Column, field: Column) -> Column:
+        shifted = F.call_function("shiftright", F.get(counts, field["word"]), field["shift"])
+        return shifted.bitwiseAND((1 << field_bits) - 1).cast("int")
+
+    def one_in(word: Column, field: Column) -> Column:
+        return F.when(field["word"] == word, field["one"]).otherwise(0)
 
     def state(counts: Column, weight: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
 
-    def least_weight(codes: Column) -> Column:
+    def least_weight(fields: Column) -> Column:
         def slide(last: Column, at: Column) -> Column:
-            entering, leaving = codes[at], F.coalesce(F.get(codes, at - window), F.lit(-1))
-            lost = F.coalesce(F.get(gains, F.get(last["counts"], leaving) - 1), F.lit(0.0))
-            change = F.when(entering != leaving, gains[last["counts"][entering]] - lost)
-            weight = last["weight"] + change.otherwise(0.0)
+            entering, leaving = fields[at], F.get(fields, at - window)
+            # The optimiser takes a subscript of a literal for never null, even at a null index.
+            lost = F.zeroifnull(F.get(gains, count_in(last["counts"], leaving) - 1))
+            change = gains[count_in(last["counts"], entering)] - lost
+            weight = last["weight"] + F.when(entering == leaving, 0.0).otherwise(change)
             counts = F.transform(
                 last["counts"],
-                lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
+                lambda packed, word: packed - one_in(word, leaving) + one_in(word, entering),
             )
             return state(counts, weight, F.least(last["least"], F.when(at >= window - 1, weight)))
 
-        no_counts = F.array_repeat(F.lit(0), _LAST_CODE - _FIRST_CODE + 1).cast("array<int>")
+        n_words = (_LAST_CODE - _FIRST_CODE) // per_word + 1
+        no_counts = F.array_repeat(F.lit(0), n_words).cast("array<long>")
         empty = state(no_counts, F.lit(0.0), F.lit(weights[window]))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
+        return F.aggregate(F.sequence(F.lit(0), F.size(fields) - 1), empty, slide)["least"]
 
-    codes = F.transform(F.split(value, ""), lambda character: F.ascii(character) - _FIRST_CODE)
-    return math.log2(window) - using(codes, least_weight) / window
+    fields = F.transform(F.split(value, ""), field_of)
+    return math.log2(window) - using(fields, least_weight) / window
 
 
 def _randomness(candidate: Column, classes: Sequence[CharacterClass]) -> Column:

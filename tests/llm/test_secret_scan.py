@@ -61,6 +61,15 @@ def test_incremental_entropy_equals_counting_each_window(spark):
         assert bits == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("window", [7, 8, 31, 32])
+def test_a_window_full_of_one_character_disturbs_no_other_count(spark, window):
+    runs = "".join(chr(code) * (window + 2) for code in range(ord("+"), ord("z") + 1))
+    rows = documents(spark, [runs, runs[::-1]]).select(peak_entropy(F.col("text"), window))
+    halves = window // 2 / window, 1 - window // 2 / window
+    expected = -sum(share * math.log2(share) for share in halves)
+    assert [bits for (bits,) in rows.collect()] == pytest.approx([expected] * 2)
+
+
 def test_random_keys_are_found_and_lookalikes_are_not(spark):
     alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.printable[:62]]
     keys = [f"use {key(n, 36, alphabets[n % 3])} here" for n in range(150)]
