@@ -6,10 +6,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import as_lists, as_structs, opens_run, ranges
+from roadwatch.llm.arrays import as_lists, as_structs, offsets_of, opens_run, ranges
 from roadwatch.llm.columns import text_function, unused_names, with_fields
 from roadwatch.llm.words import NON_ALPHANUMERIC, Words
 from roadwatch.llm.wu_manber import WuManber, distinct_runs
@@ -122,7 +123,7 @@ class _BenchmarkIndex:
             windows = ranges(words.offsets[rows], n_windows)
             firsts, pattern = distinct_runs(source.indices.to_numpy(), hashes, windows, width)
             item = np.repeat(item_numbers[rows], n_windows)
-            holders = _distinct_pairs(pattern[item >= 0], item[item >= 0])
+            holders = _Holders(pattern[item >= 0], item[item >= 0], len(firsts))
             self._searches.append((WuManber(source, hashes, firsts, width), holders))
 
     def match(self, texts: pa.Array) -> pa.StructArray:
@@ -131,12 +132,10 @@ class _BenchmarkIndex:
         hashes = words.hashes()
         is_hit = np.zeros(len(words), bool)
         quoted = [np.zeros((2, 0), np.int32)]
-        for tables, (held, holder) in self._searches:
+        for tables, holders in self._searches:
             firsts, patterns = tables.search(words, hashes)
             is_hit[firsts[:, None] + np.arange(tables.width)] = True
-            text, pattern = _distinct_pairs(words.text_of(firsts), patterns)
-            first, end = (np.searchsorted(held, pattern, side) for side in ("left", "right"))
-            quoted.append([np.repeat(text, end - first), holder[ranges(first, end - first)]])
+            quoted.append(holders.quoted(words.text_of(firsts), patterns))
 
         hit = np.flatnonzero(is_hit)
         text, (start, end) = words.text_of(hit), words.spans(hit)
@@ -149,6 +148,30 @@ class _BenchmarkIndex:
         )
 
 
+class _Holders:
+    """The items that hold each pattern, with every distinct list of them stored once.
+
+    All the windows of an instruction that thousands of items share have the same list, so a text
+    that quotes the instruction goes through that list once, not once for each window.
+    """
+
+    def __init__(self, patterns: np.ndarray, items: np.ndarray, n_patterns: int):
+        patterns, items = _distinct_pairs(patterns, items)
+        offsets = items.itemsize * np.searchsorted(patterns, np.arange(n_patterns + 1))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items)]
+        lists = pa.Array.from_buffers(pa.large_binary(), n_patterns, buffers).dictionary_encode()
+        self._list_of = lists.indices.to_numpy()
+        self._sizes = pc.binary_length(lists.dictionary).to_numpy() // items.itemsize
+        self._firsts = offsets_of(self._sizes)
+        self._items = np.frombuffer(b"".join(lists.dictionary.to_pylist()), items.dtype)
+
+    def quoted(self, texts: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text and an item, given the text and the pattern of each occurrence."""
+        texts, lists = _distinct_pairs(texts, self._list_of[patterns])
+        sizes = self._sizes[lists]
+        return np.repeat(texts, sizes), self._items[ranges(self._firsts[lists], sizes)]
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of non-negative 32-bit numbers, ascending and each once."""
     pairs = np.sort(left.astype(np.int64) << 32 | right)

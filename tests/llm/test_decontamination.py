@@ -87,3 +87,14 @@ def test_spans_threshold_and_document_borders(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     [row] = find_contamination(documents(spark, ["a b"]), frame(spark, [], ITEMS)).collect()
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (2, 0, [], False)
+
+
+def test_an_instruction_that_many_items_share_names_them_all(spark):
+    instruction, ids = prose(0, 100), [f"{n:04}" for n in range(3000)]
+    items = [(name, f"{instruction} {prose(name, 20)}") for name in ids]
+    benchmark = frame(spark, [*items, (None, "no id")], "item_id STRING, text STRING")
+    docs = documents(spark, [prose("0007", 20), "no id", *[instruction] * 40])
+    own, unnamed, *shared = by_id(find_contamination(docs, benchmark))
+    assert (own.n_hit, own.item_ids) == (20, ["0007"])
+    assert (unnamed.n_hit, unnamed.item_ids) == (2, [])
+    assert all((row.n_hit, row.item_ids) == (100, ids) for row in shared)
