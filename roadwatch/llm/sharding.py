@@ -46,9 +46,9 @@ def assign_shards(
     Only histograms reach the application's own process, and they grow with the number of shards.
 
     Numbers keep their order, with null and NaN lowest; other values are placed by hash. Ties are
-    broken by a hash of ``doc_id`` and size, so a value of any frequency is split, while rows that
-    agree in all these stay together. A null text counts as empty. With few documents, some shards
-    stay empty.
+    broken by a hash of ``doc_id`` and ``text``, so a value or an id of any frequency is split,
+    while rows that agree in all these stay together. A null text counts as empty. With few
+    documents, some shards stay empty.
 
     Slots follow that hash, and each shard is sorted as consecutive ``part``s of at most about
     ``part_bytes``. If ``order`` names a column of whole numbers, slots follow it instead, with its
@@ -58,7 +58,7 @@ def assign_shards(
     if not dimensions:
         raise ValueError("At least one dimension is needed")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ID_BYTES
-    values, draw = _as_numbers(docs, dimensions), F.xxhash64("doc_id", size)
+    values, draw = _as_numbers(docs, dimensions), F.xxhash64("doc_id", "text")
     with short_lived_checkpoints(docs.sparkSession):
         points = checkpointed(docs.select(values, draw, size).toDF("values", "draw", "size"))
         bounds, total = _bounds_and_bytes(points, len(dimensions))
@@ -71,9 +71,9 @@ def assign_shards(
     sharded = docs.withColumns({"size": size, "shard": shard})
     [place] = unused_names(docs, "place")
     n_parts = math.ceil(max(total / part_bytes, shuffle_partitions(docs.sparkSession)) / n_shards)
-    draws = draw, F.xxhash64("text")
+    draws = [draw]
     if order is not None:
-        draws = F.coalesce(_stretched(docs, order), draw), F.col(order).cast("long"), *draws
+        draws = [F.coalesce(_stretched(docs, order), draw), F.col(order).cast("long"), draw]
     ranked = with_shuffled_rank(sharded, place, F.col("shard"), draws, n_parts)
     part, slot = F.col(place)["part"].cast("int"), F.col(place)["rank"]
     return ranked.withColumns({"part": part, "slot": slot}).drop(place)

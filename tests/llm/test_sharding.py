@@ -35,6 +35,12 @@ def test_shards_are_balanced_though_most_rows_tie(spark, tmp_path):
         assert sorted(row.slot for row in members) == list(range(len(members)))
 
 
+def test_texts_of_one_size_are_spread_though_they_share_an_id_or_have_none(spark):
+    docs = documents(spark, [f"{n:03}" for n in range(600)], [None, 7] * 300)
+    shards = by_shard(assign_shards(docs, ["source", "n_chars"], n_shards=4).collect())
+    assert [sorted(row.slot for row in shards[n]) for n in range(4)] == [list(range(150))] * 4
+
+
 def test_a_square_is_cut_into_quadrants_until_the_target_is_reached(spark):
     points = [(10 * x + y, "ab", x, 1000.0 * y) for x in range(10) for y in range(10)]
     docs = frame(spark, points, "doc_id BIGINT, text STRING, x INT, y DOUBLE")
