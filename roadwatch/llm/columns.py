@@ -82,22 +82,31 @@ def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_shuffled_rank(
-    rows: DataFrame, name: str, group: Column, draws: Sequence[Column], n_parts: int
+    rows: DataFrame,
+    name: str,
+    group: Column,
+    draws: Sequence[Column],
+    n_parts: int,
+    size: Column | None = None,
 ) -> DataFrame:
     """Number each non-null group's rows from 0 in the order of some 64-bit hashes.
 
     A group of any size is cut by the leading bits of the first hash into at least ``n_parts``
     consecutive parts. Each is sorted on its own, and offset by the counts of those before it.
     The added struct has the ``part`` and the ``rank``; the rows stay partitioned by group and part.
+    With a ``size``, a row's rank is the total size of the rows before it instead of their number.
     """
+    size = F.lit(1) if size is None else size
     key, part, order, before = unused_names(rows, "group", "part", "order", "before")
     bits = max(1, (n_parts - 1).bit_length())
     parted = rows.withColumns(
         {key: group, part: F.shiftrightunsigned(draws[0], 64 - bits), order: F.array(*draws)}
     )
     n_before = F.sum("count").over(Window.partitionBy(key).orderBy(part)) - F.col("count")
-    offsets = parted.groupBy(key, part).count().select(key, part, n_before.alias(before))
-    within = F.row_number().over(Window.partitionBy(key, part).orderBy(order)) - 1
+    totals = parted.groupBy(key, part).agg(F.sum(size).alias("count"))
+    offsets = totals.select(key, part, n_before.alias(before))
+    in_order = Window.partitionBy(key, part).orderBy(order)
+    within = F.zeroifnull(F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     ranked = lookup_join(parted.withColumn(name, within), checkpointed(offsets), [key, part])
     place = F.struct(F.col(part).alias("part"), (F.col(before) + F.col(name)).alias("rank"))
     return ranked.withColumn(name, place).drop(key, part, order, before)

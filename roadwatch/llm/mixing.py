@@ -30,38 +30,52 @@ def levelled_weights(docs: DataFrame, max_sources: int = 250, precision: int = 4
 
     A mix by them thins out the dominant sources and uses nearly all of the others. Sources beyond
     the ``max_sources`` largest, or under one part in ``precision``, share the weight of ``None``.
+    If even together they are too few for a weight, the smallest of the other sources joins them.
     """
     sizes = checkpointed(docs.groupBy("source").count())
     n_docs = sizes.agg(F.sum("count")).first()[0] or 0
     notable = sizes.where(F.isnotnull("source") & (F.col("count") * precision >= n_docs))
     counts = dict(notable.orderBy(F.desc("count"), "source").limit(max_sources).collect())
     if n_others := n_docs - sum(counts.values()):
+        if n_others * precision < n_docs:
+            n_others += counts.popitem()[1]
         counts[None] = n_others
     levelled = {name: min(count, math.ceil(n_docs / len(counts))) for name, count in counts.items()}
     total = sum(levelled.values())
     return {name: count * min(precision, total) // total for name, count in levelled.items()}
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, block_size: int = 8, seed: int = 0, size: str | None = None
+) -> DataFrame:
     """Give each document its place in a stream that holds every ``source`` at its weight.
 
     ``weights`` are whole numbers in the wanted ratio of documents. The key ``None`` stands for all
     sources that are not named, a null source included. A source without documents is passed over.
 
+    A block has ``block_size`` documents. If ``size`` names a column of whole numbers, such as token
+    counts, then weights, blocks and positions are all in that unit instead. A document belongs to
+    the block in which it starts, so a source can be one document further from its share. A size
+    that is null or below 1 counts as 1.
+
     Adds the source's ``share`` of the weights; the document's ``block``, with its ``release``,
     ``deadline`` and ``slot``; the ``position`` to sort the stream by; and ``in_mix``, which is true
     up to the slot at which the first source runs out. Later positions keep the ratios of the
     sources that remain. Only a source's last block can be short.
 
     Every row is returned once. One without weight has share 0, nulls, and ``in_mix`` false. The
-    shuffle goes by ``seed`` and ``doc_id``; rows with equal or null ids follow in order of a hash
-    of their texts.
+    shuffle goes by a hash of ``seed``, ``doc_id`` and ``text``, so that any number of rows with one
+    id, or with none, are scattered over the stream and over the tasks like all others.
     """
     if any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("Weights must be whole numbers, none of them negative")
+    if block_size < 1:
+        raise ValueError("The block size must be at least 1")
     names = [*sorted(name for name in weights if name is not None), None]
     spark, lane_of = docs.sparkSession, _lane(names)
-    sizes = dict(docs.groupBy(lane_of.alias("lane")).count().collect())
+    extent = F.lit(1) if size is None else F.greatest(F.col(size).cast("long"), F.lit(1))
+    totals = docs.groupBy(lane_of.alias("lane")).agg(F.sum(extent), F.count("*")).collect()
+    sizes = {lane: total for lane, total, _ in totals}
     quotas = [int(weights.get(name, 0)) * (lane in sizes) for lane, name in enumerate(names)]
     quotas = [quota // (math.gcd(*quotas) or 1) for quota in quotas]
     period = sum(quotas)
@@ -75,22 +89,23 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: in
         timed = turns.join(F.broadcast(cycle.toDF(lane, turn, offset)), [lane, turn], "left")
         return timed.withColumn("slot", _quotient(F.col("block"), quota) * period + F.col(offset))
 
-    n_blocks = [math.ceil(sizes.get(number, 0) / block_rows) for number in range(len(names))]
+    n_blocks = [math.ceil(sizes.get(number, 0) / block_size) for number in range(len(names))]
     supply = spark.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
     horizon = with_slots(supply, F.col("n").cast("long")).agg(F.min("slot")).first()[0] or 0
 
-    n_parts = max(shuffle_partitions(spark), max(sizes.values(), default=0) // _PART_ROWS)
-    draws = F.xxhash64(F.lit(seed), "doc_id"), F.xxhash64("text")
-    ranked = with_shuffled_rank(docs.withColumn(lane, lane_of), place, F.col(lane), draws, n_parts)
+    n_parts = max([shuffle_partitions(spark), *(n_rows // _PART_ROWS for *_, n_rows in totals)])
+    draws = F.xxhash64(F.lit(seed), "doc_id", "text"), extent
+    laned = docs.withColumn(lane, lane_of)
+    ranked = with_shuffled_rank(laned, place, F.col(lane), draws, n_parts, extent)
     rank, block, slot = F.col(place)["rank"], F.col("block"), F.col("slot")
     findings = {
         "share": F.coalesce(quota / max(period, 1), F.lit(0.0)),
         "release": _release(block, quota, period),
         "deadline": _deadline(block, quota, period),
-        "position": slot * block_rows + rank % block_rows,
+        "position": slot * block_size + rank % block_size,
         "in_mix": F.coalesce(slot < horizon, F.lit(False)),
     }
-    scheduled = with_slots(ranked, _quotient(rank, F.lit(block_rows)))
+    scheduled = with_slots(ranked, _quotient(rank, F.lit(block_size)))
     return scheduled.withColumns(findings).drop(lane, place, turn, offset)
 
 

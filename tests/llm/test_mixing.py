@@ -35,7 +35,7 @@ def test_a_cycle_is_earliest_deadline_first(spark, quotas):
 def test_every_source_stays_within_one_block_of_its_share(spark):
     docs = corpus(spark, web=900, books=200, code=62, forum=40, none=40, spam=30)
     weights = {"web": 9, "books": 4, "code": 2, None: 1, "spam": 0, "absent": 5}
-    mixed = mix_sources(docs, weights, block_rows=4)
+    mixed = mix_sources(docs, weights, block_size=4)
     assert "Python" not in physical_plan(mixed)
     rows = mixed.collect()
     assert sorted(row.doc_id for row in rows) == list(range(1272))
@@ -53,7 +53,7 @@ def test_every_source_stays_within_one_block_of_its_share(spark):
         for name in ("web", "books", "code", None):
             assert abs(served[name] - Fraction(weights[name], 16) * (slot + 1)) < 1
 
-    again = mix_sources(docs.repartition(5), weights, block_rows=4).collect()
+    again = mix_sources(docs.repartition(5), weights, block_size=4).collect()
     assert Counter(again) == Counter(rows)
 
 
@@ -62,6 +62,36 @@ def test_levelled_weights_cap_the_large_sources_and_pool_the_rest(spark):
     assert levelled_weights(docs, max_sources=3) == {"web": 200, "books": 100, "code": 60, None: 40}
 
 
+def test_sources_too_rare_for_a_weight_of_their_own_still_get_into_the_mix(spark):
+    docs = corpus(spark, web=600, books=200, code=97, forum=2, none=1)
+    weights = levelled_weights(docs, precision=60)
+    assert weights == {"web": 30, "books": 20, None: 10}
+    stream = mix_sources(docs, weights, block_size=1).where("in_mix")
+    mixed = Counter(row.source for row in stream.collect())
+    assert (mixed["code"], mixed["forum"], mixed[None]) == (97, 2, 1)
+
+
+def test_weights_can_be_met_in_any_measure_of_size(spark):
+    books, posts = ["b" * (40 + n % 50) for n in range(90)], ["p" * (n % 9) for n in range(900)]
+    docs = documents(spark, [*books, *posts, None], sources=["books"] * 90 + ["forum"] * 901)
+    mixed = mix_sources(docs, {"books": 3, "forum": 1}, block_size=100, size="n_chars")
+    stream, served = mixed.where("in_mix").orderBy("position").collect(), Counter()
+    assert len({row.position for row in stream}) == len(stream)
+    for row in stream:
+        assert (row.block, row.position % 100) == divmod(served[row.source], 100)
+        served[row.source] += row.n_chars or 1
+        assert abs(served["books"] - 0.75 * served.total()) < 100 + 89
+    assert served["books"] == sum(map(len, books))
+
+
+@pytest.mark.parametrize("flooding_id", [None, 7])
+def test_rows_that_share_an_id_are_scattered(spark, flooding_id):
+    docs = documents(spark, list(map(str, range(600))), [flooding_id] * 200 + list(range(8, 408)))
+    rows = mix_sources(docs, {"web": 1}).collect()
+    assert sorted(row.position for row in rows) == list(range(600))
+    assert {row.position // 60 for row in rows if row.doc_id == flooding_id} == set(range(10))
+
+
 @pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": 30_000, "b": 1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="eights"):
