@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count
+from itertools import accumulate, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _TEXT_BYTES_AT_ONCE = 1 << 20
 
 # Training sees random crops of snippets, which are cut from around the labelled spans.
 _SNIPPET, _CROP, _BATCH = 144, 80, 48
+# Training has succeeded if the loss over this many batches is at most this many nats per crop.
+_TRIAL_BATCHES, _GOOD_LOSS = 8, 0.5
 
 # Symbol 0 pads a text, and symbol 128 is every character beyond ASCII. Digits are one symbol.
 _N_SYMBOLS = 129
@@ -102,17 +104,26 @@ def fit_pii_tagger(
     width: int = 8,
     min_gain: float = 4.0,
     seed: int = 0,
+    max_spans_per_text: int = 64,
+    max_starts: int = 3,
 ) -> PiiTagger:
     """Train on texts with all their ``pii_spans`` (``kind``, ``start``, ``end``) labelled.
 
     The network has ``width`` units per direction. It learns the built-in kinds and any
     ``extra_kinds``, such as names, from at most ``max_snippets`` short stretches drawn by hash:
-    half with spans and half without. Null texts and spans of other kinds are passed over, and null
-    spans mean none. Without any spans it learns to find nothing.
+    half with spans and half without. One text offers the stretches around at most
+    ``max_spans_per_text`` of its spans, evenly spread, so that a server log cannot crowd out all
+    other examples.
+
+    So small a network now and then settles in a poor optimum. While its loss stays high, training
+    begins again from other weights, ``max_starts`` times in all, and the best result is kept.
+
+    Null texts and spans of other kinds are passed over, and null spans mean none. Without any spans
+    it learns to find nothing.
     """
     kinds = (*KINDS, *extra_kinds)
     with short_lived_checkpoints(labelled.sparkSession):
-        snippets = checkpointed(_snippets(labelled, kinds))
+        snippets = checkpointed(_snippets(labelled, kinds, max_spans_per_text))
         drawn = snippets.orderBy(F.xxhash64("snippet"), *snippets.columns)
         has_spans = F.size("spans") > 0
         halves = [drawn.where(has).limit(max_snippets // 2) for has in (has_spans, ~has_spans)]
@@ -125,10 +136,15 @@ def fit_pii_tagger(
         firsts = random.integers(_SNIPPET - _CROP + 1, size=_BATCH // 2)
         return pool[:, rows, firsts + np.arange(_CROP)[:, None]]
 
-    network = LstmCrf(_N_SYMBOLS, len(kinds), width, embedding=6, seed=seed)
     batches = (np.concatenate(list(map(crops, pools)), axis=2) for _ in count())
-    network.fit(batches, np.linspace(0.04, 0.002, n_steps))
-    return PiiTagger(network, kinds, min_gain)
+    trial, losses = np.concatenate(list(islice(batches, _TRIAL_BATCHES)), axis=2), {}
+    for start in range(max_starts):
+        network = LstmCrf(_N_SYMBOLS, len(kinds), width, embedding=6, seed=seed + start)
+        network.fit(batches, np.linspace(0.04, 0.002, n_steps))
+        losses[network], _ = network.loss_and_gradients(*trial)
+        if losses[network] <= _GOOD_LOSS:
+            break
+    return PiiTagger(min(losses, key=losses.get), kinds, min_gain)
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
@@ -191,18 +207,19 @@ def _core_spans(tags: np.ndarray, gains: np.ndarray) -> Iterator[tuple[Span, flo
             yield Span(start, int(kinds[start]) - 1, end), float(gains[start:end].sum())
 
 
-def _snippets(labelled: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def _snippets(labelled: DataFrame, kinds: Sequence[str], max_spans: int) -> DataFrame:
     """Distinct stretches of text, with the padding before each and its spans counted from there.
 
-    They lie around each span, around a random place, and around a text's last digit, since numbers
-    that are not personal are what the network most needs to see.
+    They lie around up to ``max_spans`` spans, around a random place, and around a text's last
+    digit, since numbers that are not personal are what the network most needs to see.
     """
     spans = F.filter(F.coalesce("pii_spans", F.array()), lambda span: span["kind"].isin(*kinds))
     texts = labelled.where(F.length("text") > 0).select("text", spans.alias("spans"))
     length, first = F.length("text"), F.col("first")
     digit = length - F.nullif(F.regexp_instr(F.reverse("text"), F.lit("[0-9]")), F.lit(0))
     elsewhere = F.array_compact(F.array(F.pmod(F.hash("text"), length), digit))
-    middles = F.transform("spans", lambda span: F.shiftright(span["start"] + span["end"], 1))
+    chosen = F.filter("spans", lambda _, at: at % F.ceil(F.size("spans") / max_spans) == 0)
+    middles = F.transform(chosen, lambda span: F.shiftright(span["start"] + span["end"], 1))
     firsts = F.transform(F.concat(middles, elsewhere), lambda middle: middle - _SNIPPET // 2)
 
     def moved(span):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from roadwatch.llm.lstm_crf import LstmCrf
 from roadwatch.llm.pii import find_pii, fit_pii_tagger, label_by_looks, reconcile
 from roadwatch.llm.pii_patterns import Span, pattern_spans
-from tests.llm.support import ODD_TEXTS, by_id, documents
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
 LABELLED = "text STRING, pii_spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -139,3 +139,13 @@ def test_pattern_spans_stay_in_any_text(spark, tagger):
 def test_labels_by_looks_include_what_fails_a_check(spark):
     [row] = label_by_looks(documents(spark, ["zoé@mail.test 1234567812345678 v2.0"])).collect()
     assert [span[:3] for span in row.pii_spans] == [("email", 0, 13), ("card", 14, 30)]
+
+
+def test_one_long_log_does_not_crowd_out_the_other_examples(spark):
+    # The addresses are made up for the test.
+    log = "\n".join(f"GET /{n} from 10.1.{n // 250}.{n % 250} ok" for n in range(30_000))
+    mails = [f"{prose(n, 12)} write to {prose(-n, 1)}@example.org {prose(n, 5)}" for n in range(61)]
+    labelled = label_by_looks(documents(spark, [log, *mails[:-1]]))
+    tagger = fit_pii_tagger(labelled, max_snippets=200)
+    [[span]] = tagger.tag(mails[-1:])
+    assert mails[-1][span.start : span.end] == f"{prose(-60, 1)}@example.org"
