@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.joins import lookup_join
+from roadwatch.operators.joins import lookup_join, prepared_lookup
 from roadwatch.sources.workspace import Iterations, checkpointed
 
 
@@ -109,9 +109,9 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
 
     iterations = Iterations(edges.sparkSession)
     received = nodes.select("node", F.lit(0.0).alias("received"))
-    score = F.lit(1 / n_nodes)
+    score, shares_with = F.lit(1 / n_nodes), prepared_lookup(shares, n_nodes, ["node"])
     for _ in range(n_iterations):
-        arriving = lookup_join(shares, received, ["node"]).groupBy(F.col("target").alias("node"))
+        arriving = shares_with(received).groupBy(F.col("target").alias("node"))
         received = iterations.store(arriving.agg(F.sum(score * F.col("share")).alias("received")))
         # Whatever did not travel along an edge is spread evenly.
         passed_on = received.agg(F.sum("received")).first()[0] or 0.0

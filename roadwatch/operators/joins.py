@@ -1,6 +1,6 @@
 """Joins by key, order and range that neither gather a hot key nor try all pairs of its rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,20 @@ def lookup_join(
     only if it is short; checkpoint one that is costly to compute. A long one gets a
     :func:`salted_join`.
     """
+    return prepared_lookup(rows, table.count(), keys, how)(table)
+
+
+def prepared_lookup(
+    rows: DataFrame, max_table_rows: int, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`lookup_join` of the same rows to any table that has at most ``max_table_rows``.
+
+    A loop thus looks for the hot keys once, and need not count its table in every pass.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if max_table_rows <= limit:
+        return lambda table: rows.join(F.broadcast(table), list(keys), how)
+    return _salted_lookup(rows, keys, how)
 
 
 def salted_join(
@@ -45,10 +55,16 @@ def salted_join(
     The rows of each hot key are salted by the partition they are in, and the table has that key
     once for every salt.
     """
+    return _salted_lookup(rows, keys, how)(table)
+
+
+def _salted_lookup(
+    rows: DataFrame, keys: Sequence[str], how: str
+) -> Callable[[DataFrame], DataFrame]:
     sample, stride = thin_sample(rows.select(*keys))
     hot = checkpointed(hot_keys(sample, keys, stride))
     if hot.isEmpty():
-        return rows.join(table, list(keys), how)
+        return lambda table: rows.join(table, list(keys), how)
     # As a struct, a key is matched even if it has nulls, which may well be the commonest values.
     key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys))
     n_salts = F.ceil(F.col("_n_slices") / slice_growth(hot)).cast("int")
@@ -60,8 +76,8 @@ def salted_join(
         return counted.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
     spread = salted(rows, F.spark_partition_id() % F.col("_n_salts"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+    return lambda table: spread.join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
