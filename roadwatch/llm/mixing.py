@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.columns import unused_names, with_shuffled_rank
 from roadwatch.llm.spans import using
+from roadwatch.operators.joins import lookup_join
 from roadwatch.session import shuffle_partitions
 from roadwatch.sources.workspace import checkpointed
 
@@ -25,24 +26,37 @@ _PART_ROWS = 50_000
 Weights = Mapping[str | None, int]
 
 
-def levelled_weights(docs: DataFrame, max_sources: int = 250, precision: int = 4000) -> Weights:
+class LevelledWeights(dict[str | None, int]):
+    """Weights, and the ``even_share`` of documents that each single source is thinned out to."""
+
+    def __init__(self, weights: Weights, even_share: int):
+        super().__init__(weights)
+        self.even_share = even_share
+
+
+def levelled_weights(
+    docs: DataFrame, max_sources: int = 250, precision: int = 4000
+) -> LevelledWeights:
     """Weights by size, but with no source counting for more than an even share of the corpus.
 
-    A mix by them thins out the dominant sources and uses nearly all of the others. Sources beyond
-    the ``max_sources`` largest, or under one part in ``precision``, share the weight of ``None``.
-    If even together they are too few for a weight, the smallest of the other sources joins them.
+    Every source is levelled on its own; null is one source. Those beyond the ``max_sources``
+    largest, or under one part in ``precision``, are pooled under ``None``, which weighs as much as
+    all of them together. If that is too little for a weight, the smallest other source joins them.
     """
     sizes = checkpointed(docs.groupBy("source").count())
-    n_docs = sizes.agg(F.sum("count")).first()[0] or 0
-    notable = sizes.where(F.isnotnull("source") & (F.col("count") * precision >= n_docs))
-    counts = dict(notable.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    if n_others := n_docs - sum(counts.values()):
-        if n_others * precision < n_docs:
+    n_docs, n_sources = sizes.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    even_share = math.ceil(n_docs / max(n_sources, 1))
+    levelled = F.least("count", F.lit(even_share))
+    total = sizes.agg(F.sum(levelled)).first()[0] or 0
+    notable = sizes.where(F.isnotnull("source") & (levelled * precision >= total))
+    largest = notable.orderBy(F.desc("count"), "source").limit(max_sources)
+    counts = {name: min(count, even_share) for name, count in largest.collect()}
+    if n_others := total - sum(counts.values()):
+        if n_others * precision < total:
             n_others += counts.popitem()[1]
         counts[None] = n_others
-    levelled = {name: min(count, math.ceil(n_docs / len(counts))) for name, count in counts.items()}
-    total = sum(levelled.values())
-    return {name: count * min(precision, total) // total for name, count in levelled.items()}
+    weights = {name: count * min(precision, total) // total for name, count in counts.items()}
+    return LevelledWeights(weights, even_share)
 
 
 def mix_sources(
@@ -63,6 +77,9 @@ def mix_sources(
     up to the slot at which the first source runs out. Later positions keep the ratios of the
     sources that remain. Only a source's last block can be short.
 
+    With :func:`levelled_weights` and no ``size``, the sources under ``None`` are each levelled too,
+    and take turns within its blocks in proportion to their levelled sizes.
+
     Every row is returned once. One without weight has share 0, nulls, and ``in_mix`` false. The
     shuffle goes by a hash of ``seed``, ``doc_id`` and ``text``, so that any number of rows with one
     id, or with none, are scattered over the stream and over the tasks like all others.
@@ -81,7 +98,7 @@ def mix_sources(
     period = sum(quotas)
     cycle = checkpointed(pfair_cycle(spark, quotas))
 
-    lane, place, turn, offset = unused_names(docs, "lane", "place", "turn", "offset")
+    lane, place, turn, offset, due = unused_names(docs, "lane", "place", "turn", "offset", "due")
     quota = F.nullif(F.lit(quotas)[F.col(lane)], F.lit(0))
 
     def with_slots(rows: DataFrame, block: Column) -> DataFrame:
@@ -89,13 +106,20 @@ def mix_sources(
         timed = turns.join(F.broadcast(cycle.toDF(lane, turn, offset)), [lane, turn], "left")
         return timed.withColumn("slot", _quotient(F.col("block"), quota) * period + F.col(offset))
 
+    laned, pool = docs.withColumn(lane, lane_of), len(names) - 1
+    draws = [F.xxhash64(F.lit(seed), "doc_id", "text"), extent]
+    is_levelled = isinstance(weights, LevelledWeights) and size is None
+    if is_levelled and pool in sizes:
+        is_pooled = F.col(lane) == pool
+        pooled, sizes[pool] = _paced(laned.where(is_pooled), due, draws, weights.even_share)
+        laned = laned.where(~is_pooled).withColumn(due, draws[0]).unionByName(pooled)
+        draws = [F.col(due), *draws]
+
     n_blocks = [math.ceil(sizes.get(number, 0) / block_size) for number in range(len(names))]
     supply = spark.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
     horizon = with_slots(supply, F.col("n").cast("long")).agg(F.min("slot")).first()[0] or 0
 
     n_parts = max([shuffle_partitions(spark), *(n_rows // _PART_ROWS for *_, n_rows in totals)])
-    draws = F.xxhash64(F.lit(seed), "doc_id", "text"), extent
-    laned = docs.withColumn(lane, lane_of)
     ranked = with_shuffled_rank(laned, place, F.col(lane), draws, n_parts, extent)
     rank, block, slot = F.col(place)["rank"], F.col("block"), F.col("slot")
     findings = {
@@ -106,7 +130,7 @@ def mix_sources(
         "in_mix": F.coalesce(slot < horizon, F.lit(False)),
     }
     scheduled = with_slots(ranked, _quotient(rank, F.lit(block_size)))
-    return scheduled.withColumns(findings).drop(lane, place, turn, offset)
+    return scheduled.withColumns(findings).drop(lane, place, turn, offset, due)
 
 
 def pfair_cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
@@ -146,6 +170,36 @@ def pfair_cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     )
 
 
+def _paced(
+    docs: DataFrame, name: str, draws: Sequence[Column], even_share: int
+) -> tuple[DataFrame, int]:
+    """Add an unsigned 64-bit time that interleaves any number of sources; also their levelled size.
+
+    Of a source levelled to ``n``, document ``j`` is released at ``j / n`` of the run and due before
+    ``(j + 1) / n``, so at any time every source is less than one document from its share. Each has
+    its own phase within these windows, or else the smallest would all come at once. Documents
+    beyond the even share follow in a second run, which has the top bit set.
+    """
+    source, count, place = unused_names(docs, "source", "count", "place")
+    keyed = docs.withColumn(source, F.concat_ws(":", F.lit("source"), "source"))
+    sizes = checkpointed(keyed.groupBy(source).agg(F.count("*").alias(count)))
+    levelled = F.least(count, F.lit(even_share))
+    total, largest = sizes.agg(F.sum(levelled), F.max(count)).first()
+    n_parts = max(shuffle_partitions(docs.sparkSession), largest // _PART_ROWS)
+    ranked = with_shuffled_rank(keyed, place, F.col(source), draws, n_parts)
+
+    rank = F.col(place)["rank"]
+    phase = F.shiftrightunsigned(F.xxhash64(source), 44) / 2**20
+
+    def time(number: Column, out_of: Column) -> Column:
+        return ((number + phase) / out_of * 2.0**63).cast("long")
+
+    late = time(rank - levelled, F.col(count) - levelled).bitwiseOR(-(2**63))
+    due = F.when(rank < levelled, time(rank, levelled)).otherwise(late)
+    timed = lookup_join(ranked, sizes, [source]).withColumn(name, due)
+    return timed.drop(source, count, place), total
+
+
 def _lane(names: Sequence[str | None]) -> Column:
     """The number of a row's source among some names, or else that of the last name."""
     place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source"))

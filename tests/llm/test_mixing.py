@@ -59,18 +59,41 @@ def test_every_source_stays_within_one_block_of_its_share(spark):
 
 def test_levelled_weights_cap_the_large_sources_and_pool_the_rest(spark):
     docs = corpus(spark, web=600, books=100, code=60, forum=30, none=10)
-    assert levelled_weights(docs, max_sources=3) == {"web": 200, "books": 100, "code": 60, None: 40}
+    # The even share is that of five sources, however many of them are pooled.
+    assert levelled_weights(docs, max_sources=3) == {"web": 160, "books": 100, "code": 60, None: 40}
 
 
 def test_sources_too_rare_for_a_weight_of_their_own_still_get_into_the_mix(spark):
     docs = corpus(spark, web=600, books=200, code=97, forum=2, none=1)
     weights = levelled_weights(docs, precision=60)
-    assert weights == {"web": 30, "books": 20, None: 10}
+    assert weights == {"web": 23, "books": 23, None: 13}
     stream = mix_sources(docs, weights, block_size=1).where("in_mix")
     mixed = Counter(row.source for row in stream.collect())
     assert (mixed["code"], mixed["forum"], mixed[None]) == (97, 2, 1)
 
 
+def test_a_balanced_corpus_of_many_sources_is_kept_whole(spark):
+    docs = corpus(spark, **{f"site{n}": 8 for n in range(400)})
+    assert mix_sources(docs, levelled_weights(docs)).where("in_mix").count() == 3200
+
+
+def test_pooled_sources_are_each_levelled_and_evenly_spread(spark):
+    sizes = {"web": 600, "books": 500, "code": 40, "none": 16} | {f"site{n}": 4 for n in range(12)}
+    docs = corpus(spark, **sizes)
+    mixed = mix_sources(docs, levelled_weights(docs, max_sources=1), block_size=1)
+    assert "Python" not in physical_plan(mixed)
+    rows = mixed.orderBy("position").collect()
+    assert len({row.position for row in rows}) == len(rows) == 1204
+    stream = [row.source or "none" for row in rows if row.in_mix and row.source != "web"]
+    levelled = {name: min(n, 76) for name, n in sizes.items() if name != "web"}
+    assert Counter(stream) == levelled
+    served = Counter()
+    for source in stream:
+        released = Fraction(served[source], levelled[source])
+        assert all(released < Fraction(served[name] + 1, n) for name, n in levelled.items())
+        served[source] += 1
+
+
 def test_weights_can_be_met_in_any_measure_of_size(spark):
     books, posts = ["b" * (40 + n % 50) for n in range(90)], ["p" * (n % 9) for n in range(900)]
     docs = documents(spark, [*books, *posts, None], sources=["books"] * 90 + ["forum"] * 901)
