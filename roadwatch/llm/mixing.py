@@ -42,6 +42,9 @@ def levelled_weights(
     Every source is levelled on its own; null is one source. Those beyond the ``max_sources``
     largest, or under one part in ``precision``, are pooled under ``None``, which weighs as much as
     all of them together. If that is too little for a weight, the smallest other source joins them.
+
+    Weights are rounded up to whole parts in ``precision``, so a rare source ends early rather than
+    trailing behind the others. Both bounds affect only the order of a mix, not what is in it.
     """
     sizes = checkpointed(docs.groupBy("source").count())
     n_docs, n_sources = sizes.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -55,7 +58,8 @@ def levelled_weights(
         if n_others * precision < total:
             n_others += counts.popitem()[1]
         counts[None] = n_others
-    weights = {name: count * min(precision, total) // total for name, count in counts.items()}
+    scale = min(precision, total)
+    weights = {name: math.ceil(count * scale / total) for name, count in counts.items()}
     return LevelledWeights(weights, even_share)
 
 
@@ -77,8 +81,10 @@ def mix_sources(
     up to the slot at which the first source runs out. Later positions keep the ratios of the
     sources that remain. Only a source's last block can be short.
 
-    With :func:`levelled_weights` and no ``size``, the sources under ``None`` are each levelled too,
-    and take turns within its blocks in proportion to their levelled sizes.
+    With :func:`levelled_weights` and no ``size``, the mix instead lasts until every source has
+    given its even share, or all that it has. One that is done leaves its slots empty, and its
+    surplus starts a new block after the mix. The sources under ``None`` take turns within its
+    blocks in proportion to their levelled sizes.
 
     Every row is returned once. One without weight has share 0, nulls, and ``in_mix`` false. The
     shuffle goes by a hash of ``seed``, ``doc_id`` and ``text``, so that any number of rows with one
@@ -115,13 +121,22 @@ def mix_sources(
         laned = laned.where(~is_pooled).withColumn(due, draws[0]).unionByName(pooled)
         draws = [F.col(due), *draws]
 
-    n_blocks = [math.ceil(sizes.get(number, 0) / block_size) for number in range(len(names))]
-    supply = spark.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
-    horizon = with_slots(supply, F.col("n").cast("long")).agg(F.min("slot")).first()[0] or 0
-
     n_parts = max([shuffle_partitions(spark), *(n_rows // _PART_ROWS for *_, n_rows in totals)])
     ranked = with_shuffled_rank(laned, place, F.col(lane), draws, n_parts, extent)
     rank, block, slot = F.col(place)["rank"], F.col("block"), F.col("slot")
+
+    supplies = [sizes.get(number, 0) for number in range(len(names))]
+    if is_levelled:
+        kept = [*(min(n, weights.even_share) for n in supplies[:pool]), supplies[pool]]
+        cycles = (math.ceil(n / (turns * block_size)) for n, turns in zip(kept, quotas) if turns)
+        n_cycles = F.lit(max(cycles, default=0)).cast("long")
+        horizon, surplus = n_cycles * period, rank - F.lit(kept)[F.col(lane)]
+        rank = F.when(surplus < 0, rank).otherwise(n_cycles * quota * block_size + surplus)
+    else:
+        n_blocks = [math.ceil(n / block_size) for n in supplies]
+        supply = spark.range(1).select(F.posexplode(F.lit(n_blocks)).alias(lane, "n"))
+        horizon = with_slots(supply, F.col("n").cast("long")).agg(F.min("slot")).first()[0] or 0
+
     findings = {
         "share": F.coalesce(quota / max(period, 1), F.lit(0.0)),
         "release": _release(block, quota, period),

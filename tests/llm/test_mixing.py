@@ -66,7 +66,7 @@ def test_levelled_weights_cap_the_large_sources_and_pool_the_rest(spark):
 def test_sources_too_rare_for_a_weight_of_their_own_still_get_into_the_mix(spark):
     docs = corpus(spark, web=600, books=200, code=97, forum=2, none=1)
     weights = levelled_weights(docs, precision=60)
-    assert weights == {"web": 23, "books": 23, None: 13}
+    assert weights == {"web": 24, "books": 24, None: 14}
     stream = mix_sources(docs, weights, block_size=1).where("in_mix")
     mixed = Counter(row.source for row in stream.collect())
     assert (mixed["code"], mixed["forum"], mixed[None]) == (97, 2, 1)
@@ -94,6 +94,16 @@ def test_pooled_sources_are_each_levelled_and_evenly_spread(spark):
         served[source] += 1
 
 
+def test_rounded_weights_cost_no_source_a_document(spark):
+    docs = corpus(spark, web=60_000, books=30_000, code=9_971, forum=29)
+    mixed = mix_sources(docs, levelled_weights(docs)).orderBy("position")
+    rows = mixed.select("source", "in_mix", "release", "slot", "deadline").collect()
+    kept = Counter(row.source for row in rows if row.in_mix)
+    assert kept == {"web": 25_000, "books": 25_000, "code": 9_971, "forum": 29}
+    assert all(row.in_mix for row in rows[:60_000])
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_weights_can_be_met_in_any_measure_of_size(spark):
     books, posts = ["b" * (40 + n % 50) for n in range(90)], ["p" * (n % 9) for n in range(900)]
     docs = documents(spark, [*books, *posts, None], sources=["books"] * 90 + ["forum"] * 901)

@@ -32,8 +32,8 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
 
     rows = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, labels)).collect()
     assert set(range(80)) <= {row.doc_id for row in rows} <= set(range(240))
-    # The even share is 80, and one more block of it is due before another source is missed.
-    assert Counter(row.source for row in rows) == {"books": 40, "code": 40, "web": 88}
+    # The even share is 80.
+    assert Counter(row.source for row in rows) == {"books": 40, "code": 40, "web": 80}
     assert all(row.text == clean[row.doc_id] for row in rows)
     assert {row.shard for row in rows} == set(range(24))
 
