@@ -128,13 +128,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
     k: int = 15,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The model goes to every task, so it holds at most ``max_examples`` texts, drawn by a hash of
-    their ids, and ``max_terms`` terms. Document frequencies come from all of ``docs``.
+    their ids. It has every term that these show to go with toxicity. Document frequencies come from
+    all of ``docs``.
 
     Null labels, ids and texts are passed over. Equal texts are one example, toxic if any label
     says so. Without examples every score is 0.5.
@@ -146,7 +146,7 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").dropna().join(drawn, "doc_id").groupBy("text")
     with short_lived_checkpoints(docs.sparkSession):
         examples = checkpointed(texts.agg(F.min("doc_id").alias("doc_id"), toxic))
-        vocabulary = Vocabulary(_telling_terms(examples, max_terms))
+        vocabulary = Vocabulary(_telling_terms(examples))
         counted = text_function(vocabulary.count, _COUNTS)
         alike = with_fields(examples, counted).groupBy("terms", "counts")
         totals = {"doc_id": F.min("doc_id"), "n_texts": F.count("*"), "n_toxic": F.sum("toxic")}
@@ -196,8 +196,8 @@ def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(list(columns), ["term", "n_texts", "n_toxic"])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that go most clearly with toxic examples.
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The hashes of all terms that go clearly with toxic examples.
 
     A term must be several times as frequent among them as among the clean ones, and pass a G-test
     whose bar rises with the examples, since more of those bring more terms that pass by chance.
@@ -215,7 +215,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     g_statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
     is_lifted = toxic * (n_texts - n_toxic) > _MIN_LIFT * (n - toxic) * n_toxic
     telling = terms.where(is_lifted & (g_statistic >= 2 * math.log1p(n_texts)))
-    return telling.orderBy(g_statistic.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
+    return telling.select("term").toArrow()["term"].to_numpy()
 
 
 def _heaviest_first(terms: np.ndarray, weights: np.ndarray) -> list[int]:

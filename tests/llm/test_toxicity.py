@@ -52,6 +52,19 @@ def test_only_the_text_decides_and_evidence_names_like_examples(spark):
     assert all(0 <= row.score < 0.1 for row in clean)
 
 
+def test_a_rare_insult_is_learnt_beside_thousands_of_commoner_terms(spark):
+    # All these insults are made up for the test. With their stems, the common ones are 2,400 terms.
+    common = " ".join(f"z{n:03}blarg" for n in range(600))
+    insults = [common] * 20 + ["grobnak"] * 16 + [""] * 264
+    texts = [f"{prose(n, 40, 200)} {insult}" for n, insult in enumerate(insults)]
+    labels = frame(spark, [(n, int(n < 36)) for n in range(300)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [prose(300, 39, 200) + " grobnak", prose(301, 40, 200)])
+    rare, clean = by_id(score_toxicity(unseen, model))
+    assert clean.score < 0.1 and rare.score > 0.9
+    assert len(model.vocabulary) > 2400
+
+
 def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["some words", None])
     scored = score_toxicity(docs, fit_toxicity(docs, frame(spark, [], LABELS)))
