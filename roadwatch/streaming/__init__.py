@@ -2,9 +2,10 @@
 
 Every job keeps its checkpoint, state and output in one folder, and can be stopped and started
 again without losing or repeating a row. Spark's watermark follows the arrival of reports, never a
-unit's own clock, and Spark's state store holds whatever waits for it. The detectors that depend on
-the order of a vehicle's reports run the batch operators on what the watermark releases, because
-group state would send all reports of a shared vehicle id through one task.
+unit's own clock. Totals wait for it in Spark's state store, and whole reports on disk. The
+detectors that depend on the order of a vehicle's reports run the batch operators on what the
+watermark releases, because group state would send all reports of a shared vehicle id through one
+task.
 
 The ``run_<job>(spark, data_dir)`` functions replay a data folder's tables through a job.
 """

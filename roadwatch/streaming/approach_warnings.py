@@ -45,7 +45,7 @@ def accident_warnings(
     )
     moment = [*PLACE, "time_s"]
     moving = reports.where(is_moving()).select("report_id", "vid", *moment)
-    nearby = checkpointed(with_key_in(moving, zones, *PLACE).distinct())
+    nearby = checkpointed(_near_zones(moving, zones, fresh_s).distinct())
     moments = nearby.select(*moment).distinct()
     warners = checkpointed(
         interval_join(moments, zones, PLACE, "time_s", ("from_s", "until_s"), cell_bits=6)
@@ -67,6 +67,17 @@ def accident_warnings(
     )
 
 
+def _near_zones(reports: DataFrame, zones: DataFrame, fresh_s: int) -> DataFrame:
+    """The reports that share their place and a period with a zone, which spans two at most."""
+
+    def period(seconds: str) -> Column:
+        return F.shiftright(wide(seconds), fresh_s.bit_length() + 1)
+
+    spanned = zones.withColumn("period", F.explode(F.sequence(period("from_s"), period("until_s"))))
+    dated = reports.withColumn("period", period("time_s"))
+    return with_key_in(dated, spanned, *PLACE, "period").drop("period")
+
+
 class WarningDetector(Detector):
     """Remembers what the accident reporter does, and the alerts that are still fresh."""
 

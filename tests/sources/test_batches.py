@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from roadwatch.sources.batches import AppendTable, KeyedTable
+from roadwatch.sources.batches import AppendTable, Backlog, KeyedTable
 from tests.support import assert_rows, frame
 
 SCHEMA = "key INT, value STRING"
@@ -68,3 +68,14 @@ def test_a_fold_rewrites_only_changed_partitions_and_frees_old_history(spark, tm
     assert_rows(table.read(partitions=[1, 3]), [(1, "idle")])
     folders = ("snapshots/partition=1", "snapshots/partition=2", "changes")
     assert [len(list((tmp_path / folder).glob("batch=*"))) for folder in folders] == [1, 2, 3]
+
+
+def test_a_backlog_keeps_what_waits_and_frees_the_rest(spark, tmp_path):
+    backlog = Backlog(spark, str(tmp_path), SCHEMA, fold_every=2)
+    for batch_no in (0, 1, 1, 2, 3):
+        rows = [(batch_no, "soon"), (batch_no + 10, "later")]
+        assert_rows(backlog.add(frame(spark, rows, SCHEMA), batch_no), rows)
+        backlog.trim(F.col("key") > batch_no, batch_no)
+    reopened = Backlog(spark, str(tmp_path), SCHEMA)
+    assert_rows(reopened.read(), [(key, "later") for key in range(10, 14)])
+    assert {folder.name for folder in tmp_path.glob("*/batch=*")} == {"batch=3"}
