@@ -3,6 +3,7 @@
 import pytest
 
 from roadwatch.streaming.approach_warnings import LiveAccidentWarnings
+from roadwatch.streaming.sections import LiveExitFines
 from tests.streaming.test_timing import at, feeding
 from tests.support import crossing, standing
 
@@ -10,6 +11,7 @@ TIMES = range(0, 180, 30)
 VEHICLES = range(200, 250)
 JOBS = [
     LiveAccidentWarnings,
+    LiveExitFines,
 ]
 
 
