@@ -4,6 +4,7 @@ import pytest
 
 from roadwatch.streaming.approach_warnings import LiveAccidentWarnings
 from roadwatch.streaming.sections import LiveExitFines
+from roadwatch.streaming.stop_board import LiveStopBoard
 from tests.streaming.test_timing import at, feeding
 from tests.support import crossing, standing
 
@@ -12,6 +13,7 @@ VEHICLES = range(200, 250)
 JOBS = [
     LiveAccidentWarnings,
     LiveExitFines,
+    LiveStopBoard,
 ]
 
 
