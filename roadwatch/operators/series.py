@@ -3,7 +3,8 @@
 Where no key is hot, a :class:`Series` is a plain window partitioned by the keys. Otherwise the hot
 keys are cut into overlapping slices (see :mod:`roadwatch.operators.slicing`), the window is
 partitioned by key and slice, and totals are carried from slice to slice in a small side table.
-The results are the same either way.
+The results are the same either way. The number of tasks grows with the rows, so that what each one
+sorts does not (see :mod:`roadwatch.operators.sizing`).
 """
 
 from __future__ import annotations
@@ -14,7 +15,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadwatch.operators.slicing import IS_HOT, IS_MARGIN, SLICE, Cuts, find_cuts, with_slices
+from roadwatch.operators.sizing import spread
+from roadwatch.operators.slicing import (
+    IS_HOT,
+    IS_MARGIN,
+    SLICE,
+    Cuts,
+    find_cuts,
+    find_layout,
+    with_slices,
+)
 from roadwatch.operators.totals import POSITION, Total, over_pieces, over_rows
 from roadwatch.sources.workspace import checkpointed
 
@@ -26,6 +36,7 @@ class Series:
     """The rows of each non-null key, sorted. A row can see ``reach`` rows to either side.
 
     Building one samples its input, so checkpoint an input that is costly to compute.
+    ``n_rows`` is the size of that input as the sample suggests it.
     """
 
     frame: DataFrame
@@ -33,19 +44,20 @@ class Series:
     order: tuple[str, ...]
     reach: int
     is_sliced: bool
+    n_rows: int
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1
     ) -> Series:
         """Sort all rows. Those that tie come in any order, so they should be interchangeable."""
-        cuts = find_cuts(rows, keys, order, reach)
+        n_rows, cuts = find_layout(rows, keys, order, reach)
         if cuts and cuts.has_large_ties:
             # A flood of copies can be cut only once each copy has a lasting identity.
             rows = checkpointed(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
             order = (*order, _TIE_BREAK)
             cuts = find_cuts(rows, keys, order, reach)
-        return cls(rows, tuple(keys), tuple(order), reach, False)._sliced(cuts)
+        return cls(rows, tuple(keys), tuple(order), reach, False, n_rows)._sliced(cuts)._spread()
 
     @classmethod
     def of_distinct(
@@ -57,16 +69,13 @@ class Series:
         **totals: Total,
     ) -> Series:
         """Sort one row per distinct key and sort value, with totals over the rows that share it."""
-        cuts = find_cuts(rows, keys, order, reach)
-        series = cls(rows, tuple(keys), tuple(order), reach, False)._sliced(cuts)
-        frame = series.frame
-        if not (cuts and cuts.has_large_ties):
-            # With few repeats to fold beforehand, one shuffle serves the grouping and the window.
-            frame = frame.repartition(*series.partition)
-        columns = [*series.partition, *order, *([IS_MARGIN] if cuts else [])]
-        if not totals:
-            return replace(series, frame=frame.select(*columns).distinct())
-        return replace(series, frame=frame.groupBy(*columns).agg(*over_rows(totals)))
+        n_rows, cuts = find_layout(rows, keys, order, reach)
+        series = cls(rows, tuple(keys), tuple(order), reach, False, n_rows)._sliced(cuts)
+        if cuts and cuts.has_large_ties:
+            return series._folded(totals)._spread()
+        # With few repeats to fold beforehand, one shuffle serves the grouping and the window.
+        gathered = replace(series, frame=series.frame.repartition(*series.partition))
+        return gathered._spread()._folded(totals)
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -129,6 +138,15 @@ class Series:
         frame = with_slices(self.frame, self.keys, self.order, cuts)
         return replace(self, frame=frame, is_sliced=True)
 
+    def _spread(self) -> Series:
+        return replace(self, frame=spread(self.frame, self.n_rows, *self.partition))
+
+    def _folded(self, totals: Mapping[str, Total]) -> Series:
+        columns = [*self.partition, *self.order, *([IS_MARGIN] if self.is_sliced else [])]
+        if not totals:
+            return replace(self, frame=self.frame.select(*columns).distinct())
+        return replace(self, frame=self.frame.groupBy(*columns).agg(*over_rows(totals)))
+
     def _with_shifted(self, sources: Mapping[str, tuple[str, int]]) -> Series:
         window = self._window()
         return self.with_columns(

@@ -29,6 +29,7 @@ DEFAULT_SLICE_ROWS = 50_000
 # with a row per slice, to some megabytes whatever the size of the data, so they may be broadcast.
 MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 40
+_HOT_SLICES = 2
 
 
 class Cuts(NamedTuple):
@@ -45,17 +46,31 @@ class Cuts(NamedTuple):
     has_large_ties: bool
 
 
+class Layout(NamedTuple):
+    """About how many rows there are, and where their hot keys are cut, if they have any."""
+
+    n_rows: int
+    cuts: Cuts | None
+
+
 def thin_sample(rows: DataFrame) -> tuple[DataFrame, int]:
     """A sample for planning, and its *stride*: how many of its rows stand for one slice."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = _slice_rows(rows)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(stride / slice_rows, seed=1), stride
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def hot_keys(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     """The keys with more than two slices' worth of rows, and that worth as ``_n_slices``."""
-    sizes = sample.groupBy(*keys).agg((F.count("*") / stride).alias("_n_slices"))
-    return sizes.where(F.col("_n_slices") > 2)
+    return _key_sizes(sample, keys, stride).where(F.col("_n_slices") > _HOT_SLICES)
+
+
+def _key_sizes(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    return sample.groupBy(*keys).agg((F.count("*") / stride).alias("_n_slices"))
 
 
 def slice_growth(hot: DataFrame) -> float:
@@ -67,15 +82,24 @@ def find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> Cuts | None:
     """Choose cuts for the hot keys; None if there are none."""
+    return find_layout(rows, keys, order, reach).cuts
+
+
+def find_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> Layout:
+    """Estimate the number of rows and choose cuts for the hot keys, both from one sample."""
     sample, stride = thin_sample(rows.select(*keys, F.struct(*order).alias("_value")))
     with cached(sample):
+        sizes = _key_sizes(sample, keys, stride)
+        n_slices, largest = sizes.agg(F.sum("_n_slices"), F.max("_n_slices")).first()
+        n_rows = round((n_slices or 0) * _slice_rows(rows))
+        if (largest or 0) <= _HOT_SLICES:
+            return Layout(n_rows, None)
         hot = hot_keys(sample, keys, stride)
-        if hot.isEmpty():
-            return None
         hot_sample = sample.sample(1 / slice_growth(hot), seed=2).join(hot, list(keys), "left_semi")
         per_key = checkpointed(_cut_evenly(hot_sample, keys, stride, reach))
     longest, has_large_ties = per_key.agg(F.max(F.size("_cuts")), F.max("_n_tied") > stride).first()
-    return Cuts(per_key.drop("_n_tied"), reach, longest, has_large_ties) if longest else None
+    cuts = Cuts(per_key.drop("_n_tied"), reach, longest, has_large_ties) if longest else None
+    return Layout(n_rows, cuts)
 
 
 def _cut_evenly(sample: DataFrame, keys: Sequence[str], stride: int, reach: int) -> DataFrame:

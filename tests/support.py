@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,22 @@ def physical_plan(rows):
     return text.getvalue()
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that, after a ``with`` block, holds the totals of the stages that its thread ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        known = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        stages.extend(map(store.lastStageAttempt, known))
+
+
 def query(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder."""
     database = duckdb.connect()
