@@ -11,6 +11,7 @@ NAMES = [
     "track_resampling",
     "reporting_dead_zones",
     "section_crossing_speeds",
+    "wrong_way_runs",
 ]
 
 
