@@ -17,6 +17,8 @@ DEFAULT_LOT_ROWS = 20_000_000
 
 # Spark would start a task for each folder, whose reply far outweighs the name of its one file.
 _LISTING_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
+# With a file open for each lot, a task need not first sort all its rows by lot.
+_WRITING_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Replay:
@@ -41,11 +43,12 @@ class Replay:
         self._landed = files.OwnFolders(self._spark)
         self._is_new = not files.exists(self._spark, self.inbox)
         if self._is_new:
-            if job.reads_text:
-                self._lay_out_lines(_with_lots(rows, "file_id", by_delivery), whole_files)
-            else:
-                lots = _with_lots(rows, "received_s", by_delivery)
-                lots.write.parquet(self._waiting, "overwrite", partitionBy="lot")
+            with changed_settings(self._spark, {} if whole_files else _WRITING_WITHOUT_SORT):
+                if job.reads_text:
+                    self._lay_out_lines(_with_lots(rows, "file_id", by_delivery), whole_files)
+                else:
+                    lots = _with_lots(rows, "received_s", by_delivery)
+                    lots.write.parquet(self._waiting, "overwrite", partitionBy="lot")
             files.make_folder(self._spark, self.inbox)
 
     def arrivals(self) -> Iterator[int]:

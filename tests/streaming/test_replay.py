@@ -2,10 +2,18 @@
 
 from pathlib import Path
 
+import pytest
+
+from roadwatch.catalog import jobs
 from roadwatch.sources.tables import SCHEMAS
 from roadwatch.streaming.replay import Replay
 from roadwatch.streaming.traffic_reports import LivePromptAlerts
-from tests.support import assert_rows, frame
+from tests.messy_data import write_tables
+from tests.support import assert_rows, filled_in, frame, recorded_stages, standing
+
+NAMES = [
+    "stream_accident_alerts_by_arrival",
+]
 
 
 def test_whole_files_are_listed_without_tasks_and_two_lots_at_a_time(spark, tmp_path):
@@ -25,3 +33,14 @@ def test_whole_files_are_listed_without_tasks_and_two_lots_at_a_time(spark, tmp_
     assert_rows(replay.run().select("time1", "time2"), [(no, no + 3) for no in range(40)])
     assert listing_jobs.getCount() == n_before
     assert n_lots == [1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_lots_are_written_without_holding_their_rows(spark, tmp_path, name):
+    reports = filled_in([*standing((0, 30)), *standing((60, 90), delivery_no=1)])
+    with recorded_stages(spark) as stages:
+        jobs()[name](spark, write_tables(tmp_path, position_reports=reports))
+    [writing] = [stage for stage in stages if stage.outputRecords()]
+    assert writing.outputRecords() == len(reports)
+    # The table of deliveries takes one megabyte, and a sort at least one more.
+    assert writing.peakExecutionMemory() < 2 * 2**20
