@@ -14,6 +14,7 @@ from tests.support import assert_rows, filled_in, frame, recorded_stages, standi
 NAMES = [
     "stream_accident_alerts_by_arrival",
     "stream_approx_active_vehicles",
+    "stream_late_reports",
 ]
 
 
