@@ -12,6 +12,7 @@ NAMES = [
     "reporting_dead_zones",
     "section_crossing_speeds",
     "wrong_way_runs",
+    "delivery_delay_profile",
 ]
 
 
