@@ -21,6 +21,10 @@ _COARSEST_GRID = 32
 
 DENSE_CELL_ROWS = 256
 
+# Bloom filters for this many seconds, of this many 64-bit words each, take two megabytes.
+_FILTER_SECONDS = 2**14
+_FILTER_WORDS = 16
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -90,6 +94,24 @@ def without_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(rows, checkpointed(others.select(*keys).distinct()), keys, "left_anti")
 
 
+def with_key_possibly_in(rows: DataFrame, others: DataFrame, *keys: str, at: str) -> DataFrame:
+    """All rows whose key occurs among some other rows, and some more, without shuffling them.
+
+    ``at`` is the key column that holds a time. Each second has a small Bloom filter of its own, so
+    few rows pass from the seconds in which the others are rare, however many they are elsewhere.
+    The key columns must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    second = F.pmod(at, F.lit(_FILTER_SECONDS))
+    word_no = second * _FILTER_WORDS + F.pmod(F.shiftright(digest, 12), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    words = others.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    is_marked = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str
 ) -> DataFrame:

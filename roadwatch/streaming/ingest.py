@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadwatch.functions.measures import hour_no
+from roadwatch.operators.joins import with_key_possibly_in
 from roadwatch.plans.feed.parsing import (
     QUARANTINE_SCHEMA,
     classify_lines,
@@ -44,6 +45,7 @@ class LiveReportDedup(LiveJob):
 
     A copy may come any time later, so a state store would have to hold every report for ever.
     The output table is that memory already, and each micro-batch looks up only its own hours.
+    A few stragglers bring in whole earlier hours, so those are sifted before they are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -59,7 +61,8 @@ class LiveReportDedup(LiveJob):
 
     def _pass_on_new(self, reports: DataFrame, batch_no: int) -> None:
         hours = reports.agg(F.collect_set(hour_no("time_s"))).first()[0]
-        known = self._passed_on.read(hours).where(F.col("batch") < batch_no)
+        earlier = self._passed_on.read(hours).where(F.col("batch") < batch_no)
+        known = with_key_possibly_in(earlier, reports, *FIELDS, at="time_s")
         new = (
             reports.groupBy(*FIELDS)
             .agg(F.min(F.struct("delivery_no", "report_id")).alias("arrival"))
