@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import floor_div, is_moving
+from roadwatch.functions.measures import floor_div, is_moving, seconds_between
 from roadwatch.operators.graphs import connected_components
 from roadwatch.operators.joins import lookup_join, proximity_join, with_key_in, without_key_in
 from roadwatch.operators.ranking import top_per_group
+from roadwatch.operators.series import Series
+from roadwatch.operators.totals import greatest_of, least_of
 from roadwatch.schema import PLACE
 from roadwatch.sources.tables import read_reports
 from roadwatch.sources.workspace import checkpointed
@@ -14,12 +16,16 @@ from roadwatch.sources.workspace import checkpointed
 # More reports than this within meeting distance of each other are a crowd, not just traffic.
 CROWD_SIZE = 64
 MIN_SEGMENTS = 6
+WITHIN_S = 5
 _POINT = (*PLACE, "time_s", "pos")
 _PASSAGE = ("vid", "xway", "seg")
 
 
 def convoy_links(
-    points: DataFrame, within_s: int = 5, within_m: int = 100, min_segments: int = MIN_SEGMENTS
+    points: DataFrame,
+    within_s: int = WITHIN_S,
+    within_m: int = 100,
+    min_segments: int = MIN_SEGMENTS,
 ) -> DataFrame:
     """The pairs of vehicles, ``a`` below ``b``, whose points meet in enough different segments.
 
@@ -51,13 +57,20 @@ def convoy_links(
 
 def _moving_points(reports: DataFrame) -> DataFrame:
     """Where vehicles were on the move. An id on two highways in one second is not one vehicle."""
-    shared = (
-        reports.groupBy("vid", "time_s")
-        .agg((F.min("xway") != F.max("xway")).alias("is_shared"))
-        .where("is_shared")
+    seconds = Series.of_distinct(
+        reports, ["vid"], ["time_s"], low=least_of("xway"), high=greatest_of("xway")
     )
+    shared = seconds.rows.where(F.col("low") != F.col("high"))
     moving = reports.where(is_moving()).select(*_POINT, "vid")
-    return without_key_in(moving, shared, "vid").distinct()
+    return without_key_in(moving, shared, "vid")
+
+
+def _in_company(points: DataFrame, within_s: int) -> DataFrame:
+    """The distinct points with another in their segment ``within_s``. No other can meet anyone."""
+    passing = Series.of_distinct(points, PLACE, ["time_s", "pos", "vid"])
+    gaps = seconds_between("prev_time_s", "time_s"), seconds_between("time_s", "next_time_s")
+    neighboured = passing.with_previous("time_s").with_next("time_s")
+    return neighboured.rows.where(F.least(*gaps) <= within_s).select(*_POINT, "vid")
 
 
 def _most_crowded_passages(points: DataFrame, within: dict[str, int], n: int) -> DataFrame:
@@ -72,10 +85,10 @@ def _most_crowded_passages(points: DataFrame, within: dict[str, int], n: int) ->
 def convoy_groups(reports: DataFrame, min_segments: int = MIN_SEGMENTS, **reach: int) -> DataFrame:
     """Each vehicle with :func:`convoy_links`, their number, and its group, named after the least.
 
-    Vehicles with the very same points are *twins*. They have the same links, so only the first of
-    them is paired with others, and the rest are counted.
+    Vehicles with the very same points in company are *twins*. They have the same links, so only the
+    first of them is paired with others, and the rest are counted.
     """
-    points = checkpointed(_moving_points(reports))
+    points = checkpointed(_in_company(_moving_points(reports), reach.get("within_s", WITHIN_S)))
     twins = checkpointed(_twins(points, min_segments))
     is_first = F.col("vid") == F.col("first")
     firsts = without_key_in(points, twins.where(~is_first), "vid")

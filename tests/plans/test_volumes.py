@@ -2,10 +2,23 @@
 
 from roadwatch.plans.feed.traffic_reports import feeds_a_report
 from roadwatch.plans.tracks.repair import track_repair
+from roadwatch.plans.traffic.convoys import convoy_groups
 from roadwatch.sources.tables import read_reports
-from tests.support import physical_plan
+from tests.support import archive, assert_rows, crossing, physical_plan, recorded_stages
 
 
 def test_filtering_repaired_tracks_does_not_judge_their_steps_again(spark, small_data):
     plan = physical_plan(track_repair(read_reports(spark, small_data)).where(feeds_a_report()))
     assert "next_pos" not in plan and "prev_spd" not in plan
+
+
+def test_vehicles_that_drive_alone_are_not_shuffled_to_be_paired(spark):
+    starts = {**{vid: 6 * vid for vid in range(1, 1000)}, 1000: 1}
+    reports = [
+        report
+        for vid, start in starts.items()
+        for report in crossing(range(start, start + 180, 30), range(6), vid=vid)
+    ]
+    with recorded_stages(spark) as stages:
+        assert_rows(convoy_groups(archive(spark, reports)), [(1, 1, 2, 1), (1000, 1, 2, 1)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(reports)
