@@ -13,6 +13,7 @@ NAMES = [
     "section_crossing_speeds",
     "wrong_way_runs",
     "delivery_delay_profile",
+    "work_zone_exit_fines",
 ]
 
 
