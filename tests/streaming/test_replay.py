@@ -16,6 +16,7 @@ NAMES = [
     "stream_approx_active_vehicles",
     "stream_late_reports",
     "stream_speed_fines",
+    "stream_vehicle_last_seen",
 ]
 
 
