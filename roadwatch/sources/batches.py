@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadwatch.operators.sizing import spread
 from roadwatch.sources import files
 
 DELETED = "is_deleted"
@@ -237,7 +238,8 @@ class KeyedTable:
 
         ``matching`` holds values of some key columns, and narrows the read to the rows with those.
         """
-        changes = self._changes.read(self._unfolded())
+        unfolded = self._unfolded()
+        changes = self._changes.read(unfolded)
         if partitions is None:
             partitions = files.numbered(self._spark, self._snapshot_folder, "partition")
         else:
@@ -250,7 +252,9 @@ class KeyedTable:
             snapshot = snapshot.join(wanted, wanted.columns, "left_semi")
             changes = changes.join(wanted, wanted.columns, "left_semi")
         values = [name for name in [*self._schema.names, DELETED] if name not in self._keys]
-        newest = changes.groupBy(*self._keys).agg(
+        n_changes = changes.count() if unfolded and matching is None else 0
+        versions = spread(changes, n_changes, *self._keys)
+        newest = versions.groupBy(*self._keys).agg(
             *(F.max_by(name, _VERSION).alias(name) for name in values)
         )
         untouched = snapshot.join(changes, self._keys, "left_anti")

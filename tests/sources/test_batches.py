@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadwatch.sources.batches import AppendTable, Backlog, KeyedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, setting
 
 SCHEMA = "key INT, value STRING"
 
@@ -79,3 +79,14 @@ def test_a_backlog_keeps_what_waits_and_frees_the_rest(spark, tmp_path):
     reopened = Backlog(spark, str(tmp_path), SCHEMA)
     assert_rows(reopened.read(), [(key, "later") for key in range(10, 14)])
     assert {folder.name for folder in tmp_path.glob("*/batch=*")} == {"batch=3"}
+
+
+def test_many_changes_are_read_by_tasks_of_bounded_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for value in ("old", "new"):
+        table.write(frame(spark, [(key, value) for key in range(2000)], SCHEMA))
+    with setting(spark, "spark.roadwatch.taskRows", "200"):
+        rows = table.read()
+    assert_rows(rows, [(key, "new") for key in range(2000)])
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 200
