@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.series import Series
 from roadwatch.schema import FIELDS, REPORT_SCHEMA
 from roadwatch.sources import files
 from roadwatch.sources.batches import KeyedTable
@@ -35,7 +36,7 @@ class CorrectedArchive:
 
     def create(self, archive: DataFrame) -> None:
         """Store the archive as it was before any correction, unless that has been done."""
-        originals = archive.select("report_id", *FIELDS).distinct()
+        originals = Series.of_distinct(archive, ["report_id"], FIELDS).rows
         marks = {
             "correction_id": F.lit(None).cast("long"),
             "is_delete": F.lit(False),

@@ -14,6 +14,7 @@ NAMES = [
     "wrong_way_runs",
     "delivery_delay_profile",
     "work_zone_exit_fines",
+    "archive_merge_corrections",
 ]
 
 
