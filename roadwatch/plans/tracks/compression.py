@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import polylines
 from roadwatch.functions.measures import HOUR_S, floor_div
+from roadwatch.operators.sizing import spread
+from roadwatch.plans.tracks.resampling import track_points
 from roadwatch.schema import TRACK
 from roadwatch.sources.tables import read_reports, write_table
 from roadwatch.sources.workspace import output_folder
@@ -25,11 +27,12 @@ def track_compression(reports: DataFrame, tolerance_m: float = 100) -> DataFrame
     second at most, that bounds what a task holds.
     """
     block = [*TRACK, "block"]
-    seconds = reports.groupBy(*TRACK, "time_s").agg(F.min("pos").alias("pos"))
-    points = seconds.withColumn("block", floor_div("time_s", _BLOCK_S))
+    seconds = track_points(reports)
+    day = floor_div("time_s", _BLOCK_S).alias("block")
+    points = seconds.rows.select(*TRACK, "time_s", "pos", day)
     simplify = partial(polylines.simplify_tracks, keys=block, tolerance=tolerance_m)
     return (
-        points.repartition(*block)
+        spread(points.repartition(*block), seconds.n_rows, *block)
         .sortWithinPartitions(*block, "time_s")
         .mapInPandas(simplify, points.schema)
         .select(*TRACK, "time_s", "pos")
