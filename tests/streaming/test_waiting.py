@@ -1,12 +1,14 @@
 """Reports wait for their turn on disk, so the state store does not grow with the traffic."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.streaming.approach_warnings import LiveAccidentWarnings
+from roadwatch.streaming.replay import Replay
 from roadwatch.streaming.sections import LiveExitFines
 from roadwatch.streaming.stop_board import LiveStopBoard
 from tests.streaming.test_timing import at, feeding
-from tests.support import crossing, standing
+from tests.support import crossing, many_reports, recorded_stages, standing
 
 TIMES = range(0, 180, 30)
 VEHICLES = range(200, 250)
@@ -27,3 +29,22 @@ def test_the_state_has_one_row_per_second_however_many_vehicles_report(spark, tm
         assert query.lastProgress.stateOperators[0].numRowsTotal == len(TIMES)
         job.finish(query)
     assert job.result().count() == len(VEHICLES)
+
+
+def test_a_release_reads_little_of_what_still_waits(spark, tmp_path, monkeypatch):
+    time_s = F.when(F.col("id") % 1000 == 0, 0).otherwise(1000)
+    reports = many_reports(spark, 200_000, time_s=time_s, received_s=F.lit(1000))
+    job, releases = LiveExitFines(spark, str(tmp_path), delay_s=1000), []
+
+    def count(release):
+        with recorded_stages(spark) as stages:
+            n_released = release.reports.count()
+        releases.append((n_released, sum(stage.inputRecords() for stage in stages)))
+
+    monkeypatch.setattr(job.detectors[0], "advance", count)
+    later = many_reports(spark, 1, time_s=F.lit(1500), received_s=F.lit(1500))
+    replay = Replay(reports.union(later), job)
+    for _ in replay.arrivals():
+        job.watch(replay.inbox, availableNow=True).awaitTermination()
+    [(n_released, n_read)] = releases
+    assert n_released == 200 and n_read < 50_000

@@ -8,11 +8,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.session import changed_settings
+from roadwatch.sources.batches import as_struct
 
 DUCKDB_TYPES = {
     "int": "INTEGER",
@@ -49,6 +51,14 @@ def archive(spark, reports):
     return frame(spark, [report.values() for report in filled_in(reports)], ARCHIVE_SCHEMA)
 
 
+def many_reports(spark, n_reports, **columns):
+    """An archive in one partition, of usual reports but for some columns computed from ``id``."""
+    usual = {name: F.lit(value) for name, value in filled_in([{}])[0].items()}
+    values = {**usual, "report_id": F.col("id"), **columns}
+    typed = (values[f.name].cast(f.dataType).alias(f.name) for f in as_struct(ARCHIVE_SCHEMA))
+    return spark.range(0, n_reports, 1, 1).select(*typed)
+
+
 def standing(times, **values):
     """Zero-speed reports from one position at some times."""
     return [{"time_s": time_s, "spd": 0, **values} for time_s in times]
