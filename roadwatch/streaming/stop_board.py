@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_moving, is_standing
-from roadwatch.operators.joins import with_key_in
+from roadwatch.operators.joins import lookup_join
 from roadwatch.operators.ranking import top_per_group
 from roadwatch.operators.series import Series
 from roadwatch.operators.totals import greatest_of, least_of
@@ -28,7 +28,7 @@ def with_clearance(stops: DataFrame, reports: DataFrame) -> DataFrame:
     That is the vehicle's next moving second, unless this is still at the stop's position; then it
     is the first change of position after that. One backward pass over its seconds finds both.
     """
-    moving = with_key_in(reports.where(is_moving()), stops, "vid")
+    moving = checkpointed(_moving_after(stops, reports))
     seconds = Series.of_distinct(
         moving, ["vid"], ["time_s"], low=least_of("pos"), high=greatest_of("pos")
     ).with_next("time_s", "low", "high")
@@ -50,6 +50,14 @@ def with_clearance(stops: DataFrame, reports: DataFrame) -> DataFrame:
     return ahead.where(~F.col("is_move")).select(*stops.columns, cleared_s.alias("cleared_s"))
 
 
+def _moving_after(stops: DataFrame, reports: DataFrame) -> DataFrame:
+    """The moving reports that follow some stop of their vehicle, as no others can clear one."""
+    first_ends = checkpointed(stops.groupBy("vid").agg(F.min("time2").alias("first_end_s")))
+    moving = reports.where(is_moving()).select("vid", "time_s", "pos")
+    of_stopped = lookup_join(moving, first_ends, ["vid"])
+    return of_stopped.where(F.col("time_s") > F.col("first_end_s")).drop("first_end_s")
+
+
 class StopDetector(Detector):
     """Remembers the stops that await clearing, and each vehicle's last run, which may yet grow."""
 
