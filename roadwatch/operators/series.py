@@ -29,6 +29,7 @@ from roadwatch.operators.totals import POSITION, Total, over_pieces, over_rows
 from roadwatch.sources.workspace import checkpointed
 
 _TIE_BREAK = "_tie_break"
+_SHARE = "_share"
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,10 @@ class Series:
         n_rows, cuts = find_layout(rows, keys, order, reach)
         series = cls(rows, tuple(keys), tuple(order), reach, False, n_rows)._sliced(cuts)
         if cuts and cuts.has_large_ties:
-            return series._folded(totals)._spread()
+            return series._folded_by_share(totals)._spread()._folded(over_pieces(totals))
         # With few repeats to fold beforehand, one shuffle serves the grouping and the window.
         gathered = replace(series, frame=series.frame.repartition(*series.partition))
-        return gathered._spread()._folded(totals)
+        return gathered._spread()._folded(over_rows(totals))
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -141,11 +142,17 @@ class Series:
     def _spread(self) -> Series:
         return replace(self, frame=spread(self.frame, self.n_rows, *self.partition))
 
-    def _folded(self, totals: Mapping[str, Total]) -> Series:
+    def _folded(self, aggregates: Sequence[Column]) -> Series:
         columns = [*self.partition, *self.order, *([IS_MARGIN] if self.is_sliced else [])]
-        if not totals:
+        if not aggregates:
             return replace(self, frame=self.frame.select(*columns).distinct())
-        return replace(self, frame=self.frame.groupBy(*columns).agg(*over_rows(totals)))
+        return replace(self, frame=self.frame.groupBy(*columns).agg(*aggregates))
+
+    def _folded_by_share(self, totals: Mapping[str, Total]) -> Series:
+        """Fold each input partition's rows apart, so that a flood of ties meets in no one task."""
+        marked = self.frame.withColumn(_SHARE, F.spark_partition_id())
+        shares = replace(self, frame=marked, keys=(*self.keys, _SHARE))
+        return replace(self, frame=shares._spread()._folded(over_rows(totals)).frame.drop(_SHARE))
 
     def _with_shifted(self, sources: Mapping[str, tuple[str, int]]) -> Series:
         window = self._window()

@@ -1,10 +1,11 @@
 """More reports make more tasks, not larger ones, and the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.catalog import jobs
-from roadwatch.sources.tables import read_reports
-from tests.support import assert_rows, recorded_stages, rows_of, setting
+from roadwatch.sources.tables import read_reports, read_table, write_table
+from tests.support import assert_rows, many_reports, recorded_stages, rows_of, setting
 
 TASK_ROWS = 150
 NAMES = [
@@ -17,6 +18,9 @@ NAMES = [
     "archive_merge_corrections",
     "track_compression",
 ]
+FLOODED_NAMES = [
+    "reporting_dead_zones",
+]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -32,3 +36,29 @@ def test_the_reports_are_dealt_over_tasks_of_bounded_size(spark, small_data, nam
     large = [stage for stage in stages if stage.shuffleReadRecords() > 0.8 * n_reports]
     assert large
     assert all(stage.shuffleReadRecords() < 1.2 * TASK_ROWS * stage.numTasks() for stage in large)
+
+
+@pytest.fixture(scope="module")
+def flooded_data(spark, small_data, tmp_path_factory):
+    """The small tables with a made-up flood: one report, stored again and again."""
+    folder = str(tmp_path_factory.mktemp("flooded"))
+    flood = many_reports(spark, 1200, report_id=F.lit(0), vid=F.lit(-1), xway=F.lit(-1))
+    reports = read_reports(spark, small_data).union(flood).repartition(4)
+    write_table(reports, folder, "position_reports.parquet")
+    write_table(read_table(spark, small_data, "work_zones"), folder, "work_zones.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", FLOODED_NAMES)
+def test_a_flood_of_copies_leaves_the_tasks_bounded(spark, small_data, flooded_data, name):
+    run, n_others = jobs()[name], read_reports(spark, small_data).count()
+    expected = rows_of(run(spark, flooded_data))
+    with (
+        setting(spark, "spark.roadwatch.taskRows", str(TASK_ROWS)),
+        setting(spark, "spark.roadwatch.sliceRows", "400"),
+        recorded_stages(spark) as stages,
+    ):
+        assert_rows(run(spark, flooded_data), expected)
+    large = [stage for stage in stages if stage.shuffleReadRecords() > 0.8 * n_others]
+    assert large
+    assert all(stage.shuffleReadRecords() < 1.2 * TASK_ROWS * stage.numTasks() for stage in large)
