@@ -1,4 +1,4 @@
-"""Shuffles whose tasks get a bounded number of rows, however large the input.
+"""Shuffles and scans whose tasks get a bounded number of rows, however large the input.
 
 Adaptive execution sizes tasks by compressed bytes. Reports compress so well that such a task gets
 millions, which take twenty times that space once they are grouped and sorted.
@@ -6,11 +6,30 @@ millions, which take twenty times that space once they are grouped and sorted.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.roadwatch.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
+# A little more than a report takes in a Parquet file.
+_REPORT_BYTES = 16
+# As many small files as Spark's own defaults give one task.
+_FILES_PER_TASK = 32
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should get at most."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def bounded_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings that give a task about :func:`task_rows` reports, from files of at most so many."""
+    n_bytes = task_rows(spark) * _REPORT_BYTES
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.files.openCostInBytes": str(math.ceil(n_bytes / _FILES_PER_TASK)),
+    }
+
 
 def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Deal about ``n_rows`` rows by key over enough tasks, or leave them if one task will do.
@@ -18,8 +37,7 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     A grouping or window over those keys then needs no shuffle of its own.
     """
     spark = rows.sparkSession
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    if n_rows <= task_rows:
+    if n_rows <= task_rows(spark):
         return rows
     n_cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(n_rows / task_rows / n_cores) * n_cores, *keys)
+    return rows.repartition(math.ceil(n_rows / task_rows(spark) / n_cores) * n_cores, *keys)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
+from roadwatch.operators.sizing import bounded_scans, task_rows
 from roadwatch.schema import DELIVERY_S
 from roadwatch.session import changed_settings
 from roadwatch.sources import files
@@ -26,7 +27,8 @@ class Replay:
 
     A lot is one micro-batch of about ``spark.roadwatch.replayRows`` rows in order of arrival, from
     several deliveries unless ``by_delivery``. With ``whole_files``, feed lines are restored to
-    their own files, in order, which costs a shuffle.
+    their own files, in order, which costs a shuffle. Reports are stored and read in pieces of
+    about ``spark.roadwatch.taskRows``, so a larger lot makes more tasks rather than larger ones.
 
     A replay that was interrupted goes on with the lots that it had not yet moved. One that runs
     through in one go removes its copy of the rows at the end.
@@ -48,7 +50,8 @@ class Replay:
                     self._lay_out_lines(_with_lots(rows, "file_id", by_delivery), whole_files)
                 else:
                     lots = _with_lots(rows, "received_s", by_delivery)
-                    lots.write.parquet(self._waiting, "overwrite", partitionBy="lot")
+                    writer = lots.write.option("maxRecordsPerFile", task_rows(self._spark))
+                    writer.parquet(self._waiting, "overwrite", partitionBy="lot")
             files.make_folder(self._spark, self.inbox)
 
     def arrivals(self) -> Iterator[int]:
@@ -61,7 +64,9 @@ class Replay:
         """Run the job over all lots to the end of its input, and return its result."""
         lots = self._lots()
         feed = self._feed_run_by_run if self._whole_files else self._feed_one_query
-        with changed_settings(self._spark, _LISTING_WITHOUT_TASKS if self._whole_files else {}):
+        listing = _LISTING_WITHOUT_TASKS if self._whole_files else {}
+        scanning = {} if self._job.reads_text else bounded_scans(self._spark)
+        with changed_settings(self._spark, {**listing, **scanning}):
             if lots[:-1]:
                 feed(lots[:-1])
             if lots:

@@ -3,13 +3,25 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.catalog import jobs
-from roadwatch.sources.tables import SCHEMAS
+from roadwatch.sources.tables import SCHEMAS, write_table
+from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.replay import Replay
 from roadwatch.streaming.traffic_reports import LivePromptAlerts
 from tests.messy_data import write_tables
-from tests.support import assert_rows, filled_in, frame, recorded_stages, standing
+from tests.support import (
+    assert_rows,
+    filled_in,
+    frame,
+    many_reports,
+    recorded_stages,
+    rows_of,
+    rows_per_task,
+    setting,
+    standing,
+)
 
 NAMES = [
     "stream_accident_alerts_by_arrival",
@@ -20,6 +32,9 @@ NAMES = [
     "stream_segment_traffic",
     "stream_section_speeds_on_time",
 ]
+BOUNDED_NAMES = [
+    "stream_approx_active_vehicles",
+]
 
 
 def test_whole_files_are_listed_without_tasks_and_two_lots_at_a_time(spark, tmp_path):
@@ -50,3 +65,24 @@ def test_lots_are_written_without_holding_their_rows(spark, tmp_path, name):
     assert writing.outputRecords() == len(reports)
     # The table of deliveries takes one megabyte, and a sort at least one more.
     assert writing.peakExecutionMemory() < 2 * 2**20
+
+
+@pytest.mark.parametrize("name", BOUNDED_NAMES)
+def test_a_large_lot_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, name):
+    no, n_reports = F.col("id"), 300 * spark.sparkContext.defaultParallelism
+    drives = {"vid": no / 5, "seg": 52 + no % 5, "time_s": no, "spd": F.lit(95)}
+    straggler = many_reports(spark, 1, report_id=F.lit(-1), seg=F.lit(52), delivery_no=F.lit(1))
+    reports = many_reports(spark, n_reports, **drives).union(straggler)
+    write_table(reports, str(tmp_path), "position_reports.parquet")
+    expected, start, run_ids = rows_of(jobs()[name](spark, str(tmp_path))), LiveJob.start, []
+
+    def start_and_note(job, stream, **trigger):
+        query = start(job, stream, **trigger)
+        run_ids.append(query.runId)
+        return query
+
+    monkeypatch.setattr(LiveJob, "start", start_and_note)
+    with setting(spark, "spark.roadwatch.taskRows", "150"):
+        assert_rows(jobs()[name](spark, str(tmp_path)), expected)
+    sizes = [n_rows for run_id in run_ids for n_rows in rows_per_task(spark, run_id)]
+    assert expected and sum(sizes) >= n_reports and max(sizes) <= 150

@@ -95,6 +95,17 @@ def recorded_stages(spark):
         stages.extend(map(store.lastStageAttempt, known))
 
 
+def rows_per_task(spark, group):
+    """How many rows each task of a job group's first job read from files."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    first_job = min(tracker.getJobIdsForGroup(group))
+    for stage in tracker.getJobInfo(first_job).stageIds:
+        tasks = store.taskList(stage, 0, 2**31 - 1)
+        for no in range(tasks.size()):
+            yield tasks.apply(no).taskMetrics().get().inputMetrics().recordsRead()
+
+
 def query(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder."""
     database = duckdb.connect()
