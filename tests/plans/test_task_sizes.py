@@ -21,6 +21,7 @@ NAMES = [
 FLOODED_NAMES = [
     "reporting_dead_zones",
     "section_crossing_speeds",
+    "wrong_way_runs",
 ]
 
 
