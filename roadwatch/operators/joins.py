@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
 from roadwatch.operators.series import Series
-from roadwatch.operators.slicing import hot_keys, slice_growth, thin_sample
+from roadwatch.operators.sizing import spread
+from roadwatch.operators.slicing import estimated_rows, hot_keys, slice_growth, thin_sample
 from roadwatch.operators.totals import greatest_of
 from roadwatch.session import shuffle_partitions
-from roadwatch.sources.workspace import checkpointed
+from roadwatch.sources.workspace import cached, checkpointed
 
 BROADCAST_ROWS_SETTING = "spark.roadwatch.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -57,7 +58,8 @@ def salted_join(
     """An inner, left, semi or anti join of rows that may have hot keys to a table of any size.
 
     The rows of each hot key are salted by the partition they are in, and the table has that key
-    once for every salt.
+    once for every salt. The table is dealt over enough tasks for the rows, which follow it there
+    unless Spark can broadcast it after all.
     """
     return _salted_lookup(rows, keys, how)(table)
 
@@ -66,9 +68,15 @@ def _salted_lookup(
     rows: DataFrame, keys: Sequence[str], how: str
 ) -> Callable[[DataFrame], DataFrame]:
     sample, stride = thin_sample(rows.select(*keys))
-    hot = checkpointed(hot_keys(sample, keys, stride))
+    with cached(sample):
+        n_rows = estimated_rows(sample, stride)
+        hot = checkpointed(hot_keys(sample, keys, stride))
+
+    def joined(side: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+        return side.join(spread(table, n_rows, *on), list(on), how)
+
     if hot.isEmpty():
-        return lambda table: rows.join(table, list(keys), how)
+        return lambda table: joined(rows, table, *keys)
     # As a struct, a key is matched even if it has nulls, which may well be the commonest values.
     key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys))
     n_salts = F.ceil(F.col("_n_slices") / slice_growth(hot)).cast("int")
@@ -79,9 +87,9 @@ def _salted_lookup(
         counted = marked.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1)))
         return counted.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
-    spread = salted(rows, F.spark_partition_id() % F.col("_n_salts"))
+    dealt = salted(rows, F.spark_partition_id() % F.col("_n_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-    return lambda table: spread.join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+    return lambda table: joined(dealt, salted(table, every_salt), *keys, "_salt").drop("_salt")
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

@@ -60,6 +60,11 @@ def thin_sample(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sample(stride / slice_rows, seed=1), stride
 
 
+def estimated_rows(sample: DataFrame, stride: int) -> int:
+    """About how many rows a :func:`thin_sample` was taken from."""
+    return round(sample.count() / stride * _slice_rows(sample))
+
+
 def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 

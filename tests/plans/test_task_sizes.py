@@ -23,6 +23,7 @@ FLOODED_NAMES = [
     "section_crossing_speeds",
     "wrong_way_runs",
     "delivery_delay_profile",
+    "work_zone_exit_fines",
 ]
 
 
@@ -65,3 +66,17 @@ def test_a_flood_of_copies_leaves_the_tasks_bounded(spark, small_data, flooded_d
     large = [stage for stage in stages if stage.shuffleReadRecords() > 0.8 * n_others]
     assert large
     assert all(stage.shuffleReadRecords() < 1.2 * TASK_ROWS * stage.numTasks() for stage in large)
+
+
+def test_zones_too_many_to_broadcast_are_joined_in_bounded_tasks(spark, small_data, no_broadcasts):
+    run, n_reports = jobs()["work_zone_exit_fines"], read_reports(spark, small_data).count()
+    expected = rows_of(run(spark, small_data))
+    with (
+        setting(spark, "spark.roadwatch.taskRows", str(TASK_ROWS)),
+        setting(spark, "spark.roadwatch.sliceRows", "400"),
+        recorded_stages(spark) as stages,
+    ):
+        assert_rows(run(spark, small_data), expected)
+    large = [stage for stage in stages if stage.shuffleReadRecords() > 0.8 * n_reports]
+    assert expected and large
+    assert all(stage.shuffleReadRecords() < 1.2 * TASK_ROWS * stage.numTasks() for stage in large)
