@@ -8,6 +8,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.session import changed_settings
+from roadwatch.sources.workspace import checkpointed
+
 TASK_ROWS_SETTING = "spark.roadwatch.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
@@ -15,6 +18,8 @@ DEFAULT_TASK_ROWS = 500_000
 _REPORT_BYTES = 16
 # As many small files as Spark's own defaults give one task.
 _FILES_PER_TASK = 32
+# A task that groups and sorts holds each row about this often; one that only deals them out, once.
+_COPIES_HELD = 3
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -24,7 +29,22 @@ def task_rows(spark: SparkSession) -> int:
 
 def bounded_scans(spark: SparkSession) -> dict[str, str]:
     """Settings that give a task about :func:`task_rows` reports, from files of at most so many."""
-    n_bytes = task_rows(spark) * _REPORT_BYTES
+    return _scans_of(task_rows(spark))
+
+
+def bounded_checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint the outcome of a shuffle of reports, with bounded tasks on its reading side too.
+
+    A task that feeds more than 200 others holds all the rows it read, to order them by receiver.
+    Spark sizes a scan only as it runs, so the bound cannot be left in a plan that runs later.
+    """
+    spark = rows.sparkSession
+    with changed_settings(spark, _scans_of(_COPIES_HELD * task_rows(spark))):
+        return checkpointed(rows)
+
+
+def _scans_of(n_reports: int) -> dict[str, str]:
+    n_bytes = n_reports * _REPORT_BYTES
     return {
         "spark.sql.files.maxPartitionBytes": str(n_bytes),
         "spark.sql.files.openCostInBytes": str(math.ceil(n_bytes / _FILES_PER_TASK)),

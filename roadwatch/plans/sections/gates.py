@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import metres_between, mph, step_seconds, travel_sign
 from roadwatch.operators.series import Series
+from roadwatch.operators.sizing import bounded_checkpoint
 from roadwatch.schema import DIRECTIONS, MAX_METRES_PER_SECOND, MAX_SILENCE_S, TRACK
 from roadwatch.sources.tables import read_reports
-from roadwatch.sources.workspace import checkpointed
 
 # The positions at which segment 52 begins and segment 56 ends.
 SECTION_GATES = (83_668, 91_713)
@@ -46,7 +46,7 @@ def section_crossing_speeds(
 
     Only positions count, not segments. ``time2`` is the time of the report that showed the exit.
     """
-    crossings = checkpointed(gate_crossings(reports, gates))
+    crossings = bounded_checkpoint(gate_crossings(reports, gates))
     in_order = Series.of(crossings, TRACK, ["time_s", "is_exit"])
     length = F.lit(float(abs(gates[1] - gates[0])))
     return (

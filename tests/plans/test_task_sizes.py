@@ -25,6 +25,9 @@ FLOODED_NAMES = [
     "delivery_delay_profile",
     "work_zone_exit_fines",
 ]
+SCANNING_NAMES = [
+    "section_crossing_speeds",
+]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -80,3 +83,32 @@ def test_zones_too_many_to_broadcast_are_joined_in_bounded_tasks(spark, small_da
     large = [stage for stage in stages if stage.shuffleReadRecords() > 0.8 * n_reports]
     assert expected and large
     assert all(stage.shuffleReadRecords() < 1.2 * TASK_ROWS * stage.numTasks() for stage in large)
+
+
+@pytest.fixture(scope="module")
+def data_in_many_files(spark, tmp_path_factory):
+    """Eight files a core, of vehicles that drive through the section and back, again and again."""
+    folder, no = str(tmp_path_factory.mktemp("many_files")), F.col("id")
+    n_reports = 8 * TASK_ROWS * spark.sparkContext.defaultParallelism
+    drives = {"vid": no / 600, "time_s": no * 30, "pos": 93_000 - F.abs(no % 20 - 10) * 1000}
+    writer = many_reports(spark, n_reports, **drives).write.option("maxRecordsPerFile", TASK_ROWS)
+    writer.parquet(f"{folder}/position_reports.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("slice_rows", ["1000", "100"], ids=["uncut", "sliced"])
+@pytest.mark.parametrize("name", SCANNING_NAMES)
+def test_the_tasks_that_feed_a_shuffle_are_bounded(spark, data_in_many_files, name, slice_rows):
+    run, n_reports = jobs()[name], read_reports(spark, data_in_many_files).count()
+    expected, settings = rows_of(run(spark, data_in_many_files)), spark.conf.getAll
+    with (
+        setting(spark, "spark.roadwatch.taskRows", str(TASK_ROWS)),
+        setting(spark, "spark.roadwatch.sliceRows", slice_rows),
+        recorded_stages(spark) as stages,
+    ):
+        assert_rows(run(spark, data_in_many_files), expected)
+    scans = [stage for stage in stages if stage.inputRecords() == n_reports]
+    feeding = [stage for stage in scans if stage.shuffleWriteRecords() >= n_reports]
+    first = min(feeding, key=lambda stage: stage.stageId())
+    assert expected and n_reports <= 3 * TASK_ROWS * first.numTasks()
+    assert spark.conf.getAll == settings
