@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sizing import spread
+from roadwatch.operators.sizing import bounded_checkpoint, spread
 from roadwatch.operators.slicing import (
     IS_HOT,
     IS_MARGIN,
@@ -184,7 +184,7 @@ class Series:
         The rows that open a slice in the middle of a run have number 0 there, so they come out
         with the number of the run that they continue.
         """
-        pieces = checkpointed(pieces)
+        pieces = bounded_checkpoint(pieces)
         hot = pieces.where(IS_HOT)
         offsets = (
             hot.groupBy(*self.keys, SLICE)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import metres_apart, metres_between, seconds_between, travel_sign
 from roadwatch.operators.series import Series
+from roadwatch.operators.sizing import bounded_checkpoint
 from roadwatch.operators.totals import greatest_of, least_of, row_count, sum_of
 from roadwatch.schema import DIRECTIONS, MAX_STEP_M, REGULAR_STEP_S, TRACK
 from roadwatch.sources.tables import read_reports
@@ -31,7 +32,7 @@ def wrong_way_runs(reports: DataFrame, min_steps: int = 3, min_step_m: int = 50)
         n_steps=row_count(),
         distance_m=sum_of(metres_apart("pos_1", "pos")),
     )
-    return runs.where(F.col("n_steps") >= min_steps).drop("run_no")
+    return bounded_checkpoint(runs.where(F.col("n_steps") >= min_steps).drop("run_no"))
 
 
 def run_wrong_way_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ FLOODED_NAMES = [
 ]
 SCANNING_NAMES = [
     "section_crossing_speeds",
+    "wrong_way_runs",
 ]
 
 
