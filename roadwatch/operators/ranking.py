@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.series import Series
+from roadwatch.operators.sizing import bounded_checkpoint
 from roadwatch.operators.totals import sum_of
-from roadwatch.sources.workspace import checkpointed
 
 
 def top_per_group(
@@ -31,8 +31,8 @@ def ranked_histogram(
     ``n_all`` those of the group. Further ``aggregates`` are taken over the rows with that value.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"), *aggregates)
-    ascending = Series.of(checkpointed(counts), keys, [value]).running(n_up_to=sum_of("n_equal"))
-    return ascending.withColumnRenamed("final_n_up_to", "n_all")
+    ascending = Series.of(bounded_checkpoint(counts), keys, [value])
+    return ascending.running(n_up_to=sum_of("n_equal")).withColumnRenamed("final_n_up_to", "n_all")
 
 
 def percentile(value: str, percent: int) -> Column:
