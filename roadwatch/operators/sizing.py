@@ -27,6 +27,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks some rows need: one, or else equally many for each core."""
+    if n_rows <= task_rows(spark):
+        return 1
+    n_cores = spark.sparkContext.defaultParallelism
+    return math.ceil(n_rows / task_rows(spark) / n_cores) * n_cores
+
+
 def bounded_scans(spark: SparkSession) -> dict[str, str]:
     """Settings that give a task about :func:`task_rows` reports, from files of at most so many."""
     return _scans_of(task_rows(spark))
@@ -56,8 +64,5 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 
     A grouping or window over those keys then needs no shuffle of its own.
     """
-    spark = rows.sparkSession
-    if n_rows <= task_rows(spark):
-        return rows
-    n_cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(n_rows / task_rows(spark) / n_cores) * n_cores, *keys)
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    return rows if n_tasks == 1 else rows.repartition(n_tasks, *keys)

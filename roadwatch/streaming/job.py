@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadwatch.operators.sizing import task_count
 from roadwatch.schema import ARCHIVE_SCHEMA, END_OF_TIME_S
-from roadwatch.session import changed_settings, is_local
+from roadwatch.session import changed_settings, is_local, shuffle_partitions
 from roadwatch.sources import files
 from roadwatch.sources.text import check_paths, stream_lines
 from roadwatch.sources.workspace import output_folder
@@ -45,6 +46,12 @@ def _query_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def _state_settings(spark: SparkSession, batch_rows: int) -> dict[str, str]:
+    """More state partitions than the session has, if micro-batches of some size need them."""
+    n_partitions = max(shuffle_partitions(spark), task_count(spark, batch_rows))
+    return {"spark.sql.shuffle.partitions": str(n_partitions)}
+
+
 class LiveJob(ABC):
     """A streaming query that resumes from whatever its folder holds; by default a new folder.
 
@@ -58,18 +65,29 @@ class LiveJob(ABC):
         self.folder = output_folder(spark, folder)
         self._signals, self._finished = self.path(STATE, "signals"), self.path(STATE, "finished")
         self._stream: DataFrame | None = None
+        self._batch_rows = 0
 
     def path(self, *names: str) -> str:
         """A path in the job's folder."""
         return files.child(self.folder, *names)
 
+    def expect_batches_of(self, n_rows: int) -> None:
+        """Have the state shared among enough tasks for micro-batches of so many rows.
+
+        Spark fixes their number for good when a query first starts, and never adapts it.
+        """
+        self._batch_rows = n_rows
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         self._stream = stream
         if files.exists(self.spark, self._finished):
             stream = stream.where(F.raise_error("Input after this job was finished").isNull())
         writer = self._writer(stream).option("checkpointLocation", self.path(CHECKPOINT))
-        with changed_settings(self.spark, _query_settings(self.spark, self.folder)):
+        with (
+            changed_settings(self.spark, _query_settings(self.spark, self.folder)),
+            changed_settings(self.spark, _state_settings(self.spark, self._batch_rows)),
+        ):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def watch(self, input_dir: str, **trigger) -> StreamingQuery:

@@ -28,7 +28,8 @@ class Replay:
     A lot is one micro-batch of about ``spark.roadwatch.replayRows`` rows in order of arrival, from
     several deliveries unless ``by_delivery``. With ``whole_files``, feed lines are restored to
     their own files, in order, which costs a shuffle. Reports are stored and read in pieces of
-    about ``spark.roadwatch.taskRows``, so a larger lot makes more tasks rather than larger ones.
+    about ``spark.roadwatch.taskRows``, and the job's state is partitioned to match, so a larger
+    lot makes more tasks rather than larger ones.
 
     A replay that was interrupted goes on with the lots that it had not yet moved. One that runs
     through in one go removes its copy of the rows at the end.
@@ -66,6 +67,8 @@ class Replay:
         feed = self._feed_run_by_run if self._whole_files else self._feed_one_query
         listing = _LISTING_WITHOUT_TASKS if self._whole_files else {}
         scanning = {} if self._job.reads_text else bounded_scans(self._spark)
+        if lots and not self._job.reads_text:
+            self._job.expect_batches_of(self._largest_lot())
         with changed_settings(self._spark, {**listing, **scanning}):
             if lots[:-1]:
                 feed(lots[:-1])
@@ -107,6 +110,11 @@ class Replay:
     def _lots(self) -> list[int]:
         return files.numbered(self._spark, self._waiting, "lot")
 
+    def _largest_lot(self) -> int:
+        """The most reports that wait in one lot, as the footers of their files tell."""
+        waiting = self._spark.read.schema("lot BIGINT").parquet(self._waiting)
+        return waiting.groupBy("lot").count().agg(F.max("count")).first()[0]
+
     def _in_inbox(self, lot: int) -> str:
         return files.child(self.inbox, f"lot-{lot}")
 

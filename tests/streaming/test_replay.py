@@ -20,6 +20,7 @@ from tests.support import (
     rows_of,
     rows_per_task,
     setting,
+    stages_of,
     standing,
 )
 
@@ -90,3 +91,25 @@ def test_a_large_lot_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypat
         assert_rows(jobs()[name](spark, str(tmp_path)), expected)
     sizes = [n_rows for run_id in run_ids for n_rows in rows_per_task(spark, run_id)]
     assert expected and sum(sizes) >= n_reports and max(sizes) <= 150
+
+
+@pytest.mark.parametrize("name", ["stream_vehicle_last_seen", "stream_segment_traffic"])
+def test_a_large_lot_updates_the_state_in_bounded_tasks(spark, tmp_path, monkeypatch, name):
+    n_reports, settings = 2400, spark.conf.getAll
+    reports = many_reports(spark, n_reports, vid=F.col("id"), xway=F.col("id"))
+    write_table(reports, str(tmp_path), "position_reports.parquet")
+    expected, start, run_ids = rows_of(jobs()[name](spark, str(tmp_path))), LiveJob.start, []
+
+    def start_and_note(job, stream, **trigger):
+        query = start(job, stream, **trigger)
+        run_ids.append(query.runId)
+        return query
+
+    monkeypatch.setattr(LiveJob, "start", start_and_note)
+    with setting(spark, "spark.roadwatch.taskRows", "150"):
+        assert_rows(jobs()[name](spark, str(tmp_path)), expected)
+    stages = [stage for run_id in run_ids for stage in stages_of(spark, run_id)]
+    [updating] = [stage for stage in stages if stage.shuffleReadRecords()]
+    assert len(expected) == updating.shuffleReadRecords() == n_reports
+    assert n_reports <= 150 * updating.numTasks()
+    assert spark.conf.getAll == settings

@@ -88,11 +88,17 @@ def recorded_stages(spark):
         yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    stages.extend(stages_of(spark, group))
+
+
+def stages_of(spark, group):
+    """The totals of the stages that a job group ran."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
         known = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
-        stages.extend(map(store.lastStageAttempt, known))
+        yield from map(store.lastStageAttempt, known)
 
 
 def rows_per_task(spark, group):
