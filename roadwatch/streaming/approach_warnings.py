@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import is_moving, is_standing, travel_sign, wide
-from roadwatch.operators.joins import interval_join, lookup_join, with_key_in
-from roadwatch.schema import DIRECTIONS, HEADING, PLACE, REPORT_SCHEMA
+from roadwatch.operators.joins import interval_join, prepared_lookup, with_key_in
+from roadwatch.schema import DIRECTIONS, HEADING, PLACE, REPORT_SCHEMA, START_OF_TIME_S
 from roadwatch.sources.batches import AppendTable
 from roadwatch.sources.workspace import checkpointed
 from roadwatch.streaming.alerts import STANDING_SCHEMA, continue_alerts
@@ -46,7 +46,7 @@ def accident_warnings(
     moment = [*PLACE, "time_s"]
     moving = reports.where(is_moving()).select("report_id", "vid", *moment)
     nearby = checkpointed(_near_zones(moving, zones, fresh_s).distinct())
-    moments = nearby.select(*moment).distinct()
+    moments = checkpointed(nearby.select(*moment).distinct())
     warners = checkpointed(
         interval_join(moments, zones, PLACE, "time_s", ("from_s", "until_s"), cell_bits=6)
         .groupBy(*moment, "vid")
@@ -55,9 +55,12 @@ def accident_warnings(
     tallies = warners.groupBy(*moment).agg(
         F.array(*(F.count_if(F.col("distance") == d) for d in distances)).alias("n_at")
     )
+    # There are no more tallies than warners, so one count serves both lookups.
+    n_warners = warners.count()
+    tallied = checkpointed(prepared_lookup(nearby, n_warners, moment)(tallies))
     others_at = [F.col("n_at")[d] - F.col("distance").eqNullSafe(d).cast("int") for d in distances]
     return (
-        lookup_join(lookup_join(nearby, tallies, moment), warners, [*moment, "vid"], "left")
+        prepared_lookup(tallied, n_warners, [*moment, "vid"], "left")(warners)
         .select(
             *("report_id", "time_s", "vid", *PLACE),
             F.coalesce(*(F.when(others_at[d] > 0, d) for d in distances)).alias("segs_ahead"),
@@ -87,6 +90,9 @@ class WarningDetector(Detector):
         output = AppendTable(job.spark, job.path("warnings"), _WARNING_SCHEMA)
         super().__init__(job, "recent_stops", output, f"{STANDING_SCHEMA}, is_alert BOOLEAN")
 
+    def touches(self) -> Column:
+        return is_standing()
+
     def wakes(self, rows: Column, horizon_s: int) -> Column:
         return F.array_contains(rows["is_alert"], True)
 
@@ -116,6 +122,14 @@ class LiveAccidentWarnings(OrderedJob):
         super().__init__(spark, folder, delay_s)
         self.detectors = [WarningDetector(self)]
 
+    def _waiting_order(self) -> Column:
+        """Moving reports get Parquet pages of their own, which the search for alerts skips.
+
+        The others come first and backwards, so that the stragglers of both kinds lie together.
+        """
+        turn = super()._waiting_order() - START_OF_TIME_S
+        return F.when(is_moving(), turn).otherwise(-turn)
+
 
 def run_stream_accident_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
