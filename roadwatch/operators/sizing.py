Hold fewer rows per task in section_control_effect

Symptom: section_control_effect spilled to disk once its traversals were too many to broadcast.
Evidence: All of the spill was in the scan that feeds the join. A few very long traversals made the join copy every report onto a second grid, and each scan task held millions of these rows to order them for the shuffle.
Fix: Join long traversals in pieces, so that each report is sent once, and drop the join bounds before removing copies. Size the scan and shuffle tasks by spark.roadwatch.taskRows.
Effect: at 1 GB of input CPU 945 -> 618 s, shuffle 4.01 -> 2.64 GB, spill 2.56 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 906 -> 115 MB; at 6 GB of input CPU 3128 -> 2305 s, shuffle 24.91 -> 16.28 GB, spill 15.16 -> 0.00 GB, read 10.43 -> 10.47 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 1107 -> 168 MB; with hot keys, at 1 GB of input CPU 972 -> 607 s, shuffle 3.78 -> 0.91 GB, spill 2.65 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 940 -> 338 MB.

@@ -40,6 +40,12 @@ def bounded_scans(spark: SparkSession) -> dict[str, str]:
     return _scans_of(task_rows(spark))
 
 
+def bounded_tasks(spark: SparkSession) -> dict[str, str]:
+    """:func:`bounded_scans`, with shuffle partitions merged up to the same number of bytes."""
+    n_bytes = task_rows(spark) * _REPORT_BYTES
+    return {**bounded_scans(spark), "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(n_bytes)}
+
+
 def bounded_checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint the outcome of a shuffle of reports, with bounded tasks on its reading side too.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import wide
 from roadwatch.operators.joins import interval_join
+from roadwatch.operators.sizing import bounded_tasks
 from roadwatch.plans.sections.traversals import (
     CONTROLLED_SECTION,
     SECTION_LIMIT_MPH,
@@ -12,7 +13,12 @@ from roadwatch.plans.sections.traversals import (
     timed_traversals,
 )
 from roadwatch.schema import CARRIAGEWAY, TRACK
+from roadwatch.session import changed_settings
 from roadwatch.sources.tables import read_reports
+from roadwatch.sources.workspace import checkpointed
+
+# An interval of at most this many cells stays on the finest grid of an interval join.
+_PIECE_CELLS = 16
 
 
 def section_control_effect(
@@ -27,11 +33,34 @@ def section_control_effect(
     ``n_fast`` were over the limit before; ``n_slowed`` of those kept to it inside; and
     ``n_rebounds`` of those were over it again afterwards. A report stored twice counts once.
     """
-    reach = {"from_s": wide("time1") - around_s, "until_s": wide("time2") + around_s}
-    traversals = timed_traversals(reports, section).drop("avg_spd").withColumns(reach)
+    # Spark sizes tasks only as a plan runs, so the small result is computed here.
+    with changed_settings(reports.sparkSession, bounded_tasks(reports.sparkSession)):
+        nearby = _around_traversals(reports, section, around_s)
+        return checkpointed(_effect(nearby, section, limit_mph))
+
+
+def _around_traversals(reports: DataFrame, section: Section, around_s: int) -> DataFrame:
+    """The distinct reports within ``around_s`` of each traversal, with its ``time1`` and ``time2``.
+
+    Long traversals are joined in pieces. Even one that went on a coarser grid would have every
+    report of every vehicle looked up, and shuffled, a second time.
+    """
+    cell_bits = max(around_s, section.gap_s).bit_length()
+    piece_s = _PIECE_CELLS * 2**cell_bits
+    first_s, last_s = wide("time1") - around_s, wide("time2") + around_s
+    pieces = (
+        timed_traversals(reports, section)
+        .drop("avg_spd")
+        .where(first_s <= last_s)
+        .withColumn("from_s", F.explode(F.sequence(first_s, last_s, F.lit(piece_s))))
+        .withColumn("until_s", F.least(F.col("from_s") + piece_s - 1, last_s))
+    )
     points = reports.select("report_id", *TRACK, "time_s", "seg", "spd")
-    nearby = interval_join(points, traversals, TRACK, "time_s", tuple(reach)).distinct()
+    matches = interval_join(points, pieces, TRACK, "time_s", ("from_s", "until_s"), cell_bits)
+    return matches.drop("from_s", "until_s").distinct()
+
 
+def _effect(nearby: DataFrame, section: Section, limit_mph: int) -> DataFrame:
     def mean_speed(condition: Column) -> Column:
         return F.avg(F.when(condition, F.col("spd")))
 
