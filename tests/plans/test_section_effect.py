@@ -22,10 +22,12 @@ TASK_ROWS = 200
 
 @pytest.fixture(scope="module")
 def slow_crossing(spark, tmp_path_factory):
-    """Many files of one vehicle that reports every second and takes hours through the section."""
+    """Many files of a vehicle that takes hours through the section, and one that takes seconds."""
     folder, no = str(tmp_path_factory.mktemp("slow")), F.col("id")
     drive = {"time_s": no - 5000, "seg": 52 + (no - 500) / 1800, "spd": no % 97}
-    writer = many_reports(spark, N_REPORTS, **drive).write.option("maxRecordsPerFile", TASK_ROWS)
+    quick = many_reports(spark, 5, report_id=-1 - no, vid=F.lit(2), time_s=no, seg=52 + no)
+    reports = many_reports(spark, N_REPORTS - 5, **drive).union(quick)
+    writer = reports.write.option("maxRecordsPerFile", TASK_ROWS)
     writer.parquet(f"{folder}/position_reports.parquet")
     return folder
 
